@@ -1,0 +1,68 @@
+"""Finding the keys that are too large for one task, and where to cut them.
+
+The sample taken here only decides how work is divided. Any cuts at all give the same results.
+"""
+
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from armazem.schemas import ddl, quote_name, quote_text
+
+Cuts = list[dict[str, str | None]]
+
+SLICE_ROWS_SETTING = "spark.armazem.sliceRows"
+DEFAULT_SLICE_ROWS = 200_000
+MAX_CUTS = 16_384
+
+_SAMPLES_PER_SLICE = 32
+
+
+def find_cuts(rows: DataFrame, key: str, order: Sequence[str]) -> Cuts:
+    """Points in (key, order), ascending and as text, that divide the large keys into even slices.
+
+    A slice has about ``spark.armazem.sliceRows`` rows, or as many more as it takes to need no more than
+    ``MAX_CUTS`` cuts. A key that fits into one slice gets no cut.
+    """
+    columns = [key, *order]
+    total = rows.count()
+    wanted = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    slice_rows = max(wanted, -(-total // MAX_CUTS))
+    if total <= slice_rows:
+        return []
+    step = min(_SAMPLES_PER_SLICE, slice_rows)
+    cuts = (
+        rows.select(*columns)
+        .where(F.col(key).isNotNull())
+        .sample(step / slice_rows, seed=0)
+        .withColumn("_position", F.row_number().over(Window.partitionBy(key).orderBy(*columns)))
+        .where(F.col("_position") % step == 0)
+        .orderBy(*columns)
+        .limit(MAX_CUTS)
+        .select(*[F.col(name).cast("string") for name in columns])
+    )
+    return [cut.asDict() for cut in cuts.collect()]
+
+
+def has_cuts(rows: DataFrame, key: str, cuts: Cuts) -> Column:
+    """Whether a row's key is one of the large ones."""
+    kind = rows.schema[key].dataType.simpleString()
+    large = sorted({f"CAST({quote_text(cut[key])} AS {kind})" for cut in cuts})
+    return F.expr(f"{quote_name(key)} IN ({', '.join(large)})")
+
+
+def slice_number(rows: DataFrame, cuts: Cuts) -> Column:
+    """How many of the cuts lie at or before each row, found by binary search."""
+    columns = list(cuts[0])
+    as_text = F.from_json(F.lit(json.dumps(cuts)), f"array<struct<{ddl(dict.fromkeys(columns, 'string'))}>>")
+    bounds = as_text.cast(ArrayType(rows.select(*columns).schema.toNullable()))
+    strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
+
+    def advance(passed: Column, stride: Column) -> Column:
+        reached = F.get(bounds, passed + stride - 1) <= F.struct(*columns)
+        return F.when(reached, passed + stride).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)
