@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from armazem.catalog.database import Database
-from armazem.catalog.processed import METADATA_TABLE
+from armazem.catalog.processed import METADATA_TABLE, register_processed
 from armazem.schemas import RUN_METADATA, SOURCES
 from armazem.sources.tables import table_path
 from armazem.storage import folders
+from armazem.storage.processed_area import ProcessedArea
 
 log = logging.getLogger(__name__)
 
@@ -65,8 +66,12 @@ def run_report(database: Database, sql: str, root: str, file_format: str = "parq
     return saved
 
 
-def register_history(database: Database, data_dir: str) -> None:
-    """Let the typed tables of a data folder answer to the consolidated names, without copying them."""
+def register_data_folder(database: Database, data_dir: str) -> None:
+    """Let the tables of a data folder answer to the consolidated names, without copying them."""
+    area = ProcessedArea(database.spark, data_dir)
+    if area.exists():
+        register_processed(area, database.name)
+        return
     tables = [(source.catalog_table, source.history_table, source.fields) for source in SOURCES]
     for name, stored_as, fields in [*tables, (METADATA_TABLE, "run_metadata", RUN_METADATA)]:
         if folders.exists(database.spark, table_path(data_dir, stored_as)):
@@ -84,5 +89,5 @@ def save_report_results(
     """Run an SQL report over a data folder, save its result and fetch it back."""
     root = out_dir or folders.work_folder(spark, "reports")
     catalog = Database.create(spark, database, root)
-    register_history(catalog, data_dir)
+    register_data_folder(catalog, data_dir)
     return run_report(catalog, sql, root, file_format).fetch(spark)

@@ -1,6 +1,6 @@
 """Reports and alerts from the scheduler's record of runs."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from armazem.functions.times import instant, seconds_between
@@ -12,6 +12,7 @@ from armazem.sources.tables import read_table
 
 SUCCEEDED, RUNNING = "SUCCEEDED", "RUNNING"
 FAILED_STATES = ("FAILED", "STOPPED", "ERROR")
+SCHEDULE_HOURS = 2
 
 
 def _seconds_until(end: Column) -> Column:
@@ -60,6 +61,37 @@ def daily_usage(runs: DataFrame) -> DataFrame:
     )
 
 
+def skipped_slots(runs: DataFrame, hours: int = SCHEDULE_HOURS) -> DataFrame:
+    """The stretches between a job's first and last run in which it was due and did not start.
+
+    A retry is not a scheduled start. The window runs over slots, so it is as long as the calendar.
+    """
+    scheduled = runs.where("previous_run_id IS NULL")
+    slots = scheduled.select("job_name", F.window("started_on", f"{hours} hours").alias("slot")).distinct()
+    first_missed = F.lag("slot.end").over(Window.partitionBy("job_name").orderBy("slot.start"))
+    missed = seconds_between(F.col("first_missed_at"), F.col("resumed_at")) / (hours * 3600)
+    return (
+        slots.select("job_name", first_missed.alias("first_missed_at"), F.col("slot.start").alias("resumed_at"))
+        .withColumn("missed_runs", missed.cast("bigint"))
+        .where("missed_runs > 0")
+    )
+
+
+def error_causes(runs: DataFrame) -> DataFrame:
+    """The runs that left an error, grouped by the message's first line with its numbers blanked out."""
+    headline = F.regexp_extract("error_message", r"^[^\r\n]*", 0)
+    return (
+        runs.where("error_message IS NOT NULL")
+        .groupBy(F.regexp_replace(headline, "[0-9]+", "#").alias("cause"))
+        .agg(
+            F.count("*").alias("runs"),
+            F.count_distinct("job_name").alias("jobs"),
+            F.min("started_on").alias("first_seen"),
+            F.max("started_on").alias("last_seen"),
+        )
+    )
+
+
 def retry_chains(runs: DataFrame) -> DataFrame:
     """Each run with the first attempt it goes back to, its attempt number, and how its chain fared.
 
@@ -107,6 +139,16 @@ def job_usage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_usage(read_table(spark, data_dir, "job_runs"))
 
 
+def missed_run_alerts(spark: SparkSession, data_dir: str, hours: int = SCHEDULE_HOURS) -> DataFrame:
+    """Alert on the scheduled runs that never started, which no failure alert can see."""
+    return skipped_slots(read_table(spark, data_dir, "job_runs"), hours)
+
+
+def run_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise why runs fail: each cause with its runs, jobs and period."""
+    return error_causes(read_table(spark, data_dir, "job_runs"))
+
+
 def resolve_retry_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the runs into chains of retries, and tell which chains ever succeeded."""
     return retry_chains(read_table(spark, data_dir, "job_runs"))

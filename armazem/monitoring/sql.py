@@ -32,6 +32,28 @@ FROM (SELECT *, CASE WHEN completed_on >= started_on
       FROM job_runs)
 GROUP BY job_name, run_day"""
 
+SKIPPED_SLOTS = """
+SELECT job_name, lag(slot) OVER (PARTITION BY job_name ORDER BY slot) + INTERVAL 2 HOUR AS first_missed_at,
+       slot AS resumed_at, date_diff('hour', first_missed_at, resumed_at) // 2 AS missed_runs
+FROM (SELECT DISTINCT job_name, time_bucket(INTERVAL 2 HOUR, started_on) AS slot
+      FROM job_runs WHERE previous_run_id IS NULL)
+QUALIFY missed_runs > 0"""
+
+ERROR_CAUSES = r"""
+SELECT regexp_replace(regexp_split_to_array(error_message, '[\r\n]')[1], '\d+', '#', 'g') AS cause,
+       count(*) AS runs, count(DISTINCT job_name) AS jobs,
+       min(started_on) AS first_seen, max(started_on) AS last_seen
+FROM job_runs WHERE error_message IS NOT NULL GROUP BY cause"""
+
+RAW_GROWTH = """
+SELECT source, uploaded_at::DATE AS upload_day, count(*) AS files, sum(strlen(file_text))::BIGINT AS bytes,
+       max(strlen(file_text)) AS largest_bytes,
+       (sum(bytes) OVER (PARTITION BY source ORDER BY upload_day))::BIGINT AS stored_bytes
+FROM (SELECT 'vendas' AS source, * FROM vendas_files
+      UNION ALL SELECT 'clientes', * FROM clientes_files
+      UNION ALL SELECT 'api_cep', * FROM cep_files)
+GROUP BY source, upload_day"""
+
 RETRY_CHAINS = """
 WITH RECURSIVE retries AS (
     SELECT run.run_id, parent.run_id AS parent_id FROM job_runs run

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from armazem.functions.times import month_of
 from armazem.functions.values import money_mean, money_sum
 from armazem.schemas import SALES
-from armazem.sources.tables import DEFAULT_RUN_TIME, read_table, stamp
+from armazem.sources.tables import DEFAULT_RUN_TIME, read_stamped, read_table
 
 
 def product_totals(sales: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def preview_sales(
     spark: SparkSession, data_dir: str, rows: int = 10, run_time: str = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Any few rows of the consolidated sales, with all columns."""
-    return stamp(read_table(spark, data_dir, "vendas"), SALES, run_time).limit(rows)
+    return read_stamped(spark, data_dir, SALES, run_time).limit(rows)
 
 
 def sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from armazem.schemas import SOURCES, STAMPS
-from armazem.sources.tables import DEFAULT_RUN_TIME, read_table, stamp
+from armazem.sources.tables import DEFAULT_RUN_TIME, read_stamped
 
 # The postal service's field names in the words of the other two sources.
 _COMMON_NAMES = {"city": "cidade", "state": "estado", "address": "endereco"}
@@ -27,6 +27,6 @@ def unified_source_view(
     spark: SparkSession, data_dir: str, view: str = "unified_sources", run_time: str = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Register sales, customers and snapshots as one view; a filter on ``source`` scans one table."""
-    stamped = [stamp(read_table(spark, data_dir, s.history_table), s, run_time) for s in SOURCES]
+    stamped = [read_stamped(spark, data_dir, source, run_time) for source in SOURCES]
     unify(stamped).createOrReplaceTempView(view)
     return spark.table(view)

@@ -1,9 +1,15 @@
-"""The typed tables of a data folder, each stored as ``<name>.parquet``: one file or a folder of them."""
+"""The typed tables that reports and jobs read from a *data folder*.
+
+A data folder holds each table as ``<name>.parquet``, one file or a folder of them. The processed root of
+the consolidation job is a data folder too: its datasets stand for ``vendas``, ``clientes``,
+``cep_snapshots`` and ``run_metadata``, and a record counts as uploaded when it was processed.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armazem.schemas import TABLES, Source, ddl
+from armazem.schemas import SOURCES, TABLES, Source, ddl
+from armazem.storage.processed_area import PARTITION, ProcessedArea
 
 # The run time given to a data folder's content when a caller names none.
 DEFAULT_RUN_TIME = "2026-02-01T00:00:00"
@@ -15,7 +21,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table under its declared schema."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+    area = ProcessedArea(spark, data_dir)
+    if area.exists():
+        if name == "run_metadata":
+            return area.metadata()
+        for source in SOURCES:
+            if name == source.history_table:
+                uploaded_at = F.col(PARTITION).cast("timestamp_ntz")
+                return area.dataset(source).withColumn("uploaded_at", uploaded_at).select(*TABLES[name])
+    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name)).select(*TABLES[name])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -26,5 +40,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def stamp(records: DataFrame, source: Source, run_time: str) -> DataFrame:
     """The source's declared fields, marked with where they came from and which run processed them."""
     return records.select(
-        *source.fields, F.lit(source.name).alias("source"), F.lit(run_time).alias("processed_at")
+        *source.fields, F.lit(source.name).alias("source"), F.lit(run_time).alias(PARTITION)
     )
+
+
+def read_stamped(spark: SparkSession, data_dir: str, source: Source, run_time: str) -> DataFrame:
+    """A source in its consolidated form. Records that no run has stamped yet are given ``run_time``."""
+    area = ProcessedArea(spark, data_dir)
+    if area.exists():
+        return area.dataset(source)
+    return stamp(read_table(spark, data_dir, source.history_table), source, run_time)

@@ -33,6 +33,9 @@ class ProcessedArea:
         self.source_log_path = f"{root}/source_log"
         self.bookmark_path = f"{root}/bookmark"
 
+    def exists(self) -> bool:
+        return folders.exists(self.spark, f"{self.root}/consolidated")
+
     def dataset_path(self, source: Source) -> str:
         return f"{self.root}/consolidated/{source.dataset}"
 

@@ -53,7 +53,8 @@ class FreshLookups(StreamJob):
     """Each sale with the lookups of its code in the hour after its upload: a join of two streams.
 
     Rows wait in state until the slower stream has passed them, so either may run ahead by any distance.
-    Within one stream, rows may be out of order by up to ``disorder``.
+    Within one stream, rows may be out of order by up to ``disorder``. After a restart, state is released
+    again once both streams have delivered something.
     """
 
     inputs = {"vendas": "uploaded_at", "cep_snapshots": "fetched_at"}

@@ -38,6 +38,9 @@ STATED_RESULTS = {
     "failed_run_alerts": monitoring_sql.FAILURES_WITH_RECOVERY,
     "job_usage_by_day": monitoring_sql.DAILY_USAGE,
     "resolve_retry_chains": monitoring_sql.RETRY_CHAINS,
+    "missed_run_alerts": monitoring_sql.SKIPPED_SLOTS,
+    "run_error_summary": monitoring_sql.ERROR_CAUSES,
+    "raw_storage_by_day": monitoring_sql.RAW_GROWTH,
     "sales_with_customer": plans_sql.SALES_WITH_CUSTOMER,
     "customers_by_state": plans_sql.CUSTOMERS_BY_STATE,
     "top_customers": plans_sql.TOP_CUSTOMERS,
