@@ -104,7 +104,8 @@ def predict_repurchase(
     """Train on the sales before ``cutoff``, save the model, score with the saved copy and store figures."""
     root, first_day = out_dir or folders.work_folder(spark, "repurchase"), date.fromisoformat(cutoff)
     days = datasets.materialize(shopping_days(read_table(spark, data_dir, "vendas")), "shopping-days")
-    train(days, first_day).write().overwrite().save(f"{root}/repurchase_model")
+    with folders.replacing(spark, f"{root}/repurchase_model") as target:
+        train(days, first_day).save(target)
     model = LogisticRegressionModel.load(f"{root}/repurchase_model")
     scores = datasets.store(score(model, days, first_day), f"{root}/repurchase_scores")
     datasets.replace(evaluate(scores), f"{root}/repurchase_evaluation")

@@ -37,13 +37,13 @@ def _writer(rows: DataFrame, partition_by: str | None, rebalance: bool = True) -
 
 
 def replace(rows: DataFrame, path: str, partition_by: str | None = None, rebalance: bool = True) -> None:
-    """Make the rows the whole content of a dataset.
+    """Make the rows the whole content of a dataset. If that fails, the dataset stays as it was.
 
     Rebalanced, a small partition becomes one file rather than one per task, and a large one is still
     written by many tasks. With only a few partitions that is not worth the shuffle.
     """
-    writer = _writer(rows, partition_by, rebalance)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    with folders.replacing(rows.sparkSession, path) as target:
+        _writer(rows, partition_by, rebalance).parquet(target)
 
 
 def store(rows: DataFrame, path: str, partition_by: str | None = None, rebalance: bool = True) -> DataFrame:

@@ -1,6 +1,12 @@
-"""Folder operations through Hadoop's file system API, so that paths may be local, HDFS or object storage."""
+"""Folder operations through Hadoop's file system API, so that paths may be local, HDFS or object storage.
+
+Nothing here or elsewhere in the library deletes a file.
+"""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 from functools import lru_cache
 from urllib.parse import quote, unquote
 from uuid import uuid4
@@ -8,6 +14,8 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 COMPLETE = "_COMPLETE"
+# Readers skip folders whose name starts with an underscore.
+REPLACED = "_replaced"
 
 
 @lru_cache(maxsize=1)
@@ -48,6 +56,25 @@ def move(spark: SparkSession, path: str, target: str) -> None:
         raise OSError(f"could not move {path} to {target}")
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """An unused path to write to, whose content is at ``path`` once the block has ended without an error.
+
+    Spark's overwrite mode deletes first and writes afterwards, so readers find nothing for as long as the
+    job runs, and for good if it fails. Here the earlier content stays in place until the new one is
+    whole, and is then kept under ``_replaced/<time>/`` beside it, from where it can be restored.
+    """
+    if not exists(spark, path):
+        yield path
+        return
+    parent, name = qualified(spark, path).rsplit("/", 1)
+    shelf = f"{parent}/{REPLACED}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+    yield f"{shelf}/incoming"
+    move(spark, path, f"{shelf}/previous-{name}")
+    move(spark, f"{shelf}/incoming", path)
+    spark.catalog.refreshByPath(path)
+
+
 def partition_folder(path: str, column: str, value: str) -> str:
     """The folder of one partition, with the value escaped so that Spark reads it back."""
     return f"{path}/{column}={quote(value, safe='+')}"

@@ -68,7 +68,7 @@ class KeyedTable:
             kept = not_matching(self.read(), rows, self.keys).withColumn(REMOVED, F.lit(False))
             rows = kept.unionByName(rows.where(~F.col(REMOVED))).hint("rebalance")
         # Sorted files let a lookup skip the pages outside its range of keys.
-        rows.sortWithinPartitions(*self.keys).write.mode("overwrite").parquet(self._folder(load))
+        datasets.replace(rows.sortWithinPartitions(*self.keys), self._folder(load))
         folders.mark(self.spark, self._folder(load), _BASE if fold or not loads else _CHANGES)
 
     def merge(self, load: int, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:

@@ -2,6 +2,8 @@ from random import Random
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from armazem.storage import datasets, folders
 from armazem.storage.keyed_table import REMOVED, KeyedTable
@@ -35,6 +37,25 @@ def test_a_load_counts_once_and_only_when_finished(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/load=2").count() == 1
 
 
+def test_a_dataset_is_replaced_only_by_a_whole_one_and_its_predecessor_is_kept(spark, tmp_path):
+    path = f"{tmp_path}/rows"
+    first = datasets.store(frame(spark, FIELDS, [(1, 10)]), path, "key")
+    with pytest.raises(SparkRuntimeException):
+        datasets.replace(first.withColumn("value", F.raise_error("stopped").cast("bigint")), path, "key")
+    assert bag(datasets.read(spark, path, FIELDS)) == {(1, 10): 1}
+
+    assert bag(datasets.store(first.withColumn("key", F.lit(2)), path, "key")) == {(2, 10): 1}
+    [previous] = tmp_path.glob("_replaced/*/previous-rows")
+    assert bag(datasets.read(spark, str(previous), FIELDS)) == {(1, 10): 1}
+
+
+def test_a_replaced_partition_is_not_read_with_its_dataset(spark, tmp_path):
+    for value in (10, 20):
+        datasets.replace(frame(spark, {"value": "bigint"}, [(value,)]), f"{tmp_path}/key=1")
+    assert bag(datasets.read(spark, str(tmp_path), FIELDS)) == {(1, 20): 1}
+    assert spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path)).count() == 1
+
+
 def test_only_new_keys_are_appended(spark, tmp_path):
     path = f"{tmp_path}/rows"
     datasets.append_new(frame(spark, FIELDS, [(1, 1), (None, 1)]), path, ["key"])
