@@ -7,28 +7,27 @@ from collections.abc import Collection, Iterable
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from armazem.functions import csv_text
 from armazem.schemas import FILE_ORIGIN, SALES, Source
 from armazem.sources.records import untyped_records
 
 MAX_COLUMNS = 10_000
 
 
-def csv_headers(files: DataFrame) -> DataFrame:
+def csv_headers(entries: DataFrame) -> DataFrame:
     """Upload time and the different non-empty header ``names`` of each non-empty file."""
-    names = f"array_remove(array_distinct({csv_text.header_fields('file_text')}), '')"
-    return files.where("file_text <> ''").selectExpr("uploaded_at", f"coalesce({names}, array()) AS names")
+    names = "coalesce(array_remove(array_distinct(header), ''), array()) AS names"
+    return entries.where("line_no = 1").selectExpr("uploaded_at", names)
 
 
-def discover_fields(source: Source, files: DataFrame) -> DataFrame:
+def discover_fields(source: Source, entries: DataFrame) -> DataFrame:
     """Every field name in any of the files, with the number and the upload times of those that hold it.
 
     A CSV file holds the names in its header, a JSON file those of its good records.
     """
     if source is SALES:
-        held = csv_headers(files).select("uploaded_at", F.explode("names").alias("column_name"))
+        held = csv_headers(entries).select("uploaded_at", F.explode("names").alias("column_name"))
     else:
-        records = untyped_records(source, files)
+        records = untyped_records(source, entries)
         held = records.select(*FILE_ORIGIN, F.explode("names").alias("column_name")).distinct()
     return held.groupBy("column_name").agg(
         F.count("*").alias("file_count"),

@@ -33,9 +33,9 @@ class EvolvingSales:
         self.path, self.log_path = f"{root}/{self.table}", f"{root}/schema_changes"
         database.register(self.table, self.path, SALE | {LOAD: "int"}, LOAD)
 
-    def load(self, load_no: int, files: DataFrame) -> None:
-        """Add the good records of CSV files as one load. Repeating a load replaces it."""
-        headers = collect_names(csv_headers(files).groupBy("names").count())
+    def load(self, load_no: int, entries: DataFrame) -> None:
+        """Add the good records among the entries of CSV files as one load. Repeating a load replaces it."""
+        headers = collect_names(csv_headers(entries).groupBy("names").count())
         holders: Counter[str] = Counter()
         for names, count in headers:
             holders.update(dict.fromkeys(names, count))
@@ -45,7 +45,7 @@ class EvolvingSales:
         self._log_changes(load_no, columns, holders, sum(count for _, count in headers))
         self.database.add_columns(self.table, dict.fromkeys(extras.values(), "string"))
         picks = [f"{field_text_sql(SALES, name)} AS {quote_name(column)}" for name, column in extras.items()]
-        records = good_records(parse_records(SALES, files)).selectExpr(*SALE, *picks)
+        records = good_records(parse_records(SALES, entries)).selectExpr(*SALE, *picks)
         datasets.replace(records, folders.partition_folder(self.path, LOAD, str(load_no)))
         self.database.refresh(self.table)
 
@@ -87,8 +87,8 @@ def evolve_sales_schema(
     """Load the sales files in two instalments into a table that grows with their headers."""
     root = out_dir or folders.work_folder(spark, "evolving-sales")
     sales = EvolvingSales(Database.create(spark, database, root), root)
-    files = RawArea(spark, raw_root).files(SALES)
+    entries = RawArea(spark, raw_root).entries(SALES)
     is_early = F.col("uploaded_at") < instant(second_load_from)
-    sales.load(1, files.where(is_early))
-    sales.load(2, files.where(~is_early))
+    sales.load(1, entries.where(is_early))
+    sales.load(2, entries.where(~is_early))
     return sales.read(*OPTIONAL_COLUMNS)

@@ -9,6 +9,7 @@ from armazem.catalog.column_names import assign_columns, collect_names, discover
 from armazem.catalog.database import Database
 from armazem.schemas import SOURCES, Source, quote_name
 from armazem.session import side_by_side
+from armazem.sources.entries import entries_sql
 from armazem.sources.raw_area import RawArea, files_sql
 from armazem.sources.records import field_text_sql, untyped_records_sql
 from armazem.storage import datasets, folders
@@ -28,14 +29,15 @@ def register_raw(area: RawArea, source: Source, field_names: list[str], database
     if relations:
         columns = assign_columns([*source.fields, *field_names], source.fields)
         picks = [f"{field_text_sql(source, name)} AS {quote_name(column)}" for name, column in columns.items()]
-        records = untyped_records_sql(source, f"({files_sql(**relations)})")
+        entries = entries_sql(source, f"({files_sql(**relations)})")
+        records = untyped_records_sql(source, f"({entries})")
         query = f"SELECT {', '.join(picks)} FROM ({records}) WHERE texts IS NOT NULL"
         database.register_view(source.raw_folder, query)
 
 
 def crawl(area: RawArea, source: Source, database: Database, report_dir: str) -> DataFrame:
     """Discover the fields of all of a source's files, register it, and store and return the findings."""
-    discovered = datasets.store(discover_fields(source, area.files(source)), f"{report_dir}/{source.dataset}")
+    discovered = datasets.store(discover_fields(source, area.entries(source)), f"{report_dir}/{source.dataset}")
     register_raw(area, source, sorted(found.column_name for found in collect_names(discovered)), database)
     return discovered.select(
         F.lit(source.raw_folder).alias("table_name"),

@@ -13,7 +13,7 @@ _FIELD = f'(?:"({_QUOTED})"|({_BARE}))'
 
 def split_lines(text: str) -> str:
     """The lines of a text, without their LF or CRLF."""
-    return rf"split({text}, '\r?\n')"
+    return rf"split(replace({text}, '\r\n', '\n'), '\n')"
 
 
 def split_fields(line: str) -> str:

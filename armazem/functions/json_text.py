@@ -39,6 +39,12 @@ def parse_objects(text: str) -> str:
                    pair[0], NULL))[0]"""
 
 
+def field_text(parsed: str, name: str) -> str:
+    """One field of a :func:`parse_object`. Of fields that repeat a name the last one counts."""
+    position = f"array_position(reverse(map_keys({parsed})), {quote_text(name)})"
+    return f"get(map_values({parsed}), size({parsed}) - CAST({position} AS INT))"
+
+
 def members(text: str, parsed: str) -> str:
     """The top-level fields of a valid object as an array of (name, kind, text).
 
@@ -60,18 +66,26 @@ def _encode_string(text: str) -> str:
     return f"btrim(to_json(array({text})), '[]')"
 
 
-def with_string_field(object_members: str, name: str, value: str) -> str:
-    """An object, given as its :func:`members`, on one line and with one field set or replaced.
-
-    Characters beyond ASCII are written as they are, not as escapes.
-    """
+def _rewritten_without(text: str, parsed: str, name: str) -> str:
+    """The fields other than ``name``, each encoded anew and followed by a comma."""
     # Nested values come back from the parser with characters beyond U+FFFF as pairs of escapes.
     encoded = rf"""CASE
         WHEN field.kind = 'string' THEN {_encode_string("field.text")}
         WHEN contains(field.text, r'\uD') THEN coalesce(to_json(try_parse_json(field.text)), field.text)
         ELSE coalesce(field.text, 'null') END"""
-    fields = f"""array_append(
-        filter({object_members}, field -> field.name <> {quote_text(name)}),
-        named_struct('name', {quote_text(name)}, 'kind', 'string', 'text', {value}))"""
-    written = f"transform({fields}, field -> concat({_encode_string('field.name')}, ':', {encoded}))"
-    return f"concat('{{', array_join({written}, ','), '}}')"
+    kept = f"filter({members(text, parsed)}, field -> field.name <> {quote_text(name)})"
+    return f"array_join(transform({kept}, field -> concat({_encode_string('field.name')}, ':', {encoded}, ',')), '')"
+
+
+def with_string_field(text: str, parsed: str, name: str, value: str) -> str:
+    """A valid object on one line, with one field set or replaced and no escapes for characters beyond ASCII.
+
+    ``parsed`` is :func:`parse_object` of ``text``. Most objects have neither that field nor such escapes,
+    and are only reopened at their last brace, at a tenth of the cost of rewriting them.
+    """
+    # Valid JSON has line breaks only between its tokens, where they mean nothing.
+    reopened = rf"concat(regexp_replace({text}, r'[\r\n]|\}}\s*+\z', ''), IF(size({parsed}) = 0, '', ','))"
+    rewritten = f"concat('{{', {_rewritten_without(text, parsed, name)})"
+    needs_rewriting = rf"contains({text}, r'\u') OR map_contains_key({parsed}, {quote_text(name)})"
+    field_and_brace = f"substring(to_json(named_struct({quote_text(name)}, {value})), 2)"
+    return f"concat(IF({needs_rewriting}, {rewritten}, {reopened}), {field_and_brace})"

@@ -37,7 +37,7 @@ class Bookmark:
         folders.mark(self.spark, self._folder(run_time))
 
     def claim(self, run_time: str) -> dict[Source, DataFrame]:
-        """The run's files, for each source that has any: those that no other run has claimed."""
+        """The entries of the run's files, for each source that has any: those that no other run has claimed."""
         folder = self._folder(run_time)
         if not folders.is_marked(self.spark, folder, _CLAIMED):
             datasets.replace(self._unclaimed().hint("rebalance"), folder)
@@ -45,7 +45,7 @@ class Bookmark:
         claim = datasets.read(self.spark, folder, CLAIM)
         earliest = dict(claim.groupBy("source").agg(F.min("uploaded_at").cast("string")).collect())
         return {
-            source: self.raw.files(source, since=earliest[source.name]).join(
+            source: self.raw.entries(source, since=earliest[source.name]).join(
                 claim.where(F.col("source") == source.name), FILE_KEY, "left_semi"
             )
             for source in SOURCES
@@ -54,7 +54,7 @@ class Bookmark:
 
     def _unclaimed(self) -> DataFrame:
         listings = [self.raw.listing(source).withColumn("source", F.lit(source.name)) for source in SOURCES]
-        present = reduce(DataFrame.unionByName, listings)
+        present = reduce(DataFrame.unionByName, listings).select(*CLAIM)
         claims = [self._folder(run_time) for run_time in self._claiming_runs()]
         if not claims:
             return present

@@ -86,8 +86,9 @@ class Consolidation:
         A source with good records replaces its dataset, or with ``keep_history`` adds a partition to it.
         A source without any leaves its dataset as it was.
         """
-        files = {source: self.raw.files(source) for source in SOURCES if self.raw.locations(source)}
-        return self._consolidate(checked_run_time(run_time), files, keep_history)
+        run_time = checked_run_time(run_time)
+        entries = {source: self.raw.entries(source) for source in SOURCES if self.raw.locations(source)}
+        return self._consolidate(run_time, entries, keep_history)
 
     def run_incremental(self, run_time: str | None = None) -> RunSummary:
         """Add the files that no earlier run has taken, as a new partition of each dataset.
@@ -105,13 +106,13 @@ class Consolidation:
         return self._consolidate_claim(bookmark, run_time)
 
     def write_source(
-        self, source: Source, files: DataFrame | None, run_time: str, keep_history: bool
+        self, source: Source, entries: DataFrame | None, run_time: str, keep_history: bool
     ) -> SourceOutcome:
-        """Read and parse the files once; good records go to the dataset and bad ones to quarantine."""
-        if files is None:
+        """Read and parse the entries once; good records go to the dataset and bad ones to quarantine."""
+        if entries is None:
             return SourceOutcome("EMPTY" if self.raw.locations(source) else "MISSING")
         is_bad = F.col("reason").isNotNull()
-        parsed = parse_records(source, files).drop("names", "texts")
+        parsed = parse_records(source, entries).drop("names", "texts")
         with datasets.cached(parsed.withColumn("raw_text", F.when(is_bad, F.col("raw_text")))) as records:
             good, bad = records.agg(F.count_if(~is_bad), F.count_if(is_bad)).first()
             if good:
@@ -127,8 +128,8 @@ class Consolidation:
         bookmark.finish(run_time)
         return summary
 
-    def _consolidate(self, run_time: str, files: Mapping[Source, DataFrame], keep_history: bool) -> RunSummary:
-        writes = [partial(self.write_source, s, files.get(s), run_time, keep_history) for s in SOURCES]
+    def _consolidate(self, run_time: str, entries: Mapping[Source, DataFrame], keep_history: bool) -> RunSummary:
+        writes = [partial(self.write_source, s, entries.get(s), run_time, keep_history) for s in SOURCES]
         outcomes = side_by_side(self.spark, *writes)
         summary = RunSummary(run_time, {source.name: outcome for source, outcome in zip(SOURCES, outcomes)})
         self._log_sources(summary)
@@ -137,18 +138,18 @@ class Consolidation:
         return summary
 
     def _log_sources(self, summary: RunSummary) -> None:
-        entries = []
+        findings = []
         for name, outcome in summary.sources.items():
             found = (name, outcome.state, outcome.good_records, outcome.bad_records)
             level = logging.INFO if outcome.good_records else logging.WARNING
             log.log(level, "source %s: %s, %d good and %d bad records", *found)
-            entries.append((self.config.job_name, *found, summary.run_time))
-        rows = datasets.literal_rows(self.spark, entries, SOURCE_LOG)
+            findings.append((self.config.job_name, *found, summary.run_time))
+        rows = datasets.literal_rows(self.spark, findings, SOURCE_LOG)
         write_run(rows, self.processed.source_log_path, summary.run_time, keep_history=True)
 
     def _logged_summary(self, run_time: str) -> RunSummary:
-        entries = self.processed.source_log().where(F.col(PARTITION) == run_time).collect()
-        outcomes = {e.source: SourceOutcome(e.state, e.good_records, e.bad_records) for e in entries}
+        findings = self.processed.source_log().where(F.col(PARTITION) == run_time).collect()
+        outcomes = {row.source: SourceOutcome(row.state, row.good_records, row.bad_records) for row in findings}
         return RunSummary(run_time, outcomes)
 
     def _append_metadata(self, summary: RunSummary) -> None:

@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 
 from armazem.functions import json_text
 from armazem.functions.times import compact_text, iso_text
-from armazem.schemas import API_RESPONSE, POSTAL, Fields
+from armazem.schemas import API_RESPONSE, POSTAL, POSTAL_ANSWER, Fields
 from armazem.session import side_by_side
 from armazem.sources.calls import OK, check_responses
 from armazem.sources.raw_area import LANDED_FOLDER
-from armazem.sources.records import parse_records
 from armazem.sources.tables import read_table
 from armazem.storage import datasets, folders
 
@@ -31,11 +30,12 @@ RECEIPT: Fields = {
     "request_id": "bigint",
     "called_at": "timestamp_ntz",
     "file_key": "string",
+    **POSTAL_ANSWER,
     "document": "string",
 }
 DEAD_LETTER: Fields = API_RESPONSE | {"reason": "string", "error": "string"}
 
-# Raw files are read whole, so a landed file must stay far below a task's memory.
+# Postal files are read whole, so a landed file must stay far below a task's memory.
 DOCUMENTS_PER_FILE = 100_000
 
 # Copies of a call share its time, which confines the search for earlier copies to a batch's own period.
@@ -43,12 +43,16 @@ _CALL = ["called_at", "request_id"]
 
 
 def to_receipts(responses: DataFrame) -> DataFrame:
-    """The accepted calls, once each, with the document to land and the name it goes by."""
-    accepted = check_responses(responses.dropDuplicates(["request_id"])).where("reason IS NULL")
-    document = json_text.with_string_field(json_text.members("body", "object"), "fetched_at", "fetch_time")
-    file_key = F.format_string(f"{POSTAL.raw_folder}/cep_data_%s.json", compact_text(F.col("called_at")))
-    return accepted.withColumn("fetch_time", iso_text(F.col("called_at"))).select(
-        "request_id", "called_at", file_key.alias("file_key"), F.expr(document).alias("document")
+    """The accepted calls, once each, with the document to land, its name and its declared fields."""
+    calls = responses.select("request_id", "called_at", "status", "body").distinct()
+    accepted = check_responses(calls).where("reason IS NULL").withColumn("fetch_time", iso_text(F.col("called_at")))
+    file_key = F.concat(F.lit(f"{POSTAL.raw_folder}/cep_data_"), compact_text(F.col("called_at")), F.lit(".json"))
+    return accepted.select(
+        "request_id",
+        "called_at",
+        file_key.alias("file_key"),
+        *[F.expr(json_text.field_text("object", name)).alias(name) for name in POSTAL_ANSWER],
+        F.expr(json_text.with_string_field("body", "object", "fetched_at", "fetch_time")).alias("document"),
     )
 
 
@@ -79,7 +83,7 @@ class Landing:
 
     def accept(self, responses: DataFrame) -> None:
         """Land the new accepted calls as the next batch."""
-        last = max(map(int, folders.partition_values(self.spark, self.receipts_path, "batch")), default=0)
+        last = self._last_batch()
         if last:
             self._publish(last)
         fresh = datasets.not_yet_in(responses.where(F.col("status") == OK), self.receipts_path, _CALL)
@@ -94,27 +98,25 @@ class Landing:
 
     def documents(self) -> DataFrame:
         """The documents that are in the landing folder, each with its call and its declared fields."""
-        receipts = datasets.read(self.spark, self.receipts_path, RECEIPT)
-        if folders.exists(self.spark, self.documents_path):
-            lines = self.spark.read.text(self.documents_path).selectExpr("value AS document")
-        else:
-            lines = datasets.empty(self.spark, RECEIPT)
-        files = receipts.join(lines, "document", "left_semi").selectExpr(
-            "request_id AS file_id", "file_key AS file_name", "called_at AS uploaded_at", "document AS file_text"
-        )
-        return parse_records(POSTAL, files).selectExpr(
-            "file_id AS request_id", "file_name AS file_key", *POSTAL.fields, "raw_text AS document"
-        )
+        last = self._last_batch()
+        published = last if folders.is_marked(self.spark, f"{self.documents_path}/batch={last}") else last - 1
+        receipts = datasets.read(self.spark, self.receipts_path, RECEIPT | {"batch": "int"})
+        landed = receipts.where(F.col("batch") <= published).withColumnRenamed("called_at", "fetched_at")
+        return landed.select("request_id", "file_key", *POSTAL.fields, "document")
 
     def dead_letters(self) -> DataFrame:
+        """The rejected calls, each with its response and why it was rejected."""
         return datasets.read(self.spark, self.dead_letters_path, DEAD_LETTER)
 
+    def _last_batch(self) -> int:
+        return max(map(int, folders.partition_values(self.spark, self.receipts_path, "batch")), default=0)
+
     def _publish(self, batch: int) -> None:
         folder = f"{self.documents_path}/batch={batch}"
         if not folders.is_marked(self.spark, folder):
             receipts = datasets.read(self.spark, f"{self.receipts_path}/batch={batch}", RECEIPT)
-            writer = receipts.select("document").write.option("maxRecordsPerFile", DOCUMENTS_PER_FILE)
-            writer.mode("overwrite").text(folder)
+            with folders.replacing(self.spark, folder) as target:
+                receipts.select("document").write.option("maxRecordsPerFile", DOCUMENTS_PER_FILE).text(target)
             folders.mark(self.spark, folder)
             log.info("landed %s", folder)
 

@@ -33,12 +33,12 @@ class CurrentRecords:
         versions = latest_per_key(records.where("id IS NOT NULL"), ["id"], self.precedence)
         self.table.merge(load, versions.withColumn("merged_by", F.lit(load)), self._changes)
 
-    def merge_files(self, files: DataFrame) -> None:
-        """Merge the records of raw files, setting aside bad input and records that have no id."""
+    def merge_uploads(self, entries: DataFrame) -> None:
+        """Merge the entries of raw files, setting aside bad input and records that have no id."""
         anonymous = F.col("reason").isNull() & F.col("id").isNull()
         text = F.coalesce("raw_text", F.to_json(F.struct(*self.source.fields)))
         parsed = (
-            parse_records(self.source, files)
+            parse_records(self.source, entries)
             .withColumn("reason", F.when(anonymous, "no_id").otherwise(F.col("reason")))
             .withColumn("raw_text", F.when(F.col("reason").isNotNull(), text))
             .drop("names", "texts")
@@ -74,7 +74,7 @@ def _upsert(
     current = CurrentRecords(spark, out_dir or folders.work_folder(spark, "current"), source, precedence)
     if current.table.last_load() < 0:
         current.merge(read_table(spark, data_dir, source.history_table))
-    current.merge_files(RawArea(spark, data_dir).files(source))
+    current.merge_uploads(RawArea(spark, data_dir).entries(source))
     return current.read()
 
 

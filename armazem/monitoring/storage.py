@@ -11,12 +11,11 @@ from armazem.sources.raw_area import RawArea
 
 def daily_growth(area: RawArea) -> DataFrame:
     """Per source and upload day: files, bytes, the largest file, and all bytes uploaded up to then."""
-    files = [area.files(source).withColumn("source", F.lit(source.name)) for source in SOURCES]
-    size = F.octet_length("file_text").cast("bigint")
+    files = [area.listing(source).withColumn("source", F.lit(source.name)) for source in SOURCES]
     return (
         reduce(DataFrame.unionByName, files)
         .groupBy("source", F.col("uploaded_at").cast("date").alias("upload_day"))
-        .agg(F.count("*").alias("files"), F.sum(size).alias("bytes"), F.max(size).alias("largest_bytes"))
+        .agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"), F.max("bytes").alias("largest_bytes"))
         .withColumn("stored_bytes", F.sum("bytes").over(Window.partitionBy("source").orderBy("upload_day")))
     )
 

@@ -7,21 +7,18 @@ from pyspark.sql import functions as F
 
 from armazem.functions import json_text
 from armazem.operators.joins import lookup_join
-from armazem.schemas import SOURCES, quote_text
+from armazem.schemas import POSTAL_ANSWER, SOURCES, quote_text
 from armazem.sources.calls import OK, check_responses
 from armazem.sources.raw_area import FILE_KEY, RawArea
 from armazem.sources.records import BAD_RECORD, bad_records, parse_records
 from armazem.sources.tables import read_table
 from armazem.storage import datasets, folders
 
-# The fields that the postal service is expected to send, all as strings.
-RESPONSE_FIELDS = ("cep", "address", "city", "state")
-
 
 def unreadable_input(area: RawArea) -> DataFrame:
     """The bad lines and files of all sources."""
     found = [
-        bad_records(parse_records(source, area.files(source))).select(F.lit(source.name).alias("source"), "*")
+        bad_records(parse_records(source, area.entries(source))).select(F.lit(source.name).alias("source"), "*")
         for source in SOURCES
     ]
     return reduce(DataFrame.unionByName, found)
@@ -30,27 +27,18 @@ def unreadable_input(area: RawArea) -> DataFrame:
 def repeated_uploads(area: RawArea) -> DataFrame:
     """The files whose text an earlier file of the same source already had, with that first file.
 
-    Texts are read once and never shuffled: a SHA-256 digest of each whole text stands in for it.
+    Texts are read once and never shuffled: a digest of each whole text stands in for it.
     """
-    digests = [
-        area.files(source)
-        .where("file_text <> ''")
-        .selectExpr(
-            f"{quote_text(source.name)} AS source",
-            "* EXCEPT (file_text)",
-            "sha2(file_text, 256) AS digest",
-            "CAST(octet_length(file_text) AS BIGINT) AS text_bytes",
-        )
-        for source in SOURCES
-    ]
+    digests = [area.digests(source).withColumn("source", F.lit(source.name)) for source in SOURCES]
     files = datasets.materialize(reduce(DataFrame.unionByName, digests), "file-digests")
+    text = ["source", "digest", "text_bytes"]
     originals = (
-        files.groupBy("source", "digest")
+        files.groupBy(*text)
         .agg(F.min(F.struct("uploaded_at", "file_id")).alias("first"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
     return (
-        lookup_join(files, originals, ["source", "digest"], "inner")
+        lookup_join(files, originals, text, "inner")
         .where("file_id <> first.file_id")
         .selectExpr("source", "file_id", "file_name", "first.file_id AS original_file_id", "text_bytes")
     )
@@ -62,7 +50,7 @@ def field_drift(responses: DataFrame) -> DataFrame:
     Calls are first counted per *shape*, their list of names and kinds, of which there are few.
     """
     shape = f"transform({json_text.members('body', 'object')}, m -> struct(m.name AS name, m.kind AS kind))"
-    declared = f"array({', '.join(map(quote_text, RESPONSE_FIELDS))})"
+    declared = f"array({', '.join(map(quote_text, POSTAL_ANSWER))})"
     absent = f"transform(array_except({declared}, shape.name), n -> struct(n AS name, 'absent' AS kind))"
     verdict = f"""CASE
         WHEN NOT array_contains({declared}, field_name) THEN 'undeclared'

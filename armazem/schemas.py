@@ -29,13 +29,8 @@ CUSTOMER: Fields = {
     "estado": "string",
     "data_cadastro": "date",
 }
-SNAPSHOT: Fields = {
-    "cep": "string",
-    "address": "string",
-    "city": "string",
-    "state": "string",
-    "fetched_at": "timestamp_ntz",
-}
+POSTAL_ANSWER: Fields = {"cep": "string", "address": "string", "city": "string", "state": "string"}
+SNAPSHOT: Fields = POSTAL_ANSWER | {"fetched_at": "timestamp_ntz"}
 UPLOAD: Fields = {"uploaded_at": "timestamp_ntz"}
 STAMPS: Fields = {"source": "string", "processed_at": "string"}
 FILE_ORIGIN: Fields = {"file_id": "bigint", "file_name": "string"} | UPLOAD

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armazem.functions import json_text
-from armazem.sources.records import once
+from armazem.sources.views import once
 
 OK = 200
 

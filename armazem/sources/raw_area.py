@@ -2,34 +2,49 @@
 
 A source's files may lie in two forms, and both are read:
 
-* **loose**, as ordinary files anywhere under ``<root>/vendas/``, ``clientes/`` or ``api_data/``;
+* **loose**, as ordinary files, of any size and compressed or not, anywhere under ``<root>/vendas/``,
+  ``clientes/`` or ``api_data/``;
 * **packed**, as rows of the Parquet table ``vendas_files``, ``clientes_files`` or ``cep_files``. Listing
-  and opening millions of tiny files costs more than parsing them, so this is the form for volume.
+  and opening millions of tiny files costs more than parsing them, so this is the form for those.
 
-The landing job puts many postal documents into one loose file under ``api_data/landed/``, one per line.
-Each such line counts as a file of its own.
+A file found in both forms counts once. The landing job puts many postal documents into one loose file
+under ``api_data/landed/``, one per line, and each such line counts as a file of its own.
 """
 
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from armazem.schemas import FILE_ORIGIN, POSTAL, RAW_FILE, Fields, Source, ddl
+from armazem.functions.times import instant
+from armazem.schemas import CUSTOMERS, FILE_ORIGIN, POSTAL, RAW_FILE, Fields, Source, ddl
+from armazem.sources.entries import UnrolledFiles, entries_of_files
 from armazem.sources.tables import table_path
-from armazem.sources.views import select_from
 from armazem.storage import datasets, folders
 
 LANDED_FOLDER = f"{POSTAL.raw_folder}/landed"
 FILE_KEY = ["file_id", "file_name"]
 
-_BINARY_FILE = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
+# A loose file above this size is shared among tasks.
+WHOLE_FILE_SETTING = "spark.armazem.wholeFileBytes"
+DEFAULT_WHOLE_FILE_BYTES = 32 * 2**20
+
+# Endings that Spark decompresses as it reads. The size of such a file says little about its text.
+_COMPRESSED = r"\.(gz|bz2|zst|lz4|snappy|deflate)\z"
 
 # A loose file is known by its path and time, so one that is uploaded again under its name is new.
+_LOOSE_ID = "xxhash64(_metadata.file_path, _metadata.file_modification_time)"
 _LOOSE_ORIGIN = [
-    "xxhash64(path, modificationTime) AS file_id",
-    "substring_index(path, '/', -1) AS file_name",
-    "TIMESTAMP_NTZ '1970-01-01' + INTERVAL '0.000001' SECOND * unix_micros(modificationTime) AS uploaded_at",
+    f"{_LOOSE_ID} AS file_id",
+    "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+    """TIMESTAMP_NTZ '1970-01-01'
+       + INTERVAL '0.000001' SECOND * unix_micros(_metadata.file_modification_time) AS uploaded_at""",
+]
+_LOOSE_FILE = [
+    *_LOOSE_ORIGIN,
+    rf"""explode(IF(contains(_metadata.file_path, '/{LANDED_FOLDER}/'),
+                    array_remove(split(value, '\n'), ''), array(value))) AS file_text""",
 ]
 
 
@@ -40,25 +55,23 @@ class Location:
     path: str
     format: str
     fields: Fields
-    options: dict[str, str] = field(default_factory=lambda: {"recursiveFileLookup": "true"})
+    format_options: dict[str, str] = field(default_factory=dict)
+
+    @property
+    def options(self) -> dict[str, str]:
+        return {"recursiveFileLookup": "true"} | self.format_options
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.load(self.path, self.format, ddl(self.fields), **self.options)
+    def read(self, spark: SparkSession, **overrides: str) -> DataFrame:
+        return spark.read.load(self.path, self.format, ddl(self.fields), **(self.options | overrides))
 
 
 def files_sql(loose: str | None = None, packed: str | None = None) -> str:
-    """SQL for one row per file of the given relations. A file found in both forms counts once."""
+    """SQL for one row per file, given the tables that are registered over a source's locations."""
     columns = ", ".join(RAW_FILE)
     parts = [f"SELECT {columns} FROM {packed}"] if packed else []
     if loose:
-        unpacked = rf"""
-            SELECT {", ".join(_LOOSE_ORIGIN)},
-                   explode(IF(contains(path, '/{LANDED_FOLDER}/'),
-                              array_remove(split(CAST(content AS STRING), '\n'), ''),
-                              array(CAST(content AS STRING)))) AS file_text
-            FROM {loose}"""
         not_yet_packed = f"ANTI JOIN {packed} USING ({', '.join(FILE_KEY)})" if packed else ""
-        parts.append(f"SELECT {columns} FROM ({unpacked}) {not_yet_packed}")
+        parts.append(f"SELECT {columns} FROM (SELECT {', '.join(_LOOSE_FILE)} FROM {loose}) {not_yet_packed}")
     return " UNION ALL ".join(parts)
 
 
@@ -71,28 +84,73 @@ class RawArea:
     def locations(self, source: Source) -> dict[str, Location]:
         """The forms in which the source exists; none if it is missing."""
         forms = {
-            "loose": Location(f"{self.root}/{source.raw_folder}", "binaryFile", _BINARY_FILE),
+            "loose": Location(f"{self.root}/{source.raw_folder}", "text", {"value": "string"}, {"wholetext": "true"}),
             "packed": Location(table_path(self.packed_root, source.packed_table), "parquet", RAW_FILE),
         }
         return {form: place for form, place in forms.items() if folders.exists(self.spark, place.path)}
 
     def listing(self, source: Source) -> DataFrame:
-        """Identity and upload time of the source's files, without reading their content."""
-        listings = [
-            place.read(self.spark).selectExpr(*(_LOOSE_ORIGIN if form == "loose" else FILE_ORIGIN))
-            for form, place in self.locations(source).items()
-        ]
-        return reduce(DataFrame.unionByName, listings or [datasets.empty(self.spark, FILE_ORIGIN)])
-
-    def files(self, source: Source, since: str | None = None) -> DataFrame:
-        """The source's files with their text. Those uploaded before ``since`` (UTC) are not opened."""
-        frames = {form: place.read(self.spark) for form, place in self.locations(source).items()}
-        if not frames:
-            return datasets.empty(self.spark, RAW_FILE)
-        if since:
-            recent = {
-                "loose": f"modificationTime >= TIMESTAMP '{since}Z'",
-                "packed": f"uploaded_at >= TIMESTAMP_NTZ '{since}'",
-            }
-            frames = {form: frame.where(recent[form]) for form, frame in frames.items()}
-        return select_from(files_sql, **frames)
+        """Identity, upload time and ``bytes`` of what is stored in either form. No loose file is opened."""
+        places, listings = self.locations(source), [datasets.empty(self.spark, FILE_ORIGIN | {"bytes": "bigint"})]
+        if "loose" in places:
+            listed = self.spark.read.load(places["loose"].path, "binaryFile", recursiveFileLookup="true")
+            listings.append(listed.selectExpr(*_LOOSE_ORIGIN, "length AS bytes"))
+        if "packed" in places:
+            packed = places["packed"].read(self.spark)
+            listings.append(packed.selectExpr(*FILE_ORIGIN, "octet_length(file_text) AS bytes"))
+        return reduce(DataFrame.unionByName, listings)
+
+    def files(self, source: Source) -> DataFrame:
+        """One row per file with its whole text, for work on files as such. Parsing starts from entries."""
+        return self._whole_files(self.locations(source), F.lit(True))
+
+    def entries(self, source: Source, since: str | None = None) -> DataFrame:
+        """The source's files cut into entries. Those uploaded before ``since`` (UTC) are not opened."""
+        places = self.locations(source)
+        is_recent = F.col("uploaded_at") >= instant(since) if since else F.lit(True)
+        unrolled = self._unroll(source, places, is_recent)
+        if not unrolled:
+            return entries_of_files(source, self._whole_files(places, F.lit(True)).where(is_recent))
+        arrays = unrolled.array_files() if source is CUSTOMERS else []
+        whole = self._whole_files(places, ~self._is_large() | F.expr(_LOOSE_ID).isin(arrays))
+        return entries_of_files(source, whole.where(is_recent)).unionByName(unrolled.entries(source))
+
+    def digests(self, source: Source) -> DataFrame:
+        """Each non-empty file with its ``text_bytes`` and a ``digest``, which together stand for its text."""
+        places = self.locations(source)
+        unrolled = self._unroll(source, places, F.lit(True))
+        whole = self._whole_files(places, ~self._is_large() if unrolled else F.lit(True))
+        digests = whole.where("file_text <> ''").selectExpr(
+            *FILE_ORIGIN, "sha2(file_text, 256) AS digest", "CAST(octet_length(file_text) AS BIGINT) AS text_bytes"
+        )
+        if not unrolled:
+            return digests
+        sizes = self.listing(source).withColumnRenamed("bytes", "text_bytes")
+        return digests.unionByName(unrolled.digests().join(sizes, list(FILE_ORIGIN)))
+
+    def _is_large(self) -> Column:
+        """Spark applies a condition on ``_metadata`` to the listing, so a file that fails it stays closed."""
+        limit = int(self.spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
+        return (F.col("_metadata.file_size") > limit) | F.col("_metadata.file_name").rlike(_COMPRESSED)
+
+    def _whole_files(self, places: dict[str, Location], loose_wanted: Column) -> DataFrame:
+        parts = [places["packed"].read(self.spark)] if "packed" in places else []
+        if "loose" in places:
+            loose = places["loose"].read(self.spark).where(loose_wanted).selectExpr(*_LOOSE_FILE)
+            parts.append(self._not_yet_packed(loose, places))
+        return reduce(DataFrame.unionByName, parts) if parts else datasets.empty(self.spark, RAW_FILE)
+
+    def _unroll(self, source: Source, places: dict[str, Location], wanted: Column) -> UnrolledFiles | None:
+        """The large loose files line by line, if there are any. A postal document is never cut."""
+        if source is POSTAL or "loose" not in places:
+            return None
+        large = places["loose"].read(self.spark, wholetext="false", lineSep="\n").where(self._is_large())
+        lines = (
+            large.selectExpr(*_LOOSE_ORIGIN, "_metadata.file_block_start AS block_start", "value AS line")
+            .where(wanted)
+            .withColumn("position", F.monotonically_increasing_id())
+        )
+        return None if lines.isEmpty() else UnrolledFiles(self._not_yet_packed(lines, places))
+
+    def _not_yet_packed(self, loose: DataFrame, places: dict[str, Location]) -> DataFrame:
+        return loose.join(places["packed"].read(self.spark), FILE_KEY, "left_anti") if "packed" in places else loose

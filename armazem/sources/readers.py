@@ -22,7 +22,7 @@ def count_verdicts(records: DataFrame, counts: Observation | str) -> DataFrame:
 
 def read_source(area: RawArea, source: Source, counts: Observation | None = None) -> DataFrame:
     """The good records of a source, with their origin and their undeclared fields."""
-    records = parse_records(source, area.files(source))
+    records = parse_records(source, area.entries(source))
     return good_records(count_verdicts(records, counts or f"{source.name}_records_{uuid4().hex}"))
 
 

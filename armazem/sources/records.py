@@ -1,9 +1,8 @@
-"""From raw files to typed records, without a shuffle and without leaving the JVM.
+"""From the entries of raw files to typed records, without a shuffle and without leaving the JVM.
 
-Files are first split into *untyped records*: the file's identity, ``line_no`` (0 for a whole file),
-``raw_text``, and the parallel arrays ``names`` and ``texts``, with ``texts`` null where the input cannot
-be split into fields. That step is SQL, which the catalog's raw views share. The declared fields are then
-picked by name and converted.
+Entries are first split into *untyped records*, which add the parallel arrays ``names`` and ``texts``, with
+``texts`` null where the entry cannot be split into fields. That step is SQL, which the catalog's raw views
+share. The declared fields are then picked by name and converted.
 """
 
 from pyspark.sql import DataFrame
@@ -11,8 +10,9 @@ from pyspark.sql import functions as F
 
 from armazem.functions import csv_text, json_text
 from armazem.functions.values import parse_as
-from armazem.schemas import CUSTOMERS, FILE_ORIGIN, POSTAL, SALES, Fields, Source, quote_text
-from armazem.sources.views import select_from
+from armazem.schemas import CUSTOMERS, POSTAL, SALES, Fields, Source, quote_text
+from armazem.sources.entries import ORIGIN
+from armazem.sources.views import once, select_from
 
 BAD_RECORD: Fields = {
     "file_id": "bigint",
@@ -22,68 +22,57 @@ BAD_RECORD: Fields = {
     "raw_text": "string",
 }
 
-_ORIGIN = ", ".join(FILE_ORIGIN)
-
 # Reversed, because a field is found at its first position and in JSON the last of equal names counts.
-JSON_FIELDS = ["reverse(map_keys(object)) AS names", "reverse(map_values(object)) AS texts"]
+_JSON_FIELDS = "reverse(map_keys(object)) AS names, reverse(map_values(object)) AS texts"
 
 
-def once(expression: str) -> str:
-    """A costly expression as a generator of one row.
+def _csv_records_sql(entries: str) -> str:
+    """Each non-empty line after a file's header is one record."""
+    return f"""
+        SELECT {ORIGIN}, line_no, raw_text, header AS names,
+               IF(size(fields) = size(header) AND header IS NOT NULL, fields, NULL) AS texts
+        FROM {entries}
+        LATERAL VIEW {once(csv_text.split_fields("raw_text"))} AS fields
+        WHERE line_no > 1 AND raw_text <> ''"""
 
-    Filters are pushed through a plain alias by repeating its expression, and so would parse every
-    record again. They are not pushed through a generator.
-    """
-    return f"explode(array({expression}))"
 
+def _json_records_sql(entries: str) -> str:
+    """A whole file is an array of records and a line is one record.
 
-def _csv_lines_sql(files: str) -> str:
-    """Each non-empty line after a file's header is one record."""
+    The text of a valid array is dropped at once, or each of its records would carry a copy of it.
+    """
+    as_array = "IF(line_no = 0, raw_text, concat('[', raw_text, ']'))"
     return f"""
-        SELECT {_ORIGIN}, line_index + 1 AS line_no, line AS raw_text, names,
-               IF(size(fields) = size(names) AND names IS NOT NULL, fields, NULL) AS texts
-        FROM (SELECT *, {once(csv_text.header_fields("file_text"))} AS names FROM {files})
-        LATERAL VIEW posexplode({csv_text.split_lines("file_text")}) AS line_index, line
-        LATERAL VIEW {once(csv_text.split_fields("line"))} AS fields
-        WHERE line_index > 0 AND line <> ''"""
-
-
-def _json_array_or_lines_sql(files: str) -> str:
-    """A file that opens with a bracket is one array of records; any other has one record per line."""
-    as_array = "IF(is_array, piece, concat('[', piece, ']'))"
-    return rf"""
-        SELECT {_ORIGIN}, line_no, raw_text, {", ".join(JSON_FIELDS)}
-        FROM (SELECT {_ORIGIN}, line_no, IF(objects IS NULL OR line_no > 0, piece, NULL) AS raw_text, objects
-              FROM (SELECT {_ORIGIN}, IF(is_array, 0, line_index + 1) AS line_no, piece,
-                           IF(is_array OR size(parsed) = 1, parsed, NULL) AS objects
-                    FROM (SELECT *, file_text RLIKE r'^\s*+\[' AS is_array FROM {files})
-                    LATERAL VIEW posexplode(
-                        IF(is_array, array(file_text), {csv_text.split_lines("file_text")})) AS line_index, piece
-                    LATERAL VIEW {once(json_text.parse_objects(as_array))} AS parsed
-                    WHERE piece <> ''))
+        SELECT {ORIGIN}, line_no, raw_text, {_JSON_FIELDS}
+        FROM (SELECT {ORIGIN}, line_no,
+                     IF(line_no = 0 AND parsed IS NOT NULL, NULL, raw_text) AS raw_text,
+                     IF(line_no = 0 OR size(parsed) = 1, parsed, NULL) AS objects
+              FROM {entries}
+              LATERAL VIEW {once(json_text.parse_objects(as_array))} AS parsed
+              WHERE raw_text <> '')
         LATERAL VIEW explode(coalesce(objects, array(NULL))) AS object"""
 
 
-def _json_document_sql(files: str) -> str:
+def _json_document_sql(entries: str) -> str:
     """Each non-empty file is one record."""
     return f"""
-        SELECT {_ORIGIN}, 0 AS line_no, file_text AS raw_text, {", ".join(JSON_FIELDS)}
-        FROM {files}
-        LATERAL VIEW {once(json_text.parse_object("file_text"))} AS object
-        WHERE file_text <> ''"""
+        SELECT {ORIGIN}, line_no, raw_text, {_JSON_FIELDS}
+        FROM {entries}
+        LATERAL VIEW {once(json_text.parse_object("raw_text"))} AS object
+        WHERE raw_text <> ''"""
 
 
-_SPLITTERS = {SALES: _csv_lines_sql, CUSTOMERS: _json_array_or_lines_sql, POSTAL: _json_document_sql}
+_SPLITTERS = {SALES: _csv_records_sql, CUSTOMERS: _json_records_sql, POSTAL: _json_document_sql}
 
 
-def untyped_records_sql(source: Source, files: str) -> str:
-    """SQL for the untyped records of a relation of raw files."""
-    return _SPLITTERS[source](files)
+def untyped_records_sql(source: Source, entries: str) -> str:
+    """SQL for the untyped records of a relation of entries."""
+    return _SPLITTERS[source](entries)
 
 
-def untyped_records(source: Source, files: DataFrame) -> DataFrame:
-    """The untyped records of a frame of raw files."""
-    return select_from(_SPLITTERS[source], files=files)
+def untyped_records(source: Source, entries: DataFrame) -> DataFrame:
+    """The untyped records of a frame of entries."""
+    return select_from(_SPLITTERS[source], entries=entries)
 
 
 def field_text_sql(source: Source, name: str) -> str:
@@ -92,7 +81,7 @@ def field_text_sql(source: Source, name: str) -> str:
     return f"nullif({text}, '')" if source is SALES else text
 
 
-def parse_records(source: Source, files: DataFrame) -> DataFrame:
+def parse_records(source: Source, entries: DataFrame) -> DataFrame:
     """The untyped records plus the declared fields and ``reason``, which is null for a good record.
 
     A value that does not fit its type spoils a CSV line, where it suggests shifted columns. In JSON
@@ -101,7 +90,7 @@ def parse_records(source: Source, files: DataFrame) -> DataFrame:
     texts = [f"{field_text_sql(source, name)} AS {name}" for name in source.fields]
     typed = [parse_as(F.col(f"_text.{name}"), kind).alias(name) for name, kind in source.fields.items()]
     records = (
-        untyped_records(source, files)
+        untyped_records(source, entries)
         .selectExpr("*", f"struct({', '.join(texts)}) AS _text")
         .select("*", F.inline(F.array(F.struct(*typed))))
     )
@@ -115,6 +104,7 @@ def parse_records(source: Source, files: DataFrame) -> DataFrame:
 
 
 def good_records(records: DataFrame) -> DataFrame:
+    """The records that could be read."""
     return records.where(F.col("reason").isNull())
 
 

@@ -1,4 +1,4 @@
-"""Applying SQL that is written for catalog views to DataFrames."""
+"""Helpers for the SQL that catalog views and DataFrame readers share."""
 
 from collections.abc import Callable
 from uuid import uuid4
@@ -6,6 +6,15 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 
 
+def once(expression: str) -> str:
+    """A costly expression as a generator of one row.
+
+    Filters are pushed through a plain alias by repeating its expression, and so would parse every
+    record again. They are not pushed through a generator.
+    """
+    return f"explode(array({expression}))"
+
+
 def select_from(build_sql: Callable[..., str], **frames: DataFrame) -> DataFrame:
     """The result of ``build_sql(**names)``, where each name stands for the frame of the same keyword."""
     spark = next(iter(frames.values())).sparkSession

@@ -12,7 +12,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from armazem.schemas import TABLES, Fields, ddl
+from armazem.schemas import TABLES, Fields, Source, ddl
+from armazem.sources.entries import entries_of_files
 
 _ARROW_TYPES = {
     "bigint": (pa.int64(), int),
@@ -66,6 +67,11 @@ def raw_files(*texts: str, uploaded_at: str = "2026-01-05T10:00:00", first_id: i
     return [(number, f"file-{number}", uploaded_at, text) for number, text in enumerate(texts, first_id)]
 
 
+def raw_entries(spark: SparkSession, source: Source, *texts: str) -> DataFrame:
+    """The entries of files with these texts."""
+    return entries_of_files(source, frame(spark, source.packed_table, raw_files(*texts)))
+
+
 def bag(result: DataFrame, *columns: str) -> Counter:
     """The rows as tuples, in no order but with their repeats."""
     return Counter(map(tuple, (result.select(*columns) if columns else result).collect()))

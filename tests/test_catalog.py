@@ -8,10 +8,11 @@ from armazem.catalog.evolution import EvolvingSales
 from armazem.catalog.processed import catalog_processed_tables, describe_tables, register_processed
 from armazem.catalog.raw import catalog_raw_tables
 from armazem.catalog.results import RESULT_FORMATS, run_report
+from armazem.schemas import SALES
 from armazem.storage import datasets
 from armazem.storage.processed_area import ProcessedArea
 from tests.shop import RAW_FILES
-from tests.support import bag, frame, raw_files, write_files, write_tables
+from tests.support import bag, frame, raw_entries, raw_files, write_files, write_tables
 
 
 @pytest.fixture
@@ -62,9 +63,9 @@ def test_raw_folders_are_readable_by_name_with_all_their_columns(spark, database
 
 def test_a_table_gains_any_column_and_only_logs_those_that_files_lack(spark, database, tmp_path):
     sales = EvolvingSales(database, str(tmp_path))
-    sales.load(1, frame(spark, "vendas_files", raw_files("id,cep\n1,01\n", "")))
+    sales.load(1, raw_entries(spark, SALES, "id,cep\n1,01\n", ""))
     first_files = {file: file.stat().st_mtime_ns for file in tmp_path.glob("vendas_evolving/*/*.parquet")}
-    later = frame(spark, "vendas_files", raw_files("ID,id,Forma de Pagamento,a`b.'${c}',load_no\nx,2,pix,y,z\n"))
+    later = raw_entries(spark, SALES, "ID,id,Forma de Pagamento,a`b.'${c}',load_no\nx,2,pix,y,z\n")
     for _ in range(2):
         sales.load(2, later)
 

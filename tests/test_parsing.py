@@ -16,7 +16,7 @@ from armazem.functions.values import parse_as
 from armazem.schemas import CUSTOMERS, MONEY, SALES
 from armazem.sources.readers import read_cep_json, read_clientes_json, read_vendas_csv
 from armazem.sources.records import bad_records, parse_records
-from tests.support import bag, frame, raw_files, write_files, write_tables
+from tests.support import bag, frame, raw_entries, raw_files, write_files, write_tables
 
 OBJECTS = [
     '{"a": "x\\"y", "b": 12, "c": [1, {"d": null}], "e": true}',
@@ -86,6 +86,12 @@ def test_only_a_whole_valid_object_parses(spark):
             assert (value if plain else json.loads(value)) == expected[name], text
 
 
+def test_the_last_of_equally_named_fields_counts(spark):
+    parsed = texts_frame(spark, OBJECTS).selectExpr("text", f"{json_text.parse_object('text')} AS object")
+    found = dict(parsed.selectExpr("text", json_text.field_text("object", "a")).collect())
+    assert [found[text] for text in OBJECTS] == ['x"y', None, "2", None]
+
+
 def test_only_a_whole_valid_array_of_objects_parses(spark):
     texts = damaged([f"[{', '.join(OBJECTS)}]", "[]", "[{}]", '[{}, ""]', "[[{}]]"], JSON_DAMAGE)
     for text, objects in texts_frame(spark, texts).selectExpr("text", json_text.parse_objects("text")).collect():
@@ -100,7 +106,7 @@ def test_setting_a_field_keeps_every_other_value_and_its_type(spark):
     originals = [*OBJECTS, '{"at": {"at": 1.0}, "[k]": "[v]", "deep": ["\\ud83e\\uddf9", "\\u00e9"], "x": 150.0}']
     valid = [text for text in damaged(originals, JSON_DAMAGE) if isinstance(strict_json(text), dict)]
     encodable = [text for text in valid if not re.search("[\ud800-\udfff]", json.dumps(json.loads(text), ensure_ascii=False))]
-    rewritten = json_text.with_string_field(json_text.members("text", "object"), "at", "'now'")
+    rewritten = json_text.with_string_field("text", "object", "at", "'now'")
     parsed = texts_frame(spark, encodable).selectExpr("text", f"{json_text.parse_object('text')} AS object")
     for text, document in parsed.selectExpr("text", rewritten).collect():
         expected = json.loads(text) | {"at": "now"}
@@ -180,11 +186,11 @@ def test_postal_documents_keep_their_undeclared_fields(spark, tmp_path):
 
 
 def test_bad_input_is_located_by_file_and_line(spark):
-    sales = frame(spark, "vendas_files", raw_files('id,valor\r\n\r\n1,"2\r\n1,x\r\n1,2', '"id\n1'))
+    sales = raw_entries(spark, SALES, 'id,valor\r\n\r\n1,"2\r\n1,x\r\n1,2', '"id\n1')
     assert bag(bad_records(parse_records(SALES, sales)).drop("file_name")) == Counter(
         [(1, 3, "bad_shape", '1,"2'), (1, 4, "bad_value", "1,x"), (2, 2, "bad_shape", "1")]
     )
-    customers = frame(spark, "clientes_files", raw_files("[{},\n3]", "{}\n \n{},{}"))
+    customers = raw_entries(spark, CUSTOMERS, "[{},\n3]", "{}\n \n{},{}")
     assert bag(bad_records(parse_records(CUSTOMERS, customers)).drop("file_name")) == Counter(
         [(1, 0, "bad_json", "[{},\n3]"), (2, 2, "bad_json", " "), (2, 3, "bad_json", "{},{}")]
     )
