@@ -123,8 +123,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     if args.every:
         job.start(args.feed_dir, args.every).awaitTermination()
     else:
-        job.catch_up(args.feed_dir)
-        job.result().show(args.show, truncate=60)
+        job.catch_up(args.feed_dir).show(args.show, truncate=60)
 
 
 def run(spark: SparkSession, args: Namespace) -> None:

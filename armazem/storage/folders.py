@@ -41,6 +41,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.getContentSummary(resolved).getLength()
+
+
 def make(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, resolved = _resolve(spark, path)
@@ -80,14 +86,18 @@ def partition_folder(path: str, column: str, value: str) -> str:
     return f"{path}/{column}={quote(value, safe='+')}"
 
 
-def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """The values of the ``column=value`` folders in a folder, sorted as text."""
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The names directly in a folder; none if it does not exist."""
     if not exists(spark, path):
         return []
     file_system, resolved = _resolve(spark, path)
-    names = (entry.getPath().getName() for entry in file_system.listStatus(resolved))
+    return [entry.getPath().getName() for entry in file_system.listStatus(resolved)]
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values of the ``column=value`` folders in a folder, sorted as text."""
     prefix = f"{column}="
-    return sorted(unquote(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+    return sorted(unquote(name.removeprefix(prefix)) for name in children(spark, path) if name.startswith(prefix))
 
 
 def mark(spark: SparkSession, folder: str, marker: str = COMPLETE) -> None:

@@ -1 +1,5 @@
-"""Structured Streaming jobs. Each keeps its checkpoint and its tables under one root and resumes from it."""
+"""Structured Streaming jobs.
+
+Each keeps its checkpoint and its tables under one root. A ``stream_*`` function catches up with a data
+folder and stops; called again with the same ``out_dir``, it resumes with the files that have come since.
+"""

@@ -40,7 +40,7 @@ INCIDENT: Fields = {
 class ContinuousLanding(StreamJob):
     """The landing job, batch after batch. It recognises calls it has seen, so a replayed batch is harmless."""
 
-    inputs = {"api_responses": "called_at"}
+    inputs = ("api_responses",)
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         super().__init__(spark, root)
@@ -64,7 +64,7 @@ class ContinuousLanding(StreamJob):
 class FailureWatch(StreamJob):
     """Stores each failed call once, under ``failures/``, and hands the new ones to :meth:`update`."""
 
-    inputs = {"api_responses": "called_at"}
+    inputs = ("api_responses",)
 
     def __init__(
         self,
@@ -173,14 +173,14 @@ class Outages(FailureWatch):
 
 def stream_land_api_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the responses into the landing folder and the dead letters under the raw root ``out_dir``."""
-    return ContinuousLanding(spark, out_dir).backfill(data_dir)
+    return ContinuousLanding(spark, out_dir).catch_up(data_dir)
 
 
 def stream_api_failure_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the call log into alerts on sliding five-minute periods."""
-    return FailureAlerts(spark, out_dir).backfill(data_dir)
+    return FailureAlerts(spark, out_dir).catch_up(data_dir)
 
 
 def stream_api_outages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the call log into incidents, one for each burst of failures."""
-    return Outages(spark, out_dir).backfill(data_dir)
+    return Outages(spark, out_dir).catch_up(data_dir)

@@ -1,33 +1,42 @@
-"""What all streaming jobs share: reading feeds, checkpointing, and backfilling from stored history."""
+"""What all streaming jobs share: following the tables of a data folder, and checkpointing."""
 
 import logging
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import datetime
-from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from armazem.functions.times import instant
 from armazem.schemas import TABLES, ddl
-from armazem.session import side_by_side
-from armazem.sources.tables import read_table, table_path
-from armazem.storage import datasets, folders
+from armazem.storage import folders
 
 log = logging.getLogger(__name__)
 
-# State that is never evicted outgrows any heap, so it lives on disk unless the session says otherwise.
-STATE_SETTINGS = {
+# Each applies unless the session sets it.
+STREAM_SETTINGS = {
+    # State that is never evicted outgrows any heap, so it lives on disk and only its changes are uploaded.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The stores of an executor share one budget outside its heap; unbounded, each would take its own.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "2000",
+    # Counting the rows in state, which only feeds a metric, costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join of two streams keeps one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    # No output here waits for a watermark, and the next batch with data releases old state just as well.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# A backlog is worked off in batches of this much input, so that a failure never costs more than one.
+BATCH_BYTES = 2**40
+
 
 @contextmanager
 def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -41,11 +50,20 @@ def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[No
             spark.conf.unset(key)
 
 
+def follow_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
+    """A table's present and future files as a stream, under its declared schema."""
+    # A plain path has to be a folder, whereas a pattern also matches a table that is a single file.
+    folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", data_dir)
+    reader = spark.readStream.schema(ddl(TABLES[name])).options(recursiveFileLookup="true", **options)
+    return reader.parquet(f"{folder}/{{{name}}}.parquet")
+
+
 def first_arrivals(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Each key once, in the micro-batch that first brings it. Needs the ``update`` output mode.
 
     Unlike ``dropDuplicates`` this is an aggregate: a flood of copies shrinks before the shuffle, and the
-    copies within the first batch can be summarised.
+    copies within the first batch can be summarised. In a stream ``current_timestamp`` is the batch's own
+    time, which the checkpoint keeps for a replay.
     """
     batch_times = [F.min("_batch").alias("_first_batch"), F.max("_batch").alias("_last_batch")]
     return (
@@ -58,14 +76,18 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], *aggregates: Column)
 
 
 class StreamJob(ABC):
-    """A job that follows the Parquet files appearing in ``<feed_dir>/<table>.parquet/``."""
+    """A job that follows the Parquet files appearing in ``<data_dir>/<table>.parquet/``."""
 
-    # The tables that the job reads, each with the column by which its rows arrive.
-    inputs: ClassVar[dict[str, str]]
+    inputs: ClassVar[tuple[str, ...]]
+
+    # Whether the job counts on later batches bringing later rows. Stored files may be in any order, so
+    # such a job takes all that are waiting as one batch.
+    needs_arrival_order: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root or folders.work_folder(spark, type(self).__name__)
+        self.checkpoint_path = f"{self.root}/checkpoint"
 
     @abstractmethod
     def sink(self, *streams: DataFrame) -> DataStreamWriter:
@@ -75,58 +97,32 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, feed_dir: str, every: str | None = None, **source_options: str) -> StreamingQuery:
+    def is_new(self) -> bool:
+        """Whether the job has yet to complete its first batch."""
+        return not any(name.isdigit() for name in folders.children(self.spark, f"{self.checkpoint_path}/commits"))
+
+    def streams(self, data_dir: str, **source_options: str) -> list[DataFrame]:
+        """What :meth:`sink` is given, one stream per input."""
+        # Spark would ignore a new file whose time is a week behind the newest, as a restored one's is.
+        options = {"maxFileAge": "36500d"}
+        if not self.needs_arrival_order and "maxFilesPerTrigger" not in source_options:
+            options["maxBytesPerTrigger"] = str(BATCH_BYTES)
+        return [follow_table(self.spark, data_dir, name, **(options | source_options)) for name in self.inputs]
+
+    def start(self, data_dir: str, every: str | None = None, **source_options: str) -> StreamingQuery:
         """Resume from the checkpoint and poll at the interval ``every``; without one, stop when caught up."""
-        streams = [
-            self.spark.readStream.schema(ddl(TABLES[table]))
-            .options(recursiveFileLookup="true", **source_options)
-            .parquet(table_path(feed_dir, table))
-            for table in self.inputs
-        ]
-        writer = self.sink(*streams).option("checkpointLocation", f"{self.root}/checkpoint")
+        if not folders.exists(self.spark, data_dir):
+            raise FileNotFoundError(f"there is no data folder {data_dir}")
+        writer = self.sink(*self.streams(data_dir, **source_options)).option("checkpointLocation", self.checkpoint_path)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _unless_set(self.spark, STATE_SETTINGS):
+        with _unless_set(self.spark, STREAM_SETTINGS):
             return writer.trigger(**trigger).start()
 
-    def catch_up(self, feed_dir: str, **source_options: str) -> None:
-        """Process whatever has arrived since the last stop, and stop again."""
-        query = self.start(feed_dir, **source_options)
+    def catch_up(self, data_dir: str, **source_options: str) -> DataFrame:
+        """Process whatever has arrived since the last stop, stop again, and return the result so far."""
+        query = self.start(data_dir, **source_options)
         query.awaitTermination()
         operators = [operator for batch in query.recentProgress for operator in batch.stateOperators]
         if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
             log.warning("%d rows arrived behind the watermark and were not used", dropped)
-
-    def backfill(self, data_dir: str, instalments: int = 2) -> DataFrame:
-        """Run stored history through the job in order of arrival, and return the result.
-
-        The history enters ``<root>/feed`` in equal periods. The job stops after each and resumes from its
-        checkpoint for the next, so a batch is one period, and an interrupted backfill can be continued.
-        """
-        feed_dir = f"{self.root}/feed"
-        periods = {
-            table: _equal_periods(read_table(self.spark, data_dir, table), time, instalments)
-            for table, time in self.inputs.items()
-        }
-        for number in range(instalments):
-            deliveries = [
-                partial(_deliver, periods[table][number], f"{table_path(feed_dir, table)}/backfill-{number}")
-                for table in self.inputs
-            ]
-            side_by_side(self.spark, *deliveries)
-            self.catch_up(feed_dir)
         return self.result()
-
-
-def _equal_periods(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
-    span = rows.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
-    first, last = (datetime.fromisoformat(end) if end else datetime.min for end in span)
-    cuts = [instant((first + (last - first) * part / count).isoformat()) for part in range(1, count)]
-    after = [F.lit(True), *(F.col(time) > cut for cut in cuts)]
-    until = [*(F.col(time) <= cut for cut in cuts), F.lit(True)]
-    return [rows.where(started & not_ended) for started, not_ended in zip(after, until)]
-
-
-def _deliver(rows: DataFrame, folder: str) -> None:
-    if not folders.is_marked(rows.sparkSession, folder):
-        datasets.replace(rows, folder)
-        folders.mark(rows.sparkSession, folder)

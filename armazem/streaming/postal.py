@@ -1,18 +1,22 @@
 """Jobs that follow the stream of postal snapshots."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from armazem.functions.times import as_utc, whole_seconds
 from armazem.plans.locations import PLACE_OF_SALE, current_places
 from armazem.schemas import MONEY, SNAPSHOT, Fields
-from armazem.storage import datasets
+from armazem.session import side_by_side
+from armazem.sources.tables import read_tables, table_path
+from armazem.storage import datasets, folders
 from armazem.storage.keyed_table import KeyedTable
 from armazem.streaming.job import StreamJob
 
 FETCH_INTERVAL_SECONDS = 3600
 
+_SLOT = ["cep", "hour"]
+
 MATCH: Fields = {
     "venda_id": "bigint",
     "valor": MONEY,
@@ -28,7 +32,7 @@ MATCH: Fields = {
 class PostalLookup(StreamJob):
     """The latest place of each code and when the code was first fetched, whatever the order of arrival."""
 
-    inputs = {"cep_snapshots": "fetched_at"}
+    inputs = ("cep_snapshots",)
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         super().__init__(spark, root)
@@ -49,30 +53,50 @@ class PostalLookup(StreamJob):
         return current_places(snapshots, F.min("first_fetched_at").alias("first_fetched_at"))
 
 
+def _hour(time: Column) -> Column:
+    return F.floor(whole_seconds(time) / FETCH_INTERVAL_SECONDS)
+
+
+def _sales_by_hour(sales: DataFrame) -> DataFrame:
+    return sales.select(F.col("id").alias("venda_id"), "valor", "cep", "uploaded_at").withColumn(
+        "hour", _hour(F.col("uploaded_at"))
+    )
+
+
+def _lookups_by_hour(snapshots: DataFrame) -> DataFrame:
+    """A lookup can answer the sales of its own hour and of the one before."""
+    hour = _hour(F.col("fetched_at"))
+    return snapshots.withColumn("hour", F.explode(F.array(hour, hour - 1)))
+
+
 class FreshLookups(StreamJob):
     """Each sale with the lookups of its code in the hour after its upload: a join of two streams.
 
     Rows wait in state until the slower stream has passed them, so either may run ahead by any distance.
     Within one stream, rows may be out of order by up to ``disorder``. After a restart, state is released
     again once both streams have delivered something.
+
+    Rows meet by code and hour, which spreads a busy code over tasks. Within these, sales are dealt into
+    ``lanes`` and each lookup is offered to all of them. That number must not change for a checkpoint.
     """
 
-    inputs = {"vendas": "uploaded_at", "cep_snapshots": "fetched_at"}
+    inputs = ("vendas", "cep_snapshots")
+    needs_arrival_order = True
 
-    def __init__(self, spark: SparkSession, root: str | None = None, disorder: str = "1 day"):
+    def __init__(self, spark: SparkSession, root: str | None = None, disorder: str = "1 day", lanes: int = 16):
         super().__init__(spark, root)
-        self.disorder = disorder
-
-    def sink(self, sales: DataFrame, snapshots: DataFrame) -> DataStreamWriter:
-        # The hour is part of the join key: a busy code is spread over tasks, and a row meets only the rows
-        # of its own code and hour. A lookup can answer sales of its hour and of the one before.
-        sold = self._timed(sales, "uploaded_at", "sold").selectExpr(
-            "id AS venda_id", "valor", "cep", "uploaded_at", "sold", "hour"
-        )
-        fetched = self._timed(snapshots, "fetched_at", "fetched").withColumn(
-            "hour", F.explode(F.array("hour", F.col("hour") - 1))
-        )
-        matches = sold.join(fetched, ["cep", "hour"]).where(
+        self.disorder, self.lanes = disorder, lanes
+
+    def streams(self, data_dir: str, **source_options: str) -> list[DataFrame]:
+        sales, snapshots = super().streams(data_dir, **source_options)
+        streams = [self._in_one_lane(_sales_by_hour(sales)), self._in_one_lane(_lookups_by_hour(snapshots))]
+        has_history = all(folders.exists(self.spark, table_path(data_dir, name)) for name in self.inputs)
+        return self._without_hopeless(streams, data_dir) if has_history and self.is_new() else streams
+
+    def sink(self, sales: DataFrame, lookups: DataFrame) -> DataStreamWriter:
+        sold = sales.withColumn("sold", as_utc(F.col("uploaded_at"))).withWatermark("sold", self.disorder)
+        fetched = lookups.withColumn("fetched", as_utc(F.col("fetched_at"))).withWatermark("fetched", self.disorder)
+        matches = sold.join(self._in_every_lane(fetched), [*_SLOT, "lane"]).where(
             f"fetched >= sold AND fetched <= sold + INTERVAL {FETCH_INTERVAL_SECONDS} SECONDS"
         )
         rows = matches.selectExpr("*", *PLACE_OF_SALE).select(*MATCH)
@@ -81,17 +105,36 @@ class FreshLookups(StreamJob):
     def result(self) -> DataFrame:
         return datasets.read(self.spark, f"{self.root}/matches", MATCH)
 
-    def _timed(self, rows: DataFrame, time: str, event_time: str) -> DataFrame:
-        hour = F.floor(whole_seconds(F.col(time)) / FETCH_INTERVAL_SECONDS)
-        timed = rows.withColumns({event_time: as_utc(F.col(time)), "hour": hour})
-        return timed.withWatermark(event_time, self.disorder)
+    def _in_one_lane(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("lane", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), self.lanes))
+
+    def _in_every_lane(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(self.lanes - 1))))
+
+    def _without_hopeless(self, streams: list[DataFrame], data_dir: str) -> list[DataFrame]:
+        """The first batch has no watermark yet and would put all of history into state.
+
+        But in the hours that both tables have long passed no partner is still to come, so of those only
+        the codes and hours that occur on both sides need to enter the join.
+        """
+        sales, snapshots = read_tables(self.spark, data_dir, *self.inputs)
+        newest = sales.agg(F.max("uploaded_at").alias("time")).union(snapshots.agg(F.max("fetched_at")))
+        passed = F.when(F.count("time") == 2, F.min("time") - F.expr(f"INTERVAL {self.disorder}"))
+        shared = _sales_by_hour(sales).select(_SLOT).distinct().intersect(_lookups_by_hour(snapshots).select(_SLOT))
+        [first_open_hour], paired = side_by_side(
+            self.spark,
+            newest.agg(F.zeroifnull(_hour(passed)) - 1).first,
+            lambda: datasets.materialize(self._in_every_lane(shared).withColumn("paired", F.lit(True)), "paired"),
+        )
+        may_match = F.col("paired") | (F.col("hour") >= first_open_hour)
+        return [rows.join(paired, [*_SLOT, "lane"], "left").where(may_match).select(rows.columns) for rows in streams]
 
 
 def stream_upsert_cep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the snapshots into a lookup table with the latest place of each postal code."""
-    return PostalLookup(spark, out_dir).backfill(data_dir)
+    return PostalLookup(spark, out_dir).catch_up(data_dir)
 
 
 def stream_match_fresh_lookups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream sales and snapshots together, pairing each sale with the lookups that closely follow it."""
-    return FreshLookups(spark, out_dir).backfill(data_dir)
+    return FreshLookups(spark, out_dir).catch_up(data_dir)

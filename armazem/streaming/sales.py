@@ -48,7 +48,7 @@ class DailyProductRevenue(StreamJob):
     totals depend on batching, and would drop late rows instead of keeping them in ``set_aside/``.
     """
 
-    inputs = {"vendas": "uploaded_at"}
+    inputs = ("vendas",)
 
     def __init__(self, spark: SparkSession, root: str | None = None, grace_days: int = 7):
         super().__init__(spark, root)
@@ -83,7 +83,8 @@ class DailyProductRevenue(StreamJob):
 class DistinctSales(StreamJob):
     """Each different sales record once, with its first upload, however much later it is sent again."""
 
-    inputs = {"vendas": "uploaded_at"}
+    inputs = ("vendas",)
+    needs_arrival_order = True
 
     def sink(self, sales: DataFrame) -> DataStreamWriter:
         new = first_arrivals(sales, list(SALE), F.min("uploaded_at").alias("first_uploaded_at"))
@@ -99,7 +100,7 @@ class DistinctSales(StreamJob):
 class EnrichedSales(StreamJob):
     """Each sale with its customer and place as they were known when the job was last started."""
 
-    inputs = {"vendas": "uploaded_at"}
+    inputs = ("vendas",)
 
     def __init__(self, customers: DataFrame, snapshots: DataFrame, root: str | None = None):
         super().__init__(customers.sparkSession, root)
@@ -127,7 +128,7 @@ class CustomerTotals(StreamJob):
     A batch looks up the versions it replaces and posts the difference, so totals are never recounted.
     """
 
-    inputs = {"vendas": "uploaded_at"}
+    inputs = ("vendas",)
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         super().__init__(spark, root)
@@ -173,19 +174,19 @@ class CustomerTotals(StreamJob):
 
 def stream_daily_product_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the sales into daily totals per product, setting late rows aside."""
-    return DailyProductRevenue(spark, out_dir).backfill(data_dir)
+    return DailyProductRevenue(spark, out_dir).catch_up(data_dir)
 
 
 def stream_dedup_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the sales into a table without repeats; a correction is a record of its own."""
-    return DistinctSales(spark, out_dir).backfill(data_dir)
+    return DistinctSales(spark, out_dir).catch_up(data_dir)
 
 
 def stream_enrich_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the sales into a dataset that adds their customers and places."""
-    return EnrichedSales(*read_tables(spark, data_dir, "clientes", "cep_snapshots"), out_dir).backfill(data_dir)
+    return EnrichedSales(*read_tables(spark, data_dir, "clientes", "cep_snapshots"), out_dir).catch_up(data_dir)
 
 
 def stream_customer_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the sales into totals per customer in which a correction withdraws what it corrects."""
-    return CustomerTotals(spark, out_dir).backfill(data_dir)
+    return CustomerTotals(spark, out_dir).catch_up(data_dir)

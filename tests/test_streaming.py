@@ -1,5 +1,6 @@
 """However the input is batched and wherever a job is stopped, it ends with the result of one batch query."""
 
+import os
 from random import Random
 
 import pytest
@@ -27,6 +28,17 @@ def in_order(table, column):
     return sorted(TABLE_ROWS[table], key=lambda row: row[list(TABLES[table]).index(column)])
 
 
+@pytest.fixture
+def counted_state(configure):
+    """Have a query report the size of its state, and release what it can before it stops."""
+    configure(
+        {
+            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true",
+            "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+        }
+    )
+
+
 def forget_last_commit(root):
     """Leave the checkpoint as a crash would, just after a batch's output was written."""
     last = max(int(file.name) for file in (root / "checkpoint/commits").glob("[0-9]*") if file.name.isdigit())
@@ -101,16 +113,31 @@ def test_enriched_sales_are_appended_once_across_restarts(spark, tmp_path):
 
 
 @pytest.mark.parametrize("ahead", FreshLookups.inputs)
-def test_either_stream_may_run_ahead_and_old_state_is_released(spark, tmp_path, ahead):
-    [behind] = FreshLookups.inputs.keys() - {ahead}
-    early, late = (in_order(table, FreshLookups.inputs[table]) for table in (ahead, behind))
+def test_either_stream_may_run_ahead_and_old_state_is_released(spark, tmp_path, counted_state, ahead):
+    [behind] = set(FreshLookups.inputs) - {ahead}
+    arrival = {"vendas": "uploaded_at", "cep_snapshots": "fetched_at"}
+    early, late = (in_order(table, arrival[table]) for table in (ahead, behind))
     for early_part, late_part in zip([early[:-3], [], early[-3:]], in_parts(late, 3)):
         feed = write_tables(tmp_path / "feed", **{ahead: early_part, behind: late_part})
-        job = FreshLookups(spark, f"{tmp_path}/job", disorder="1 second")
+        job = FreshLookups(spark, f"{tmp_path}/job", disorder="1 second", lanes=1)
         query = job.start(feed)
         query.awaitTermination()
     assert_matches_sql(job.result(), sql.FRESH_LOOKUPS, feed)
-    assert query.lastProgress.stateOperators[0].numRowsTotal < len(TABLE_ROWS["vendas"]) / 4
+    assert 0 < query.lastProgress.stateOperators[0].numRowsTotal < len(TABLE_ROWS["vendas"]) / 4
+
+
+def test_history_without_a_partner_stays_out_of_state_but_recent_rows_wait_for_one(spark, tmp_path, counted_state):
+    days = [f"2025-01-{day:02}T10:59:00" for day in range(1, 31)]
+    sales = [{"id": number, "cep": "01234000", "uploaded_at": day} for number, day in enumerate(days)]
+    lookups = [{"cep": "01234000", "fetched_at": "2025-01-03T11:59:00"}, {"cep": "22222111", "fetched_at": days[-1]}]
+    write_tables(tmp_path / "feed", vendas=sales)
+    job = FreshLookups(spark, f"{tmp_path}/job", disorder="1 day", lanes=2)
+    query = job.start(write_tables(tmp_path / "feed", vendas=sales, cep_snapshots=lookups))
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsUpdated < len(sales) / 2
+
+    feed = write_tables(tmp_path / "feed", cep_snapshots=[{"cep": "01234000", "fetched_at": "2025-01-29T11:30:00"}])
+    assert bag(job.catch_up(feed), "venda_id") == {(2,): 2, (28,): 2}
 
 
 def test_a_late_failure_joins_two_incidents(spark, tmp_path):
@@ -126,9 +153,27 @@ def test_a_late_failure_joins_two_incidents(spark, tmp_path):
     assert after([8, 4]) == [(1, 9)]
 
 
-def test_counted_and_set_aside_sales_are_all_sales_and_a_backfill_can_be_repeated(spark, awkward, tmp_path):
+def test_counted_and_set_aside_sales_are_all_sales_and_catching_up_can_be_repeated(spark, awkward, tmp_path):
     job = DailyProductRevenue(spark, str(tmp_path))
-    totals = bag(job.backfill(awkward, instalments=3))
-    assert bag(job.backfill(awkward, instalments=3)) == totals
+    totals = bag(job.catch_up(awkward, maxFilesPerTrigger="1"))
+    assert job.totals.last_load() == 1
+    assert bag(job.catch_up(awkward)) == totals
     counted = sum(row.total_vendas for row in job.result().collect())
     assert counted + job.set_aside().count() == read_tables(spark, awkward, "vendas")[0].count()
+
+
+def test_a_restored_file_is_taken_however_old_it_looks(spark, tmp_path):
+    first, restored = in_parts(TABLE_ROWS["cep_snapshots"], 2)
+    folder, job = tmp_path / "feed", PostalLookup(spark, f"{tmp_path}/job")
+    job.catch_up(write_tables(folder, cep_snapshots=first))
+    feed = write_tables(folder, cep_snapshots=restored)
+    os.utime(folder / "cep_snapshots.parquet/1.parquet", (1e9, 1e9))
+    assert_matches_sql(job.catch_up(feed), sql.POSTAL_LOOKUP, feed)
+
+
+def test_a_folder_is_followed_whatever_its_name_but_must_exist(spark, tmp_path):
+    job = PostalLookup(spark, f"{tmp_path}/job")
+    with pytest.raises(FileNotFoundError):
+        job.catch_up(f"{tmp_path}/misspelled")
+    feed = write_tables(tmp_path / "shop [1] {a,b}", cep_snapshots=[{"cep": "01234000", "fetched_at": "2025-01-01"}])
+    assert job.catch_up(feed).count() == 1
