@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armazem.catalog.column_names import assign_columns, collect_names, csv_headers
+from armazem.catalog.column_names import assign_columns, csv_headers
 from armazem.catalog.database import Database
 from armazem.functions.times import instant
 from armazem.schemas import SALE, SALES, Fields, quote_name
@@ -19,6 +19,19 @@ CHANGE: Fields = {"column_name": "string", "header_name": "string", "change": "s
 # Sales channel and number of instalments: optional columns that readers of the table ask for.
 OPTIONAL_COLUMNS = ("canal", "parcelas")
 
+MAX_COLUMNS = 10_000
+
+
+def _count_headers(entries: DataFrame) -> tuple[int, Counter[str]]:
+    """The number of files, and of those that hold each name. Far too many names mean broken input."""
+    # No header name is empty, which leaves the empty name free to count the files.
+    names = csv_headers(entries).select(F.explode(F.array_append("names", "")).alias("name"))
+    counted = names.groupBy("name").count().orderBy("name").take(MAX_COLUMNS + 1)
+    if len(counted) > MAX_COLUMNS:
+        raise ValueError(f"the headers hold {MAX_COLUMNS} different names or more, too many for a table")
+    holders = Counter(dict(counted))
+    return holders.pop("", 0), holders
+
 
 class EvolvingSales:
     """The table ``vendas_evolving``, one partition per load, and the log of its schema changes.
@@ -35,14 +48,11 @@ class EvolvingSales:
 
     def load(self, load_no: int, entries: DataFrame) -> None:
         """Add the good records among the entries of CSV files as one load. Repeating a load replaces it."""
-        headers = collect_names(csv_headers(entries).groupBy("names").count())
-        holders: Counter[str] = Counter()
-        for names, count in headers:
-            holders.update(dict.fromkeys(names, count))
+        files, holders = _count_headers(entries)
         columns = assign_columns(sorted(holders.keys() - {LOAD}), self.database.columns(self.table))
         extras = {name: column for name, column in columns.items() if name not in SALE}
 
-        self._log_changes(load_no, columns, holders, sum(count for _, count in headers))
+        self._log_changes(load_no, columns, holders, files)
         self.database.add_columns(self.table, dict.fromkeys(extras.values(), "string"))
         picks = [f"{field_text_sql(SALES, name)} AS {quote_name(column)}" for name, column in extras.items()]
         records = good_records(parse_records(SALES, entries)).selectExpr(*SALE, *picks)
@@ -52,8 +62,11 @@ class EvolvingSales:
     def read(self, *optional: str) -> DataFrame:
         """Load number, declared fields and the named further columns, null if no file has brought them."""
         table = self.database.table(self.table)
-        absent = {name: F.lit(None).cast("string") for name in optional if name not in table.columns}
-        return table.withColumns(absent).select(LOAD, *SALE, *optional)
+        further = [
+            (table[column] if column in table.columns else F.lit(None).cast("string")).alias(name)
+            for name, column in assign_columns(optional, table.columns).items()
+        ]
+        return table.select(LOAD, *SALE, *further)
 
     def changes(self) -> DataFrame:
         """Per load, the columns ``added``, and those ``lacking`` from some files, with the files' number."""

@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armazem.catalog.column_names import assign_columns, collect_names, discover_fields
+from armazem.catalog.column_names import assign_columns, discover_fields
 from armazem.catalog.database import Database
 from armazem.schemas import SOURCES, Source, quote_name
 from armazem.session import side_by_side
@@ -14,12 +14,17 @@ from armazem.sources.raw_area import RawArea, files_sql
 from armazem.sources.records import field_text_sql, untyped_records_sql
 from armazem.storage import datasets, folders
 
+# So many of the commonest fields get a column of their own. Broken input can bring new names without end.
+VIEW_COLUMNS = 500
+ALL_FIELDS = "all_fields"
+
 
 def register_raw(area: RawArea, source: Source, field_names: list[str], database: Database) -> None:
     """Register a source's files, and over them a view named after its folder with one row per record.
 
     A CSV or JSON table would assume one column order and one layout for all files; the view reads each
-    file by its own. Its columns are text, so that a value which does not fit its type can be seen.
+    file, whole, by its own. Its columns are text, so that a value which does not fit its type can be seen.
+    The last, ``all_fields``, lists every field of the record, whether or not it has a column.
     """
     relations = {}
     for form, place in area.locations(source).items():
@@ -27,8 +32,10 @@ def register_raw(area: RawArea, source: Source, field_names: list[str], database
         database.register(table, place.path, place.fields, file_format=place.format, options=place.options)
         relations[form] = database.full_name(table)
     if relations:
-        columns = assign_columns([*source.fields, *field_names], source.fields)
+        own_column = [name for name in field_names if name != ALL_FIELDS]
+        columns = assign_columns([*source.fields, *own_column], [*source.fields, ALL_FIELDS])
         picks = [f"{field_text_sql(source, name)} AS {quote_name(column)}" for name, column in columns.items()]
+        picks.append(f"zip_with(names, texts, (name, text) -> struct(name, text)) AS {ALL_FIELDS}")
         entries = entries_sql(source, f"({files_sql(**relations)})")
         records = untyped_records_sql(source, f"({entries})")
         query = f"SELECT {', '.join(picks)} FROM ({records}) WHERE texts IS NOT NULL"
@@ -38,7 +45,8 @@ def register_raw(area: RawArea, source: Source, field_names: list[str], database
 def crawl(area: RawArea, source: Source, database: Database, report_dir: str) -> DataFrame:
     """Discover the fields of all of a source's files, register it, and store and return the findings."""
     discovered = datasets.store(discover_fields(source, area.entries(source)), f"{report_dir}/{source.dataset}")
-    register_raw(area, source, sorted(found.column_name for found in collect_names(discovered)), database)
+    commonest = discovered.orderBy(F.desc("file_count"), "column_name").take(VIEW_COLUMNS)
+    register_raw(area, source, sorted(found.column_name for found in commonest), database)
     return discovered.select(
         F.lit(source.raw_folder).alias("table_name"),
         "*",

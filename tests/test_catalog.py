@@ -1,3 +1,4 @@
+import json
 from collections import Counter
 
 import pytest
@@ -6,7 +7,7 @@ from armazem.catalog.column_names import assign_columns
 from armazem.catalog.database import Database
 from armazem.catalog.evolution import EvolvingSales
 from armazem.catalog.processed import catalog_processed_tables, describe_tables, register_processed
-from armazem.catalog.raw import catalog_raw_tables
+from armazem.catalog.raw import VIEW_COLUMNS, catalog_raw_tables
 from armazem.catalog.results import RESULT_FORMATS, run_report
 from armazem.schemas import SALES
 from armazem.storage import datasets
@@ -80,6 +81,22 @@ def test_a_table_gains_any_column_and_only_logs_those_that_files_lack(spark, dat
     assert not any(header == "cep" for load, header, *_ in changes if load == 1)
 
 
+def test_a_column_is_found_under_its_exact_name_though_another_spelling_came_first(spark, database, tmp_path):
+    sales = EvolvingSales(database, str(tmp_path))
+    sales.load(1, raw_entries(spark, SALES, "id,Canal\n1,LOJA\n"))
+    assert bag(sales.read("canal"), "id", "canal") == {(1, None): 1}
+    sales.load(2, raw_entries(spark, SALES, "id,canal\n2,site\n"))
+    assert bag(sales.read("canal"), "id", "canal") == Counter([(1, None), (2, "site")])
+
+
+def test_fields_too_many_for_columns_are_still_listed_and_readable(spark, database, tmp_path):
+    documents = [json.dumps({"cep": "01234000", f"field{number}": number}) for number in range(VIEW_COLUMNS + 20)]
+    raw = write_tables(tmp_path / "raw", cep_files=raw_files(*documents))
+    assert catalog_raw_tables(spark, raw, f"{tmp_path}/out", database.name).count() == len(documents) + 1
+    fields = database.sql("SELECT inline(all_fields) FROM api_data").where("name <> 'cep'")
+    assert bag(fields) == Counter((f"field{number}", str(number)) for number in range(len(documents)))
+
+
 def test_a_field_gets_the_same_column_in_every_load():
     first = assign_columns(["Canal", "canal", "a,b"], ["id"])
     assert len({column.lower() for column in first.values()}) == 3
