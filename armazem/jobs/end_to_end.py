@@ -6,7 +6,8 @@ from armazem.catalog.database import Database, unused_database_name
 from armazem.catalog.processed import register_processed
 from armazem.jobs.consolidation import DEFAULT_JOB_NAME, Consolidation, JobConfig, RunSummary
 from armazem.jobs.landing import Landing
-from armazem.sources.tables import DEFAULT_RUN_TIME, read_table
+from armazem.sources.calls import read_responses
+from armazem.sources.tables import DEFAULT_RUN_TIME
 from armazem.storage import folders
 
 OVERVIEW = """
@@ -52,5 +53,5 @@ def run_end_to_end(
     root = out_dir or folders.work_folder(spark, "lake")
     database = database or unused_database_name()
     config = JobConfig(DEFAULT_JOB_NAME, f"{root}/raw", f"{root}/processed", database, packed_root=data_dir)
-    run_chain(config, read_table(spark, data_dir, "api_responses"), run_time)
+    run_chain(config, read_responses(spark, data_dir), run_time)
     return Database(spark, database).sql(OVERVIEW)

@@ -19,9 +19,8 @@ from armazem.functions import json_text
 from armazem.functions.times import compact_text, iso_text
 from armazem.schemas import API_RESPONSE, POSTAL, POSTAL_ANSWER, Fields
 from armazem.session import side_by_side
-from armazem.sources.calls import OK, check_responses
+from armazem.sources.calls import OK, check_responses, read_responses
 from armazem.sources.raw_area import LANDED_FOLDER
-from armazem.sources.tables import read_table
 from armazem.storage import datasets, folders
 
 log = logging.getLogger(__name__)
@@ -124,12 +123,12 @@ class Landing:
 def land_api_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the logged responses under the raw root ``out_dir``, and return the landed documents."""
     landing = Landing(spark, folders.work_folder(spark, "raw") if out_dir is None else out_dir)
-    landing.land(read_table(spark, data_dir, "api_responses"))
+    landing.land(read_responses(spark, data_dir))
     return landing.documents()
 
 
 def api_dead_letters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the rejected calls to the dead-letter table, and return that table."""
     landing = Landing(spark, folders.work_folder(spark, "raw") if out_dir is None else out_dir)
-    landing.reject(read_table(spark, data_dir, "api_responses"))
+    landing.reject(read_responses(spark, data_dir))
     return landing.dead_letters().drop("error")

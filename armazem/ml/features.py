@@ -27,7 +27,8 @@ def customer_features(sales: DataFrame, customers: DataFrame, dates: Sequence[st
     """One row per date and customer with a sale both dated and uploaded before that date.
 
     A sale matters only through the first date that knows it and the first for which it is no longer
-    recent. Sales are summed by those two before anything is repeated for each date.
+    recent. Summed by those two, even the busiest customer has few rows, so all of them can be brought to
+    one task before they are repeated for each date, and the repeated rows are never shuffled.
     """
     calendar = F.lit(sorted(dates)).cast("array<date>")
 
@@ -35,7 +36,7 @@ def customer_features(sales: DataFrame, customers: DataFrame, dates: Sequence[st
         return F.coalesce(*[F.when(day < calendar[index], calendar[index]) for index in range(len(dates))])
 
     def on_each_date(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("as_of", F.explode(calendar)).where("as_of >= known_from")
+        return rows.repartition("cliente_id").withColumn("as_of", F.explode(calendar)).where("as_of >= known_from")
 
     upload_day = F.col("uploaded_at").cast("date")
     known = sales.where("cliente_id IS NOT NULL AND data_venda IS NOT NULL").withColumns(
@@ -67,8 +68,12 @@ def customer_features(sales: DataFrame, customers: DataFrame, dates: Sequence[st
         )
     )
     records = customers.withColumns({"cliente_id": F.col("id"), "known_from": first_after(upload_day)})
-    states = latest_per_key(on_each_date(records), ["as_of", "cliente_id"], ["uploaded_at", "estado"])
-    return features.join(states.drop("uploaded_at"), ["as_of", "cliente_id"], "left")
+    moves = latest_per_key(records, ["cliente_id", "known_from"], ["uploaded_at", "estado"])
+    states = latest_per_key(on_each_date(moves), ["as_of", "cliente_id"], ["uploaded_at", "estado"])
+    state_on = states.groupBy("cliente_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("as_of", "estado"))).alias("estado")
+    )
+    return features.join(state_on, "cliente_id", "left").selectExpr(*features.columns, "estado[as_of] AS estado")
 
 
 def customer_feature_store(
@@ -77,4 +82,4 @@ def customer_feature_store(
     """Store the customer features of each date as one partition of the feature table."""
     features = customer_features(*read_tables(spark, data_dir, "vendas", "clientes"), dates)
     path = f"{out_dir or folders.work_folder(spark, 'features')}/customer_features"
-    return datasets.store(features, path, partition_by="as_of")
+    return datasets.store(features, path, partition_by="as_of", rebalance=False)

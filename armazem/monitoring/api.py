@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armazem.operators.joins import lookup_join
-from armazem.sources.calls import distinct_calls, outcomes
-from armazem.sources.tables import read_table
+from armazem.sources.calls import distinct_calls, outcomes, read_responses
 from armazem.storage import datasets, folders
 
 # A fetcher may fail this often within this many minutes before it raises an alert.
@@ -64,17 +63,17 @@ def open_failures(responses: DataFrame) -> DataFrame:
 
 def api_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each fetcher's calls and errors by the hour."""
-    return hourly_metrics(read_table(spark, data_dir, "api_responses"))
+    return hourly_metrics(read_responses(spark, data_dir))
 
 
 def api_failure_alerts(
     spark: SparkSession, data_dir: str, minutes: int = ALERT_MINUTES, tolerated: int = TOLERATED_FAILURES
 ) -> DataFrame:
     """Alert on the fetchers that failed repeatedly within a few minutes."""
-    return failure_bursts(read_table(spark, data_dir, "api_responses"), minutes, tolerated)
+    return failure_bursts(read_responses(spark, data_dir), minutes, tolerated)
 
 
 def api_retry_queue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the queue of urls to ask for again with those whose latest calls failed."""
-    queue = open_failures(read_table(spark, data_dir, "api_responses"))
+    queue = open_failures(read_responses(spark, data_dir))
     return datasets.store(queue, f"{out_dir or folders.work_folder(spark, 'api')}/retry_queue")

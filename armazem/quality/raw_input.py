@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from armazem.functions import json_text
 from armazem.operators.joins import lookup_join
 from armazem.schemas import POSTAL_ANSWER, SOURCES, quote_text
-from armazem.sources.calls import OK, check_responses
+from armazem.sources.calls import OK, check_responses, read_responses
 from armazem.sources.raw_area import FILE_KEY, RawArea
 from armazem.sources.records import BAD_RECORD, bad_records, parse_records
-from armazem.sources.tables import read_table
 from armazem.storage import datasets, folders
 
 
@@ -86,4 +85,4 @@ def find_duplicate_uploads(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def api_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which fields of the postal service's answers appeared, vanished or changed type, and when."""
-    return field_drift(read_table(spark, data_dir, "api_responses"))
+    return field_drift(read_responses(spark, data_dir))

@@ -1,10 +1,12 @@
 """The log of calls to the postal service: which calls succeeded, and why the others did not."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armazem.functions import json_text
+from armazem.sources.tables import read_table, table_path
 from armazem.sources.views import once
+from armazem.storage.datasets import spread_for_parsing
 
 OK = 200
 
@@ -15,6 +17,11 @@ _REASON = f"""CASE
     WHEN object IS NULL THEN 'bad_body' END"""
 
 
+def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged responses of a data folder, ready to have their bodies parsed."""
+    return spread_for_parsing(read_table(spark, data_dir, "api_responses"), table_path(data_dir, "api_responses"))
+
+
 def check_responses(responses: DataFrame) -> DataFrame:
     """Add the parsed body as ``object``, and ``reason``, which is null for an accepted response.
 

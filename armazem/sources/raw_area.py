@@ -134,7 +134,9 @@ class RawArea:
         return (F.col("_metadata.file_size") > limit) | F.col("_metadata.file_name").rlike(_COMPRESSED)
 
     def _whole_files(self, places: dict[str, Location], loose_wanted: Column) -> DataFrame:
-        parts = [places["packed"].read(self.spark)] if "packed" in places else []
+        parts = []
+        if "packed" in places:
+            parts.append(datasets.spread_for_parsing(places["packed"].read(self.spark), places["packed"].path))
         if "loose" in places:
             loose = places["loose"].read(self.spark).where(loose_wanted).selectExpr(*_LOOSE_FILE)
             parts.append(self._not_yet_packed(loose, places))

@@ -11,6 +11,9 @@ from armazem.operators.joins import not_matching, within_range_of
 from armazem.schemas import Fields, ddl
 from armazem.storage import folders
 
+_BYTES_WORTH_A_TASK = 128 * 2**10
+_SPLIT_BYTES = 128 * 2**20
+
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], fields: Fields) -> DataFrame:
     """A few log or summary rows as a single partition, built without starting Python workers."""
@@ -30,6 +33,21 @@ def read(spark: SparkSession, path: str, fields: Fields) -> DataFrame:
     return spark.read.schema(ddl(fields)).parquet(path).select(*fields)
 
 
+def spread_for_parsing(scan: DataFrame, path: str) -> DataFrame:
+    """The scan of a table of texts, dealt out to all cores if its files are too few to occupy them.
+
+    Text compresses so well that one row group, and thus one task, can hold minutes of parsing. A table
+    that is large enough to give every core a split is never shuffled.
+    """
+    spark, files = scan.sparkSession, len(scan.inputFiles())
+    cores = spark.sparkContext.defaultParallelism
+    if files >= cores:
+        return scan
+    size = folders.stored_bytes(spark, path)
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return scan.repartition(tasks) if tasks > files and size < cores * _SPLIT_BYTES else scan
+
+
 def _writer(rows: DataFrame, partition_by: str | None, rebalance: bool = True) -> DataFrameWriter:
     if not partition_by:
         return rows.write

@@ -7,7 +7,7 @@ import pytest
 from armazem.registry import JOBS
 from armazem.schemas import SALE
 from armazem.sources.tables import read_table
-from tests.support import bag, final_plan
+from tests.support import bag, final_plan, sample_dir
 
 
 @pytest.mark.parametrize(
@@ -58,6 +58,10 @@ def test_readers_parse_once_without_shuffle_or_python(spark, sample, name):
     assert plan.count("from_json") <= 1
 
 
+def test_a_compact_table_is_parsed_by_several_tasks(spark):
+    assert JOBS["read_vendas_csv"](spark, sample_dir("sf0.1")).rdd.getNumPartitions() > 1
+
+
 @pytest.mark.parametrize("name", ["top_customers", "last_run_metadata"])
 def test_top_reports_do_not_sort_everything(spark, sample, name):
     assert "rangepartitioning" not in final_plan(JOBS[name](spark, sample))
