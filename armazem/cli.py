@@ -23,12 +23,13 @@ from armazem.sources.tables import read_tables
 from armazem.storage.processed_area import ProcessedArea
 from armazem.streaming.api import ContinuousLanding, FailureAlerts, Outages
 from armazem.streaming.postal import FreshLookups, PostalLookup
-from armazem.streaming.sales import CustomerTotals, DailyProductRevenue, DistinctSales, EnrichedSales
+from armazem.streaming.sales import CustomerTotals, DailyProductRevenue, DistinctSales, EnrichedSales, HourlyUploads
 
 STREAMS = {
     "landing": ContinuousLanding,
     "failure-alerts": FailureAlerts,
     "outages": Outages,
+    "hourly-uploads": HourlyUploads,
     "daily-revenue": DailyProductRevenue,
     "distinct-sales": DistinctSales,
     "enriched-sales": EnrichedSales,
@@ -115,15 +116,15 @@ def expire(spark: SparkSession, args: Namespace) -> None:
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
-    """Follow a feed folder with a streaming job."""
+    """Follow a data folder with a streaming job."""
     if STREAMS[args.job] is EnrichedSales:
-        job = EnrichedSales(*read_tables(spark, args.feed_dir, "clientes", "cep_snapshots"), args.out_dir)
+        job = EnrichedSales(*read_tables(spark, args.data_dir, "clientes", "cep_snapshots"), args.out_dir)
     else:
         job = STREAMS[args.job](spark, args.out_dir)
     if args.every:
-        job.start(args.feed_dir, args.every).awaitTermination()
+        job.start(args.data_dir, args.every).awaitTermination()
     else:
-        job.catch_up(args.feed_dir).show(args.show, truncate=60)
+        job.catch_up(args.data_dir).show(args.show, truncate=60)
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
@@ -191,7 +192,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--days", type=int, default=RETENTION_DAYS)
     options.add_argument("--today", type=date.fromisoformat, help="default: the day of the newest partition")
 
-    options = command(stream, "--feed-dir", "--out-dir")
+    options = command(stream, "--data-dir", "--out-dir")
     options.add_argument("job", choices=STREAMS)
     options.add_argument("--every", help="keep polling, as in '1 minute'; default: catch up and stop")
     options.add_argument("--show", type=int, default=20, help="rows to show")

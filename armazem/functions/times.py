@@ -28,6 +28,11 @@ def as_utc(time: Column) -> Column:
     return F.timestamp_seconds(seconds_between(instant("1970-01-01"), time))
 
 
+def from_utc(time: Column) -> Column:
+    """The inverse of :func:`as_utc`."""
+    return instant("1970-01-01") + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(time)
+
+
 def month_of(day: Column | str) -> Column:
     """The first day of a date's month."""
     return F.trunc(day, "month")

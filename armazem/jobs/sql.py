@@ -110,3 +110,10 @@ PACKED_DAYS = """
 SELECT uploaded_at::DATE AS upload_day, count(*) AS documents, count(DISTINCT file_name) AS distinct_names,
        sum(strlen(file_text))::BIGINT AS text_bytes
 FROM cep_files GROUP BY upload_day"""
+
+BACKED_UP_MONTHS = """
+SELECT table_name, date_trunc('month', arrived_at)::DATE AS mes, count(*) AS row_count, 1 AS held_by
+FROM (SELECT 'vendas' AS table_name, uploaded_at AS arrived_at FROM vendas
+      UNION ALL SELECT 'clientes', uploaded_at FROM clientes
+      UNION ALL SELECT 'cep_snapshots', fetched_at FROM cep_snapshots)
+GROUP BY table_name, mes"""

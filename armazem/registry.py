@@ -6,6 +6,7 @@ from armazem.catalog.raw import catalog_raw_tables
 from armazem.catalog.results import save_report_results
 from armazem.governance.lineage import trace_revenue_lineage
 from armazem.governance.masking import masked_customer_export
+from armazem.jobs.backup import back_up_tables
 from armazem.jobs.consolidation import consolidate_sources
 from armazem.jobs.end_to_end import run_end_to_end
 from armazem.jobs.landing import api_dead_letters, land_api_responses
@@ -73,6 +74,7 @@ from armazem.streaming.sales import (
     stream_daily_product_revenue,
     stream_dedup_sales,
     stream_enrich_sales,
+    stream_hourly_uploads,
 )
 
 JOBS_BY_AREA = {
@@ -88,6 +90,7 @@ JOBS_BY_AREA = {
         compact_landing_files,
         upsert_sales,
         upsert_customers,
+        back_up_tables,
     ],
     "sources": [
         read_vendas_csv,
@@ -168,6 +171,7 @@ JOBS_BY_AREA = {
         stream_dedup_sales,
         stream_enrich_sales,
         stream_customer_totals,
+        stream_hourly_uploads,
     ],
     "ml": [
         forecast_product_demand,

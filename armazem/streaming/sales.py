@@ -1,9 +1,10 @@
 """Jobs that follow the stream of sales."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from armazem.functions.times import as_utc, from_utc
 from armazem.functions.values import money_sum
 from armazem.operators.joins import lookup_join
 from armazem.operators.ranking import latest_per_key, superseding
@@ -22,6 +23,12 @@ DAILY_TOTAL: Fields = {
     "total_vendas": "bigint",
     "valor_total": MONEY_TOTAL,
 }
+HOURLY_TOTAL: Fields = {
+    "hour_start": "timestamp_ntz",
+    "total_vendas": "bigint",
+    "valor_total": MONEY_TOTAL,
+    "longest_delay_days": "int",
+}
 ENRICHED_SALE: Fields = {
     "venda_id": "bigint",
     "produto": "string",
@@ -41,6 +48,49 @@ CUSTOMER_TOTAL: Fields = {
 }
 
 
+def _delay_days() -> Column:
+    return F.datediff(F.col("uploaded_at").cast("date"), "data_venda")
+
+
+class HourlyUploads(StreamJob):
+    """A live view of what the shops send: sales, revenue and the longest delay, by the hour of upload.
+
+    Upload times are out of order by ``disorder`` at most, so a watermark can close each hour and only the
+    latest ones are in state. An open hour is stored anew with every batch that adds to it.
+    """
+
+    inputs = ("vendas",)
+    needs_arrival_order = True
+
+    def __init__(self, spark: SparkSession, root: str | None = None, disorder: str = "1 day"):
+        super().__init__(spark, root)
+        self.disorder = disorder
+        self.totals = KeyedTable(spark, f"{self.root}/totals", HOURLY_TOTAL, ["hour_start"])
+
+    def sink(self, sales: DataFrame) -> DataStreamWriter:
+        hours = (
+            sales.withColumn("uploaded", as_utc(F.col("uploaded_at")))
+            .withWatermark("uploaded", self.disorder)
+            .groupBy(F.window("uploaded", "1 hour"))
+            .agg(
+                F.count("*").alias("total_vendas"),
+                money_sum("valor").alias("valor_total"),
+                F.max(_delay_days()).alias("longest_delay_days"),
+            )
+            .withColumn("hour_start", from_utc(F.col("window.start")))
+        )
+        return hours.writeStream.outputMode("update").foreachBatch(self.process)
+
+    def process(self, hours: DataFrame, batch: int) -> None:
+        # A replayed batch is not stored again, yet Spark commits its state only once every row is read.
+        with datasets.cached(hours):
+            hours.count()
+            self.totals.commit(batch, hours)
+
+    def result(self) -> DataFrame:
+        return self.totals.read()
+
+
 class DailyProductRevenue(StreamJob):
     """Totals per day and product, closed to sales uploaded more than ``grace_days`` after their day.
 
@@ -59,8 +109,7 @@ class DailyProductRevenue(StreamJob):
         return sales.writeStream.foreachBatch(self.process)
 
     def process(self, sales: DataFrame, batch: int) -> None:
-        delay = F.datediff(F.col("uploaded_at").cast("date"), "data_venda")
-        on_time = delay.between(0, self.grace_days).eqNullSafe(True)
+        on_time = _delay_days().between(0, self.grace_days).eqNullSafe(True)
         increments = (
             sales.where(on_time)
             .groupBy(*self.totals.keys)
@@ -172,6 +221,11 @@ class CustomerTotals(StreamJob):
         )
 
 
+def stream_hourly_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the sales into totals by the hour of their upload."""
+    return HourlyUploads(spark, out_dir).catch_up(data_dir)
+
+
 def stream_daily_product_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the sales into daily totals per product, setting late rows aside."""
     return DailyProductRevenue(spark, out_dir).catch_up(data_dir)

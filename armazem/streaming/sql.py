@@ -14,6 +14,11 @@ ON_TIME_DAILY_TOTALS = """
 SELECT data_venda, produto, count(*) AS total_vendas, sum(valor)::DECIMAL(28,2) AS valor_total
 FROM vendas WHERE uploaded_at::DATE - data_venda BETWEEN 0 AND 7 GROUP BY ALL"""
 
+HOURLY_UPLOADS = """
+SELECT date_trunc('hour', uploaded_at) AS hour_start, count(*) AS total_vendas,
+       sum(valor)::DECIMAL(28,2) AS valor_total, max(uploaded_at::DATE - data_venda)::INT AS longest_delay_days
+FROM vendas GROUP BY hour_start"""
+
 DISTINCT_SALES = "SELECT * EXCLUDE (uploaded_at), min(uploaded_at) AS first_uploaded_at FROM vendas GROUP BY ALL"
 
 ENRICHED_SALES = f"""

@@ -26,6 +26,7 @@ STATED_RESULTS = {
     "expire_old_partitions": jobs_sql.RETAINED_SALES,
     "upsert_sales": jobs_sql.CURRENT_SALES,
     "upsert_customers": jobs_sql.CURRENT_CUSTOMERS,
+    "back_up_tables": jobs_sql.BACKED_UP_MONTHS,
     "customer_feature_store": ml_sql.CUSTOMER_FEATURES,
     "api_hourly_metrics": monitoring_sql.HOURLY_CALLS,
     "api_failure_alerts": monitoring_sql.FAILURE_BURSTS,
@@ -80,4 +81,5 @@ STATED_RESULTS = {
     "stream_dedup_sales": streaming_sql.DISTINCT_SALES,
     "stream_enrich_sales": streaming_sql.ENRICHED_SALES,
     "stream_customer_totals": streaming_sql.CORRECTED_CUSTOMER_TOTALS,
+    "stream_hourly_uploads": streaming_sql.HOURLY_UPLOADS,
 }

@@ -42,7 +42,7 @@ def test_a_named_job_takes_its_parameters_as_options(spark, output_of, awkward,
 
 
 def test_a_stream_catches_up_with_its_feed(output_of, awkward, tmp_path):
-    assert "01234000" in output_of("stream", "postal-lookup", "--feed-dir", awkward, "--out-dir", tmp_path)
+    assert "01234000" in output_of("stream", "postal-lookup", "--data-dir", awkward, "--out-dir", tmp_path)
 
 
 def test_every_job_is_listed_with_a_description(output_of):

@@ -12,7 +12,7 @@ from armazem.storage.keyed_table import KeyedTable
 from armazem.streaming import sql
 from armazem.streaming.api import ContinuousLanding, FailureAlerts, Outages
 from armazem.streaming.postal import FreshLookups, PostalLookup
-from armazem.streaming.sales import CustomerTotals, DailyProductRevenue, DistinctSales, EnrichedSales
+from armazem.streaming.sales import CustomerTotals, DailyProductRevenue, DistinctSales, EnrichedSales, HourlyUploads
 from tests.awkward_data import awkward_tables
 from tests.support import assert_matches_sql, bag, write_tables
 
@@ -103,6 +103,24 @@ def test_a_record_is_passed_on_once_across_restarts(spark, tmp_path):
     assert_matches_sql(job.result(), sql.DISTINCT_SALES, feed)
 
 
+def test_hours_add_up_across_restarts_and_closed_ones_leave_the_state(spark, tmp_path, counted_state):
+    for part in in_parts(in_order("vendas", "uploaded_at"), 3):
+        feed = write_tables(tmp_path / "feed", vendas=part)
+        job = HourlyUploads(spark, f"{tmp_path}/job", disorder="1 second")
+        query = job.start(feed)
+        query.awaitTermination()
+    assert_matches_sql(job.result(), sql.HOURLY_UPLOADS, feed)
+    assert 0 < query.lastProgress.stateOperators[0].numRowsTotal <= 2
+
+
+def test_a_replayed_batch_adds_nothing_to_its_hours(spark, tmp_path):
+    job = HourlyUploads(spark, f"{tmp_path}/job")
+    for part in in_parts(in_order("vendas", "uploaded_at"), 2):
+        feed = write_tables(tmp_path / "feed", vendas=part)
+        assert_matches_sql(job.catch_up(feed), sql.HOURLY_UPLOADS, feed)
+        forget_last_commit(tmp_path / "job")
+
+
 def test_enriched_sales_are_appended_once_across_restarts(spark, tmp_path):
     feed = write_tables(tmp_path / "feed", clientes=TABLE_ROWS["clientes"], cep_snapshots=TABLE_ROWS["cep_snapshots"])
     for part in in_parts(TABLE_ROWS["vendas"], 2):
