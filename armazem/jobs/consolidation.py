@@ -115,12 +115,15 @@ class Consolidation:
         parsed = parse_records(source, entries).drop("names", "texts")
         with datasets.cached(parsed.withColumn("raw_text", F.when(is_bad, F.col("raw_text")))) as records:
             good, bad = records.agg(F.count_if(~is_bad), F.count_if(is_bad)).first()
+            outputs = {}
             if good:
-                stamped = stamp(good_records(records), source, run_time)
-                write_run(stamped, self.processed.dataset_path(source), run_time, keep_history)
+                kept = good_records(datasets.in_large_files(records, good + bad))
+                outputs[self.processed.dataset_path(source)] = stamp(kept, source, run_time)
             if bad:
                 set_aside = bad_records(records).hint("rebalance").withColumn(PARTITION, F.lit(run_time))
-                write_run(set_aside, self.processed.quarantine_path(source), run_time, keep_history)
+                outputs[self.processed.quarantine_path(source)] = set_aside
+            writes = [partial(write_run, rows, path, run_time, keep_history) for path, rows in outputs.items()]
+            side_by_side(self.spark, *writes)
         return SourceOutcome("LOADED" if good else "ALL_BAD" if bad else "EMPTY", good, bad)
 
     def _consolidate_claim(self, bookmark: Bookmark, run_time: str) -> RunSummary:

@@ -41,9 +41,8 @@ DOCUMENTS_PER_FILE = 100_000
 _CALL = ["called_at", "request_id"]
 
 
-def to_receipts(responses: DataFrame) -> DataFrame:
-    """The accepted calls, once each, with the document to land, its name and its declared fields."""
-    calls = responses.select("request_id", "called_at", "status", "body").distinct()
+def to_receipts(calls: DataFrame) -> DataFrame:
+    """The accepted ones of distinct calls, each with the document to land, its name and its declared fields."""
     accepted = check_responses(calls).where("reason IS NULL").withColumn("fetch_time", iso_text(F.col("called_at")))
     file_key = F.concat(F.lit(f"{POSTAL.raw_folder}/cep_data_"), compact_text(F.col("called_at")), F.lit(".json"))
     return accepted.select(
@@ -85,14 +84,14 @@ class Landing:
         last = self._last_batch()
         if last:
             self._publish(last)
-        fresh = datasets.not_yet_in(responses.where(F.col("status") == OK), self.receipts_path, _CALL)
+        answered = responses.where(F.col("status") == OK).select(*_CALL, "status", "body").distinct()
+        fresh = datasets.not_yet_in(answered, self.receipts_path, _CALL)
         datasets.append(to_receipts(fresh), f"{self.receipts_path}/batch={last + 1}")
         self._publish(last + 1)
 
     def reject(self, responses: DataFrame) -> None:
         """Add the new rejected calls to the dead letters."""
-        fresh = datasets.not_yet_in(responses, self.dead_letters_path, _CALL)
-        datasets.append(to_dead_letters(fresh), self.dead_letters_path)
+        datasets.append_new(to_dead_letters(responses), self.dead_letters_path, _CALL)
         log.info("rejected calls and their errors are in %s", self.dead_letters_path)
 
     def documents(self) -> DataFrame:

@@ -31,14 +31,14 @@ MONTH: Fields = {
 
 def mart_rows(sales: DataFrame, customers: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The current version of each sale, its postal code repaired, with its current customer and place."""
-    current = latest_per_key(sales.where("id IS NOT NULL"), ["id"], SALE_PRECEDENCE).withColumns(
-        {"mes": month_of("data_venda"), "cep": repair_cep(F.col("cep"))}
-    )
-    with_customer = lookup_join(current, current_customers(customers, "nome", "cidade", "estado"), ["cliente_id"])
-    sale = ["id AS venda_id", "cliente_id", "produto", "valor", "data_venda", "mes", "cep"]
-    return lookup_join(with_customer, current_places(snapshots), ["cep"]).selectExpr(
-        *sale, "nome AS cliente_nome", "cidade", "estado", *PLACE_OF_SALE
-    )
+    repaired = repair_cep(F.col("cep")).alias("cep")
+    current = latest_per_key(sales.where("id IS NOT NULL"), ["id"], SALE_PRECEDENCE)
+    mes = month_of("data_venda").alias("mes")
+    sold = current.select(F.col("id").alias("venda_id"), "cliente_id", "produto", "valor", "data_venda", mes, repaired)
+    buyers = current_customers(customers, "nome", "cidade", "estado")
+    with_buyer = lookup_join(sold, buyers, ["cliente_id"], sample_from=sales)
+    placed = lookup_join(with_buyer, current_places(snapshots), ["cep"], sample_from=sales.select(repaired))
+    return placed.selectExpr(*sold.columns, "nome AS cliente_nome", "cidade", "estado", *PLACE_OF_SALE)
 
 
 def address_periods(customers: DataFrame) -> DataFrame:

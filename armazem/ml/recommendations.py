@@ -27,7 +27,9 @@ def purchase_pairs(sales: DataFrame, cutoff: str) -> DataFrame:
     """Each customer and product that met, with whether they did ``before`` and ``since`` the cutoff."""
     before = F.col("data_venda") < F.lit(cutoff).cast("date")
     dated = sales.select(*PAIR, "data_venda").dropna()
-    return dated.groupBy(*PAIR).agg(F.bool_or(before).alias("before"), F.bool_or(~before).alias("since"))
+    pairs = dated.groupBy(*PAIR).agg(F.bool_or(before).alias("before"), F.bool_or(~before).alias("since"))
+    # With a customer's pairs side by side, each later sum per customer shuffles one row, not one per pair.
+    return pairs.hint("rebalance", "cliente_id")
 
 
 def _add_up(rows: DataFrame, key: str, vector: str, length: int) -> DataFrame:
@@ -51,7 +53,7 @@ def _product_weights(purchases: DataFrame, members: DataFrame, tastes: int) -> D
 def _likeliest_taste(purchases: DataFrame, weights: DataFrame, tastes: int) -> DataFrame:
     likelihoods = _add_up(lookup_join(purchases, weights, ["produto"], "inner"), "cliente_id", "weight", tastes)
     taste = "CAST(array_position(weight, array_max(weight)) - 1 AS INT) AS taste"
-    return likelihoods.selectExpr("cliente_id", "purchases", taste)
+    return datasets.materialize(likelihoods.selectExpr("cliente_id", "purchases", taste), "tastes")
 
 
 def learn_tastes(purchases: DataFrame, tastes: int = 24, passes: int = 2) -> tuple[DataFrame, DataFrame]:

@@ -34,8 +34,9 @@ def describe_sales(sales: DataFrame, customers: DataFrame, snapshots: DataFrame)
     )
     buyers = current_customers(customers, "estado", "data_cadastro").withColumn("is_customer", F.lit(True))
     places = current_places(snapshots).select("cep", "state", F.lit(True).alias("is_fetched"))
-    for lookup, key in [(products, "produto"), (buyers, "cliente_id"), (places, "cep")]:
-        sales = lookup_join(sales, lookup, [key])
+    in_context = sales
+    for lookup, key in [(datasets.measured(products, "products"), "produto"), (buyers, "cliente_id"), (places, "cep")]:
+        in_context = lookup_join(in_context, lookup, [key], sample_from=sales)
 
     delay = F.datediff(F.col("uploaded_at").cast("date"), "data_venda")
     ratio = _power_of_two(F.col("valor") / F.coalesce("usual", "valor"))
@@ -60,7 +61,7 @@ def describe_sales(sales: DataFrame, customers: DataFrame, snapshots: DataFrame)
         .when(delay <= 1, "prompt")
         .otherwise(F.format_string("about %.0f days", _power_of_two(delay))),
     }
-    return sales.select(*SALE, *UPLOAD, *[traits[name].alias(name) for name in TRAITS])
+    return in_context.select(*SALE, *UPLOAD, *[traits[name].alias(name) for name in TRAITS])
 
 
 def learn_histograms(described: DataFrame) -> DataFrame:
@@ -84,11 +85,11 @@ def score_sales(described: DataFrame, histograms: DataFrame) -> DataFrame:
         )
         unseen = F.ln(F.lit(2 * max((entry["count"] for entry in own), default=1)))
         surprises[f"{trait}_surprise"] = F.coalesce(F.try_element_at(known, trait), unseen)
-    blame = [F.struct(F.col(f"{t}_surprise").alias("surprise"), F.concat(F.lit(f"{t}: "), t).alias("why")) for t in TRAITS]
-    score = sum(map(F.col, surprises))
+    score, largest = sum(map(F.col, surprises)), F.greatest(*surprises)
+    blame = [F.when(F.col(f"{trait}_surprise") == largest, F.concat(F.lit(f"{trait}: "), trait)) for trait in TRAITS]
     return (
         described.withColumns(surprises)
-        .withColumns({"score": score, "main_reason": F.when(score > 0, F.greatest(*blame)["why"])})
+        .withColumns({"score": score, "main_reason": F.when(score > 0, F.coalesce(*blame))})
         .withColumnRenamed("id", "venda_id")
         .drop(*TRAITS)
     )

@@ -48,8 +48,9 @@ def open_failures(responses: DataFrame) -> DataFrame:
     calls = datasets.materialize(verdicts, "call-outcomes")
     position = F.struct("called_at", "request_id")
     last_successes = calls.where("NOT failed").groupBy("url").agg(F.max(position).alias("last_success"))
+    failures = calls.where("failed")
     return (
-        lookup_join(calls.where("failed").distinct(), last_successes, ["url"])
+        lookup_join(failures.distinct(), last_successes, ["url"], sample_from=failures)
         .where(F.col("last_success").isNull() | (position > F.col("last_success")))
         .groupBy("url")
         .agg(

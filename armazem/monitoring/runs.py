@@ -112,9 +112,9 @@ def retry_chains(runs: DataFrame) -> DataFrame:
     chains = attempts.groupBy("first_run_id").agg(
         F.count("*").alias("chain_runs"), F.bool_or(F.col("run_state") == SUCCEEDED).alias("chain_succeeded")
     )
-    return lookup_join(attempts, chains, ["first_run_id"], "inner").select(
-        "run_id", "first_run_id", "attempt_no", "chain_runs", "chain_succeeded"
-    )
+    retried = roots.selectExpr("root AS first_run_id")
+    judged = lookup_join(attempts.drop("run_state"), chains, ["first_run_id"], "inner", sample_from=retried)
+    return judged.select("run_id", "first_run_id", "attempt_no", "chain_runs", "chain_succeeded")
 
 
 def recent_job_runs(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

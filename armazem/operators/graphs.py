@@ -26,7 +26,7 @@ def find_roots(links: DataFrame) -> DataFrame:
         onward = pointers.select(F.col("node").alias("root"), F.struct("root", "depth", "settled").alias("next"))
         moving = pointers.where("NOT settled")
         for _ in range(_JUMPS_PER_PASS):
-            moving = lookup_join(moving, onward, ["root"]).selectExpr(
+            moving = lookup_join(moving, onward, ["root"], sample_from=pointers).selectExpr(
                 "node",
                 "coalesce(next.root, root) AS root",
                 "depth + coalesce(next.depth, 0) AS depth",
@@ -54,8 +54,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         roots = find_roots(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent")))
         attachments.append(roots.selectExpr("node", "root AS parent"))
+        shrunk = edges
         for end in ("low", "high"):
-            renamed = lookup_join(edges, roots.select(F.col("node").alias(end), "root"), [end])
-            edges = renamed.withColumn(end, F.coalesce("root", end)).drop("root")
-        edges = _proper_edges(edges)
+            rooted = lookup_join(shrunk, roots.select(F.col("node").alias(end), "root"), [end], sample_from=edges)
+            shrunk = rooted.withColumn(end, F.coalesce("root", end)).drop("root")
+        edges = _proper_edges(shrunk)
     return find_roots(reduce(DataFrame.unionByName, attachments)).selectExpr("node", "root AS component")

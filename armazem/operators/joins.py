@@ -1,56 +1,63 @@
 """Joins that stay parallel when one key dominates.
 
-None of them forces a broadcast. Spark broadcasts a side that it finds to be below its threshold;
-otherwise both sides are shuffled and adaptive execution splits the oversized partitions.
+None of them forces a broadcast. Spark broadcasts a side that is below the session's threshold; otherwise
+both sides are shuffled, with their hot keys salted.
 """
 
-import json
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from armazem.functions.times import whole_seconds
-from armazem.operators.skew import find_cuts, has_cuts
+from armazem.operators.salting import HotKeys, fits_broadcast
 
 # Widths of the time cells of an interval join: a minute, then eight times more, up to millennia.
 _CELL_SECONDS = [60 * 8**level for level in range(12)]
 
 
-def _forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The same rows, with keys that the planner no longer recognises as those of an earlier shuffle."""
-    return rows.withColumns({key: F.greatest(key, key) for key in keys})
+def _check_key_types(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> None:
+    """Lanes go by the hash of a key, and equal numbers of different types hash differently."""
+    own, others = dict(rows.dtypes), dict(other.dtypes)
+    if unlike := [key for key in keys if own[key] != others[key]]:
+        raise TypeError(f"the two sides of a join differ in the type of {', '.join(unlike)}")
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows whose keys may be skewed to a lookup with one row per key.
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", sample_from: DataFrame | None = None
+) -> DataFrame:
+    """A left or inner join of rows whose keys may be skewed to a lookup with one row per key.
 
-    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle and
-    nothing downstream reuses the join's partitioning. A lookup is usually an aggregate on the join key,
-    and another often follows, and either would silently turn the splitting off. This keeps it on.
+    Unless the lookup is small enough to broadcast, a sample finds the hot keys, and only their lookup rows
+    are copied. Where ``rows`` is costly to compute, ``sample_from`` names a cheaper frame with like keys.
+    All columns of ``rows`` are read, so it should have no needless ones.
     """
-    return _forget_partitioning(rows.join(_forget_partitioning(lookup, on), list(on), how), on)
+    _check_key_types(rows, lookup, on)
+    if fits_broadcast(lookup):
+        return rows.join(lookup, list(on), how)
+    hot = HotKeys.find(rows if sample_from is None else sample_from, on)
+    if not hot.lanes:
+        return rows.join(lookup, list(on), how)
+    dealt, copied = rows.withColumn("_lane", hot.one_lane(rows)), lookup.withColumn("_lane", hot.every_lane())
+    return dealt.join(copied, [*on, "_lane"], how).drop("_lane")
 
 
-def left_join_many(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
-    """A left outer join in which both sides may repeat a key very often.
+def join_many(rows: DataFrame, partners: DataFrame, key: str, how: str) -> DataFrame:
+    """A left or inner join in which either side, or both, may repeat a key very often.
 
-    Adaptive execution can split only the left side of such a join. A key that is large on the right is
-    therefore dealt into fragments, and the left rows of that key are offered to each fragment.
+    Each side deals its own hot keys into lanes and is copied into those of the other, so the pairs of a key
+    that is hot on both are cut into a grid.
     """
-    cuts = find_cuts(partners, key, [])
-    if not cuts:
-        return rows.join(partners, key, "left")
-    cut_counts = F.from_json(F.lit(json.dumps(Counter(cut[key] for cut in cuts))), "map<string,int>")
-    is_large = has_cuts(partners, key, cuts)
-    last_fragment = F.when(is_large, cut_counts[F.col(key).cast("string")]).otherwise(0)
-    deal = F.pmod(F.hash(*partners.columns, F.spark_partition_id()), last_fragment + 1)
-    dealt = partners.withColumns({"_fragment": deal, "_matched": F.lit(True)})
-    offered = rows.withColumn("_fragment", F.explode(F.sequence(F.lit(0), last_fragment)))
-    # A large key certainly has partners, so a fragment that happens to be empty is no missing match.
-    joined = offered.join(dealt, [key, "_fragment"], "left").where(F.col("_matched") | (last_fragment == 0))
-    return joined.drop("_fragment", "_matched")
+    _check_key_types(rows, partners, [key])
+    partners = partners.where(F.col(key).isNotNull())
+    if fits_broadcast(partners):
+        return rows.join(partners, key, how)
+    own, theirs = HotKeys.find(rows, [key]), HotKeys.find(partners, [key])
+    left = rows.withColumn("_row_lane", own.one_lane(rows)).withColumn("_partner_lane", theirs.every_lane())
+    right = partners.withColumn("_partner_lane", theirs.one_lane(partners)).withColumn("_row_lane", own.every_lane())
+    joined = left.join(right.withColumn("_matched", F.lit(True)), [key, "_row_lane", "_partner_lane"], how)
+    # A key that is hot among the partners certainly has some, so an empty lane of it is no missing match.
+    return joined.where(F.col("_matched") | (theirs.lane_count() == 1)).drop("_row_lane", "_partner_lane", "_matched")
 
 
 def _filter_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Finding the keys that are too large for one task, and where to cut them.
+"""Finding the keys that are too large for one window, and where along their order to cut them.
 
 The sample taken here only decides how work is divided. Any cuts at all give the same results.
 """

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from armazem.operators.skew import find_cuts, has_cuts, slice_number
+from armazem.operators.slicing import find_cuts, has_cuts, slice_number
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armazem.functions.values import count_sum, money_sum
-from armazem.operators.joins import left_join_many, lookup_join
+from armazem.operators.joins import join_many, lookup_join
 from armazem.operators.ranking import latest_per_key, sort_spreading_ties
 from armazem.sources.tables import read_table, read_tables
 
@@ -25,7 +25,7 @@ def join_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
     buyers = customers.selectExpr(
         "id AS cliente_id", "nome AS cliente_nome", "email AS cliente_email", "cidade", "estado"
     )
-    pairs = left_join_many(sold, buyers, "cliente_id").drop("cliente_id")
+    pairs = join_many(sold, buyers, "cliente_id", "left").drop("cliente_id")
     return sort_spreading_ties(pairs, F.desc_nulls_last("data_venda"))
 
 

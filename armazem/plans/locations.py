@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from armazem.functions.text import is_cep
 from armazem.functions.values import money_sum
-from armazem.operators.joins import join_as_of_day, lookup_join
+from armazem.operators.joins import join_as_of_day, join_many, lookup_join
 from armazem.operators.ranking import latest_per_key, sort_spreading_ties, top_per_key
 from armazem.operators.timeline import Timeline, neighbour
 from armazem.schemas import SNAPSHOT, SNAPSHOT_PRECEDENCE
@@ -29,30 +29,30 @@ def snapshot_listing(snapshots: DataFrame) -> DataFrame:
 
 
 def join_every_snapshot(sales: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The sales whose code is known, once for each snapshot of that code.
-
-    Both sides come straight from their scans, so adaptive execution can split a large code on either.
-    """
-    return sales.join(snapshots, "cep").selectExpr("produto", "valor", "data_venda", *PLACE_OF_SALE)
+    """The sales whose code is known, once for each snapshot of that code."""
+    sold = sales.select("cep", "produto", "valor", "data_venda")
+    return join_many(sold, snapshots.selectExpr("cep", *PLACE_OF_SALE), "cep", "inner").drop("cep")
 
 
 def join_latest_snapshot(sales: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The sales whose code is known, once each, with the code's current place."""
-    placed = lookup_join(sales, current_places(snapshots), ["cep"], "inner")
-    return placed.selectExpr("id AS venda_id", "produto", "valor", "data_venda", "cep", *PLACE_OF_SALE)
+    sold = sales.selectExpr("id AS venda_id", "produto", "valor", "data_venda", "cep")
+    return lookup_join(sold, current_places(snapshots), ["cep"], "inner").selectExpr(*sold.columns, *PLACE_OF_SALE)
 
 
 def join_snapshot_of_the_day(sales: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Every sale with the place that was known for its code by the end of its day, if any."""
-    placed = join_as_of_day(sales, snapshots, "cep", "data_venda", SNAPSHOT_PRECEDENCE)
-    return placed.selectExpr("id AS venda_id", "valor", "data_venda", "cep", *PLACE_OF_SALE, "fetched_at")
+    sold = sales.selectExpr("id AS venda_id", "valor", "data_venda", "cep")
+    placed = join_as_of_day(sold, snapshots, "cep", "data_venda", SNAPSHOT_PRECEDENCE)
+    return placed.selectExpr(*sold.columns, *PLACE_OF_SALE, "fetched_at")
 
 
 def best_sellers_per_state(sales: DataFrame, snapshots: DataFrame, count: int = 5) -> DataFrame:
     """The products with the most revenue in each state of delivery."""
     states = current_places(snapshots).where("state IS NOT NULL").selectExpr("cep", "state AS estado_api")
+    priced = sales.select("cep", "produto", "valor").where("produto IS NOT NULL AND valor IS NOT NULL")
     totals = (
-        lookup_join(sales.where("produto IS NOT NULL AND valor IS NOT NULL"), states, ["cep"], "inner")
+        lookup_join(priced, states, ["cep"], "inner")
         .groupBy("estado_api", "produto")
         .agg(F.count("*").alias("quantidade_vendas"), money_sum("valor").alias("valor_total"))
     )

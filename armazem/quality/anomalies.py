@@ -1,6 +1,6 @@
 """Values that are well-formed but unlikely to be right."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from armazem.functions.text import fold_name
@@ -8,11 +8,12 @@ from armazem.functions.values import money_mean, money_sum
 from armazem.operators.joins import lookup_join
 from armazem.plans.locations import current_places
 from armazem.sources.tables import read_table, read_tables
+from armazem.storage.datasets import measured
 
 
 def outlying_amounts(sales: DataFrame, z_limit: float = 3.0) -> DataFrame:
     """The sales more than ``z_limit`` standard deviations from the mean amount of their product."""
-    priced = sales.where("produto IS NOT NULL AND valor IS NOT NULL")
+    priced = sales.select("id", "produto", "valor", "data_venda").where("produto IS NOT NULL AND valor IS NOT NULL")
     usual = (
         priced.groupBy("produto")
         .agg(money_mean("valor").alias("product_mean"), F.stddev_samp("valor").alias("deviation"))
@@ -20,7 +21,7 @@ def outlying_amounts(sales: DataFrame, z_limit: float = 3.0) -> DataFrame:
     )
     z_score = F.try_divide(F.col("valor").cast("double") - F.col("product_mean"), "deviation").alias("z_score")
     return (
-        lookup_join(priced, usual, ["produto"], "inner")
+        lookup_join(priced, measured(usual, "usual-amounts"), ["produto"], "inner")
         .select(F.col("id").alias("venda_id"), "produto", "valor", "data_venda", "product_mean", z_score)
         .where(F.abs("z_score") > z_limit)
     )
@@ -56,13 +57,13 @@ def contradicted_addresses(customers: DataFrame, snapshots: DataFrame) -> DataFr
     """The customer records whose city or state is not that of their postal code, spelling aside."""
     places = current_places(snapshots).selectExpr("cep", "city AS cidade_api", "state AS estado_api")
 
-    def differs(own: str, official: str):
+    def differs(own: str, official: str) -> Column:
         # Most names are equal as they stand, which spares folding them.
         unequal = (F.col(own) != F.col(official)) & (fold_name(F.col(own)) != fold_name(F.col(official)))
         return F.coalesce(unequal, F.lit(False))
 
     return (
-        lookup_join(customers, places, ["cep"], "inner")
+        lookup_join(customers.select("id", "cep", "cidade", "estado"), places, ["cep"], "inner")
         .select("id", "cep", "cidade", "estado", "cidade_api", "estado_api")
         .withColumn("city_differs", differs("cidade", "cidade_api"))
         .withColumn("state_differs", differs("estado", "estado_api"))

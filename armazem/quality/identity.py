@@ -7,6 +7,7 @@ from armazem.functions.text import normal_email, normal_phone
 from armazem.operators.graphs import connected_components
 from armazem.operators.joins import lookup_join
 from armazem.sources.tables import read_table
+from armazem.storage.datasets import materialize
 
 # An email or phone shared by more ids than this is a placeholder, such as a row of zeros.
 MAX_HOLDERS = 20
@@ -15,9 +16,8 @@ MAX_HOLDERS = 20
 def shared_contacts(customers: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
     """Edges between ids that share an email or a phone: one from each holder to the least, not all pairs."""
     normalised = [normal_email(F.col("email")).alias("email"), normal_phone(F.col("telefone")).alias("phone")]
-    contacts = (
-        customers.where("id IS NOT NULL").unpivot("id", normalised, "kind", "value").where("value <> ''").distinct()
-    )
+    mentions = customers.where("id IS NOT NULL").unpivot("id", normalised, "kind", "value").where("value <> ''")
+    contacts = materialize(mentions.distinct(), "contacts")
     shared = (
         contacts.groupBy("kind", "value")
         .agg(F.count("*").alias("holders"), F.min("id").alias("least_id"))
@@ -32,7 +32,8 @@ def identity_groups(customers: DataFrame, max_holders: int = MAX_HOLDERS) -> Dat
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     ids = customers.select("id").where("id IS NOT NULL").distinct()
     grouped = ids.join(members, "id", "left").withColumn("group_id", F.coalesce("group_id", "id"))
-    return lookup_join(grouped, sizes, ["group_id"]).select("id", "group_id", "group_size").fillna(1, "group_size")
+    sized = lookup_join(grouped, sizes, ["group_id"], sample_from=members)
+    return sized.select("id", "group_id", "group_size").fillna(1, "group_size")
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str, max_holders: int = MAX_HOLDERS) -> DataFrame:

@@ -38,6 +38,6 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
     All of them have ended when this returns or raises.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(1, len(actions))) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

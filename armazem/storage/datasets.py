@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from armazem.operators.joins import not_matching, within_range_of
+from armazem.operators.salting import fits_broadcast
 from armazem.schemas import Fields, ddl
 from armazem.storage import folders
 
 _BYTES_WORTH_A_TASK = 128 * 2**10
 _SPLIT_BYTES = 128 * 2**20
+_ROWS_WORTH_A_TASK = 20_000
+_ROWS_PER_FILE = 2_000_000
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], fields: Fields) -> DataFrame:
@@ -48,6 +51,12 @@ def spread_for_parsing(scan: DataFrame, path: str) -> DataFrame:
     return scan.repartition(tasks) if tasks > files and size < cores * _SPLIT_BYTES else scan
 
 
+def in_large_files(rows: DataFrame, count: int) -> DataFrame:
+    """About ``count`` cached rows, merged without a shuffle into partitions that are each worth a file."""
+    busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, count // _ROWS_WORTH_A_TASK)
+    return rows.coalesce(max(1, busy_cores, count // _ROWS_PER_FILE))
+
+
 def _writer(rows: DataFrame, partition_by: str | None, rebalance: bool = True) -> DataFrameWriter:
     if not partition_by:
         return rows.write
@@ -98,6 +107,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return store(rows, folders.work_folder(rows.sparkSession, purpose))
 
 
+def measured(summary: DataFrame, purpose: str) -> DataFrame:
+    """An aggregate whose size Spark knows, so that it is broadcast if and only if it really is small.
+
+    Spark takes an aggregate to be about as large as its input, and would shuffle both sides of a join with
+    it before finding out otherwise.
+    """
+    return summary if fits_broadcast(summary) else materialize(summary, purpose)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several actions need. Blocks lost with an executor are computed again."""

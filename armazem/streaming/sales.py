@@ -163,9 +163,12 @@ class EnrichedSales(StreamJob):
         )
 
     def sink(self, sales: DataFrame) -> DataStreamWriter:
-        enriched = lookup_join(lookup_join(sales, self.buyers, ["cliente_id"]), self.places, ["cep"])
-        rows = enriched.withColumnRenamed("id", "venda_id").select(*ENRICHED_SALE)
-        return rows.writeStream.format("parquet").option("path", f"{self.root}/sales")
+        return sales.select(*SALE).withColumnRenamed("id", "venda_id").writeStream.foreachBatch(self.process)
+
+    def process(self, sales: DataFrame, batch: int) -> None:
+        with_buyer = lookup_join(sales, self.buyers, ["cliente_id"])
+        placed = lookup_join(with_buyer, self.places, ["cep"], sample_from=sales)
+        datasets.replace(placed.select(*ENRICHED_SALE), f"{self.root}/sales/batch={batch}")
 
     def result(self) -> DataFrame:
         return datasets.read(self.spark, f"{self.root}/sales", ENRICHED_SALE)

@@ -1,6 +1,7 @@
 import pytest
 
-from armazem.operators.skew import SLICE_ROWS_SETTING
+from armazem.operators.salting import SAMPLE_SETTING
+from armazem.operators.slicing import SLICE_ROWS_SETTING
 from armazem.schemas import TABLES
 from armazem.session import build_session
 from tests.awkward_data import awkward_tables
@@ -41,8 +42,8 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small inputs take the paths of large ones: nothing is broadcast, and keys are cut into slices."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", SLICE_ROWS_SETTING: "4"})
+    """Make small inputs take the paths of large ones: nothing is broadcast, and keys are salted and sliced."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", SAMPLE_SETTING: "0.5", SLICE_ROWS_SETTING: "4"})
 
 
 @pytest.fixture(scope="session")

@@ -51,6 +51,12 @@ def test_a_run_writes_stamped_partitions_sets_bad_lines_aside_and_logs_itself(sp
     assert bag(quarantined, "file_name", "line_no", "reason") == {("january.csv", 6, "bad_value"): 1}
 
 
+def test_many_tiny_raw_files_become_one_parquet_file(spark, config, tmp_path):
+    write_files(tmp_path / "raw", {f"api_data/{number}.json": "{}" for number in range(100)})
+    assert Consolidation(spark, config).run(FIRST).sources["api_cep"].good_records == 101
+    assert len(list(tmp_path.glob("processed/consolidated/cep/*/*.parquet"))) == 1
+
+
 def test_the_standard_reports_read_what_a_run_wrote(spark, config):
     Consolidation(spark, config).run(FIRST)
 

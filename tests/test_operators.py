@@ -8,22 +8,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from armazem.operators.graphs import connected_components, find_roots
-from armazem.operators.joins import join_enclosing, left_join_many, lookup_join, within_range_of
+from armazem.operators.joins import join_enclosing, join_many, lookup_join, within_range_of
 from armazem.operators.ranking import sort_spreading_ties, top_per_key
+from armazem.operators.salting import HotKeys
 from armazem.operators.sessions import with_session_start
-from armazem.operators.skew import SLICE_ROWS_SETTING, find_cuts, slice_number
+from armazem.operators.slicing import SLICE_ROWS_SETTING, find_cuts, slice_number
 from armazem.operators.timeline import Timeline, greatest, least, neighbour, neighbours, row_count
 from armazem.storage.datasets import materialize
 from tests.support import bag, final_plan, frame
 
 START = datetime(2025, 3, 9)
 
-SPLIT_SMALL_SKEW = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-}
+UNAIDED = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+
+
+def largest_share(rows):
+    """The part of all rows that the busiest task produces."""
+    tasks = bag(rows.select(F.spark_partition_id()))
+    return max(tasks.values()) / tasks.total()
 
 
 def skewed(spark, rows=60_000):
@@ -67,23 +69,44 @@ def test_only_the_dominant_key_is_cut_and_its_slices_are_even(spark, configure):
     assert rows.groupBy("key", slice_number(rows, cuts)).count().agg(F.max("count")).first()[0] < 2000
 
 
-def test_a_lookup_join_is_split_where_a_plain_join_is_not(spark, configure):
-    configure(SPLIT_SMALL_SKEW)
-    rows = skewed(spark)
-    lookup = spark.range(5000).groupBy((F.col("id") % 900).alias("key")).count()
-    totals = [F.sum("id"), F.sum("count")]
-    plain = rows.join(lookup, "key", "left").groupBy("key").agg(*totals)
-    guarded = lookup_join(rows, lookup, ["key"]).groupBy("key").agg(*totals)
-    assert "skew=true" not in final_plan(plain)
-    assert "skew=true" in final_plan(guarded)
-    assert bag(guarded) == bag(plain)
-
-
-def test_a_fragmented_left_join_loses_and_adds_nothing(spark, as_if_large):
-    rows = frame(spark, {"key": "bigint", "own": "int"}, [(1, 1), (1, 1), (2, 2), (3, 3), (None, 4)])
-    partners = [(1, 0)] * 40 + [(1, None), (2, 5), (2, None), (4, 6)] + [(None, 7)] * 20
+def test_only_the_dominant_key_is_salted(spark):
+    hot = HotKeys.find(skewed(spark), ["key"])
+    assert set(bag(skewed(spark).where(hot.lane_count() > 1), "key")) == {(0,)}
+    assert not HotKeys.find(skewed(spark).limit(0), ["key"]).lanes
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_lookup_join_is_split_where_a_plain_join_is_not(spark, configure, how):
+    configure(UNAIDED)
+    rows, lookup = skewed(spark), spark.range(900).selectExpr("id AS key", "-id AS found")
+    plain, salted = rows.join(lookup, "key", how), lookup_join(rows, lookup, ["key"], how)
+    assert largest_share(salted) < 1 / 4 < 1 / 3 < largest_share(plain)
+    assert bag(salted) == bag(plain)
+
+
+def test_a_small_lookup_is_broadcast_and_not_salted(spark):
+    plan = final_plan(lookup_join(skewed(spark), spark.range(900).selectExpr("id AS key", "-id AS found"), ["key"]))
+    assert "BroadcastHashJoin" in plan and "_lane" not in plan
+
+
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="key"):
+        lookup_join(skewed(spark), spark.range(9).selectExpr("CAST(id AS INT) AS key"), ["key"])
+
+
+def test_a_key_that_is_hot_among_the_partners_of_a_left_join_is_split(spark, configure):
+    configure(UNAIDED)
+    rows = spark.range(2000).selectExpr("id AS key")
+    assert largest_share(join_many(rows, skewed(spark), "key", "left")) < 1 / 4
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_join_salted_on_both_sides_loses_and_adds_nothing(spark, as_if_large, how):
+    rows = [(1, 1), (1, 1), (2, 2), (3, 3), (None, 4), (5, 5)] + [(key, n) for key in (1, 3, None) for n in range(20)]
+    rows = frame(spark, {"key": "bigint", "own": "int"}, rows)
+    partners = [(1, 0), (5, 0)] * 40 + [(1, None), (2, 5), (2, None), (4, 6)] + [(None, 7)] * 20
     partners = frame(spark, {"key": "bigint", "other": "int"}, partners)
-    assert bag(left_join_many(rows, partners, "key")) == bag(rows.join(partners, "key", "left"))
+    assert bag(join_many(rows, partners, "key", how)) == bag(rows.join(partners, "key", how))
 
 
 def test_points_meet_exactly_the_spans_that_enclose_them(spark):
