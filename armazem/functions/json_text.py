@@ -56,10 +56,12 @@ def members(text: str, parsed: str) -> str:
     kind = """CASE left(coalesce(mark, 'n'), 1)
         WHEN 's' THEN 'string' WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN 'n' THEN 'null'
         WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
-    return f"""filter(
-        zip_with(map_entries({parsed}), map_values({marked}),
-                 (entry, mark) -> named_struct('name', entry.key, 'kind', {kind}, 'text', entry.value)),
-        (member, i) -> NOT array_contains(slice(map_keys({parsed}), i + 2, size({parsed})), member.name))"""
+    described = f"""zip_with(map_entries({parsed}), map_values({marked}),
+        (entry, mark) -> named_struct('name', entry.key, 'kind', {kind}, 'text', entry.value))"""
+    # Looking for a later namesake takes quadratic time, so it is done only where some name does repeat.
+    is_last = f"NOT array_contains(slice(map_keys({parsed}), i + 2, size({parsed})), member.name)"
+    names_differ = f"size(array_distinct(map_keys({parsed}))) = size({parsed})"
+    return f"IF({names_differ}, {described}, filter({described}, (member, i) -> {is_last}))"
 
 
 def _encode_string(text: str) -> str:

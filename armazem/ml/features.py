@@ -68,12 +68,14 @@ def customer_features(sales: DataFrame, customers: DataFrame, dates: Sequence[st
         )
     )
     records = customers.withColumns({"cliente_id": F.col("id"), "known_from": first_after(upload_day)})
-    moves = latest_per_key(records, ["cliente_id", "known_from"], ["uploaded_at", "estado"])
-    states = latest_per_key(on_each_date(moves), ["as_of", "cliente_id"], ["uploaded_at", "estado"])
-    state_on = states.groupBy("cliente_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("as_of", "estado"))).alias("estado")
+    # A customer has at most one entry per date here, however many records there are.
+    states = (
+        latest_per_key(records, ["cliente_id", "known_from"], ["uploaded_at", "estado"])
+        .groupBy("cliente_id")
+        .agg(F.collect_list(F.struct("known_from", "estado")).alias("states"))
     )
-    return features.join(state_on, "cliente_id", "left").selectExpr(*features.columns, "estado[as_of] AS estado")
+    latest_known = F.array_max(F.filter("states", lambda state: state["known_from"] <= F.col("as_of")))
+    return features.join(states, "cliente_id", "left").select(*features.columns, latest_known["estado"].alias("estado"))
 
 
 def customer_feature_store(

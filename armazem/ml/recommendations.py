@@ -94,7 +94,8 @@ def recommend(purchases: DataFrame, customers: DataFrame, weights: DataFrame, co
     exact.
     """
     ordered = weights.withColumn("lightness", -F.col("weight"))
-    places = Timeline(ordered, "taste", ["lightness", "produto"]).scan(ordered, place=row_count())
+    ranked = Timeline(ordered, "taste", ["lightness", "produto"]).scan(ordered, place=row_count())
+    places = datasets.materialize(ranked.select("taste", "place", "produto"), "places")
     within_reach = F.explode(F.sequence(F.lit(0), F.col("purchases") + count - 1)).alias("place")
     offers = lookup_join(customers.select("cliente_id", "taste", within_reach), places, ["taste", "place"], "inner")
     best = top_per_key(offers.join(purchases, PAIR, "left_anti"), ["cliente_id"], [F.asc("place")], count)

@@ -1,19 +1,16 @@
 """Column profiles: an exact one, and estimates from mergeable sketches that cost a single scan."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType
 
 from armazem.functions.times import month_of
 from armazem.functions.values import count_sum
 from armazem.schemas import MONEY, SOURCES
 from armazem.sources.tables import read_table
-from armazem.storage import datasets
 
-COLUMN = ["table_name", "column_name"]
 TIME_COLUMNS = ("uploaded_at", "fetched_at")
 
 # 2**14 HyperLogLog registers: a standard error of 0.8 %.
@@ -27,55 +24,37 @@ _MERGE_GROUPS = 256
 
 
 def history_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Sales, customers and snapshots by the names of their tables."""
     return {source.history_table: read_table(spark, data_dir, source.history_table) for source in SOURCES}
 
 
-def value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The ``rows`` of every value of every column, null included, from one scan of each table.
+def exact_profile(table: str, rows: DataFrame) -> DataFrame:
+    """Rows, nulls, different values, range and commonest value of every column, even of an empty table.
 
-    A value comes as ``text``; for numbers and dates ``number`` gives its place in their own order.
+    One scan counts the values of all columns. In each of those counts only its own column is filled, so
+    the summary of a column passes over the counts of the others like over nulls.
     """
+    counts = rows.groupingSets([[name] for name in rows.columns], *rows.columns).agg(
+        F.count("*").alias("_rows"), (F.grouping(rows.columns[0]) == 0).alias("_of_first_column")
+    )
+    row_count = count_sum(F.when(F.col("_of_first_column"), F.col("_rows")))
 
-    def of_table(table: str, rows: DataFrame) -> DataFrame:
-        numbers = [F.lit(None)]
-        for field in rows.schema:
-            if isinstance(field.dataType, NumericType):
-                numbers.append(F.col(field.name))
-            elif isinstance(field.dataType, DateType):
-                numbers.append(F.unix_date(field.name))
-        column = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in rows.columns])
-        counted = rows.groupingSets([[name] for name in rows.columns], *rows.columns).agg(
-            column.alias("_column"), F.count("*").alias("_rows")
-        )
-        return counted.select(
+    def profile(name: str) -> Column:
+        is_value = F.col(name).isNotNull()
+        commonest = F.min(F.when(is_value, F.struct((-F.col("_rows")).alias("rarity"), F.col(name).alias("value"))))
+        return F.struct(
             F.lit(table).alias("table_name"),
-            F.col("_column").alias("column_name"),
-            F.coalesce(*[number.try_cast("decimal(38,10)") for number in numbers]).alias("number"),
-            F.coalesce(*[F.col(name).cast("string") for name in rows.columns]).alias("text"),
-            F.col("_rows").alias("rows"),
+            F.lit(name).alias("column_name"),
+            row_count.alias("row_count"),
+            (row_count - count_sum(F.when(is_value, F.col("_rows")))).alias("null_count"),
+            F.count(name).alias("distinct_count"),
+            F.min(name).cast("string").alias("min_value"),
+            F.max(name).cast("string").alias("max_value"),
+            commonest["value"].cast("string").alias("top_value"),
+            F.zeroifnull(-commonest["rarity"]).alias("top_count"),
         )
 
-    return reduce(DataFrame.unionByName, [of_table(table, rows) for table, rows in tables.items()])
-
-
-def exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, nulls, different values, range and commonest value of every column, even of an empty table."""
-    counts = value_counts(tables)
-    is_value = F.col("text").isNotNull()
-    in_order = F.when(is_value, F.struct("number", "text"))
-    commonest = F.min(F.when(is_value, F.struct((-F.col("rows")).alias("rarity"), "number", "text")))
-    profiles = counts.groupBy(*COLUMN).agg(
-        F.sum("rows").alias("row_count"),
-        F.sum(F.when(~is_value, F.col("rows"))).alias("null_count"),
-        F.count("text").alias("distinct_count"),
-        F.min(in_order)["text"].alias("min_value"),
-        F.max(in_order)["text"].alias("max_value"),
-        commonest["text"].alias("top_value"),
-        (-commonest["rarity"]).alias("top_count"),
-    )
-    names = [(table, column) for table, rows in tables.items() for column in rows.columns]
-    columns = datasets.literal_rows(counts.sparkSession, names, dict.fromkeys(COLUMN, "string"))
-    return columns.join(profiles, COLUMN, "left").fillna(0)
+    return counts.select(F.inline(F.array(*map(profile, rows.columns))))
 
 
 def _merge_group() -> Column:
@@ -161,7 +140,8 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.00
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the business columns of sales, customers and snapshots exactly."""
     tables = history_tables(spark, data_dir)
-    return exact_profile({table: rows.drop(*TIME_COLUMNS) for table, rows in tables.items()})
+    profiles = [exact_profile(table, rows.drop(*TIME_COLUMNS)) for table, rows in tables.items()]
+    return reduce(DataFrame.unionByName, profiles)
 
 
 def approx_profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,9 +58,8 @@ def _hour(time: Column) -> Column:
 
 
 def _sales_by_hour(sales: DataFrame) -> DataFrame:
-    return sales.select(F.col("id").alias("venda_id"), "valor", "cep", "uploaded_at").withColumn(
-        "hour", _hour(F.col("uploaded_at"))
-    )
+    needed = sales.drop("cliente_id", "produto", "data_venda").withColumnRenamed("id", "venda_id")
+    return needed.withColumn("hour", _hour(F.col("uploaded_at")))
 
 
 def _lookups_by_hour(snapshots: DataFrame) -> DataFrame:
@@ -88,8 +87,9 @@ class FreshLookups(StreamJob):
         self.disorder, self.lanes = disorder, lanes
 
     def streams(self, data_dir: str, **source_options: str) -> list[DataFrame]:
-        sales, snapshots = super().streams(data_dir, **source_options)
-        streams = [self._in_one_lane(_sales_by_hour(sales)), self._in_one_lane(_lookups_by_hour(snapshots))]
+        lane = (F.col("_metadata.row_index") % self.lanes).cast("int")
+        sales, snapshots = (rows.withColumn("lane", lane) for rows in super().streams(data_dir, **source_options))
+        streams = [_sales_by_hour(sales), _lookups_by_hour(snapshots)]
         has_history = all(folders.exists(self.spark, table_path(data_dir, name)) for name in self.inputs)
         return self._without_hopeless(streams, data_dir) if has_history and self.is_new() else streams
 
@@ -105,9 +105,6 @@ class FreshLookups(StreamJob):
     def result(self) -> DataFrame:
         return datasets.read(self.spark, f"{self.root}/matches", MATCH)
 
-    def _in_one_lane(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("lane", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), self.lanes))
-
     def _in_every_lane(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(self.lanes - 1))))
 
