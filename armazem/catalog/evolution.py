@@ -1,13 +1,14 @@
 """A sales table that gains whatever columns new files bring and never loses one."""
 
 from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armazem.catalog.column_names import assign_columns, csv_headers
 from armazem.catalog.database import Database
-from armazem.functions.times import instant
+from armazem.functions.times import periods
 from armazem.schemas import SALE, SALES, Fields, quote_name
 from armazem.sources.raw_area import RawArea
 from armazem.sources.records import field_text_sql, good_records, parse_records
@@ -95,13 +96,12 @@ def evolve_sales_schema(
     raw_root: str,
     out_dir: str | None = None,
     database: str | None = None,
-    second_load_from: str = "2026-01-16",
+    load_ends: Sequence[str] = ("2026-01-16",),
 ) -> DataFrame:
-    """Load the sales files in two instalments into a table that grows with their headers."""
+    """Load the sales files, one period of uploads after another, into a table that grows with their headers."""
     root = out_dir or folders.work_folder(spark, "evolving-sales")
     sales = EvolvingSales(Database.create(spark, database, root), root)
     entries = RawArea(spark, raw_root).entries(SALES)
-    is_early = F.col("uploaded_at") < instant(second_load_from)
-    sales.load(1, entries.where(is_early))
-    sales.load(2, entries.where(~is_early))
+    for load_no, in_load in enumerate(periods(F.col("uploaded_at"), load_ends), start=1):
+        sales.load(load_no, entries.where(in_load))
     return sales.read(*OPTIONAL_COLUMNS)

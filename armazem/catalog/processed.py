@@ -3,12 +3,9 @@
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from armazem.catalog.database import Database
-from armazem.functions.times import instant, midnight_text, month_of
-from armazem.functions.values import money_sum
-from armazem.schemas import RUN_METADATA, SALE, SALES, SOURCES, STAMPS, quote_name, quote_text
+from armazem.schemas import RUN_METADATA, SOURCES, STAMPS, quote_name, quote_text
 from armazem.session import side_by_side
 from armazem.sources.tables import DEFAULT_RUN_TIME, read_table, stamp
 from armazem.storage import datasets, folders
@@ -62,39 +59,3 @@ def catalog_processed_tables(
         writes.append(partial(write_run, stamped, area.dataset_path(source), run_time, keep_history=False))
     side_by_side(spark, *writes)
     return describe_tables(register_processed(area, database))
-
-
-def discover_partitions(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    database: str | None = None,
-    registered_on: str = "2025-07-01",
-) -> DataFrame:
-    """Build a monthly sales history whose later months arrive after its table was registered.
-
-    Months are written straight into the folder, where the catalog cannot see them until it is refreshed.
-    Returns each partition that the catalog ends up with, the refresh that found it, and its totals.
-    """
-    root = out_dir or folders.work_folder(spark, "sales-by-upload-month")
-    table, path = f"{SALES.dataset}_by_month", f"{root}/{SALES.dataset}_by_month"
-    if folders.partition_values(spark, path, PARTITION):
-        raise FileExistsError(f"{path} already holds a history")
-    catalog = Database.create(spark, database, root)
-    catalog.register(table, path, SALE | {PARTITION: "string"}, PARTITION)
-
-    month = midnight_text(month_of(F.col("uploaded_at").cast("date"))).alias(PARTITION)
-    sales = read_table(spark, data_dir, "vendas")
-    is_early = F.col("uploaded_at") < instant(registered_on)
-    found = []
-    for refresh_no, arrived in enumerate([is_early, ~is_early], start=1):
-        datasets.append(sales.where(arrived).select(*SALE, month), path, PARTITION)
-        found += [(value, refresh_no) for value in catalog.refresh(table)]
-
-    totals = (
-        catalog.table(table)
-        .groupBy(PARTITION)
-        .agg(F.count("*").alias("row_count"), money_sum("valor").alias("valor_total"))
-    )
-    listed = datasets.literal_rows(spark, found, {PARTITION: "string", "found_by": "int"})
-    return listed.join(totals, PARTITION)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from armazem.catalog.database import Database
 from armazem.catalog.processed import register_processed
 from armazem.catalog.results import RESULT_FORMATS, run_report
+from armazem.jobs.backup import Backup
 from armazem.jobs.consolidation import Consolidation, JobConfig, RunSummary
 from armazem.jobs.end_to_end import run_chain
 from armazem.jobs.landing import Landing
@@ -115,6 +116,11 @@ def expire(spark: SparkSession, args: Namespace) -> None:
         print(f"expired {run_time}")
 
 
+def restore(spark: SparkSession, args: Namespace) -> None:
+    """Check a backup against its manifest and write its tables into a new data folder."""
+    Backup(spark, args.backup_root).restore_into(args.data_dir, args.generation)
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Follow a data folder with a streaming job."""
     if STREAMS[args.job] is EnrichedSales:
@@ -192,6 +198,9 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--days", type=int, default=RETENTION_DAYS)
     options.add_argument("--today", type=date.fromisoformat, help="default: the day of the newest partition")
 
+    options = command(restore, "--backup-root", "--data-dir")
+    options.add_argument("--generation", type=int, help="default: the latest")
+
     options = command(stream, "--data-dir", "--out-dir")
     options.add_argument("job", choices=STREAMS)
     options.add_argument("--every", help="keep polling, as in '1 minute'; default: catch up and stop")

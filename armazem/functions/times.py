@@ -4,6 +4,8 @@
 times that fall into a daylight-saving gap. Nothing here does.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,14 @@ def instant(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def periods(time: Column, cuts: Sequence[str]) -> list[Column]:
+    """One condition for each period that the cuts leave, in order. A cut belongs to the period after it."""
+    bounds = [instant(cut) for cut in sorted(cuts)]
+    started = [F.lit(True), *(time >= bound for bound in bounds)]
+    not_ended = [*(time < bound for bound in bounds), F.lit(True)]
+    return [since & until for since, until in zip(started, not_ended)]
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Elapsed seconds, as an exact decimal."""
     return (end - start).cast("decimal(18,6)")

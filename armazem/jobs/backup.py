@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from armazem.functions.times import month_of
 from armazem.schemas import TABLES, Fields, ddl
 from armazem.session import side_by_side
-from armazem.sources.tables import read_table
+from armazem.sources.tables import read_table, table_path
 from armazem.storage import datasets, folders
 
 log = logging.getLogger(__name__)
@@ -78,6 +78,15 @@ class Backup:
         paths = [f"{self._data_path(table, month.held_by)}/mes={month.mes}" for month in months]
         return self.spark.read.schema(ddl(TABLES[table])).parquet(*paths)
 
+    def restore_into(self, data_dir: str, generation: int | None = None) -> None:
+        """Write the tables of a sound backup into a data folder that does not have them."""
+        if not folders.is_marked(self.spark, self._manifest_path(generation or self.last_generation())):
+            raise FileNotFoundError(f"{self.root} holds no such backup")
+        if damaged := [f"{month.table_name} {month.mes}" for month in self.damaged_months(generation).collect()]:
+            raise BackupMismatch(f"damaged months: {', '.join(sorted(damaged))}")
+        for table in ARRIVAL:
+            self.restore(table, generation).write.parquet(table_path(data_dir, table))
+
     def damaged_months(self, generation: int | None = None) -> DataFrame:
         """Read a whole backup again, and list the months that no longer match its manifest."""
         found = [

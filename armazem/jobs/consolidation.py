@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +54,8 @@ class SourceOutcome:
 
 @dataclass(frozen=True)
 class RunSummary:
+    """What a run found, by the name of each source."""
+
     run_time: str
     sources: dict[str, SourceOutcome]
 
@@ -61,7 +63,7 @@ class RunSummary:
 def checked_run_time(run_time: str | None) -> str:
     """The given ISO time, or the present in UTC. Run times name partitions and are ordered as text."""
     if run_time is None:
-        return datetime.now(timezone.utc).replace(tzinfo=None).isoformat(timespec="microseconds")
+        return datetime.now(UTC).replace(tzinfo=None).isoformat(timespec="microseconds")
     parsed = datetime.fromisoformat(run_time)
     if parsed.tzinfo or not run_time.startswith(parsed.isoformat(timespec="seconds")):
         raise ValueError(f"a run time is written like 2026-02-01T00:00:00, not {run_time}")
@@ -87,6 +89,8 @@ class Consolidation:
         A source without any leaves its dataset as it was.
         """
         run_time = checked_run_time(run_time)
+        if self.processed.has_bookmark():
+            raise ValueError(f"{self.processed.root} is filled incrementally; its bookmark would miss a full run")
         entries = {source: self.raw.entries(source) for source in SOURCES if self.raw.locations(source)}
         return self._consolidate(run_time, entries, keep_history)
 
@@ -96,6 +100,8 @@ class Consolidation:
         Runs that stopped half-way are completed first, under their own run times.
         """
         run_time = checked_run_time(run_time)
+        if not self.processed.has_bookmark() and folders.exists(self.spark, self.processed.source_log_path):
+            raise ValueError(f"{self.processed.root} was filled by full runs; their records would be added again")
         bookmark = Bookmark(self.raw, self.processed.bookmark_path)
         if bookmark.is_finished(run_time):
             return self._logged_summary(run_time)

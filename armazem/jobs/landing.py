@@ -11,6 +11,7 @@ again is recognised.
 """
 
 import logging
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,7 +98,7 @@ class Landing:
     def documents(self) -> DataFrame:
         """The documents that are in the landing folder, each with its call and its declared fields."""
         last = self._last_batch()
-        published = last if folders.is_marked(self.spark, f"{self.documents_path}/batch={last}") else last - 1
+        published = last if folders.exists(self.spark, f"{self.documents_path}/batch={last}") else last - 1
         receipts = datasets.read(self.spark, self.receipts_path, RECEIPT | {"batch": "int"})
         landed = receipts.where(F.col("batch") <= published).withColumnRenamed("called_at", "fetched_at")
         return landed.select("request_id", "file_key", *POSTAL.fields, "document")
@@ -110,12 +111,13 @@ class Landing:
         return max(map(int, folders.partition_values(self.spark, self.receipts_path, "batch")), default=0)
 
     def _publish(self, batch: int) -> None:
+        """A batch appears by one rename and never changes, so that a bookmark cannot take it twice."""
         folder = f"{self.documents_path}/batch={batch}"
-        if not folders.is_marked(self.spark, folder):
+        if not folders.exists(self.spark, folder):
             receipts = datasets.read(self.spark, f"{self.receipts_path}/batch={batch}", RECEIPT)
-            with folders.replacing(self.spark, folder) as target:
-                receipts.select("document").write.option("maxRecordsPerFile", DOCUMENTS_PER_FILE).text(target)
-            folders.mark(self.spark, folder)
+            unpublished = f"{self.documents_path}/_unpublished/{uuid4().hex}"
+            receipts.select("document").write.option("maxRecordsPerFile", DOCUMENTS_PER_FILE).text(unpublished)
+            folders.move(self.spark, unpublished, folder)
             log.info("landed %s", folder)
 
 

@@ -12,7 +12,6 @@ from armazem.operators.ranking import latest_per_key
 from armazem.operators.timeline import Timeline, neighbour, row_count
 from armazem.plans.customers import current_customers
 from armazem.plans.locations import PLACE_OF_SALE, current_places
-from armazem.plans.sales import monthly_totals
 from armazem.schemas import MONEY_TOTAL, SALE_PRECEDENCE, Fields
 from armazem.sources.tables import read_table, read_tables
 from armazem.storage import datasets, folders
@@ -24,6 +23,7 @@ MONTH: Fields = {
     "mes": "date",
     "total_vendas": "bigint",
     "receita_total": MONEY_TOTAL,
+    "counted_until": "timestamp_ntz",
     "added_rows": "bigint",
     "added_by": "bigint",
 }
@@ -59,30 +59,52 @@ def address_periods(customers: DataFrame) -> DataFrame:
 
 
 class MonthlyRevenue:
-    """Sales and revenue per month, kept current by adding each load's totals to the stored ones."""
+    """Sales and revenue per month, kept current by adding the totals of new uploads to the stored ones.
+
+    Each month notes the latest upload counted into it. Being committed with the totals, that note can never
+    disagree with them, so no upload is counted twice.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.table = KeyedTable(spark, f"{root}/monthly_revenue", MONTH, ["mes"])
 
-    def add(self, load: int, sales: DataFrame) -> None:
-        """Count new sales into their months, however old. Loads ascend, and a number counts only once."""
-        added = monthly_totals(sales).withColumns({"added_rows": F.col("total_vendas"), "added_by": F.lit(load)})
-        self.table.merge(load, added, self._restated)
+    def start(self, sales: DataFrame) -> None:
+        """Store the opening totals, unless the table has some already."""
+        self.table.commit(0, self._totals(sales, load=0).withColumn("added_rows", F.lit(0)))
+
+    def catch_up(self, sales: DataFrame) -> None:
+        """Count the sales uploaded since the last load into their months, however old. No others are read."""
+        [counted_until] = self.table.read().agg(F.max("counted_until").cast("string")).first()
+        new = sales.where(F.col("uploaded_at") > instant(counted_until)) if counted_until else sales
+        if not new.isEmpty():
+            load = self.table.last_load() + 1
+            self.table.merge(load, self._totals(new, load), self._restated)
 
     def read(self) -> DataFrame:
         """The months, each with the rows that the latest load added: new, restated or unchanged."""
         added = F.when(F.col("added_by") == self.table.last_load(), F.col("added_rows")).otherwise(0)
         outcome = F.when(added == 0, "unchanged").when(added == F.col("total_vendas"), "new").otherwise("restated")
-        return self.table.read().withColumns({"added_rows": added, "outcome": outcome}).drop("added_by")
+        return self.table.read().select(
+            "mes", "total_vendas", "receita_total", added.alias("added_rows"), outcome.alias("outcome")
+        )
+
+    @staticmethod
+    def _totals(sales: DataFrame, load: int) -> DataFrame:
+        return sales.groupBy(month_of("data_venda").alias("mes")).agg(
+            F.count("*").alias("total_vendas"),
+            money_sum("valor").alias("receita_total"),
+            F.max("uploaded_at").alias("counted_until"),
+            F.count("*").alias("added_rows"),
+            F.lit(load).alias("added_by"),
+        )
 
     @staticmethod
     def _restated(added: DataFrame, stored: DataFrame) -> DataFrame:
-        both = added.unionByName(stored.drop("added_rows", "added_by"), allowMissingColumns=True)
+        both = added.unionByName(stored.select("mes", "total_vendas", "receita_total"), allowMissingColumns=True)
         return both.groupBy("mes").agg(
             F.sum("total_vendas").alias("total_vendas"),
             money_sum("receita_total").alias("receita_total"),
-            F.max("added_rows").alias("added_rows"),
-            F.max("added_by").alias("added_by"),
+            *[F.max(name).alias(name) for name in ("counted_until", "added_rows", "added_by")],
         )
 
 
@@ -105,12 +127,14 @@ def customer_address_history(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def refresh_monthly_revenue(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, new_since: str = "2025-11-01"
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, opened_on: str = "2025-11-01"
 ) -> DataFrame:
-    """Store the monthly revenue of the uploads before ``new_since``, then refresh it with the rest."""
+    """Bring the stored monthly revenue up to date with the uploads that it has not counted yet.
+
+    A table that does not exist is first given the uploads before ``opened_on`` as its opening totals.
+    """
     revenue = MonthlyRevenue(spark, out_dir or folders.work_folder(spark, "revenue"))
     sales = read_table(spark, data_dir, "vendas")
-    is_new = F.col("uploaded_at") >= instant(new_since)
-    revenue.add(1, sales.where(~is_new))
-    revenue.add(2, sales.where(is_new))
+    revenue.start(sales.where(F.col("uploaded_at") < instant(opened_on)))
+    revenue.catch_up(sales)
     return revenue.read()

@@ -1,7 +1,8 @@
 """Every report and job that can be run by name. Each takes a session and a folder and returns a DataFrame."""
 
 from armazem.catalog.evolution import evolve_sales_schema
-from armazem.catalog.processed import catalog_processed_tables, discover_partitions
+from armazem.catalog.partitions import discover_partitions
+from armazem.catalog.processed import catalog_processed_tables
 from armazem.catalog.raw import catalog_raw_tables
 from armazem.catalog.results import save_report_results
 from armazem.governance.lineage import trace_revenue_lineage

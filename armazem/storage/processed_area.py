@@ -34,8 +34,13 @@ class ProcessedArea:
         self.bookmark_path = f"{root}/bookmark"
 
     def exists(self) -> bool:
+        """Whether any dataset has been written or registered here."""
         return folders.exists(self.spark, f"{self.root}/consolidated")
 
+    def has_bookmark(self) -> bool:
+        """Whether incremental runs fill this area."""
+        return folders.exists(self.spark, self.bookmark_path)
+
     def dataset_path(self, source: Source) -> str:
         return f"{self.root}/consolidated/{source.dataset}"
 
@@ -43,12 +48,15 @@ class ProcessedArea:
         return f"{self.root}/quarantine/{source.dataset}"
 
     def dataset(self, source: Source) -> DataFrame:
+        """The stamped records of a source; none if it has never delivered."""
         return datasets.read(self.spark, self.dataset_path(source), source.fields | STAMPS)
 
     def metadata(self) -> DataFrame:
+        """The counts that each run with records logged."""
         return datasets.read(self.spark, self.metadata_path, RUN_METADATA)
 
     def source_log(self) -> DataFrame:
+        """The state and the good and bad records of each source in each run."""
         return datasets.read(self.spark, self.source_log_path, SOURCE_LOG)
 
 

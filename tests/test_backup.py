@@ -34,6 +34,10 @@ def test_a_month_that_was_tampered_with_is_found(spark, tmp_path):
     backup.take({"vendas": frame(spark, "vendas", [JANUARY, FEBRUARY])})
     pq.write_table(arrow_table(TABLES["vendas"], [JANUARY]), tmp_path / "vendas/generation=1/mes=2025-01-01/x.parquet")
     assert bag(backup.damaged_months(), "table_name", "mes") == {("vendas", date(2025, 1, 1)): 1}
+    with pytest.raises(BackupMismatch, match="vendas 2025-01-01"):
+        backup.restore_into(f"{tmp_path}/restored")
+    with pytest.raises(FileNotFoundError):
+        backup.restore_into(f"{tmp_path}/restored", generation=2)
 
 
 def test_a_copy_that_differs_from_its_original_is_no_backup(spark, tmp_path, monkeypatch):

@@ -2,10 +2,12 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from armazem.catalog.column_names import assign_columns
 from armazem.catalog.database import Database
 from armazem.catalog.evolution import EvolvingSales
+from armazem.catalog.partitions import PartitionCrawler
 from armazem.catalog.processed import catalog_processed_tables, describe_tables, register_processed
 from armazem.catalog.raw import VIEW_COLUMNS, catalog_raw_tables
 from armazem.catalog.results import RESULT_FORMATS, run_report
@@ -48,6 +50,16 @@ def test_partitions_are_invisible_until_one_refresh_finds_them(spark, database,
     assert bag(database.table("rows")) == {(1, "2026-01-01T00:00:00"): 1}
 
 
+def test_a_crawler_remembers_which_refresh_found_each_partition(spark, database, tmp_path):
+    fields, path = {"id": "int", "processed_at": "string"}, f"{tmp_path}/rows"
+    database.register("rows", path, fields, "processed_at")
+    for run_times in (["2026-01-01T00:00:00"], [], ["2026-01-01T00:00:00", "2026-01-02T00:00:00"]):
+        datasets.append(frame(spark, fields, enumerate(run_times)), path, "processed_at")
+        assert PartitionCrawler(database, "rows", str(tmp_path)).refresh() == run_times[-1:]
+    report = PartitionCrawler(database, "rows", str(tmp_path)).report(F.count("*"))
+    assert bag(report) == Counter([("2026-01-01T00:00:00", 1, 2), ("2026-01-02T00:00:00", 3, 1)])
+
+
 def test_raw_folders_are_readable_by_name_with_all_their_columns(spark, database, tmp_path):
     raw = tmp_path / "raw"
     write_files(raw, RAW_FILES)

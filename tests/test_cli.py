@@ -41,6 +41,12 @@ def test_a_named_job_takes_its_parameters_as_options(spark, output_of, awkward,
     assert spark.read.parquet(f"{tmp_path}/top").count() == 2
 
 
+def test_a_restored_backup_gives_the_same_report(output_of, awkward, tmp_path):
+    output_of("run", "back_up_tables", awkward, "--out-dir", tmp_path / "backup")
+    output_of("restore", "--backup-root", tmp_path / "backup", "--data-dir", tmp_path / "restored")
+    assert output_of("run", "top_customers", tmp_path / "restored") == output_of("run", "top_customers", awkward)
+
+
 def test_a_stream_catches_up_with_its_feed(output_of, awkward, tmp_path):
     assert "01234000" in output_of("stream", "postal-lookup", "--data-dir", awkward, "--out-dir", tmp_path)
 

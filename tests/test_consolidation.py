@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import permutations
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -164,6 +165,15 @@ def test_an_interrupted_run_is_completed_exactly_once(spark, config, monkeypatch
     assert bag(audit_counts(job.processed)) == audited
 
 
+@pytest.mark.parametrize("kinds", list(permutations([Consolidation.run, Consolidation.run_incremental])))
+def test_full_and_incremental_runs_do_not_share_a_target(spark, config, kinds):
+    job, (first, other) = Consolidation(spark, config), kinds
+    first(job, FIRST)
+    with pytest.raises(ValueError, match="filled"):
+        other(job, SECOND)
+    assert stored(job) == all_sources(FIRST)
+
+
 def test_packed_copies_of_loose_files_are_not_counted_again(spark, config):
     job = Consolidation(spark, config)
     job.run_incremental(FIRST)

@@ -38,6 +38,12 @@ def test_documents_are_unescaped_json_lines_and_share_a_second_without_loss(spar
     assert read_cep_json(spark, str(tmp_path)).count() == 2
 
 
+def test_a_body_with_very_many_fields_lands_whole(spark, tmp_path):
+    fields = {f"field{number}": "é" for number in range(20_000)}
+    data_dir = write_tables(tmp_path, api_responses=[(*RESPONSES[0][:-1], json.dumps(fields))])
+    assert json.loads(land_api_responses(spark, data_dir).first().document).items() > fields.items()
+
+
 def test_a_rejected_call_is_reported_with_its_error(spark, tmp_path):
     landing = Landing(spark, str(tmp_path))
     landing.land(frame(spark, "api_responses", RESPONSES))

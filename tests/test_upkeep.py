@@ -23,6 +23,17 @@ def test_a_rerun_changes_nothing(spark, awkward, tmp_path, job):
     assert bag(job(spark, awkward, str(tmp_path))) == first
 
 
+def test_a_later_refresh_restates_only_the_months_of_later_uploads(spark, tmp_path):
+    def refreshed_with(*sales):
+        rows = [{"valor": 10, "data_venda": day, "uploaded_at": uploaded} for day, uploaded in sales]
+        months = refresh_monthly_revenue(spark, write_tables(tmp_path / "data", vendas=rows), f"{tmp_path}/out")
+        return {row.mes.month: (row.receita_total, row.added_rows, row.outcome) for row in months.collect()}
+
+    first = refreshed_with(("2025-03-05", "2025-03-05"), ("2025-11-02", "2025-11-02"))
+    assert first == {3: (10, 0, "unchanged"), 11: (10, 1, "new")}
+    assert refreshed_with(("2025-03-06", "2025-12-01")) == {3: (20, 1, "restated"), 11: (10, 0, "unchanged")}
+
+
 def test_merging_the_same_files_again_alters_no_sale(spark, awkward, tmp_path):
     first = bag(upsert_sales(spark, awkward, str(tmp_path)).drop("outcome"))
     again = upsert_sales(spark, awkward, str(tmp_path))
