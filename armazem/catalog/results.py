@@ -1,17 +1,19 @@
 """Running reports written in SQL and keeping their results."""
 
+import json
 import logging
-from dataclasses import dataclass
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from armazem.catalog.database import Database
 from armazem.catalog.processed import METADATA_TABLE, register_processed
-from armazem.schemas import RUN_METADATA, SOURCES
+from armazem.schemas import RUN_METADATA, SOURCES, Fields
 from armazem.sources.tables import table_path
-from armazem.storage import folders
+from armazem.storage import datasets, folders
 from armazem.storage.processed_area import ProcessedArea
 
 log = logging.getLogger(__name__)
@@ -42,28 +44,62 @@ RESULT_FORMATS: dict[str, dict[str, str]] = {
     },
 }
 
-
-@dataclass(frozen=True)
-class SavedResult:
-    """Where one execution of a report left its result."""
-
-    execution_id: str
-    path: str
-    file_format: str
-    schema: StructType
-
-    def fetch(self, spark: SparkSession) -> DataFrame:
-        return spark.read.load(self.path, self.file_format, self.schema, **RESULT_FORMATS[self.file_format])
+EXECUTION: Fields = {
+    "execution_id": "string",
+    "submitted_at": "timestamp_ntz",
+    "database": "string",
+    "sql": "string",
+    "file_format": "string",
+    "state": "string",
+    "error": "string",
+    "result_schema": "string",
+}
 
 
-def run_report(database: Database, sql: str, root: str, file_format: str = "parquet") -> SavedResult:
-    """Run SQL over the database's tables and write the whole result to ``<root>/results/<execution>/``."""
-    options = RESULT_FORMATS[file_format]
-    result, execution_id = database.sql(sql), str(uuid4())
-    saved = SavedResult(execution_id, f"{root}/results/{execution_id}", file_format, result.schema)
-    result.write.save(saved.path, file_format, **options)
-    log.info("saved the result in %s", saved.path)
-    return saved
+class ResultStore:
+    """Each result in ``<root>/results/<execution id>/``, and a log from which any session can fetch it."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        self.log_path = f"{root}/executions"
+
+    def run(self, database: Database, sql: str, file_format: str = "parquet") -> str:
+        """Save the whole result of SQL over the database's tables, and return the id of this execution.
+
+        A failure is logged too, and then raised.
+        """
+        options, execution_id = RESULT_FORMATS[file_format], str(uuid4())
+        submitted = (execution_id, datetime.now(UTC).replace(tzinfo=None).isoformat(), database.name, sql, file_format)
+        try:
+            result = database.sql(sql)
+            result.write.save(self.path(execution_id), file_format, **options)
+        except Exception as error:
+            self._log(*submitted, "FAILED", str(error).partition("\n")[0], None)
+            raise
+        self._log(*submitted, "SUCCEEDED", None, result.schema.json())
+        log.info("saved the result in %s", self.path(execution_id))
+        return execution_id
+
+    def fetch(self, execution_id: str) -> DataFrame:
+        """The result of a successful execution, under the schema that it was saved with."""
+        execution = self.executions().where(F.col("execution_id") == execution_id).first()
+        if not execution or execution.state != "SUCCEEDED":
+            raise LookupError(f"no execution {execution_id} has left a result in {self.root}")
+        schema, file_format = StructType.fromJson(json.loads(execution.result_schema)), execution.file_format
+        return self.spark.read.load(self.path(execution_id), file_format, schema, **RESULT_FORMATS[file_format])
+
+    def executions(self) -> DataFrame:
+        """Every report that was run, newest first, with its text and how it ended."""
+        return datasets.read(self.spark, self.log_path, EXECUTION).orderBy(F.desc("submitted_at"))
+
+    def path(self, execution_id: str) -> str:
+        """The folder of an execution's result."""
+        return f"{self.root}/results/{execution_id}"
+
+    def _log(self, execution_id: str, *details: str | None) -> None:
+        # A folder of its own lets reports run at the same time; appends to one folder would share its staging.
+        rows = datasets.literal_rows(self.spark, [(execution_id, *details)], EXECUTION)
+        datasets.append(rows.drop("execution_id"), f"{self.log_path}/execution_id={execution_id}")
 
 
 def register_data_folder(database: Database, data_dir: str) -> None:
@@ -90,4 +126,5 @@ def save_report_results(
     root = out_dir or folders.work_folder(spark, "reports")
     catalog = Database.create(spark, database, root)
     register_data_folder(catalog, data_dir)
-    return run_report(catalog, sql, root, file_format).fetch(spark)
+    results = ResultStore(spark, root)
+    return results.fetch(results.run(catalog, sql, file_format))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from armazem.catalog.database import Database
 from armazem.catalog.processed import register_processed
-from armazem.catalog.results import RESULT_FORMATS, run_report
+from armazem.catalog.results import RESULT_FORMATS, ResultStore
 from armazem.jobs.backup import Backup
 from armazem.jobs.consolidation import Consolidation, JobConfig, RunSummary
 from armazem.jobs.end_to_end import run_chain
@@ -105,9 +105,17 @@ def drop(spark: SparkSession, args: Namespace) -> None:
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run an SQL report over the tables of a database and save its result."""
     text = args.query or args.file.read_text(encoding="utf-8")
-    saved = run_report(_database(spark, args), text, args.results_root, args.format)
-    saved.fetch(spark).show(args.show, truncate=60)
-    print(f"saved in {saved.path}")
+    store = ResultStore(spark, args.results_root)
+    execution_id = store.run(_database(spark, args), text, args.format)
+    store.fetch(execution_id).show(args.show, truncate=60)
+    print(f"saved in {store.path(execution_id)}")
+
+
+def results(spark: SparkSession, args: Namespace) -> None:
+    """List the SQL reports that were run, or show the saved result of one."""
+    store = ResultStore(spark, args.results_root)
+    shown = store.fetch(args.execution_id) if args.execution_id else store.executions().drop("result_schema")
+    shown.show(args.show, truncate=60)
 
 
 def expire(spark: SparkSession, args: Namespace) -> None:
@@ -194,6 +202,10 @@ def build_parser() -> ArgumentParser:
     text.add_argument("--query")
     text.add_argument("--file", type=Path)
 
+    options = command(results, "--results-root")
+    options.add_argument("--execution-id")
+    options.add_argument("--show", type=int, default=20, help="rows to show")
+
     options = command(expire, "--dataset", "--archive")
     options.add_argument("--days", type=int, default=RETENTION_DAYS)
     options.add_argument("--today", type=date.fromisoformat, help="default: the day of the newest partition")

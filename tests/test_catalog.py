@@ -2,6 +2,7 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from armazem.catalog.column_names import assign_columns
@@ -10,7 +11,7 @@ from armazem.catalog.evolution import EvolvingSales
 from armazem.catalog.partitions import PartitionCrawler
 from armazem.catalog.processed import catalog_processed_tables, describe_tables, register_processed
 from armazem.catalog.raw import VIEW_COLUMNS, catalog_raw_tables
-from armazem.catalog.results import RESULT_FORMATS, run_report
+from armazem.catalog.results import RESULT_FORMATS, ResultStore
 from armazem.schemas import SALES
 from armazem.storage import datasets
 from armazem.storage.processed_area import ProcessedArea
@@ -122,7 +123,20 @@ def test_a_saved_result_comes_back_unchanged(spark, database, tmp_path, file_for
     rows = frame(spark, fields, [(text, text and "-1.50" or None, "2025-03-09T02:30:00.123456") for text in texts])
     datasets.replace(rows, f"{tmp_path}/rows")
     database.register("rows", f"{tmp_path}/rows", fields)
-    first, second = (run_report(database, "SELECT * FROM rows;", str(tmp_path), file_format) for _ in range(2))
-    assert bag(first.fetch(spark)) == bag(rows)
-    assert first.path != second.path and first.path.startswith(f"{tmp_path}/results/")
+    executions = [ResultStore(spark, str(tmp_path)).run(database, "SELECT * FROM rows;", file_format) for _ in range(2)]
+    assert bag(ResultStore(spark.newSession(), str(tmp_path)).fetch(executions[0])) == bag(rows)
+    assert sorted(folder.name for folder in (tmp_path / "results").iterdir()) == sorted(executions)
     assert spark.catalog.currentDatabase() == "default"
+
+
+def test_a_failed_report_is_logged_and_has_no_result(spark, database, tmp_path):
+    store = ResultStore(spark, str(tmp_path))
+    store.run(database, "SELECT 1 AS one")
+    with pytest.raises(AnalysisException):
+        store.run(database, "SELECT * FROM misspelled")
+    failed, succeeded = store.executions().collect()
+    assert (failed.state, succeeded.state, succeeded.sql) == ("FAILED", "SUCCEEDED", "SELECT 1 AS one")
+    assert "misspelled" in failed.error and failed.submitted_at > succeeded.submitted_at
+    for execution_id in (failed.execution_id, "unknown"):
+        with pytest.raises(LookupError):
+            store.fetch(execution_id)

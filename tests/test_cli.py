@@ -22,11 +22,14 @@ def test_from_raw_files_to_a_saved_report(output_of, tmp_path):
     database = ["--database", unused_database_name()]
     job = ["--job-name", "nightly", "--raw-root", tmp_path / "raw", "--processed-root", tmp_path / "lake", *database]
 
-    first = output_of("chain", *job, "--responses", tmp_path / "api_responses.parquet", "--run-time", "2020-01-01T00:00:00")
+    responses = ["--responses", tmp_path / "api_responses.parquet"]
+    first = output_of("chain", *job, *responses, "--run-time", "2020-01-01T00:00:00")
     assert "vendas: LOADED, 4 good, 1 bad" in first and "api_cep: LOADED, 3 good" in first
     report = ["--query", "SELECT sum(valor) AS total FROM consolidated_vendas", "--results-root", tmp_path]
     assert "119.75" in output_of("sql", *database, *report, "--format", "csv")
-    assert list(tmp_path.glob("results/*/*.csv"))
+    [execution_id] = {file.parent.name for file in tmp_path.glob("results/*/*.csv")}
+    assert execution_id in output_of("results", "--results-root", tmp_path)
+    assert "119.75" in output_of("results", "--results-root", tmp_path, "--execution-id", execution_id)
 
     output_of("consolidate", *job, "--keep-history")
     assert "partitions: 2020-01-01T00:00:00, 20" in output_of("tables", *database)
