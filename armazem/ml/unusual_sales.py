@@ -38,7 +38,8 @@ def describe_sales(sales: DataFrame, customers: DataFrame, snapshots: DataFrame)
     for lookup, key in [(datasets.measured(products, "products"), "produto"), (buyers, "cliente_id"), (places, "cep")]:
         in_context = lookup_join(in_context, lookup, [key], sample_from=sales)
 
-    delay = F.datediff(F.col("uploaded_at").cast("date"), "data_venda")
+    upload_day = F.col("uploaded_at").cast("date")
+    delay = F.datediff(upload_day, "data_venda")
     ratio = _power_of_two(F.col("valor") / F.coalesce("usual", "valor"))
     traits = {
         "amount": F.when(F.col("valor").isNull(), "missing")
@@ -49,7 +50,7 @@ def describe_sales(sales: DataFrame, customers: DataFrame, snapshots: DataFrame)
         .otherwise("established"),
         "customer": F.when(F.col("cliente_id").isNull(), "missing")
         .when(F.col("is_customer").isNull(), "unknown")
-        .when(F.col("data_venda") < F.col("data_cadastro"), "not yet signed up")
+        .when(upload_day < F.col("data_cadastro"), "not yet signed up")
         .otherwise("known"),
         "place": F.when(F.col("cep").isNull(), "missing")
         .when(~is_cep(F.col("cep")), "malformed")

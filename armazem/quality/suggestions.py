@@ -1,25 +1,28 @@
-"""Proposing quality rules from the data itself.
+"""Proposing quality rules from the data itself, and holding new uploads to them.
 
 One sketching scan of each table yields candidates, the rule engine measures them exactly, and those that
 nearly always hold are offered to a person, each with a pass rate to alert below.
 """
 
 import re
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
-from itertools import groupby
+from itertools import chain, groupby
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from armazem.quality.profiles import TIME_COLUMNS, history_tables
 from armazem.quality.rules import KnownIn, RowRule, Rule, Unique, evaluate
-from armazem.schemas import quote_name, quote_text
+from armazem.schemas import SOURCES, quote_name, quote_text
 from armazem.session import side_by_side
-from armazem.storage import datasets
+from armazem.sources.raw_area import RawArea
+from armazem.sources.readers import read_source
+from armazem.storage import datasets, folders
 
 MIN_PASS_RATE = 0.8
+SUGGESTIONS_FOLDER = "suggested_rules"
 
 _MAX_ALLOWED_VALUES = 50
 # A value or shape with a smaller share of the rows is taken for dirt.
@@ -27,12 +30,24 @@ _RARE_SHARE = 0.002
 _KEY_DISTINCTNESS = 0.8
 
 
-@dataclass(frozen=True)
-class Candidate:
-    column: str
-    kind: str
-    wording: str
-    rule: Rule
+class Candidate(NamedTuple):
+    """A rule in the form in which it is stored and read by people. A foreign key ``refers_to`` a column."""
+
+    rule_name: str
+    table_name: str
+    column_name: str
+    rule_kind: str
+    rule: str
+    refers_to: str | None = None
+
+    def to_rule(self, tables: Mapping[str, DataFrame]) -> Rule:
+        """The same rule for the rule engine; ``tables`` hold the keys that may be referred to."""
+        if self.refers_to:
+            parent, key = self.refers_to.split(".")
+            return KnownIn(self.rule_name, self.column_name, tables[parent].select(key))
+        if self.rule_kind == "unique":
+            return Unique(self.rule_name, self.column_name)
+        return RowRule(self.rule_name, F.expr(self.rule))
 
 
 def _sketch(rows: DataFrame) -> Row:
@@ -94,38 +109,84 @@ def find_candidates(table: str, tables: Mapping[str, DataFrame]) -> list[Candida
         if not facts.filled:
             continue
         for kind, condition in _conditions(quote_name(column), column_kind, facts):
-            found.append(Candidate(column, kind, condition, RowRule(f"{name}.{kind}", F.expr(condition))))
+            found.append(Candidate(f"{name}.{kind}", table, column, kind, condition))
         if facts.different >= _KEY_DISTINCTNESS * facts.filled:
-            found.append(Candidate(column, "unique", f"UNIQUE ({column})", Unique(f"{name}.unique", column)))
+            found.append(Candidate(f"{name}.unique", table, column, "unique", f"UNIQUE ({column})"))
         for parent, key in _parents(table, column, tables):
-            rule = KnownIn(f"{name}.known_in_{parent}", column, tables[parent].select(key))
-            found.append(Candidate(column, "foreign_key", f"{column} IN (SELECT {key} FROM {parent})", rule))
+            rule = f"{column} IN (SELECT {key} FROM {parent})"
+            found.append(Candidate(f"{name}.known_in_{parent}", table, column, "foreign_key", rule, f"{parent}.{key}"))
     return found
 
 
-def suggest_rules(tables: Mapping[str, DataFrame], min_pass_rate: float = MIN_PASS_RATE) -> DataFrame:
-    """The candidates that hold for at least ``min_pass_rate`` of the rows they check.
+def _measure(
+    candidates: Sequence[Candidate], tables: Mapping[str, DataFrame], referred_to: Mapping[str, DataFrame]
+) -> DataFrame:
+    verdicts = [
+        evaluate(rows, [candidate.to_rule(referred_to) for candidate in candidates if candidate.table_name == table])
+        for table, rows in tables.items()
+    ]
+    pass_rate = 1 - F.try_divide("failed", "checked")
+    return reduce(DataFrame.unionByName, verdicts).drop("passed").withColumn("pass_rate", pass_rate)
 
-    ``alert_below`` lies three standard errors under today's pass rate, so chance alone seldom crosses it.
-    """
+
+def _chance(rate: str) -> Column:
+    """Three standard errors of a pass rate over the ``checked`` rows, which chance alone seldom exceeds."""
+    return 3 * F.sqrt(F.try_divide(F.col(rate) * (1 - F.col(rate)), "checked"))
+
+
+def suggest_rules(tables: Mapping[str, DataFrame], min_pass_rate: float = MIN_PASS_RATE) -> DataFrame:
+    """The candidates that hold for at least ``min_pass_rate`` of the rows they check, with ``alert_below``."""
     spark = next(iter(tables.values())).sparkSession
-    candidates = dict(zip(tables, side_by_side(spark, *[partial(find_candidates, t, tables) for t in tables])))
-    described = datasets.literal_rows(
-        spark,
-        [(c.rule.name, table, c.column, c.kind, c.wording) for table in tables for c in candidates[table]],
-        dict.fromkeys(["rule_name", "table_name", "column_name", "rule_kind", "rule"], "string"),
+    found = side_by_side(spark, *[partial(find_candidates, table, tables) for table in tables])
+    candidates = list(chain.from_iterable(found))
+    threshold = F.floor((F.col("pass_rate") - _chance("pass_rate")) * 1000) / 1000
+    return (
+        datasets.literal_rows(spark, candidates, dict.fromkeys(Candidate._fields, "string"))
+        .join(_measure(candidates, tables, tables), "rule_name")
+        .where(F.col("pass_rate") >= min_pass_rate)
+        .withColumn("alert_below", F.greatest(threshold, F.lit(0.0)))
     )
-    verdicts = [evaluate(rows, [c.rule for c in candidates[table]]) for table, rows in tables.items()]
-    rate = F.col("pass_rate")
-    margin = 3 * F.sqrt(rate * (1 - rate) / F.col("checked"))
+
+
+def check_against(suggestions: DataFrame, new: Mapping[str, DataFrame], known: Mapping[str, DataFrame]) -> DataFrame:
+    """Measure suggested rules on new rows, with an ``alert`` where they fail more often than they used to.
+
+    A foreign key may refer to ``known`` rows or to new ones. A small batch is allowed more chance failures.
+    """
+    candidates = [Candidate(*row) for row in suggestions.select(*Candidate._fields).collect()]
+    referred_to = {table: rows.unionByName(new[table]) if table in new else rows for table, rows in known.items()}
+    falls_short = F.col("pass_rate") < F.col("alert_below") - _chance("alert_below")
     return (
-        described.join(reduce(DataFrame.unionByName, verdicts).drop("passed"), "rule_name")
-        .withColumn("pass_rate", 1 - F.try_divide("failed", "checked"))
-        .where(rate >= min_pass_rate)
-        .withColumn("alert_below", F.floor((rate - margin) * 1000) / 1000)
+        suggestions.select("rule_name", "rule", "alert_below")
+        .join(_measure(candidates, new, referred_to), "rule_name")
+        .withColumn("alert", F.coalesce(falls_short, F.lit(False)))
     )
 
 
-def suggest_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose rules and alert thresholds for sales, customers and snapshots."""
-    return suggest_rules({name: rows.drop(*TIME_COLUMNS) for name, rows in history_tables(spark, data_dir).items()})
+def _business_columns(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    return {name: rows.drop(*TIME_COLUMNS) for name, rows in tables.items()}
+
+
+def suggest_quality_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Propose and store rules and alert thresholds for sales, customers and snapshots."""
+    suggestions = suggest_rules(_business_columns(history_tables(spark, data_dir)))
+    return datasets.store(suggestions, f"{out_dir or folders.work_folder(spark, 'quality')}/{SUGGESTIONS_FOLDER}")
+
+
+def validate_new_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Before they are consolidated, hold the raw files to the rules that the history has kept.
+
+    The rules are those stored under ``out_dir``, which a person may have edited. Without any, they are
+    first learned from the history.
+    """
+    root = out_dir or folders.work_folder(spark, "quality")
+    if not folders.exists(spark, f"{root}/{SUGGESTIONS_FOLDER}"):
+        suggest_quality_rules(spark, data_dir, root)
+    suggestions = spark.read.parquet(f"{root}/{SUGGESTIONS_FOLDER}")
+
+    # Several rules scan each source, which is therefore parsed once and stored.
+    parsed = [read_source(RawArea(spark, data_dir), source).select(*source.fields) for source in SOURCES]
+    stored = side_by_side(spark, *[partial(datasets.materialize, records, "uploads") for records in parsed])
+    uploads = {source.history_table: records for source, records in zip(SOURCES, stored)}
+    report = check_against(suggestions, _business_columns(uploads), _business_columns(history_tables(spark, data_dir)))
+    return datasets.store(report, f"{root}/upload_report")

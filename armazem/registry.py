@@ -66,7 +66,7 @@ from armazem.quality.profiles import (
 )
 from armazem.quality.raw_input import api_schema_drift, find_duplicate_uploads, quarantine_bad_records
 from armazem.quality.rules import quality_gate_sales, quality_rule_report
-from armazem.quality.suggestions import suggest_quality_rules
+from armazem.quality.suggestions import suggest_quality_rules, validate_new_uploads
 from armazem.sources.readers import read_cep_json, read_clientes_json, read_vendas_csv
 from armazem.streaming.api import stream_api_failure_alerts, stream_api_outages, stream_land_api_responses
 from armazem.streaming.postal import stream_match_fresh_lookups, stream_upsert_cep
@@ -141,6 +141,7 @@ JOBS_BY_AREA = {
         quality_rule_report,
         quality_gate_sales,
         suggest_quality_rules,
+        validate_new_uploads,
     ],
     "monitoring": [
         api_hourly_metrics,

@@ -83,8 +83,8 @@ def _customers(random: Random) -> list[tuple]:
 
 
 def _snapshots(random: Random) -> list[tuple]:
-    pick = random.choice
-    rows = [(pick(CODES), pick(["Rua A", "Rua B", None]), pick(CITIES), pick(STATES), pick(INSTANTS)) for _ in range(60)]
+    pick, streets = random.choice, ["Rua A", "Rua B", None]
+    rows = [(pick(CODES), pick(streets), pick(CITIES), pick(STATES), pick(INSTANTS)) for _ in range(60)]
     return _with_copies(random, [row for row in rows if row[0] != "33333222"])
 
 

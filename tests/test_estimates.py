@@ -15,8 +15,9 @@ from armazem.quality.profiles import (
     frequent_values,
     history_tables,
 )
-from armazem.quality.suggestions import suggest_quality_rules
-from tests.support import frame, run_sql, sample_dir
+from armazem.quality.suggestions import suggest_quality_rules, validate_new_uploads
+from armazem.sources.sql import SALES_IN_FILES
+from tests.support import frame, raw_files, run_sql, sample_dir, write_tables
 
 
 @pytest.fixture(params=["large", "awkward", "no_rows"])
@@ -115,3 +116,32 @@ def test_suggested_rules_include_the_obvious_ones_and_state_their_true_failures(
 def test_suggestions_cope_with_awkward_and_empty_tables(spark, awkward, no_rows):
     assert not suggest_quality_rules(spark, awkward).isEmpty()
     assert suggest_quality_rules(spark, no_rows).isEmpty()
+
+
+def test_uploads_raise_alerts_only_for_the_rules_they_newly_break(spark, tmp_path):
+    history = [(number, 1, "Pá", 10, "2025-05-01", f"0123{number:04}", "2025-05-01") for number in range(200)]
+    # A spreadsheet has taken the leading zero off half of the new codes. The buyer is new but is uploaded too.
+    lines = [f"{500 + number},2,Pá,10,2026-01-02,{'0' * (number % 2)}123{number:04}" for number in range(100)]
+    data_dir = write_tables(
+        tmp_path / "data",
+        vendas=history,
+        clientes=[{"id": 1, "uploaded_at": "2024-01-01"}],
+        cep_snapshots=[],
+        vendas_files=raw_files("\n".join(["id,cliente_id,produto,valor,data_venda,cep", *lines])),
+        clientes_files=raw_files('{"id": 2}'),
+    )
+    report = {rule.rule_name: rule for rule in validate_new_uploads(spark, data_dir, f"{tmp_path}/out").collect()}
+    assert {name: rule.failed for name, rule in report.items() if rule.alert} == {"vendas.cep.format": 50}
+    assert report["vendas.cliente_id.known_in_clientes"].checked == 100
+
+    kept = spark.read.parquet(f"{tmp_path}/out/suggested_rules").where("rule_name = 'vendas.id.unique'")
+    kept.write.parquet(f"{tmp_path}/edited/suggested_rules")
+    [only] = validate_new_uploads(spark, data_dir, f"{tmp_path}/edited").collect()
+    assert (only.rule_name, only.alert) == ("vendas.id.unique", False)
+
+
+def test_validation_counts_the_true_failures_of_awkward_uploads(spark, awkward, no_rows):
+    rule = validate_new_uploads(spark, awkward).where("rule_name = 'vendas.id.complete'").first()
+    [rows], [nulls] = columns(awkward, f"SELECT count(*), count(*) - count(id) FROM ({SALES_IN_FILES})")
+    assert (rule.checked, rule.failed) == (rows, nulls)
+    assert validate_new_uploads(spark, no_rows).isEmpty()

@@ -5,7 +5,7 @@ import unicodedata
 from pyspark.sql import functions as F
 
 from armazem.functions.text import fold_name, repair_cep
-from armazem.functions.times import as_utc, compact_text, iso_text
+from armazem.functions.times import as_utc, compact_text, from_utc, iso_text, periods
 from armazem.governance.masking import hmac_sha256, mask_phone
 from tests.support import frame
 
@@ -33,10 +33,18 @@ def test_times_in_a_daylight_saving_gap_stay_put(spark):
     assert applied(spark, compact_text, times, "timestamp_ntz") == ["20250309_023000"] * 2
     micros = applied(spark, lambda time: F.unix_micros(as_utc(time)), times, "timestamp_ntz")
     assert micros == [1741487400_000000, 1741487400_120000]
+    assert applied(spark, lambda time: iso_text(from_utc(as_utc(time))), times, "timestamp_ntz") == times
+
+
+def test_every_time_is_in_exactly_one_period(spark):
+    times, cuts = ["2025-01-31T23:59:59.999999", "2025-02-01", "2025-03-01"], ["2025-03-01", "2025-02-01"]
+    found = applied(spark, lambda time: F.array(*periods(time, cuts)), times, "timestamp_ntz")
+    assert found == [[True, False, False], [False, True, False], [False, False, True]]
 
 
 def test_short_phone_numbers_are_hidden_entirely(spark):
-    assert applied(spark, mask_phone, ["(1) 23456", "12345", "1234", "", None]) == ["*****3456", "*2345", "****", "", None]
+    phones = ["(1) 23456", "12345", "1234", "", None]
+    assert applied(spark, mask_phone, phones) == ["*****3456", "*2345", "****", "", None]
 
 
 def test_tokens_are_standard_hmacs(spark):

@@ -64,7 +64,8 @@ def test_forecasts_beat_repeating_the_last_week(spark, request, tmp_path, data):
     assert all(0 <= row.forecast < float("inf") for row in forecasts)
     if data == "sample":
         last_week = "SELECT produto, data_venda FROM vendas WHERE data_venda BETWEEN '2025-09-24' AND '2025-09-30'"
-        naive = Counter((sale["produto"], sale["data_venda"].weekday()) for sale in run_sql(last_week, data_dir).to_pylist())
+        sales = run_sql(last_week, data_dir).to_pylist()
+        naive = Counter((sale["produto"], sale["data_venda"].weekday()) for sale in sales)
         errors = {
             "forecast": sum((row.forecast - row.actual) ** 2 for row in forecasts),
             "baseline": sum((naive[row.produto, row.forecast_day.weekday()] - row.actual) ** 2 for row in forecasts),
@@ -90,7 +91,8 @@ def test_offers_are_new_to_the_customer_and_beat_popularity(spark, request, tmp_
     assert offers.keys() <= before.keys()
     hits = baseline_hits = 0
     for customer, bought in before.items():
-        baseline, offered = [product for product in popular if product not in bought][:5], set(offers[customer].values())
+        baseline = [product for product in popular if product not in bought][:5]
+        offered = set(offers[customer].values())
         assert sorted(offers[customer]) == list(range(1, len(baseline) + 1))
         assert len(offered) == len(baseline) and offered <= buyers.keys() - bought
         hits += len(offered & since[customer])
@@ -119,7 +121,8 @@ def test_held_out_sales_do_not_influence_predictions(spark, sample, tmp_path, jo
 
 def test_each_kind_of_oddity_raises_the_score_and_is_named(spark, tmp_path):
     normal = {"cliente_id": 1, "produto": "Pá", "valor": 10, "data_venda": "2025-05-01", "cep": "01234000"}
-    oddities = [{"valor": 1000}, {"produto": "PÁ "}, {"cliente_id": 7}, {"cep": "22222111"}, {"data_venda": "2025-01-01"}]
+    unusual = {"valor": 1000, "produto": "PÁ ", "cliente_id": 7, "cep": "22222111", "data_venda": "2025-01-01"}
+    oddities = [{field: value} for field, value in unusual.items()]
     sales = [normal | odd | {"id": i, "uploaded_at": "2025-05-01"} for i, odd in enumerate(oddities + [{}] * 60)]
     data_dir = write_tables(
         tmp_path,

@@ -123,7 +123,10 @@ def test_points_meet_exactly_the_spans_that_enclose_them(spark):
         *("key", "at", "start", "end"),
     )
     assert bag(joined) == Counter(
-        (key, at, start, end) for key, at in points for own, start, end in spans if own == key and at and start <= at <= end
+        (key, at, start, end)
+        for key, at in points
+        for own, start, end in spans
+        if own == key and at and start <= at <= end
     )
 
 

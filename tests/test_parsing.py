@@ -105,7 +105,8 @@ def test_only_a_whole_valid_array_of_objects_parses(spark):
 def test_setting_a_field_keeps_every_other_value_and_its_type(spark):
     originals = [*OBJECTS, '{"at": {"at": 1.0}, "[k]": "[v]", "deep": ["\\ud83e\\uddf9", "\\u00e9"], "x": 150.0}']
     valid = [text for text in damaged(originals, JSON_DAMAGE) if isinstance(strict_json(text), dict)]
-    encodable = [text for text in valid if not re.search("[\ud800-\udfff]", json.dumps(json.loads(text), ensure_ascii=False))]
+    unescaped = {text: json.dumps(json.loads(text), ensure_ascii=False) for text in valid}
+    encodable = [text for text in valid if not re.search("[\ud800-\udfff]", unescaped[text])]
     rewritten = json_text.with_string_field("text", "object", "at", "'now'")
     parsed = texts_frame(spark, encodable).selectExpr("text", f"{json_text.parse_object('text')} AS object")
     for text, document in parsed.selectExpr("text", rewritten).collect():

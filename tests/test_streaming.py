@@ -84,8 +84,12 @@ def test_a_crash_between_the_two_tables_of_a_batch(spark, tmp_path, monkeypatch,
     job = kind(spark, f"{tmp_path}/job")
     job.catch_up(write_tables(tmp_path / "feed", **{table: first}))
     feed = write_tables(tmp_path / "feed", **{table: second})
+
+    def crash_at_second_table(keyed, *load):
+        return 1 / 0 if keyed.path.endswith(second_table) else commit(keyed, *load)
+
     with monkeypatch.context() as patch:
-        patch.setattr(KeyedTable, "commit", lambda t, *load: 1 / 0 if t.path.endswith(second_table) else commit(t, *load))
+        patch.setattr(KeyedTable, "commit", crash_at_second_table)
         with pytest.raises(StreamingQueryException):
             job.catch_up(feed)
     job.catch_up(feed)
@@ -162,7 +166,7 @@ def test_a_late_failure_joins_two_incidents(spark, tmp_path):
     job = Outages(spark, f"{tmp_path}/job")
 
     def after(minutes, status=500):
-        calls = [(minute, "main", f"url-{minute % 2}", f"2026-01-01T10:{minute:02}", status, "{}") for minute in minutes]
+        calls = [(at, "main", f"url-{at % 2}", f"2026-01-01T10:{at:02}", status, "{}") for at in minutes]
         job.catch_up(write_tables(tmp_path / "feed", api_responses=calls))
         return sorted((row.first_failed_at.minute, row.failures) for row in job.result().collect())
 
