@@ -102,7 +102,7 @@ class Backup:
         current = fingerprints(rows).collect()
         changed = {month for month in current if month not in held_by}
         if changed:
-            to_copy = rows.where(F.col("mes").isin([month.mes for month in changed]))
+            to_copy = rows.where(F.col("mes").isin([F.lit(str(month.mes)).cast("date") for month in changed]))
             copied = datasets.store(to_copy, self._data_path(table, generation), partition_by="mes")
             if set(fingerprints(copied).collect()) != changed:
                 raise BackupMismatch(f"the copy of {table} differs from its original")

@@ -71,8 +71,8 @@ NEWEST_METADATA = "SELECT * FROM run_metadata ORDER BY execution_time DESC, job_
 VOLUME_SWINGS = f"""
 WITH {METADATA_CTES}
 SELECT *, quantile_disc(record_count, 0.5) OVER recent AS usual_count,
-       CASE WHEN record_count < usual_count / 2 THEN 'drop'
-            WHEN record_count > usual_count * 2 THEN 'jump' END AS direction
+       CASE WHEN record_count::HUGEINT * 2 < usual_count THEN 'drop'
+            WHEN record_count > usual_count::HUGEINT * 2 THEN 'jump' END AS direction
 FROM (SELECT job_name, execution_time, unnest(['vendas', 'clientes', 'api_cep']) AS source,
              unnest([vendas_count, clientes_count, cep_count]) AS record_count
       FROM entries)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from armazem.functions.times import as_utc, whole_seconds
+from armazem.functions.times import event_time, whole_seconds
 from armazem.plans.locations import PLACE_OF_SALE, current_places
 from armazem.schemas import MONEY, SNAPSHOT, Fields
 from armazem.session import side_by_side
@@ -94,10 +94,14 @@ class FreshLookups(StreamJob):
         return self._without_hopeless(streams, data_dir) if has_history and self.is_new() else streams
 
     def sink(self, sales: DataFrame, lookups: DataFrame) -> DataStreamWriter:
-        sold = sales.withColumn("sold", as_utc(F.col("uploaded_at"))).withWatermark("sold", self.disorder)
-        fetched = lookups.withColumn("fetched", as_utc(F.col("fetched_at"))).withWatermark("fetched", self.disorder)
-        matches = sold.join(self._in_every_lane(fetched), [*_SLOT, "lane"]).where(
-            f"fetched >= sold AND fetched <= sold + INTERVAL {FETCH_INTERVAL_SECONDS} SECONDS"
+        sold = sales.withColumn("sold", event_time(F.col("uploaded_at"))).withWatermark("sold", self.disorder)
+        fetched = lookups.withColumn("fetched", event_time(F.col("fetched_at"))).withWatermark("fetched", self.disorder)
+        # The bound on the event times tells Spark when to release state; that on the times as written is exact.
+        interval = f"INTERVAL {FETCH_INTERVAL_SECONDS} SECONDS"
+        matches = (
+            sold.join(self._in_every_lane(fetched), [*_SLOT, "lane"])
+            .where(f"fetched >= sold AND fetched <= sold + {interval}")
+            .where(f"fetched_at >= uploaded_at AND fetched_at <= uploaded_at + {interval}")
         )
         rows = matches.selectExpr("*", *PLACE_OF_SALE).select(*MATCH)
         return rows.writeStream.format("parquet").option("path", f"{self.root}/matches")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from armazem.functions.times import as_utc, from_utc
+from armazem.functions.times import event_time, hour_of
 from armazem.functions.values import money_sum
 from armazem.operators.joins import lookup_join
 from armazem.operators.ranking import latest_per_key, superseding
@@ -69,15 +69,14 @@ class HourlyUploads(StreamJob):
 
     def sink(self, sales: DataFrame) -> DataStreamWriter:
         hours = (
-            sales.withColumn("uploaded", as_utc(F.col("uploaded_at")))
+            sales.withColumn("uploaded", event_time(F.col("uploaded_at")))
             .withWatermark("uploaded", self.disorder)
-            .groupBy(F.window("uploaded", "1 hour"))
+            .groupBy(F.window("uploaded", "1 hour"), hour_of(F.col("uploaded_at")).alias("hour_start"))
             .agg(
                 F.count("*").alias("total_vendas"),
                 money_sum("valor").alias("valor_total"),
                 F.max(_delay_days()).alias("longest_delay_days"),
             )
-            .withColumn("hour_start", from_utc(F.col("window.start")))
         )
         return hours.writeStream.outputMode("update").foreachBatch(self.process)
 

@@ -5,6 +5,7 @@ from armazem.operators.slicing import SLICE_ROWS_SETTING
 from armazem.schemas import TABLES
 from armazem.session import build_session
 from tests.awkward_data import awkward_tables
+from tests.extreme_data import extreme_tables
 from tests.support import sample_dir, write_tables
 
 
@@ -62,3 +63,8 @@ def awkward(tmp_path_factory):
 @pytest.fixture(scope="session")
 def no_rows(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("no-rows"), **dict.fromkeys(TABLES, []))
+
+
+@pytest.fixture(scope="session")
+def extreme(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("extreme"), **extreme_tables(seed=3))

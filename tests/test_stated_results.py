@@ -6,21 +6,45 @@ from armazem.registry import JOBS
 from tests.stated_results import STATED_RESULTS
 from tests.support import assert_matches_sql, run_sql, sample_dir
 
-pytestmark = pytest.mark.parametrize("name", STATED_RESULTS)
+every_job = pytest.mark.parametrize("name", STATED_RESULTS)
+
+# The jobs that calculate with times or large numbers, or turn values into folder names.
+RANGE_SENSITIVE = [
+    "back_up_tables",
+    "build_sales_mart",
+    "consolidate_sources",
+    "customer_address_history",
+    "expire_old_partitions",
+    "job_usage_by_day",
+    "reconcile_run_metadata",
+    "refresh_monthly_revenue",
+    "run_volume_anomalies",
+    "stream_api_failure_alerts",
+    "stream_hourly_uploads",
+    "stream_match_fresh_lookups",
+]
 
 
 def check(spark, name, data_dir):
     assert_matches_sql(JOBS[name](spark, data_dir), STATED_RESULTS[name], data_dir)
 
 
+@every_job
 def test_on_sample_data(spark, name):
     check(spark, name, sample_dir("sf0.001"))
 
 
+@every_job
 def test_on_awkward_rows_by_the_paths_of_large_data(spark, name, awkward, as_if_large):
     assert run_sql(STATED_RESULTS[name], awkward).num_rows > 0
     check(spark, name, awkward)
 
 
+@every_job
 def test_on_empty_tables(spark, name, no_rows):
     check(spark, name, no_rows)
+
+
+@pytest.mark.parametrize("name", RANGE_SENSITIVE)
+def test_on_values_at_the_ends_of_their_ranges(spark, name, extreme, as_if_large):
+    check(spark, name, extreme)
