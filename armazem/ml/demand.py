@@ -4,7 +4,7 @@ Daily counts of one product are mostly noise. The model therefore learns little
 weekly level, and pools all products for the rest: the share of each weekday, and how fast to forget.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from armazem.functions.values import count_sum
@@ -18,6 +18,8 @@ HORIZON_WEEKS = 4
 _DECAYS = (0.6, 0.75, 0.85, 0.92, 0.96, 0.99)
 # A product first sold days ago is not assumed to keep that pace.
 _MIN_WEEKS = 4
+# So many of a product's busiest days may be accidents, such as a file uploaded over and over.
+_SPIKE_DAYS = 3
 
 
 def daily_counts(sales: DataFrame, cutoff: str) -> DataFrame:
@@ -27,6 +29,17 @@ def daily_counts(sales: DataFrame, cutoff: str) -> DataFrame:
     return dated.groupBy("produto", day).agg(F.count("*").alias("sold"))
 
 
+def without_spikes(history: DataFrame) -> DataFrame:
+    """The history with each product's busiest days lowered to the next busiest, or else to two sales.
+
+    The window runs over daily counts, so it is as long as the calendar for even the largest product.
+    """
+    by_size = Window.partitionBy("produto").orderBy(F.desc("sold"))
+    all_days = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ceiling = F.greatest(F.nth_value("sold", _SPIKE_DAYS + 1).over(all_days), F.lit(2))
+    return history.withColumn("sold", F.least("sold", ceiling))
+
+
 def _weekly_level(decay: float, before_day: int = 0) -> Column:
     """An aggregate: the exponentially weighted mean of weekly sales, weeks without any included."""
     weeks_ago = F.when(F.col("day") < before_day, F.floor((before_day - 1 - F.col("day")) / 7))
@@ -58,11 +71,12 @@ def forecast(counts: DataFrame) -> DataFrame:
     The baseline repeats the last week of the history.
     """
     history = counts.where("day < 0")
-    levels = history.groupBy("produto").agg(_weekly_level(choose_decay(history)).alias("level"))
+    usual = datasets.materialize(without_spikes(history), "usual-counts")
+    levels = usual.groupBy("produto").agg(_weekly_level(choose_decay(usual)).alias("level"))
     ahead = levels.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(7 * HORIZON_WEEKS - 1))))
     actual = counts.where(F.col("day").between(0, 7 * HORIZON_WEEKS - 1)).withColumnRenamed("sold", "actual")
     last_week = history.where("day >= -7").selectExpr("produto", "day + 7 AS weekday", "sold AS baseline")
-    expected = F.col("level") * F.lit(weekday_shares(history))[F.col("weekday")]
+    expected = F.col("level") * F.lit(weekday_shares(usual))[F.col("weekday")]
     return (
         ahead.withColumn("weekday", F.col("day") % 7)
         .join(actual, ["produto", "day"], "left")

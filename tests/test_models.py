@@ -1,6 +1,7 @@
 """The models against simple baselines on held-out sales, which they must never have seen."""
 
 from collections import Counter, defaultdict
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -75,6 +76,13 @@ def test_forecasts_beat_repeating_the_last_week(spark, request, tmp_path, data):
         assert dict(stored.collect()) == pytest.approx(errors)
 
 
+def test_one_day_of_repeated_uploads_does_not_move_a_forecast(spark, tmp_path):
+    days = [date.fromisoformat(HOLDOUT_START) - timedelta(back) for back in range(1, 71)]
+    sales = [{"produto": "Pá", "data_venda": day, "uploaded_at": day} for day in days * 3 + [days[10]] * 5000]
+    forecasts = forecast_product_demand(spark, write_tables(tmp_path, vendas=sales)).collect()
+    assert [row.forecast for row in forecasts] == pytest.approx([3] * 28)
+
+
 @ANY_DATA
 def test_offers_are_new_to_the_customer_and_beat_popularity(spark, request, tmp_path, data):
     data_dir = request.getfixturevalue(data)
