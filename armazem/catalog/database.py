@@ -34,12 +34,15 @@ class Database:
         return cls(spark, name)
 
     def full_name(self, table: str) -> str:
+        """A table's name, qualified and quoted for SQL."""
         return f"{quote_name(self.name)}.{quote_name(table)}"
 
     def has(self, table: str) -> bool:
+        """Whether the table or view exists; false too if the database does not."""
         return self.spark.catalog.tableExists(self.full_name(table))
 
     def table(self, table: str) -> DataFrame:
+        """A table's rows, read through the catalog."""
         return self.spark.table(self.full_name(table))
 
     def sql(self, text: str) -> DataFrame:
@@ -52,13 +55,16 @@ class Database:
             self.spark.sql(f"USE {quote_name(previous)}")
 
     def tables(self) -> list[str]:
+        """The names of the tables and lasting views, sorted."""
         listed = self.spark.sql(f"SHOW TABLES IN {quote_name(self.name)}").collect()
         return sorted(entry.tableName for entry in listed if not entry.isTemporary)
 
     def columns(self, table: str) -> Fields:
+        """A table's columns with their types."""
         return dict(self.table(table).dtypes)
 
     def partition_columns(self, table: str) -> list[str]:
+        """The columns by which a table is split into folders."""
         return self._details(table).get("partition_columns", [])
 
     def partitions(self, table: str) -> list[str]:
@@ -98,6 +104,7 @@ class Database:
         self.refresh(table)
 
     def register_view(self, view: str, query: str) -> None:
+        """Store a query under a name, in place of any earlier view of that name."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(view)} AS {query}")
 
     def add_columns(self, table: str, fields: Fields) -> Fields:

@@ -171,6 +171,7 @@ def _add_named_jobs(parser: ArgumentParser) -> None:
 
 
 def build_parser() -> ArgumentParser:
+    """The parser of all commands; each leaves the function that carries it out in ``action``."""
     parser = ArgumentParser(prog="armazem", description="A retailer's data lake on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the reports and jobs that can be run by name.")
@@ -223,6 +224,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, in the active Spark session if there is one."""
     args = build_parser().parse_args(argv)
     if args.command == "list":
         for area, jobs in JOBS_BY_AREA.items():

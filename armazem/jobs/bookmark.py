@@ -31,9 +31,11 @@ class Bookmark:
         return [run_time for run_time in self._claiming_runs() if not self.is_finished(run_time)]
 
     def is_finished(self, run_time: str) -> bool:
+        """Whether the run made all its writes."""
         return folders.is_marked(self.spark, self._folder(run_time))
 
     def finish(self, run_time: str) -> None:
+        """Note that the run made all its writes, so that it is never taken up again."""
         folders.mark(self.spark, self._folder(run_time))
 
     def claim(self, run_time: str) -> dict[Source, DataFrame]:

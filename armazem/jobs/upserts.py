@@ -58,6 +58,7 @@ class CurrentRecords:
         return self.table.read().select(*self.source.fields, *UPLOAD, outcome.alias("outcome"))
 
     def rejected(self) -> DataFrame:
+        """What each load set aside, with its origin and the reason."""
         return datasets.read(self.spark, self.rejected_path, BAD_RECORD | {"load": "bigint"})
 
     def _changes(self, versions: DataFrame, stored: DataFrame) -> DataFrame:

@@ -52,6 +52,7 @@ class SegmentModel:
 
     @classmethod
     def fit(cls, customers: DataFrame, segments: int = 5) -> "SegmentModel":
+        """Learn the scaling and the centres from the measures of all customers."""
         means, deviations, count = customers.agg(
             F.array(*map(F.avg, _logarithms())), F.array(*map(F.stddev_pop, _logarithms())), F.count("*")
         ).first()
@@ -63,9 +64,11 @@ class SegmentModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SegmentModel":
+        """The model that :meth:`save` left at a path."""
         return cls(*datasets.read(spark, path, MODEL).first())
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as one Parquet row."""
         datasets.replace(datasets.literal_rows(spark, [(self.means, self.deviations, self.centres)], MODEL), path)
 
     def assign(self, customers: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ class Scan:
         return replace(self, descending=True)
 
     def over(self, value: Column, groups: Sequence[str], order: Sequence[str]) -> Column:
+        """The summary of ``value`` as a window function."""
         start = Window.unboundedPreceding if self.reach is None else -self.reach
         direction = F.desc if self.descending else F.asc
         window = Window.partitionBy(*groups).orderBy(*map(direction, order)).rowsBetween(start, -1)

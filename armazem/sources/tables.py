@@ -16,6 +16,7 @@ DEFAULT_RUN_TIME = "2026-02-01T00:00:00"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table."""
     return f"{data_dir}/{name}.parquet"
 
 

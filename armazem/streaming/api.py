@@ -101,6 +101,7 @@ class FailureAlerts(FailureWatch):
 
     @property
     def alerts(self) -> KeyedTable:
+        """The periods with more failures than are tolerated."""
         return KeyedTable(self.spark, f"{self.root}/alerts", PERIOD, ["window_start", "fetcher"])
 
     def update(self, new: DataFrame, batch: int) -> None:

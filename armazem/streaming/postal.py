@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from armazem.functions.times import event_time, whole_seconds
+from armazem.operators.salting import fits_broadcast
 from armazem.plans.locations import PLACE_OF_SALE, current_places
 from armazem.schemas import MONEY, SNAPSHOT, Fields
 from armazem.session import side_by_side
@@ -91,7 +92,7 @@ class FreshLookups(StreamJob):
         sales, snapshots = (rows.withColumn("lane", lane) for rows in super().streams(data_dir, **source_options))
         streams = [_sales_by_hour(sales), _lookups_by_hour(snapshots)]
         has_history = all(folders.exists(self.spark, table_path(data_dir, name)) for name in self.inputs)
-        return self._without_hopeless(streams, data_dir) if has_history and self.is_new() else streams
+        return self._trim_backlog(streams, data_dir) if has_history and self.is_new() else streams
 
     def sink(self, sales: DataFrame, lookups: DataFrame) -> DataStreamWriter:
         sold = sales.withColumn("sold", event_time(F.col("uploaded_at"))).withWatermark("sold", self.disorder)
@@ -112,11 +113,11 @@ class FreshLookups(StreamJob):
     def _in_every_lane(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(self.lanes - 1))))
 
-    def _without_hopeless(self, streams: list[DataFrame], data_dir: str) -> list[DataFrame]:
-        """The first batch has no watermark yet and would put all of history into state.
+    def _trim_backlog(self, streams: list[DataFrame], data_dir: str) -> list[DataFrame]:
+        """The streams without the old rows that can never match, which would all enter state at first.
 
-        But in the hours that both tables have long passed no partner is still to come, so of those only
-        the codes and hours that occur on both sides need to enter the join.
+        In the hours that both tables have long passed no partner is still to come, so of those only the
+        codes and hours that occur on both sides need to reach the join.
         """
         sales, snapshots = read_tables(self.spark, data_dir, *self.inputs)
         newest = sales.agg(F.max("uploaded_at").alias("time")).union(snapshots.agg(F.max("fetched_at")))
@@ -125,10 +126,12 @@ class FreshLookups(StreamJob):
         [first_open_hour], paired = side_by_side(
             self.spark,
             newest.agg(F.zeroifnull(_hour(passed)) - 1).first,
-            lambda: datasets.materialize(self._in_every_lane(shared).withColumn("paired", F.lit(True)), "paired"),
+            lambda: datasets.materialize(shared.withColumn("paired", F.lit(True)), "paired"),
         )
+        # A query with state has no adaptive execution, so without a broadcast the lanes spread this join too.
+        paired, keys = (paired, _SLOT) if fits_broadcast(paired) else (self._in_every_lane(paired), [*_SLOT, "lane"])
         may_match = F.col("paired") | (F.col("hour") >= first_open_hour)
-        return [rows.join(paired, [*_SLOT, "lane"], "left").where(may_match).select(rows.columns) for rows in streams]
+        return [rows.join(paired, keys, "left").where(may_match).select(rows.columns) for rows in streams]
 
 
 def stream_upsert_cep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -16,9 +16,10 @@ def landed_lines(raw_root):
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward", "no_rows"])
-def test_each_accepted_body_lands_whole_with_its_fetch_time(spark, request, data):
+def test_each_accepted_body_lands_whole_with_its_fetch_time(spark, request, tmp_path, data):
     data_dir = request.getfixturevalue(data)
-    landed = land_api_responses(spark, data_dir)
+    landed = land_api_responses(spark, data_dir, str(tmp_path))
+    assert landed_lines(tmp_path) == sorted(row.document for row in landed.collect())
     assert_matches_sql(landed.drop("document"), LANDED_FIELDS, data_dir)
     calls = {call["request_id"]: call for call in run_sql("FROM api_responses", data_dir).to_pylist()}
     for row in landed.collect():
