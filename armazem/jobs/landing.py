@@ -5,9 +5,9 @@ Under the raw root, each call ends up in exactly one of two places:
 ``api_data/landed/batch=<n>/``  accepted responses as JSON documents, one per line, stamped ``fetched_at``
 ``api_dead_letters/``           rejected ones, whole, with the reason
 
-``api_receipts/batch=<n>/`` ties each document to its call. A batch's receipts are written first and its
-documents are copied from them, so an interrupted landing can be completed, and a call that is offered
-again is recognised.
+``api_receipts/batch=<n>/`` holds the verdict on each call. Responses are parsed once, into the receipts,
+and both outputs are copied from there, so an interrupted landing can be completed, and a call that is
+offered again is recognised.
 """
 
 import logging
@@ -26,14 +26,8 @@ from armazem.storage import datasets, folders
 
 log = logging.getLogger(__name__)
 
-RECEIPT: Fields = {
-    "request_id": "bigint",
-    "called_at": "timestamp_ntz",
-    "file_key": "string",
-    **POSTAL_ANSWER,
-    "document": "string",
-}
 DEAD_LETTER: Fields = API_RESPONSE | {"reason": "string", "error": "string"}
+RECEIPT: Fields = API_RESPONSE | {"reason": "string"} | POSTAL_ANSWER | {"document": "string"}
 
 # Postal files are read whole, so a landed file must stay far below a task's memory.
 DOCUMENTS_PER_FILE = 100_000
@@ -42,16 +36,17 @@ DOCUMENTS_PER_FILE = 100_000
 _CALL = ["called_at", "request_id"]
 
 
-def to_receipts(calls: DataFrame) -> DataFrame:
-    """The accepted ones of distinct calls, each with the document to land, its name and its declared fields."""
-    accepted = check_responses(calls).where("reason IS NULL").withColumn("fetch_time", iso_text(F.col("called_at")))
-    file_key = F.concat(F.lit(f"{POSTAL.raw_folder}/cep_data_"), compact_text(F.col("called_at")), F.lit(".json"))
-    return accepted.select(
-        "request_id",
-        "called_at",
-        file_key.alias("file_key"),
-        *[F.expr(json_text.field_text("object", name)).alias(name) for name in POSTAL_ANSWER],
-        F.expr(json_text.with_string_field("body", "object", "fetched_at", "fetch_time")).alias("document"),
+def to_receipts(responses: DataFrame) -> DataFrame:
+    """Each call once: if accepted with its document and declared fields, if not with its body and reason."""
+    accepted = F.col("reason").isNull()
+    document = F.expr(json_text.with_string_field("body", "object", "fetched_at", "fetch_time"))
+    return (
+        check_responses(responses)
+        .withColumn("fetch_time", iso_text(F.col("called_at")))
+        .withColumns({name: F.expr(json_text.field_text("object", name)) for name in POSTAL_ANSWER})
+        .withColumns({"document": F.when(accepted, document), "body": F.when(~accepted, F.col("body"))})
+        .select(*RECEIPT)
+        .distinct()
     )
 
 
@@ -78,30 +73,30 @@ class Landing:
 
     def land(self, responses: DataFrame) -> None:
         """Send each call that has not been seen before to the landing folder or the dead letters."""
-        side_by_side(self.spark, lambda: self.accept(responses), lambda: self.reject(responses))
-
-    def accept(self, responses: DataFrame) -> None:
-        """Land the new accepted calls as the next batch."""
         last = self._last_batch()
         if last:
             self._publish(last)
-        answered = responses.where(F.col("status") == OK).select(*_CALL, "status", "body").distinct()
-        fresh = datasets.not_yet_in(answered, self.receipts_path, _CALL)
-        datasets.append(to_receipts(fresh), f"{self.receipts_path}/batch={last + 1}")
+        fresh = datasets.not_yet_in(to_receipts(responses), self.receipts_path, _CALL, range_from=responses)
+        datasets.append(fresh, f"{self.receipts_path}/batch={last + 1}")
         self._publish(last + 1)
 
     def reject(self, responses: DataFrame) -> None:
-        """Add the new rejected calls to the dead letters."""
-        datasets.append_new(to_dead_letters(responses), self.dead_letters_path, _CALL)
+        """Add the new rejected calls to the dead letters, and land nothing."""
+        fresh = datasets.not_yet_in(to_dead_letters(responses), self.dead_letters_path, _CALL, range_from=responses)
+        datasets.append(fresh, self.dead_letters_path)
         log.info("rejected calls and their errors are in %s", self.dead_letters_path)
 
     def documents(self) -> DataFrame:
-        """The documents that are in the landing folder, each with its call and its declared fields."""
+        """The documents that are in the landing folder, each with its call, its name and its declared fields."""
         last = self._last_batch()
         published = last if folders.exists(self.spark, f"{self.documents_path}/batch={last}") else last - 1
-        receipts = datasets.read(self.spark, self.receipts_path, RECEIPT | {"batch": "int"})
-        landed = receipts.where(F.col("batch") <= published).withColumnRenamed("called_at", "fetched_at")
-        return landed.select("request_id", "file_key", *POSTAL.fields, "document")
+        file_key = F.concat(F.lit(f"{POSTAL.raw_folder}/cep_data_"), compact_text(F.col("called_at")), F.lit(".json"))
+        return (
+            datasets.read(self.spark, self.receipts_path, RECEIPT | {"batch": "int"})
+            .where(F.col("reason").isNull() & (F.col("batch") <= published))
+            .withColumns({"file_key": file_key, "fetched_at": F.col("called_at")})
+            .select("request_id", "file_key", *POSTAL.fields, "document")
+        )
 
     def dead_letters(self) -> DataFrame:
         """The rejected calls, each with its response and why it was rejected."""
@@ -111,14 +106,20 @@ class Landing:
         return max(map(int, folders.partition_values(self.spark, self.receipts_path, "batch")), default=0)
 
     def _publish(self, batch: int) -> None:
-        """A batch appears by one rename and never changes, so that a bookmark cannot take it twice."""
+        """The documents appear last, by one rename, and never change, so that a bookmark takes them once."""
         folder = f"{self.documents_path}/batch={batch}"
-        if not folders.exists(self.spark, folder):
-            receipts = datasets.read(self.spark, f"{self.receipts_path}/batch={batch}", RECEIPT)
-            unpublished = f"{self.documents_path}/_unpublished/{uuid4().hex}"
-            receipts.select("document").write.option("maxRecordsPerFile", DOCUMENTS_PER_FILE).text(unpublished)
-            folders.move(self.spark, unpublished, folder)
-            log.info("landed %s", folder)
+        if folders.exists(self.spark, folder):
+            return
+        receipts = datasets.read(self.spark, f"{self.receipts_path}/batch={batch}", RECEIPT)
+        documents = receipts.where("reason IS NULL").select("document")
+        unpublished = f"{self.documents_path}/_unpublished/{uuid4().hex}"
+        side_by_side(
+            self.spark,
+            lambda: documents.write.option("maxRecordsPerFile", DOCUMENTS_PER_FILE).text(unpublished),
+            lambda: self.reject(receipts.where("reason IS NOT NULL").select(*API_RESPONSE)),
+        )
+        folders.move(self.spark, unpublished, folder)
+        log.info("landed %s", folder)
 
 
 def land_api_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

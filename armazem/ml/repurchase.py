@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from armazem.ml import HOLDOUT_START
@@ -53,10 +53,9 @@ def train(days: DataFrame, cutoff: date) -> LogisticRegressionModel:
         [([0.0] * _FEATURES, outcome) for outcome in (False, True)],
         {"features": "array<double>", "bought": "boolean"},
     )
-    cases = latest.unionByName(year_ago).select(*prior.columns).unionByName(prior)
+    cases = datasets.materialize(latest.unionByName(year_ago).select(*prior.columns).unionByName(prior), "cases")
     labelled = cases.select(array_to_vector("features").alias("features"), F.col("bought").cast("int").alias("label"))
-    with datasets.cached(labelled):
-        return LogisticRegression(regParam=1e-3, tol=1e-4).fit(labelled)
+    return LogisticRegression(regParam=1e-3, tol=1e-4).fit(labelled)
 
 
 def score(model: LogisticRegressionModel, days: DataFrame, cutoff: date) -> DataFrame:
@@ -85,7 +84,7 @@ def evaluate(scores: DataFrame) -> DataFrame:
         )
     )
     outranked = F.sum("others").over(Window.partitionBy("ranking").orderBy("step")) - F.col("others") / 2
-    customers: Column = F.sum("buyers") + F.sum("others")
+    customers = F.sum("buyers") + F.sum("others")
     return (
         counted.withColumn("wins", F.col("buyers") * outranked)
         .groupBy("ranking")

@@ -74,7 +74,11 @@ def field_drift(responses: DataFrame) -> DataFrame:
 def quarantine_bad_records(spark: SparkSession, raw_root: str, out_dir: str | None = None) -> DataFrame:
     """Add each unreadable raw line or file to the quarantine table, once, and return that table."""
     path = f"{out_dir or folders.work_folder(spark, 'quality')}/bad_records"
-    datasets.append_new(unreadable_input(RawArea(spark, raw_root)), path, [*FILE_KEY, "line_no", "source"], "source")
+    found = unreadable_input(RawArea(spark, raw_root))
+    if folders.exists(spark, path):
+        # Comparing them with the table takes two passes over the findings, which should not parse twice.
+        found = datasets.materialize(found, "unreadable")
+    datasets.append_new(found, path, [*FILE_KEY, "line_no", "source"], "source")
     return datasets.read(spark, path, {"source": "string"} | BAD_RECORD).drop("file_name")
 
 

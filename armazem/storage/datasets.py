@@ -12,10 +12,13 @@ from armazem.operators.salting import fits_broadcast
 from armazem.schemas import Fields, ddl
 from armazem.storage import folders
 
-_BYTES_WORTH_A_TASK = 128 * 2**10
-_SPLIT_BYTES = 128 * 2**20
+# Less work than this is done sooner than another task is started for it.
+_BYTES_WORTH_A_TASK = 256 * 2**10
 _ROWS_WORTH_A_TASK = 20_000
-_ROWS_PER_FILE = 2_000_000
+
+# Spark's default split of a file, and about as many of the lake's rows as fill one.
+_SPLIT_BYTES = 128 * 2**20
+_ROWS_PER_FILE = 5_000_000
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], fields: Fields) -> DataFrame:
@@ -37,18 +40,15 @@ def read(spark: SparkSession, path: str, fields: Fields) -> DataFrame:
 
 
 def spread_for_parsing(scan: DataFrame, path: str) -> DataFrame:
-    """The scan of a table of texts, dealt out to all cores if its files are too few to occupy them.
+    """The scan or stream of a table of texts, dealt out to all cores if its files are too few to occupy them.
 
     Text compresses so well that one row group, and thus one task, can hold minutes of parsing. A table
     that is large enough to give every core a split is never shuffled.
     """
-    spark, files = scan.sparkSession, len(scan.inputFiles())
-    cores = spark.sparkContext.defaultParallelism
-    if files >= cores:
-        return scan
-    size = folders.stored_bytes(spark, path)
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return scan.repartition(tasks) if tasks > files and size < cores * _SPLIT_BYTES else scan
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    files, size = folders.files_and_bytes(scan.sparkSession, path)
+    leaves_cores_idle = files < cores and size < cores * _SPLIT_BYTES
+    return scan.repartition(cores) if leaves_cores_idle and size > files * _BYTES_WORTH_A_TASK else scan
 
 
 def in_large_files(rows: DataFrame, count: int) -> DataFrame:
@@ -57,10 +57,17 @@ def in_large_files(rows: DataFrame, count: int) -> DataFrame:
     return rows.coalesce(max(1, busy_cores, count // _ROWS_PER_FILE))
 
 
+def _clustered(rows: DataFrame, partition_by: str) -> DataFrame:
+    # Rebalancing would give a small dataset to one task, which would have to create all its files in turn.
+    if fits_broadcast(rows):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, partition_by)
+    return rows.hint("rebalance", partition_by)
+
+
 def _writer(rows: DataFrame, partition_by: str | None, rebalance: bool = True) -> DataFrameWriter:
     if not partition_by:
         return rows.write
-    return (rows.hint("rebalance", partition_by) if rebalance else rows).write.partitionBy(partition_by)
+    return (_clustered(rows, partition_by) if rebalance else rows).write.partitionBy(partition_by)
 
 
 def replace(rows: DataFrame, path: str, partition_by: str | None = None, rebalance: bool = True) -> None:
@@ -84,17 +91,17 @@ def append(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     _writer(rows, partition_by).mode("append").parquet(path)
 
 
-def not_yet_in(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+def not_yet_in(rows: DataFrame, path: str, keys: Sequence[str], range_from: DataFrame | None = None) -> DataFrame:
     """The rows whose keys the dataset lacks.
 
     Only the part of the dataset within the rows' range of the first key is read, so that key should be
-    one that grows with time.
+    one that grows with time. Where ``rows`` is costly to compute, ``range_from`` names its cheaper origin.
     """
     spark = rows.sparkSession
     if not folders.exists(spark, path):
         return rows
     stored = spark.read.schema(rows.select(*keys).schema).parquet(path)
-    return not_matching(rows, within_range_of(stored, rows, keys[0]), keys)
+    return not_matching(rows, within_range_of(stored, rows if range_from is None else range_from, keys[0]), keys)
 
 
 def append_new(rows: DataFrame, path: str, keys: Sequence[str], partition_by: str | None = None) -> None:

@@ -41,10 +41,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files under a folder."""
+def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number and the total size of the files at or under a path."""
+    if not exists(spark, path):
+        return 0, 0
     file_system, resolved = _resolve(spark, path)
-    return file_system.getContentSummary(resolved).getLength()
+    summary = file_system.getContentSummary(resolved)
+    return summary.getFileCount(), summary.getLength()
 
 
 def make(spark: SparkSession, path: str) -> None:

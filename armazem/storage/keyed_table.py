@@ -66,7 +66,10 @@ class KeyedTable:
         fold = len(loads) > self.max_changes
         if fold:
             kept = not_matching(self.read(), rows, self.keys).withColumn(REMOVED, F.lit(False))
-            rows = kept.unionByName(rows.where(~F.col(REMOVED))).hint("rebalance")
+            rows = kept.unionByName(rows.where(~F.col(REMOVED)))
+        if loads:
+            # Cached changes come in as many pieces as there are shuffle partitions, however few they are.
+            rows = rows.hint("rebalance")
         # Sorted files let a lookup skip the pages outside its range of keys.
         datasets.replace(rows.sortWithinPartitions(*self.keys), self._folder(load))
         folders.mark(self.spark, self._folder(load), _BASE if fold or not loads else _CHANGES)

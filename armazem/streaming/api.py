@@ -17,6 +17,7 @@ from armazem.operators.joins import lookup_join
 from armazem.operators.sessions import with_session_start
 from armazem.schemas import POSTAL, Fields
 from armazem.sources.calls import OK, outcomes
+from armazem.sources.tables import table_path
 from armazem.storage import datasets
 from armazem.storage.keyed_table import REMOVED, KeyedTable
 from armazem.streaming.job import StreamJob, first_arrivals
@@ -37,11 +38,19 @@ INCIDENT: Fields = {
 }
 
 
-class ContinuousLanding(StreamJob):
-    """The landing job, batch after batch. It recognises calls it has seen, so a replayed batch is harmless."""
+class CallLogJob(StreamJob):
+    """A job that parses the body of every logged response."""
 
     inputs = ("api_responses",)
 
+    def streams(self, data_dir: str, **source_options: str) -> list[DataFrame]:
+        [responses] = super().streams(data_dir, **source_options)
+        return [datasets.spread_for_parsing(responses, table_path(data_dir, "api_responses"))]
+
+
+class ContinuousLanding(CallLogJob):
+    """The landing job, batch after batch. It recognises calls it has seen, so a replayed batch is harmless."""
+
     def __init__(self, spark: SparkSession, root: str | None = None):
         super().__init__(spark, root)
         self.landing = Landing(spark, self.root)
@@ -61,11 +70,9 @@ class ContinuousLanding(StreamJob):
         return landed.unionByName(dead, allowMissingColumns=True)
 
 
-class FailureWatch(StreamJob):
+class FailureWatch(CallLogJob):
     """Stores each failed call once, under ``failures/``, and hands the new ones to :meth:`update`."""
 
-    inputs = ("api_responses",)
-
     def __init__(
         self,
         spark: SparkSession,

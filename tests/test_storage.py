@@ -37,6 +37,13 @@ def test_a_load_counts_once_and_only_when_finished(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/load=2").count() == 1
 
 
+def test_a_small_load_is_one_file(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), FIELDS, ["key"])
+    for load in range(2):
+        table.commit(load, frame(spark, FIELDS, [(key, load) for key in range(100)]).repartition(8))
+    assert len(list(tmp_path.glob("load=1/*.parquet"))) == 1
+
+
 def test_a_dataset_is_replaced_only_by_a_whole_one_and_its_predecessor_is_kept(spark, tmp_path):
     path = f"{tmp_path}/rows"
     first = datasets.store(frame(spark, FIELDS, [(1, 10)]), path, "key")
