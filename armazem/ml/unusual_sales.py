@@ -26,16 +26,19 @@ def _power_of_two(value: Column) -> Column:
     return F.pow(2, F.rint(F.log2(value)))
 
 
+def _usual_amounts(sales: DataFrame) -> DataFrame:
+    """Each product's sales and the geometric mean of their amounts, which a few hundredfold ones hardly move."""
+    usual = F.exp(F.avg(F.ln(F.when(F.col("valor") > 0, F.col("valor")))))
+    return sales.groupBy("produto").agg(F.count("*").alias("product_sales"), usual.alias("usual"))
+
+
 def describe_sales(sales: DataFrame, customers: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each sale with its traits, in words."""
-    products = sales.groupBy("produto").agg(
-        F.count("*").alias("product_sales"),
-        F.percentile_approx(F.when(F.col("valor") > 0, F.col("valor").cast("double")), 0.5, 1000).alias("usual"),
-    )
+    products = datasets.measured(_usual_amounts(sales), "products")
     buyers = current_customers(customers, "estado", "data_cadastro").withColumn("is_customer", F.lit(True))
     places = current_places(snapshots).select("cep", "state", F.lit(True).alias("is_fetched"))
     in_context = sales
-    for lookup, key in [(datasets.measured(products, "products"), "produto"), (buyers, "cliente_id"), (places, "cep")]:
+    for lookup, key in [(products, "produto"), (buyers, "cliente_id"), (places, "cep")]:
         in_context = lookup_join(in_context, lookup, [key], sample_from=sales)
 
     upload_day = F.col("uploaded_at").cast("date")

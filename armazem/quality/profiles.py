@@ -19,7 +19,6 @@ _HLL_BITS = 14
 _KLL_SIZE = 4096
 # A frequent-items sketch of this size errs by less than 0.0005 of the rows.
 _TRACKED_VALUES = 10_000
-# A whole-table sketch is merged in two steps, so that no task has to merge one from every input split.
 _MERGE_GROUPS = 256
 
 
@@ -57,7 +56,8 @@ def exact_profile(table: str, rows: DataFrame) -> DataFrame:
     return counts.select(F.inline(F.array(*map(profile, rows.columns))))
 
 
-def _merge_group() -> Column:
+def merge_group() -> Column:
+    """A further grouping key, by which sketches are merged in two steps and no task gets one from every split."""
     return (F.spark_partition_id() % _MERGE_GROUPS).alias("_group")
 
 
@@ -77,7 +77,7 @@ def estimated_profile(table: str, rows: DataFrame) -> DataFrame:
                 F.hll_sketch_estimate(F.hll_union_agg(f"hll{index}")).alias("distinct_estimate"),
             )
         )
-    return rows.groupBy(_merge_group()).agg(*partial).select(F.inline(F.array(*columns)))
+    return rows.groupBy(merge_group()).agg(*partial).select(F.inline(F.array(*columns)))
 
 
 def monthly_buyers(sales: DataFrame) -> DataFrame:
@@ -87,8 +87,10 @@ def monthly_buyers(sales: DataFrame) -> DataFrame:
     """
     monthly = (
         sales.where("produto IS NOT NULL AND cliente_id IS NOT NULL AND data_venda IS NOT NULL")
-        .groupBy("produto", month_of("data_venda").alias("mes"))
-        .agg(F.count("*").alias("total_vendas"), F.hll_sketch_agg("cliente_id", _HLL_BITS).alias("sketch"))
+        .groupBy("produto", month_of("data_venda").alias("mes"), merge_group())
+        .agg(F.count("*").alias("sales"), F.hll_sketch_agg("cliente_id", _HLL_BITS).alias("sketch"))
+        .groupBy("produto", "mes")
+        .agg(F.sum("sales").alias("total_vendas"), F.hll_union_agg("sketch").alias("sketch"))
     )
     quarter = Window.partitionBy("produto").orderBy(F.year("mes") * 12 + F.month("mes")).rangeBetween(-2, 0)
     return monthly.select(
@@ -108,8 +110,10 @@ def amount_quantiles(sales: DataFrame, percents: Sequence[int] = (50, 90, 99)) -
     cents = (F.col("valor") * 100).cast("bigint")
     sketched = (
         sales.where("valor IS NOT NULL")
+        .groupBy("produto", merge_group())
+        .agg(F.count("*").alias("amounts"), F.kll_sketch_agg_bigint(cents, _KLL_SIZE).alias("sketch"))
         .groupBy("produto")
-        .agg(F.count("*").alias("value_count"), F.kll_sketch_agg_bigint(cents, _KLL_SIZE).alias("sketch"))
+        .agg(F.sum("amounts").alias("value_count"), F.kll_merge_agg_bigint("sketch", _KLL_SIZE).alias("sketch"))
     )
     estimates = {
         f"p{percent}": F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100)).cast("decimal(20,0)") / 100
@@ -128,7 +132,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.00
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_VALUES}), {int(2 / share)})")
     return (
         cells.where("text IS NOT NULL")
-        .groupBy("column_name", _merge_group())
+        .groupBy("column_name", merge_group())
         .agg(F.count("*").alias("rows"), sketch)
         .groupBy("column_name")
         .agg(F.sum("rows").alias("column_rows"), top.alias("top"))

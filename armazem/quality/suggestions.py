@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from armazem.quality.profiles import TIME_COLUMNS, history_tables
+from armazem.quality.profiles import TIME_COLUMNS, history_tables, merge_group
 from armazem.quality.rules import KnownIn, RowRule, Rule, Unique, evaluate
 from armazem.schemas import SOURCES, quote_name, quote_text
 from armazem.session import side_by_side
@@ -28,6 +28,7 @@ _MAX_ALLOWED_VALUES = 50
 # A value or shape with a smaller share of the rows is taken for dirt.
 _RARE_SHARE = 0.002
 _KEY_DISTINCTNESS = 0.8
+_SKETCH_SIZE = 1000
 
 
 class Candidate(NamedTuple):
@@ -50,20 +51,33 @@ class Candidate(NamedTuple):
         return RowRule(self.rule_name, F.expr(self.rule))
 
 
+def _facts(column: str, kind: str) -> Iterator[tuple[str, str, str]]:
+    """What is learned of a column: a name, the aggregate that sketches a part, and the one that merges parts."""
+    yield "filled", f"count({column})", "sum({})"
+    hashed = f"IF({column} IS NULL, NULL, xxhash64({column}))"
+    yield "different", f"hll_sketch_agg({hashed})", "hll_sketch_estimate(hll_union_agg({}))"
+    if kind == "string":
+        shape = f"regexp_replace(regexp_replace({column}, '[0-8]', '9'), '[B-Z]', 'A')"
+        commonest = f"approx_top_k_estimate(approx_top_k_combine({{}}, {_SKETCH_SIZE}), {_MAX_ALLOWED_VALUES})"
+        yield "top_values", f"approx_top_k_accumulate({column}, {_SKETCH_SIZE})", commonest
+        yield "top_shapes", f"approx_top_k_accumulate({shape}, {_SKETCH_SIZE})", commonest
+    elif kind == "date" or kind.startswith("decimal"):
+        # The widest of the parts' ranges leaves out no more of the whole than each does of its part.
+        bounds = f"percentile_approx({column}, array(0.005, 0.995), {_SKETCH_SIZE})"
+        yield "bounds", bounds, "CAST(array(min({0}[0]), max({0}[1])) AS ARRAY<STRING>)"
+
+
 def _sketch(rows: DataFrame) -> Row:
     """Per column, a struct of what candidates are made from. Its size does not depend on the data."""
-    columns = []
+    parts, columns = [], []
     for name, kind in rows.dtypes:
-        column = quote_name(name)
-        facts = [f"count({column}) AS filled", f"approx_count_distinct({column}) AS different"]
-        if kind == "string":
-            shape = f"regexp_replace(translate({column}, '012345678', '999999999'), '[A-Z]', 'A')"
-            facts.append(f"approx_top_k({column}, {_MAX_ALLOWED_VALUES}, 1000) AS top_values")
-            facts.append(f"approx_top_k({shape}, 2, 1000) AS top_shapes")
-        elif kind == "date" or kind.startswith("decimal"):
-            facts.append(f"CAST(percentile_approx({column}, array(0.005, 0.995)) AS ARRAY<STRING>) AS bounds")
-        columns.append(f"struct({', '.join(facts)}) AS {column}")
-    return rows.selectExpr(*columns).first()
+        merged = []
+        for fact, sketch, merge in _facts(quote_name(name), kind):
+            part = f"part{len(parts)}"
+            parts.append(F.expr(sketch).alias(part))
+            merged.append(F.expr(merge.format(part)).alias(fact))
+        columns.append(F.struct(*merged).alias(name))
+    return rows.groupBy(merge_group()).agg(*parts).select(*columns).first()
 
 
 def _common(counted: list[Row], filled: int, share: float) -> dict[str, int]:
@@ -103,6 +117,8 @@ def _parents(table: str, column: str, tables: Mapping[str, DataFrame]) -> Iterat
 
 def find_candidates(table: str, tables: Mapping[str, DataFrame]) -> list[Candidate]:
     """The rules that a table's sketch makes plausible."""
+    if tables[table].isEmpty():
+        return []
     sketch, found = _sketch(tables[table]), []
     for column, column_kind in tables[table].dtypes:
         facts, name = sketch[column], f"{table}.{column}"
