@@ -50,8 +50,8 @@ class HotKeys:
     def lane_count(self) -> Column:
         """How many lanes a row's key has; one if it is not hot."""
         key = F.xxhash64(*self.keys)
-        lanes = F.from_json(F.lit(json.dumps(self.lanes)), "map<string,int>").cast("map<bigint,int>")
-        return F.when(key.isin(*self.lanes), lanes[key]).otherwise(1)
+        lanes = F.from_json(F.lit(json.dumps(self.lanes)), "map<string,int>")
+        return F.when(key.isin(*self.lanes), lanes[key.cast("string")]).otherwise(1)
 
     def one_lane(self, rows: DataFrame) -> Column:
         """The lane of each row. It is not random, so a task that is run again deals its rows alike."""

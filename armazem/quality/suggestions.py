@@ -67,8 +67,8 @@ def _facts(column: str, kind: str) -> Iterator[tuple[str, str, str]]:
         yield "bounds", bounds, "CAST(array(min({0}[0]), max({0}[1])) AS ARRAY<STRING>)"
 
 
-def _sketch(rows: DataFrame) -> Row:
-    """Per column, a struct of what candidates are made from. Its size does not depend on the data."""
+def _sketch(rows: DataFrame) -> Row | None:
+    """Per column, a struct of what candidates are made from, of a fixed size; none for an empty table."""
     parts, columns = [], []
     for name, kind in rows.dtypes:
         merged = []
@@ -77,7 +77,8 @@ def _sketch(rows: DataFrame) -> Row:
             parts.append(F.expr(sketch).alias(part))
             merged.append(F.expr(merge.format(part)).alias(fact))
         columns.append(F.struct(*merged).alias(name))
-    return rows.groupBy(merge_group()).agg(*parts).select(*columns).first()
+    # Without any group a task that has no rows would pass on an empty top-k sketch, which Spark cannot write.
+    return rows.groupBy(merge_group()).agg(*parts).groupBy(F.lit(True).alias("_all")).agg(*columns).first()
 
 
 def _common(counted: list[Row], filled: int, share: float) -> dict[str, int]:
@@ -117,9 +118,9 @@ def _parents(table: str, column: str, tables: Mapping[str, DataFrame]) -> Iterat
 
 def find_candidates(table: str, tables: Mapping[str, DataFrame]) -> list[Candidate]:
     """The rules that a table's sketch makes plausible."""
-    if tables[table].isEmpty():
-        return []
     sketch, found = _sketch(tables[table]), []
+    if sketch is None:
+        return found
     for column, column_kind in tables[table].dtypes:
         facts, name = sketch[column], f"{table}.{column}"
         if not facts.filled:

@@ -118,6 +118,12 @@ def test_suggestions_cope_with_awkward_and_empty_tables(spark, awkward, no_rows)
     assert suggest_quality_rules(spark, no_rows).isEmpty()
 
 
+def test_sketches_are_merged_though_some_tasks_get_no_rows(spark, awkward, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    for job in (suggest_quality_rules, approx_frequent_values, approx_profile_columns, approx_value_quantiles):
+        assert job(spark, awkward).collect()
+
+
 def test_uploads_raise_alerts_only_for_the_rules_they_newly_break(spark, tmp_path):
     history = [(number, 1, "Pá", 10, "2025-05-01", f"0123{number:04}", "2025-05-01") for number in range(200)]
     # A spreadsheet has taken the leading zero off half of the new codes. The buyer is new but is uploaded too.

@@ -69,7 +69,9 @@ def test_only_the_dominant_key_is_cut_and_its_slices_are_even(spark, configure):
     assert rows.groupBy("key", slice_number(rows, cuts)).count().agg(F.max("count")).first()[0] < 2000
 
 
-def test_only_the_dominant_key_is_salted(spark):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_only_the_dominant_key_is_salted(spark, configure, ansi):
+    configure({"spark.sql.ansi.enabled": ansi})
     hot = HotKeys.find(skewed(spark), ["key"])
     assert set(bag(skewed(spark).where(hot.lane_count() > 1), "key")) == {(0,)}
     assert not HotKeys.find(skewed(spark).limit(0), ["key"]).lanes
