@@ -5,8 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from armazem.schemas import FILE_ORIGIN, SOURCES, Fields, Source, ddl
-from armazem.sources.raw_area import FILE_KEY, RawArea
+from armazem.schemas import FILE_KEY, FILE_ORIGIN, SOURCES, Fields, Source, ddl
+from armazem.sources.raw_area import RawArea
 from armazem.storage import datasets, folders
 from armazem.storage.processed_area import PARTITION
 
@@ -47,9 +47,7 @@ class Bookmark:
         claim = datasets.read(self.spark, folder, CLAIM)
         earliest = dict(claim.groupBy("source").agg(F.min("uploaded_at").cast("string")).collect())
         return {
-            source: self.raw.entries(source, since=earliest[source.name]).join(
-                claim.where(F.col("source") == source.name), FILE_KEY, "left_semi"
-            )
+            source: self.raw.entries(source, claim.where(F.col("source") == source.name), earliest[source.name])
             for source in SOURCES
             if source.name in earliest
         }

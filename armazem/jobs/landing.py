@@ -20,7 +20,7 @@ from armazem.functions import json_text
 from armazem.functions.times import compact_text, iso_text
 from armazem.schemas import API_RESPONSE, POSTAL, POSTAL_ANSWER, Fields
 from armazem.session import side_by_side
-from armazem.sources.calls import OK, check_responses, read_responses
+from armazem.sources.calls import check_responses, read_responses
 from armazem.sources.raw_area import LANDED_FOLDER
 from armazem.storage import datasets, folders
 

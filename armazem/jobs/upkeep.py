@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armazem.functions.times import midnight_text
-from armazem.schemas import POSTAL, RAW_FILE, SALE, Fields, ddl
-from armazem.sources.raw_area import FILE_KEY, RawArea
+from armazem.schemas import FILE_KEY, POSTAL, RAW_FILE, SALE, Fields, ddl
+from armazem.sources.raw_area import RawArea
 from armazem.sources.tables import read_table, table_path
 from armazem.storage import datasets, folders
 from armazem.storage.processed_area import PARTITION

@@ -83,7 +83,7 @@ def by_popularity(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
     alike = purchases.withColumn("taste", F.lit(0))
     return (
         alike.groupBy("cliente_id", "taste").agg(F.count("*").alias("purchases")),
-        alike.groupBy("produto", "taste").agg(F.count("*").alias("weight")),
+        datasets.materialize(alike.groupBy("produto", "taste").agg(F.count("*").alias("weight")), "popularity"),
     )
 
 

@@ -1,4 +1,4 @@
-"""Reports: lazy query plans that read tables and write nothing.
+"""Reports: query plans that read tables and write nothing. On large tables some first sample their keys.
 
 Each report is a function over DataFrames, followed by one that applies it to a data folder.
 """

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from armazem.functions import json_text
 from armazem.operators.joins import lookup_join
-from armazem.schemas import POSTAL_ANSWER, SOURCES, quote_text
+from armazem.schemas import FILE_KEY, POSTAL_ANSWER, SOURCES, quote_text
 from armazem.sources.calls import OK, check_responses, read_responses
-from armazem.sources.raw_area import FILE_KEY, RawArea
+from armazem.sources.raw_area import RawArea
 from armazem.sources.records import BAD_RECORD, bad_records, parse_records
 from armazem.storage import datasets, folders
 

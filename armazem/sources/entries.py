@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from armazem.functions import csv_text
-from armazem.schemas import CUSTOMERS, FILE_ORIGIN, POSTAL, SALES, Source
+from armazem.schemas import CUSTOMERS, FILE_KEY, FILE_ORIGIN, POSTAL, SALES, Source
 from armazem.sources.views import once, select_from
 from armazem.storage.datasets import materialize
 
@@ -54,6 +54,14 @@ def entries_of_files(source: Source, files: DataFrame) -> DataFrame:
     return select_from(_CUTTERS[source], files=files)
 
 
+def among(rows: DataFrame, listing: DataFrame | None) -> DataFrame:
+    """The files or blocks that belong to a listing, if one is given.
+
+    Choosing comes before cutting, because a join of lines would bring all those of a file to one task.
+    """
+    return rows if listing is None else rows.join(listing, FILE_KEY, "left_semi")
+
+
 class UnrolledFiles:
     """Text files that were read block by block, with every line given its number within its file.
 
@@ -67,16 +75,18 @@ class UnrolledFiles:
         self.lines = materialize(scanned, "lines")
         self.blocks = materialize(self._describe_blocks(), "blocks")
 
-    def entries(self, source: Source) -> DataFrame:
-        """The lines as entries. JSON arrays have none here: see :meth:`array_files`."""
+    def entries(self, source: Source, only: DataFrame | None = None) -> DataFrame:
+        """The lines of all or ``only`` some files as entries. For JSON arrays see :meth:`array_files`."""
+        lines = self._numbered(among(self.blocks, only))
         entry = [*FILE_ORIGIN, "line_no", F.regexp_replace("line", r"\r\z", "").alias("raw_text")]
         if source is SALES:
-            return self._numbered().select(*entry, "header")
-        return self._numbered().where("NOT is_array").select(*entry)
+            return lines.select(*entry, "header")
+        return lines.where("NOT is_array").select(*entry)
 
     def digests(self) -> DataFrame:
         """A ``digest`` of each file: the sum of the hashes of its numbered lines, which tasks can share."""
-        hashed = self._numbered().withColumn("hash", F.sha2(F.concat_ws(":", "line_no", "line"), 256))
+        lines = self._numbered(self.blocks)
+        hashed = lines.withColumn("hash", F.sha2(F.concat_ws(":", "line_no", "line"), 256))
         words = [F.conv(F.substring("hash", start, 16), 16, 10).cast("decimal(20,0)") for start in (1, 17, 33, 49)]
         return hashed.groupBy(*FILE_ORIGIN).agg(F.concat_ws("-", *map(F.sum, words)).alias("digest"))
 
@@ -85,8 +95,8 @@ class UnrolledFiles:
         arrays = self.blocks.where("is_array AND block_start = 0").select("file_id")
         return [file.file_id for file in arrays.collect()]
 
-    def _numbered(self) -> DataFrame:
-        placed = self.lines.join(self.blocks, [*FILE_ORIGIN, "block_start"])
+    def _numbered(self, blocks: DataFrame) -> DataFrame:
+        placed = self.lines.join(blocks, [*FILE_ORIGIN, "block_start"])
         return placed.withColumn("line_no", (F.col("position") + F.col("shift")).cast("int"))
 
     def _describe_blocks(self) -> DataFrame:

@@ -18,13 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armazem.functions.times import instant
-from armazem.schemas import CUSTOMERS, FILE_ORIGIN, POSTAL, RAW_FILE, Fields, Source, ddl
-from armazem.sources.entries import UnrolledFiles, entries_of_files
+from armazem.schemas import CUSTOMERS, FILE_KEY, FILE_ORIGIN, POSTAL, RAW_FILE, Fields, Source, ddl
+from armazem.sources.entries import UnrolledFiles, among, entries_of_files
 from armazem.sources.tables import table_path
 from armazem.storage import datasets, folders
 
 LANDED_FOLDER = f"{POSTAL.raw_folder}/landed"
-FILE_KEY = ["file_id", "file_name"]
 
 # A loose file above this size is shared among tasks.
 WHOLE_FILE_SETTING = "spark.armazem.wholeFileBytes"
@@ -104,16 +103,18 @@ class RawArea:
         """One row per file with its whole text, for work on files as such. Parsing starts from entries."""
         return self._whole_files(self.locations(source), F.lit(True))
 
-    def entries(self, source: Source, since: str | None = None) -> DataFrame:
-        """The source's files cut into entries. Those uploaded before ``since`` (UTC) are not opened."""
+    def entries(self, source: Source, only: DataFrame | None = None, since: str | None = None) -> DataFrame:
+        """The source's files, or ``only`` those in a listing, cut into entries.
+
+        Files uploaded before ``since`` (UTC) are left out without being opened.
+        """
         places = self.locations(source)
         is_recent = F.col("uploaded_at") >= instant(since) if since else F.lit(True)
         unrolled = self._unroll(source, places, is_recent)
-        if not unrolled:
-            return entries_of_files(source, self._whole_files(places, F.lit(True)).where(is_recent))
-        arrays = unrolled.array_files() if source is CUSTOMERS else []
-        whole = self._whole_files(places, ~self._is_large() | F.expr(_LOOSE_ID).isin(arrays))
-        return entries_of_files(source, whole.where(is_recent)).unionByName(unrolled.entries(source))
+        arrays = unrolled.array_files() if unrolled and source is CUSTOMERS else []
+        is_read_whole = ~self._is_large() | F.expr(_LOOSE_ID).isin(arrays) if unrolled else F.lit(True)
+        entries = entries_of_files(source, among(self._whole_files(places, is_read_whole).where(is_recent), only))
+        return entries.unionByName(unrolled.entries(source, only)) if unrolled else entries
 
     def digests(self, source: Source) -> DataFrame:
         """Each non-empty file with its ``text_bytes`` and a ``digest``, which together stand for its text."""

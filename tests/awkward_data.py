@@ -96,7 +96,7 @@ def _files(random: Random, texts: list[str]) -> list[tuple]:
 def _sales_files(random: Random) -> list[tuple]:
     texts = [
         start + end.join([CSV_LINES[-2], *random.sample(CSV_LINES, 7)]) + random.choice(["", end])
-        for start in ["", "﻿"]
+        for start in ["", "\ufeff"]
         for end in ["\n", "\r\n"]
     ]
     texts += ["valor,canal,id,parcelas\n5.00,loja,1,\n6.00,,901,3\n7.00,site\n", "id,ID,cupom\n", "id\n7\n\n8"]

@@ -2,6 +2,7 @@
 
 import gzip
 import os
+from collections import Counter
 from random import Random
 
 import pytest
@@ -20,7 +21,7 @@ from tests.support import bag, write_files
 
 IN_BLOCKS = {WHOLE_FILE_SETTING: "300", "spark.sql.files.maxPartitionBytes": "700"}
 
-LONG_CSV = "\r\n".join(["﻿id,cliente_id,produto,valor,data_venda,cep", *Random(4).choices(CSV_LINES, k=150)])
+LONG_CSV = "\r\n".join(["\ufeffid,cliente_id,produto,valor,data_venda,cep", *Random(4).choices(CSV_LINES, k=150)])
 JSON_LINES = "\n".join(Random(4).choices(['{"id": 1, "nome": "Zé"}', '{"id": 2', "", '[{"id": 3}]'], k=150))
 FILES = {
     "vendas/long one+1.csv": LONG_CSV,
@@ -48,6 +49,17 @@ def test_records_line_numbers_and_fields_do_not_depend_on_blocks(spark, configur
     assert set(bag(in_blocks, *FILE_ORIGIN)) == set(bag(area.listing(source), *FILE_ORIGIN))
 
 
+def test_files_are_chosen_before_they_are_cut_so_a_large_one_stays_shared(spark, configure, tmp_path):
+    configure(IN_BLOCKS | {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    write_files(tmp_path, FILES)
+    area = RawArea(spark, str(tmp_path))
+    entries = area.entries(SALES, only=area.listing(SALES).where("file_name IN ('long one+1.csv', 'short.csv')"))
+    lines = LONG_CSV.removeprefix("\ufeff").splitlines() + SALES_CSV.splitlines()
+    assert bag(entries.where("raw_text <> ''"), "raw_text") == Counter((line,) for line in lines if line)
+    tasks = bag(entries.selectExpr("file_name", "spark_partition_id()"))
+    assert sum(name == "long one+1.csv" for name, _ in tasks) > 1
+
+
 def test_compressed_files_are_read(spark, tmp_path):
     write_files(tmp_path / "plain", RAW_FILES)
     for name, text in RAW_FILES.items():

@@ -67,7 +67,7 @@ def strict_csv(line):
         rest = rest[1:]
 
 
-JSON_DAMAGE = [*'{}[],:"\\ \n\t0\'', "", "NaN", "null", ",{}", '],[{"seal":"1"}]]', "﻿"]
+JSON_DAMAGE = [*'{}[],:"\\ \n\t0\'', "", "NaN", "null", ",{}", '],[{"seal":"1"}]]', "\ufeff"]
 
 
 def test_csv_lines_split_as_a_strict_reader_does(spark):
@@ -146,7 +146,7 @@ def test_each_csv_file_is_read_by_its_own_header_and_bad_lines_are_counted(spark
     write_files(
         tmp_path / "vendas",
         {
-            "a.csv": "﻿id,produto,cep\r\n1, Pá ,01234000\r\n\r\nid,produto,cep\r\n",
+            "a.csv": "\ufeffid,produto,cep\r\n1, Pá ,01234000\r\n\r\nid,produto,cep\r\n",
             "shop 2/b.txt": 'cep,canal,valor,id\n"",loja,2.5,2\n1,loja\n',
         },
     )
