@@ -1,0 +1,14 @@
+"""Short stand-ins for long values, so that joins and aggregations need not move the values themselves."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def wide_hash(value: Column) -> Column:
+    """128 bits of a string. With 64, a few billion values would be enough for two of them to collide."""
+    return F.unhex(F.substring(F.sha2(value, 256), 1, 32))
+
+
+def row_key() -> Column:
+    """What tells a document from all but its exact repeats, even where ids are null or used twice."""
+    return F.concat_ws(":", F.col("doc_id").cast("string"), F.hex(F.xxhash64("text")))
