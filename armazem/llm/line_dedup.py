@@ -35,20 +35,7 @@ def _hashed_lines(documents: DataFrame, min_length: int) -> DataFrame:
     )
 
 
-def drop_repeated_lines(documents: DataFrame, min_documents: int = 5, min_length: int = 40) -> DataFrame:
-    """The documents with repeated lines taken out of ``text``, and with ``n_lines`` (before) and ``n_dropped``.
-
-    Texts are split at line feeds. A line's key is the line without ASCII white space at its ends and with A-Z in
-    lower case. A key of at least ``min_length`` code points that occurs under at least ``min_documents`` ids
-    loses all its lines, except under the greatest of these ids. The other lines stay as they are, in order.
-
-    Keys are counted as 128-bit hashes, with partial aggregation; very common ones are salted when they are
-    joined back. The texts themselves are shuffled once at most, to meet the positions they lose.
-
-    Every row is returned, with its other columns. A null or empty text is one empty line, and comes back
-    empty, as does a text that loses every line. Rows with one id count as one document, but each is cleaned
-    by its own text. Rows without an id are not counted and keep no repeated line. Texts may be of any length.
-    """
+def _cleaned(documents: DataFrame, min_documents: int, min_length: int, counted: bool) -> DataFrame:
     lines = materialize(_hashed_lines(documents, min_length), "lines")
     repeated = (
         lines.groupBy("key")
@@ -67,17 +54,34 @@ def drop_repeated_lines(documents: DataFrame, min_documents: int = 5, min_length
     kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), lost)
     return (
         marked.withColumns({split: _lines(), lost: F.coalesce(lost, F.array().cast("array<int>"))})
-        .withColumns(
-            {
-                "text": F.array_join(F.transform(kept, lambda position: F.get(split, position)), "\n"),
-                "n_lines": F.size(split).cast("long"),
-                "n_dropped": F.size(lost).cast("long"),
-            }
-        )
+        .withColumn("text", F.array_join(F.transform(kept, lambda position: F.get(split, position)), "\n"))
+        .withColumns({"n_lines": F.size(split).cast("long"), "n_dropped": F.size(lost).cast("long")} if counted else {})
         .drop(row, lost, split)
     )
 
 
+def drop_repeated_lines(documents: DataFrame, min_documents: int = 5, min_length: int = 40) -> DataFrame:
+    """The documents with repeated lines taken out of ``text``, and with ``n_lines`` (before) and ``n_dropped``.
+
+    Texts are split at line feeds. A line's key is the line without ASCII white space at its ends and with A-Z in
+    lower case. A key of at least ``min_length`` code points that occurs under at least ``min_documents`` ids
+    loses all its lines, except under the greatest of these ids. The other lines stay as they are, in order.
+
+    Keys are counted as 128-bit hashes, with partial aggregation; very common ones are salted when they are
+    joined back. The texts themselves are shuffled once at most, to meet the positions they lose.
+
+    Every row is returned, with its other columns. A null or empty text is one empty line, and comes back
+    empty, as does a text that loses every line. Rows with one id count as one document, but each is cleaned
+    by its own text. Rows without an id are not counted and keep no repeated line. Texts may be of any length.
+    """
+    return _cleaned(documents, min_documents, min_length, counted=True)
+
+
+def without_repeated_lines(documents: DataFrame, min_documents: int = 5, min_length: int = 40) -> DataFrame:
+    """:func:`drop_repeated_lines` without the counts: the same columns, of which only ``text`` changes."""
+    return _cleaned(documents, min_documents, min_length, counted=False)
+
+
 def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, how many lines it had and lost, and the SHA-256 of the text that is left."""
     cleaned = drop_repeated_lines(read_documents(spark, data_dir).select("doc_id", "text"))

@@ -1,5 +1,7 @@
 """Rows of unequal length inside a task: one flat numpy array, and the offsets at which its rows begin and end."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -36,6 +38,12 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
+def stretches(lengths: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive stretches of whole rows, each within ``limit`` values but for its last row."""
+    firsts = np.flatnonzero(run_starts(offsets_of(lengths + 1)[:-1] // limit)).tolist()
+    return map(slice, firsts, [*firsts[1:], len(lengths)])
+
+
 def to_lists(values, offsets: np.ndarray) -> pa.ListArray:
     """The rows as an Arrow column."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -38,9 +38,7 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive stretches of whole texts, each within ``chunk_bytes`` but for its last text."""
-    begins = ragged.offsets_of(pc.binary_length(texts).to_numpy() + 1)[:-1]
-    firsts = np.flatnonzero(ragged.run_starts(begins // chunk_bytes)).tolist()
-    return map(slice, firsts, [*firsts[1:], len(texts)])
+    return ragged.stretches(pc.binary_length(texts).to_numpy(), chunk_bytes)
 
 
 def map_texts(
