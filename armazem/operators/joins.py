@@ -5,6 +5,7 @@ both sides are shuffled, with their hot keys salted.
 """
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,8 +39,9 @@ def lookup_join(
     hot = HotKeys.find(rows if sample_from is None else sample_from, on)
     if not hot.lanes:
         return rows.join(lookup, list(on), how)
-    dealt, copied = rows.withColumn("_lane", hot.one_lane(rows)), lookup.withColumn("_lane", hot.every_lane())
-    return dealt.join(copied, [*on, "_lane"], how).drop("_lane")
+    lane = f"_lane_{uuid4().hex}"
+    dealt, copied = rows.withColumn(lane, hot.one_lane(rows)), lookup.withColumn(lane, hot.every_lane())
+    return dealt.join(copied, [*on, lane], how).drop(lane)
 
 
 def join_many(rows: DataFrame, partners: DataFrame, key: str, how: str) -> DataFrame:

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from armazem.schemas import quote_name
+
 SAMPLE_SETTING = "spark.armazem.hotKeySample"
 DEFAULT_SAMPLE = 0.01
 
@@ -55,7 +57,8 @@ class HotKeys:
 
     def one_lane(self, rows: DataFrame) -> Column:
         """The lane of each row. It is not random, so a task that is run again deals its rows alike."""
-        return F.pmod(F.hash(*rows.columns, F.spark_partition_id()), self.lane_count())
+        hashable = [quote_name(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+        return F.pmod(F.hash(*hashable, F.spark_partition_id()), self.lane_count())
 
     def every_lane(self) -> Column:
         """A generator that repeats a row in each lane of its key."""

@@ -5,7 +5,7 @@ Nothing here or elsewhere in the library deletes a file.
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 from functools import lru_cache
 from urllib.parse import quote, unquote
@@ -103,6 +103,13 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return sorted(unquote(name.removeprefix(prefix)) for name in children(spark, path) if name.startswith(prefix))
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. Nothing is ever overwritten."""
+    file_system, resolved = _resolve(spark, path)
+    with closing(file_system.create(resolved, False)) as stream:
+        stream.write(content)
+
+
 def mark(spark: SparkSession, folder: str, marker: str = COMPLETE) -> None:
     """Leave an empty file in a folder. Creating it is atomic, which makes it a commit point."""
     file_system, resolved = _resolve(spark, f"{folder}/{marker}")
