@@ -9,6 +9,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from armazem.llm.shipping import ship_library
+
 # The replicas are first averaged in this many groups, so that no task meets all their weights.
 _FAN_IN = 64
 
@@ -23,6 +25,7 @@ def average_of_replicas(rows: DataFrame, train: Callable[[pa.Table], tuple[np.nd
         weights, examples = train(share)
         return pa.table({"replica": share["replica"][:1], "weights": [weights], "examples": [float(examples)]})
 
+    ship_library()
     trained = rows.groupBy("replica").applyInArrow(run, "replica long, weights array<float>, examples double")
     mean = Summarizer.mean(F.col("weights"), F.col("examples")).alias("weights"), F.sum("examples").alias("examples")
     partial = trained.withColumn("weights", array_to_vector("weights")).groupBy(F.col("replica") % _FAN_IN).agg(*mean)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armazem.llm import ragged
+from armazem.llm.shipping import ship_library
 from armazem.llm.tables import read_documents, tokenizer_file
 from armazem.llm.texts import map_texts, utf8
 
@@ -185,6 +186,7 @@ def decode_ids(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(shared.value.decode, batches)
 
+    ship_library()
     return rows.withColumn("decoded", decode("ids"))
 
 

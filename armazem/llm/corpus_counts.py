@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armazem.llm import ragged
+from armazem.llm.shipping import ship_library
 from armazem.llm.texts import clean_text
 from armazem.operators.salting import HotKeys
 
@@ -54,6 +55,7 @@ def with_corpus_counts(
     ``finish`` takes the block's number, its rows in a repeatable order, and the corpus total of each of those keys.
     A bucket tells its keys apart by 32 bits, so at most about one in 2,000 shares its total with another.
     """
+    ship_library()
     rows, blocks = _in_blocks(documents)
     buckets = -(-blocks // _BLOCKS_PER_BUCKET)
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 from armazem.llm import ragged
 from armazem.llm.hnsw import LINKS, Graph
 from armazem.llm.shard_links import ShardPair, unit_vectors
+from armazem.llm.shipping import ship_library
 from armazem.llm.tables import read_embeddings
 from armazem.operators.graphs import connected_components
 from armazem.operators.joins import lookup_join
@@ -97,6 +98,7 @@ def near_duplicate_vectors(
     """
     if not 0 < threshold <= 1 or shard_rows < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and shard_rows positive")
+    ship_library()
     keyed = embeddings.select("vec_id", "embedding", _key().alias("key"))
     distinct = keyed.dropna(subset="key").groupBy("key")
     nodes = distinct.agg(

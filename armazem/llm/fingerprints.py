@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armazem.llm import ragged
+from armazem.llm.shipping import ship_library
 from armazem.llm.texts import map_texts, utf8
 
 WINDOW = 32
@@ -155,6 +156,7 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     def compare_all(left: pa.Array, right: pa.Array) -> pa.Array:
         return pa.array(map(compare, left.to_pylist(), right.to_pylist()), pa.float64())
 
+    ship_library()
     return compare_all(one, other)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from armazem.llm import ragged
 from armazem.llm.characters import MARK, SCRIPTS, UPPER, code_points, kind_table, script_table
+from armazem.llm.shipping import ship_library
 from armazem.llm.tables import read_documents
 from armazem.llm.texts import Words, chunks, clean_text, map_texts, unused_name, utf8, with_fields
 
@@ -172,6 +173,7 @@ def train_language_model(documents: DataFrame) -> LanguageModel:
                 seen = np.flatnonzero(counts)
                 yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "feature": seen, "n": counts[seen]})
 
+    ship_library()
     labelled = documents.select(F.col("lang").cast("string"), clean_text().alias("text")).dropna(subset="lang")
     names = sorted(row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1)) or [UNDETERMINED]
     if len(names) > MAX_LANGUAGES:

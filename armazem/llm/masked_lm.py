@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from armazem.llm import ragged, window_network
 from armazem.llm.averaging import average_of_replicas
 from armazem.llm.corpus_counts import with_corpus_counts
+from armazem.llm.shipping import ship_library
 from armazem.llm.tables import read_documents
 from armazem.llm.texts import Words, chunks, clean_text, hash_strings
 from armazem.llm.window_network import CLASSES
@@ -61,6 +62,7 @@ def _common_words(documents: DataFrame) -> np.ndarray:
             counted = pa.table({"word": hashes.view(np.int64), "n": counts}).group_by("word", use_threads=False)
             yield from counted.aggregate([("n", "sum")]).to_batches()
 
+    ship_library()
     counts = documents.select(clean_text().alias("text")).mapInArrow(count, "word long, n_sum long")
     commonest = counts.groupBy("word").agg(F.sum("n_sum").alias("n")).orderBy(F.desc("n"), "word").take(_OWN_CLASSES)
     return np.array([row.word for row in commonest], np.int64).view(np.uint64)

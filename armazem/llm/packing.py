@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from armazem.llm import ragged
+from armazem.llm.shipping import ship_library
 from armazem.llm.tables import read_documents, tokenizer_file
 from armazem.llm.texts import map_texts, unused_name
 from armazem.llm.token_ids import TextEncoder
@@ -149,6 +150,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, pool_pieces: int |
 
     placed = StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long")
     pooled = pieces.withColumn(pool, F.pmod(F.xxhash64(*_PIECE_KEY, lane), F.lit(pools)))
+    ship_library()
     return pooled.groupBy(pool).applyInArrow(pack, placed)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armazem.llm import ragged
+from armazem.llm.shipping import ship_library
 
 # Working arrays are many times the size of their texts, so a task takes about this much text at once.
 CHUNK_BYTES = 2 * 2**20
@@ -55,6 +56,7 @@ def map_texts(
             for chunk in chunks(texts, chunk_bytes):
                 yield function(texts[chunk])
 
+    ship_library()
     return over_chunks.asNondeterministic()(clean_text(text))
 
 
