@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from armazem.llm import ragged
 from armazem.llm.shipping import ship_library
-from armazem.llm.texts import map_texts, utf8
+from armazem.llm.texts import CHUNK_BYTES, clean_text, map_texts, utf8
 
 WINDOW = 32
 # Each stretch of SPAN windows votes for its rarest, and a window with VOTES is a feature. SPAN is a power of two.
@@ -114,13 +114,17 @@ def digests(texts: pa.Array) -> pa.Array:
     return pa.array([base64.b64encode(chain) for chain in np.split(np.packbits(bits, 1), chains[1:-1])], pa.string())
 
 
+def _filters(digest: str) -> np.ndarray:
+    return np.frombuffer(base64.b64decode(digest), np.uint64).reshape(-1, FILTER_BITS // 64)
+
+
 def compare(one: str | None, other: str | None) -> float | None:
     """The likeness of two digests: the share of both their bits that the other has, beyond chance, in some filter."""
     if one is None or other is None:
         return None
     if one == other or not one or not other:
         return float(one == other)
-    left, right = (np.frombuffer(base64.b64decode(text), np.uint64).reshape(-1, FILTER_BITS // 64) for text in (one, other))
+    left, right = _filters(one), _filters(other)
     left_bits, right_bits = (np.bitwise_count(chain).sum(1, dtype=np.float64) for chain in (left, right))
     left_found, right_found = np.zeros(len(left)), np.zeros(len(right))
     rows = max(1, 2**16 // len(right))
@@ -160,6 +164,24 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     return compare_all(one, other)
 
 
+def compare_texts(text: Column | str, *others: Column | str) -> Column:
+    """A struct of the ``fingerprints`` of a text and of others in its row, and its ``likeness`` to each of those.
+
+    It equals :func:`likeness` of their :func:`fingerprint`, but takes one Python worker per task instead of two.
+    """
+
+    @F.arrow_udf("struct<fingerprints: array<string>, likeness: array<double>>")
+    def compare_rows(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            for chunk in ragged.stretches(sum(np.diff(utf8(texts)[1]) for texts in columns), CHUNK_BYTES):
+                rows = list(zip(*(digests(texts[chunk]).to_pylist() for texts in columns)))
+                alike = [[compare(own, other) for other in rest] for own, *rest in rows]
+                yield pa.record_batch({"fingerprints": rows, "likeness": alike}).to_struct_array()
+
+    ship_library()
+    return compare_rows.asNondeterministic()(*map(clean_text, [text, *others]))
+
+
 def add_fingerprints(documents: DataFrame) -> DataFrame:
     """The rows with the :func:`fingerprint` of their ``text``, which may be null, empty or of any length.
 
