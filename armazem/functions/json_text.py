@@ -4,6 +4,9 @@
 text, it is parsed as the first element of an array whose second element is a seal made of the text's
 own hash: the parser reaches the seal only if exactly one value came before it.
 
+The parser also rewrites a number through a double, so that ``1.10`` would become ``1.1``. Such numbers are
+turned into tagged strings before it sees them, and the tags are taken out of what it returns.
+
 These helpers take and return SQL text, so that catalog views can store them.
 """
 
@@ -12,31 +15,64 @@ from armazem.schemas import quote_text
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _OBJECT = "map<string,string>"
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
+_FRAGILE_NUMBER = r"(?=-0|-?\d++[.eE])-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=\s*+[,\]}])"
+
+# Random, so that no text holds them by chance.
+_NUMBER_TAG = "n7c1e94b2d05f48a6"
+_STRING_TAG = "s3f8a60d9e71b42c5"
 
 
 def _seal(text: str) -> str:
     return f"CAST(xxhash64({text}) AS STRING)"
 
 
+def _tag_numbers(text: str) -> str:
+    """Each match begins where the last one ended and passes over whole tokens, so none lies inside a string."""
+    other_token = rf'"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!{_FRAGILE_NUMBER})[\d.eE+-]++'
+    pattern = rf"\G((?:{other_token})*+)({_FRAGILE_NUMBER})"
+    return f"""regexp_replace({text}, r'{pattern}', '$1"{_NUMBER_TAG}$2{_NUMBER_TAG}"')"""
+
+
+def _untag_numbers(value: str) -> str:
+    return f"""replace(replace(replace({value}, '"{_NUMBER_TAG}'), '{_NUMBER_TAG}"'), '{_NUMBER_TAG}')"""
+
+
+def _exact(parsed: str) -> str:
+    return f"transform_values({parsed}, (_, v) -> IF(contains(v, '{_NUMBER_TAG}'), {_untag_numbers('v')}, v))"
+
+
 def parse_object(text: str) -> str:
     """The top-level fields of a text that is exactly one JSON object, as a map; null for other text.
 
-    Strings are decoded, nulls are null, and every other value is its JSON text.
+    Strings are decoded, nulls are null, and every other value is its JSON text, with numbers as written.
     """
-    sealed = f"""concat('[', {text}, ',{{"seal":"', {_seal(text)}, '"}}]')"""
+    sealed = f"""concat('[', {_tag_numbers(text)}, ',{{"seal":"', {_seal(text)}, '"}}]')"""
     return f"""transform(
         array(from_json({sealed}, 'array<{_OBJECT}>', {_STRICT})),
-        pair -> IF(size(pair) = 2 AND pair[1]['seal'] = {_seal(text)}, pair[0], NULL))[0]"""
+        pair -> IF(size(pair) = 2 AND pair[1]['seal'] = {_seal(text)}, {_exact("pair[0]")}, NULL))[0]"""
 
 
 def parse_objects(text: str) -> str:
     """The elements of a text that is exactly one JSON array of objects; null for other text."""
-    sealed = f"""concat('[', {text}, ',[{{"seal":"', {_seal(text)}, '"}}]]')"""
+    sealed = f"""concat('[', {_tag_numbers(text)}, ',[{{"seal":"', {_seal(text)}, '"}}]]')"""
     return f"""transform(
         array(from_json({sealed}, 'array<array<{_OBJECT}>>', {_STRICT})),
         pair -> IF(size(pair) = 2 AND get(pair[1], 0)['seal'] = {_seal(text)}
                        AND forall(pair[0], element -> element IS NOT NULL),
-                   pair[0], NULL))[0]"""
+                   transform(pair[0], element -> {_exact("element")}), NULL))[0]"""
+
+
+def tag_strings(text: str) -> str:
+    """JSON text with a tag in every string that opens with a bracket, so that once parsed only nested values do.
+
+    A quote that closes a string is never followed by a bracket in valid JSON.
+    """
+    return rf"""regexp_replace({text}, r'"(?=[\[{{]|\\u00[57][bB])', '"{_STRING_TAG}')"""
+
+
+def untag_strings(texts: str) -> str:
+    """An array of names or values that were parsed after :func:`tag_strings`, as they were before."""
+    return f"transform({texts}, piece -> replace(piece, '{_STRING_TAG}'))"
 
 
 def field_text(parsed: str, name: str) -> str:
@@ -71,9 +107,10 @@ def _encode_string(text: str) -> str:
 def _rewritten_without(text: str, parsed: str, name: str) -> str:
     """The fields other than ``name``, each encoded anew and followed by a comma."""
     # Nested values come back from the parser with characters beyond U+FFFF as pairs of escapes.
+    unescaped = _untag_numbers(f"to_json(try_parse_json({_tag_numbers('field.text')}))")
     encoded = rf"""CASE
         WHEN field.kind = 'string' THEN {_encode_string("field.text")}
-        WHEN contains(field.text, r'\uD') THEN coalesce(to_json(try_parse_json(field.text)), field.text)
+        WHEN contains(field.text, r'\uD') THEN coalesce({unescaped}, field.text)
         ELSE coalesce(field.text, 'null') END"""
     kept = f"filter({members(text, parsed)}, field -> field.name <> {quote_text(name)})"
     return f"array_join(transform({kept}, field -> concat({_encode_string('field.name')}, ':', {encoded}, ',')), '')"

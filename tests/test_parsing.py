@@ -114,6 +114,18 @@ def test_setting_a_field_keeps_every_other_value_and_its_type(spark):
         assert json.dumps(json.loads(document), sort_keys=True) == json.dumps(expected, sort_keys=True)
         assert all(letter in document for letter in json.dumps(expected, ensure_ascii=False) if ord(letter) > 127)
         assert "\n" not in document
+        assert json.loads(document, parse_float=str) == json.loads(text, parse_float=str) | {"at": "now"}
+
+
+def test_numbers_are_read_as_they_were_written(spark, tmp_path):
+    numbers = ["13010111.0", "1.10", "1e3", "1e400", "-0", "-23.550520123456789012", "1" * 25]
+    texts = [f'{{"city": "a\\": 1.50,", "cep": {number} , "state": [{number},{{"x":{number}}}]}}' for number in numbers]
+    customers = [text.replace("city", "cidade").replace("state", "estado") for text in texts]
+    files = raw_files("\n".join(customers), f"[{','.join(customers)}]")
+    data_dir = write_tables(tmp_path, cep_files=raw_files(*texts), clientes_files=files)
+    expected = [(number, 'a": 1.50,', f'[{number},{{"x":{number}}}]') for number in numbers]
+    assert bag(read_cep_json(spark, data_dir), "cep", "city", "state") == Counter(expected)
+    assert bag(read_clientes_json(spark, data_dir), "cep", "cidade", "estado") == Counter(expected * 2)
 
 
 @pytest.mark.parametrize(
