@@ -18,18 +18,20 @@ from pyspark.sql import functions as F
 
 from armazem.functions import json_text
 from armazem.functions.times import compact_text, iso_text
-from armazem.schemas import API_RESPONSE, POSTAL, POSTAL_ANSWER, Fields
+from armazem.functions.values import parse_as
+from armazem.schemas import API_RESPONSE, POSTAL, Fields
 from armazem.session import side_by_side
 from armazem.sources.calls import check_responses, read_responses
 from armazem.sources.raw_area import LANDED_FOLDER
+from armazem.sources.views import once
 from armazem.storage import datasets, folders
 
 log = logging.getLogger(__name__)
 
 DEAD_LETTER: Fields = API_RESPONSE | {"reason": "string", "error": "string"}
-RECEIPT: Fields = API_RESPONSE | {"reason": "string"} | POSTAL_ANSWER | {"document": "string"}
+RECEIPT: Fields = API_RESPONSE | {"reason": "string", "document": "string"}
 
-# Postal files are read whole, so a landed file must stay far below a task's memory.
+# The catalog's raw views read a file whole, so a landed file should stay far below a task's memory.
 DOCUMENTS_PER_FILE = 100_000
 
 # Copies of a call share its time, which confines the search for earlier copies to a batch's own period.
@@ -37,13 +39,12 @@ _CALL = ["called_at", "request_id"]
 
 
 def to_receipts(responses: DataFrame) -> DataFrame:
-    """Each call once: if accepted with its document and declared fields, if not with its body and reason."""
+    """Each call once: if accepted with its document, if not with its body and reason."""
     accepted = F.col("reason").isNull()
     document = F.expr(json_text.with_string_field("body", "object", "fetched_at", "fetch_time"))
     return (
         check_responses(responses)
         .withColumn("fetch_time", iso_text(F.col("called_at")))
-        .withColumns({name: F.expr(json_text.field_text("object", name)) for name in POSTAL_ANSWER})
         .withColumns({"document": F.when(accepted, document), "body": F.when(~accepted, F.col("body"))})
         .select(*RECEIPT)
         .distinct()
@@ -87,15 +88,23 @@ class Landing:
         log.info("rejected calls and their errors are in %s", self.dead_letters_path)
 
     def documents(self) -> DataFrame:
-        """The documents that are in the landing folder, each with its call, its name and its declared fields."""
-        last = self._last_batch()
-        published = last if folders.exists(self.spark, f"{self.documents_path}/batch={last}") else last - 1
-        file_key = F.concat(F.lit(f"{POSTAL.raw_folder}/cep_data_"), compact_text(F.col("called_at")), F.lit(".json"))
+        """The documents as read from the landing folder, with their declared fields and the calls that brought them."""
+        digest = F.sha2("document", 256).alias("digest")
+        calls = datasets.read(self.spark, self.receipts_path, RECEIPT).where("reason IS NULL").select("request_id", digest)
+        landed = datasets.empty(self.spark, {"document": "string"})
+        if folders.exists(self.spark, self.documents_path):
+            landed = self.spark.read.text(self.documents_path, lineSep="\n", recursiveFileLookup=True).toDF("document")
+        fields = {
+            name: parse_as(F.expr(json_text.field_text("object", name)), kind) for name, kind in POSTAL.fields.items()
+        }
+        file_key = F.format_string(f"{POSTAL.raw_folder}/cep_data_%s.json", compact_text(F.col("fetched_at")))
         return (
-            datasets.read(self.spark, self.receipts_path, RECEIPT | {"batch": "int"})
-            .where(F.col("reason").isNull() & (F.col("batch") <= published))
-            .withColumns({"file_key": file_key, "fetched_at": F.col("called_at")})
-            .select("request_id", "file_key", *POSTAL.fields, "document")
+            landed.selectExpr("document", f"{once(json_text.parse_object('document'))} AS object")
+            .withColumns(fields)
+            .select(*fields, "document", digest)
+            .distinct()
+            .join(calls, "digest")
+            .select("request_id", file_key.alias("file_key"), *fields, "document")
         )
 
     def dead_letters(self) -> DataFrame:

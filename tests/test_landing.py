@@ -6,6 +6,7 @@ import pytest
 from armazem.jobs.landing import Landing, api_dead_letters, land_api_responses
 from armazem.jobs.sql import LANDED_FIELDS
 from armazem.sources.readers import read_cep_json
+from armazem.streaming.api import ContinuousLanding, stream_land_api_responses
 from tests.shop import RESPONSES
 from tests.support import assert_matches_sql, bag, frame, run_sql, write_tables
 
@@ -25,7 +26,7 @@ def test_each_accepted_body_lands_whole_with_its_fetch_time(spark, request, tmp_
     for row in landed.collect():
         call = calls[row.request_id]
         stamp = {"fetched_at": call["called_at"].isoformat(timespec="microseconds")}
-        assert json.loads(row.document) == json.loads(call["body"]) | stamp
+        assert json.loads(row.document, parse_float=str) == json.loads(call["body"], parse_float=str) | stamp
 
 
 def test_documents_are_unescaped_json_lines_and_share_a_second_without_loss(spark, tmp_path):
@@ -39,6 +40,23 @@ def test_documents_are_unescaped_json_lines_and_share_a_second_without_loss(spar
     assert read_cep_json(spark, str(tmp_path)).count() == 2
 
 
+@pytest.mark.parametrize("job", [land_api_responses, stream_land_api_responses])
+def test_numbers_land_as_they_were_written(spark, tmp_path, job):
+    fields = '"cep":13010111.0,"big":1e400,"geo":{"a":[1.10,"%s"],"lat":-23.550520123456789012}'
+    body = '{"fetched_at":1.5,' + fields % "\\ud83e\\uddf9" + "}"
+    data_dir = write_tables(tmp_path / "data", api_responses=[(*RESPONSES[0][:-1], body)])
+    assert bag(job(spark, data_dir, f"{tmp_path}/raw"), "cep") == {("13010111.0",): 1}
+    assert landed_lines(tmp_path / "raw") == ["{" + fields % "🧹" + ',"fetched_at":"2025-03-09T02:30:00.000000"}']
+
+
+def test_the_stream_reports_what_the_landed_files_hold(spark, tmp_path):
+    job = ContinuousLanding(spark, f"{tmp_path}/raw")
+    assert job.catch_up(write_tables(tmp_path / "data", api_responses=RESPONSES)).count() == 5
+    for file in tmp_path.glob("raw/api_data/**/part-*"):
+        file.unlink()
+    assert bag(job.result(), "destination") == {("dead_letter",): 3}
+
+
 def test_a_body_with_very_many_fields_lands_whole(spark, tmp_path):
     fields = {f"field{number}": "é" for number in range(20_000)}
     data_dir = write_tables(tmp_path, api_responses=[(*RESPONSES[0][:-1], json.dumps(fields))])
