@@ -34,14 +34,17 @@ def discover_fields(source: Source, entries: DataFrame) -> DataFrame:
     )
 
 
-def assign_columns(field_names: Iterable[str], existing: Collection[str]) -> dict[str, str]:
+def assign_columns(
+    field_names: Iterable[str], existing: Collection[str], reserved: Collection[str] = ()
+) -> dict[str, str]:
     """The column of each field, in a table that already has the ``existing`` columns.
 
-    A field keeps its name unless a catalog could not hold it: catalogs ignore case and reject some
-    punctuation. It then gets a plain name ending in a digest of the original, the same in every load.
+    A field keeps its name unless that is ``reserved`` or a catalog could not hold it: catalogs ignore case and reject
+    some punctuation. It then gets a plain name ending in a digest of the original, the same in every load.
     """
     columns: dict[str, str] = {}
-    taken = {name.lower() for name in existing}
+    taken = {name.lower() for name in [*existing, *reserved]}
+    existing = set(existing).difference(reserved)
     for name in field_names:
         digest = hashlib.sha256(name.encode()).hexdigest()[:8]
         stand_in = f"{re.sub('[^a-z0-9]+', '_', name.lower())[:40]}_{digest}"

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armazem.catalog.column_names import assign_columns, csv_headers
+from armazem.catalog.column_names import assign_columns
 from armazem.catalog.database import Database
 from armazem.functions.times import periods
 from armazem.schemas import SALE, SALES, Fields, quote_name
@@ -20,18 +20,17 @@ CHANGE: Fields = {"column_name": "string", "header_name": "string", "change": "s
 # Sales channel and number of instalments: optional columns that readers of the table ask for.
 OPTIONAL_COLUMNS = ("canal", "parcelas")
 
-MAX_COLUMNS = 10_000
 
-
-def _count_headers(entries: DataFrame) -> tuple[int, Counter[str]]:
-    """The number of files, and of those that hold each name. Far too many names mean broken input."""
-    # No header name is empty, which leaves the empty name free to count the files.
-    names = csv_headers(entries).select(F.explode(F.array_append("names", "")).alias("name"))
-    counted = names.groupBy("name").count().orderBy("name").take(MAX_COLUMNS + 1)
-    if len(counted) > MAX_COLUMNS:
-        raise ValueError(f"the headers hold {MAX_COLUMNS} different names or more, too many for a table")
-    holders = Counter(dict(counted))
-    return holders.pop("", 0), holders
+def _count_headers(entries: DataFrame) -> tuple[int, Counter[str], set[str]]:
+    """The number of files, the number that hold each name, and the names that any line stands under."""
+    headers = entries.groupBy("header").agg(
+        F.count_if(F.col("line_no") == 1).alias("files"), F.expr("some(line_no > 1 AND raw_text <> '')").alias("used")
+    )
+    # No field's name is empty, which leaves the empty name free to count the files.
+    names = headers.selectExpr("explode(array_union(coalesce(header, array()), array(''))) AS name", "files", "used")
+    counted = names.groupBy("name").agg(F.sum("files"), F.some("used")).collect()
+    holders = Counter({name: files for name, files, _ in counted})
+    return holders.pop("", 0), holders, {name for name, _, used in counted if used}
 
 
 class EvolvingSales:
@@ -48,14 +47,17 @@ class EvolvingSales:
         database.register(self.table, self.path, SALE | {LOAD: "int"}, LOAD)
 
     def load(self, load_no: int, entries: DataFrame) -> None:
-        """Add the good records among the entries of CSV files as one load. Repeating a load replaces it."""
-        files, holders = _count_headers(entries)
-        columns = assign_columns(sorted(holders.keys() - {LOAD}), self.database.columns(self.table))
+        """Add the good records among the entries of CSV files as one load. Repeating a load replaces it.
+
+        A file without line ends is one huge header. Its names become columns too, but cost the rows nothing.
+        """
+        files, holders, used = _count_headers(entries)
+        columns = assign_columns(sorted(holders), self.database.columns(self.table), reserved=[LOAD])
         extras = {name: column for name, column in columns.items() if name not in SALE}
 
         self._log_changes(load_no, columns, holders, files)
         self.database.add_columns(self.table, dict.fromkeys(extras.values(), "string"))
-        picks = [f"{field_text_sql(SALES, name)} AS {quote_name(column)}" for name, column in extras.items()]
+        picks = [f"{field_text_sql(SALES, name)} AS {quote_name(extras[name])}" for name in extras if name in used]
         records = good_records(parse_records(SALES, entries)).selectExpr(*SALE, *picks)
         datasets.replace(records, folders.partition_folder(self.path, LOAD, str(load_no)))
         self.database.refresh(self.table)
@@ -65,7 +67,7 @@ class EvolvingSales:
         table = self.database.table(self.table)
         further = [
             (table[column] if column in table.columns else F.lit(None).cast("string")).alias(name)
-            for name, column in assign_columns(optional, table.columns).items()
+            for name, column in assign_columns(optional, table.columns, reserved=[LOAD]).items()
         ]
         return table.select(LOAD, *SALE, *further)
 

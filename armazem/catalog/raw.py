@@ -14,44 +14,42 @@ from armazem.sources.raw_area import RawArea, files_sql
 from armazem.sources.records import field_text_sql, untyped_records_sql
 from armazem.storage import datasets, folders
 
-# So many of the commonest fields get a column of their own. Broken input can bring new names without end.
-VIEW_COLUMNS = 500
 ALL_FIELDS = "all_fields"
 
 
-def register_raw(area: RawArea, source: Source, field_names: list[str], database: Database) -> None:
-    """Register a source's files, and over them a view named after its folder with one row per record.
+def register_raw(area: RawArea, source: Source, field_names: list[str], database: Database) -> dict[str, str]:
+    """Register a source's files, and over them a view named after its folder. Returns each field's column there.
 
     A CSV or JSON table would assume one column order and one layout for all files; the view reads each
-    file, whole, by its own. Its columns are text, so that a value which does not fit its type can be seen.
-    The last, ``all_fields``, lists every field of the record, whether or not it has a column.
+    file, whole, by its own. It has a row per record and a column per field, as text, so that a value which does
+    not fit its type can be seen. The last column, ``all_fields``, lists a record's fields under their exact names.
     """
     relations = {}
     for form, place in area.locations(source).items():
         table = f"{source.raw_folder}_{form}_files"
         database.register(table, place.path, place.fields, file_format=place.format, options=place.options)
         relations[form] = database.full_name(table)
-    if relations:
-        own_column = [name for name in field_names if name != ALL_FIELDS]
-        columns = assign_columns([*source.fields, *own_column], [*source.fields, ALL_FIELDS])
-        picks = [f"{field_text_sql(source, name)} AS {quote_name(column)}" for name, column in columns.items()]
-        picks.append(f"zip_with(names, texts, (name, text) -> struct(name, text)) AS {ALL_FIELDS}")
-        entries = entries_sql(source, f"({files_sql(**relations)})")
-        records = untyped_records_sql(source, f"({entries})")
-        query = f"SELECT {', '.join(picks)} FROM ({records}) WHERE texts IS NOT NULL"
-        database.register_view(source.raw_folder, query)
+    if not relations:
+        return {}
+    columns = assign_columns([*source.fields, *field_names], source.fields, reserved=[ALL_FIELDS])
+    picks = [f"{field_text_sql(source, name)} AS {quote_name(column)}" for name, column in columns.items()]
+    picks.append(f"zip_with(names, texts, (name, text) -> struct(name, text)) AS {ALL_FIELDS}")
+    entries = entries_sql(source, f"({files_sql(**relations)})")
+    records = untyped_records_sql(source, f"({entries})")
+    database.register_view(source.raw_folder, f"SELECT {', '.join(picks)} FROM ({records}) WHERE texts IS NOT NULL")
+    return columns
 
 
 def crawl(area: RawArea, source: Source, database: Database, report_dir: str) -> DataFrame:
     """Discover the fields of all of a source's files, register it, and store and return the findings."""
     discovered = datasets.store(discover_fields(source, area.entries(source)), f"{report_dir}/{source.dataset}")
-    commonest = discovered.orderBy(F.desc("file_count"), "column_name").take(VIEW_COLUMNS)
-    register_raw(area, source, sorted(found.column_name for found in commonest), database)
-    return discovered.select(
-        F.lit(source.raw_folder).alias("table_name"),
-        "*",
-        F.col("column_name").isin(*source.fields).alias("declared"),
-        F.lit("string").alias("data_type"),
+    names = sorted(name for [name] in discovered.select("column_name").collect())
+    columns = register_raw(area, source, names, database)
+    registered = database.columns(source.raw_folder) if columns else {}
+    types = [(name, name in source.fields, registered[column]) for name, column in columns.items()]
+    described = {"column_name": "string", "declared": "boolean", "data_type": "string"}
+    return discovered.join(datasets.literal_rows(area.spark, types, described), "column_name").select(
+        F.lit(source.raw_folder).alias("table_name"), "*"
     )
 
 

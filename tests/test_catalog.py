@@ -10,7 +10,7 @@ from armazem.catalog.database import Database
 from armazem.catalog.evolution import EvolvingSales
 from armazem.catalog.partitions import PartitionCrawler
 from armazem.catalog.processed import catalog_processed_tables, describe_tables, register_processed
-from armazem.catalog.raw import VIEW_COLUMNS, catalog_raw_tables
+from armazem.catalog.raw import catalog_raw_tables
 from armazem.catalog.results import RESULT_FORMATS, ResultStore
 from armazem.schemas import SALES
 from armazem.storage import datasets
@@ -85,12 +85,12 @@ def test_a_table_gains_any_column_and_only_logs_those_that_files_lack(spark, dat
 
     rows = {row.id: row for row in database.table(sales.table).collect()}
     assert {value for value in rows[1] if value is not None} == {1, "01"}
-    assert {value for value in rows[2] if value is not None} == {2, "x", "pix", "y"}
+    assert {value for value in rows[2] if value is not None} == {2, "x", "pix", "y", "z"}
     assert rows[2]["Forma de Pagamento"] == "pix"
     assert bag(sales.read("canal"), "load_no", "canal") == Counter([(1, None), (2, None)])
     assert all(file.stat().st_mtime_ns == written for file, written in first_files.items())
     changes = bag(sales.changes(), "load_no", "header_name", "change", "files")
-    assert changes[2, "ID", "added", 1] == changes[2, "cep", "lacking", 1] == 1
+    assert changes[2, "ID", "added", 1] == changes[2, "load_no", "added", 1] == changes[2, "cep", "lacking", 1] == 1
     assert not any(header == "cep" for load, header, *_ in changes if load == 1)
 
 
@@ -102,14 +102,23 @@ def test_a_column_is_found_under_its_exact_name_though_another_spelling_came_fir
     assert bag(sales.read("canal"), "id", "canal") == Counter([(1, None), (2, "site")])
 
 
-def test_fields_too_many_for_columns_are_still_listed_and_readable(spark, database, tmp_path):
-    documents = [json.dumps({"cep": "01234000", f"field{number}": number}) for number in range(VIEW_COLUMNS + 20)]
+def test_each_of_very_many_fields_gets_a_column(spark, database, tmp_path):
+    documents = [json.dumps({"cep": "01234000", f"field{number}": number}) for number in range(520)]
     raw = write_tables(tmp_path / "raw", cep_files=raw_files(*documents))
     assert catalog_raw_tables(spark, raw, f"{tmp_path}/out", database.name).count() == len(documents) + 1
+    assert database.columns("api_data").keys() > {f"field{number}" for number in range(520)}
+    assert bag(database.sql("SELECT field99 FROM api_data")) == {("99",): 1, (None,): 519}
     fields = database.sql("SELECT inline(all_fields) FROM api_data").where("name <> 'cep'")
     assert bag(fields) == Counter((f"field{number}", str(number)) for number in range(len(documents)))
 
 
+def test_a_file_that_is_one_huge_header_does_not_fail_its_load(spark, database, tmp_path):
+    sales = EvolvingSales(database, str(tmp_path))
+    # The second file has lost its line ends on purpose.
+    sales.load(1, raw_entries(spark, SALES, "id,canal\n1,loja\n", ",".join(f"v{number}" for number in range(10_001))))
+    assert bag(sales.read("canal", "v10000"), "id", "canal", "v10000") == {(1, "loja", None): 1}
+
+
 def test_a_field_gets_the_same_column_in_every_load():
     first = assign_columns(["Canal", "canal", "a,b"], ["id"])
     assert len({column.lower() for column in first.values()}) == 3
