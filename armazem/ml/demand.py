@@ -18,8 +18,8 @@ HORIZON_WEEKS = 4
 _DECAYS = (0.6, 0.75, 0.85, 0.92, 0.96, 0.99)
 # A product first sold days ago is not assumed to keep that pace.
 _MIN_WEEKS = 4
-# So many of a product's busiest days may be accidents, such as a file uploaded over and over.
-_SPIKE_DAYS = 3
+# A day with this many times the sales of every other day near it is an accident, such as a repeated upload.
+_ACCIDENT_FACTOR = 10
 
 
 def daily_counts(sales: DataFrame, cutoff: str) -> DataFrame:
@@ -29,15 +29,15 @@ def daily_counts(sales: DataFrame, cutoff: str) -> DataFrame:
     return dated.groupBy("produto", day).agg(F.count("*").alias("sold"))
 
 
-def without_spikes(history: DataFrame) -> DataFrame:
-    """The history with each product's busiest days lowered to the next busiest, or else to two sales.
+def without_accidents(history: DataFrame) -> DataFrame:
+    """The history with each lone day far above the product's own level counted as its busiest day nearby.
 
-    The window runs over daily counts, so it is as long as the calendar for even the largest product.
+    A surge that lasts two days is demand, and so is a day with nothing to compare it to. The windows run over
+    daily counts, so they are as long as the calendar for even the largest product.
     """
-    by_size = Window.partitionBy("produto").orderBy(F.desc("sold"))
-    all_days = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ceiling = F.greatest(F.nth_value("sold", _SPIKE_DAYS + 1).over(all_days), F.lit(2))
-    return history.withColumn("sold", F.least("sold", ceiling))
+    by_day, reach = Window.partitionBy("produto").orderBy("day"), 7 * HORIZON_WEEKS
+    nearby = F.greatest(*[F.max("sold").over(by_day.rangeBetween(*days)) for days in ((-reach, -1), (1, reach))])
+    return history.withColumn("sold", F.when(F.col("sold") > _ACCIDENT_FACTOR * nearby, nearby).otherwise(F.col("sold")))
 
 
 def _weekly_level(decay: float, before_day: int = 0) -> Column:
@@ -59,9 +59,8 @@ def choose_decay(history: DataFrame) -> float:
 
 
 def weekday_shares(history: DataFrame) -> list[float]:
-    """The share of a week's sales on each weekday, starting with the cutoff's, over the last year."""
-    last_year = history.where(F.col("day") >= -7 * 52)
-    sold = dict(last_year.groupBy(F.pmod("day", 7)).sum("sold").collect())
+    """The share of a week's sales on each weekday, starting with the cutoff's."""
+    sold = dict(history.groupBy(F.pmod("day", 7)).sum("sold").collect())
     return [(sold.get(weekday, 0) + 1) / (sum(sold.values()) + 7) for weekday in range(7)]
 
 
@@ -71,7 +70,7 @@ def forecast(counts: DataFrame) -> DataFrame:
     The baseline repeats the last week of the history.
     """
     history = counts.where("day < 0")
-    usual = datasets.materialize(without_spikes(history), "usual-counts")
+    usual = datasets.materialize(without_accidents(history), "usual-counts")
     levels = usual.groupBy("produto").agg(_weekly_level(choose_decay(usual)).alias("level"))
     ahead = levels.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(7 * HORIZON_WEEKS - 1))))
     actual = counts.where(F.col("day").between(0, 7 * HORIZON_WEEKS - 1)).withColumnRenamed("sold", "actual")

@@ -83,6 +83,15 @@ def test_one_day_of_repeated_uploads_does_not_move_a_forecast(spark, tmp_path):
     assert [row.forecast for row in forecasts] == pytest.approx([3] * 28)
 
 
+def test_a_new_best_seller_is_forecast_in_proportion_to_its_sales(spark, tmp_path):
+    days = [date.fromisoformat(HOLDOUT_START) - timedelta(back) for back in (1, 2, 3)]
+    sales = [{"produto": name, "data_venda": day, "uploaded_at": day} for day in days for name in "A" * 1000 + "B" * 10]
+    forecasts = forecast_product_demand(spark, write_tables(tmp_path, vendas=sales))
+    totals = dict(forecasts.groupBy("produto").sum("forecast").collect())
+    assert totals["A"] == pytest.approx(100 * totals["B"])
+    assert totals["A"] >= 3000
+
+
 @ANY_DATA
 def test_offers_are_new_to_the_customer_and_beat_popularity(spark, request, tmp_path, data):
     data_dir = request.getfixturevalue(data)
