@@ -61,18 +61,19 @@ def daily_usage(runs: DataFrame) -> DataFrame:
     )
 
 
-def skipped_slots(runs: DataFrame, hours: int = SCHEDULE_HOURS) -> DataFrame:
-    """The stretches between a job's first and last run in which it was due and did not start.
+def skipped_slots(runs: DataFrame, checked_at: str, hours: int = SCHEDULE_HOURS) -> DataFrame:
+    """The stretches since a job's first run in which it was due and did not start.
 
-    A retry is not a scheduled start. The window runs over slots, so it is as long as the calendar.
+    If it has not started again, ``resumed_at`` is null and the slots that ended by ``checked_at`` count. A retry is
+    not a scheduled start. The window runs over slots, so it is as long as the calendar.
     """
     scheduled = runs.where("previous_run_id IS NULL")
     slots = scheduled.select("job_name", F.window("started_on", f"{hours} hours").alias("slot")).distinct()
-    first_missed = F.lag("slot.end").over(Window.partitionBy("job_name").orderBy("slot.start"))
-    missed = seconds_between(F.col("first_missed_at"), F.col("resumed_at")) / (hours * 3600)
+    resumed = F.lead("slot.start").over(Window.partitionBy("job_name").orderBy("slot.start"))
+    idle = seconds_between(F.col("first_missed_at"), F.coalesce("resumed_at", instant(checked_at)))
     return (
-        slots.select("job_name", first_missed.alias("first_missed_at"), F.col("slot.start").alias("resumed_at"))
-        .withColumn("missed_runs", missed.cast("bigint"))
+        slots.select("job_name", F.col("slot.end").alias("first_missed_at"), resumed.alias("resumed_at"))
+        .withColumn("missed_runs", (idle / (hours * 3600)).cast("bigint"))
         .where("missed_runs > 0")
     )
 
@@ -139,9 +140,11 @@ def job_usage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_usage(read_table(spark, data_dir, "job_runs"))
 
 
-def missed_run_alerts(spark: SparkSession, data_dir: str, hours: int = SCHEDULE_HOURS) -> DataFrame:
+def missed_run_alerts(
+    spark: SparkSession, data_dir: str, checked_at: str = "2026-01-01T00:00:00", hours: int = SCHEDULE_HOURS
+) -> DataFrame:
     """Alert on the scheduled runs that never started, which no failure alert can see."""
-    return skipped_slots(read_table(spark, data_dir, "job_runs"), hours)
+    return skipped_slots(read_table(spark, data_dir, "job_runs"), checked_at, hours)
 
 
 def run_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:

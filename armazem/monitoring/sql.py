@@ -33,8 +33,9 @@ FROM (SELECT *, CASE WHEN completed_on >= started_on
 GROUP BY job_name, run_day"""
 
 SKIPPED_SLOTS = """
-SELECT job_name, lag(slot) OVER (PARTITION BY job_name ORDER BY slot) + INTERVAL 2 HOUR AS first_missed_at,
-       slot AS resumed_at, date_diff('hour', first_missed_at, resumed_at) // 2 AS missed_runs
+SELECT job_name, slot + INTERVAL 2 HOUR AS first_missed_at,
+       lead(slot) OVER (PARTITION BY job_name ORDER BY slot) AS resumed_at,
+       date_diff('hour', first_missed_at, coalesce(resumed_at, TIMESTAMP '2026-01-01')) // 2 AS missed_runs
 FROM (SELECT DISTINCT job_name, time_bucket(INTERVAL 2 HOUR, started_on) AS slot
       FROM job_runs WHERE previous_run_id IS NULL)
 QUALIFY missed_runs > 0"""

@@ -1,13 +1,14 @@
 """What comparing sets of rows cannot show: the order of the reports and the shape of their plans."""
 
 import re
+from datetime import datetime
 
 import pytest
 
 from armazem.registry import JOBS
 from armazem.schemas import SALE
 from armazem.sources.tables import read_table
-from tests.support import bag, final_plan, sample_dir
+from tests.support import bag, final_plan, sample_dir, write_tables
 
 
 @pytest.mark.parametrize(
@@ -70,3 +71,12 @@ def test_top_reports_do_not_sort_everything(spark, sample, name):
 def test_a_filter_on_the_unified_view_scans_one_source(spark, sample):
     JOBS["unified_source_view"](spark, sample)
     assert final_plan(spark.sql("SELECT * FROM unified_sources WHERE source = 'api_cep'")).count("FileScan") == 1
+
+
+def test_a_job_that_stopped_for_good_raises_an_alert(spark, tmp_path):
+    starts = [("stopped", 0), ("stopped", 4), ("alive", 20), ("alive", 22)]
+    runs = [{"job_name": name, "started_on": f"2025-12-31T{hour:02}:05"} for name, hour in starts]
+    assert bag(JOBS["missed_run_alerts"](spark, write_tables(tmp_path, job_runs=runs), "2026-01-01T01:59:00")) == {
+        ("stopped", datetime(2025, 12, 31, 2), datetime(2025, 12, 31, 4), 1): 1,
+        ("stopped", datetime(2025, 12, 31, 6), None, 9): 1,
+    }
