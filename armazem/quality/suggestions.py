@@ -29,6 +29,8 @@ _MAX_ALLOWED_VALUES = 50
 _RARE_SHARE = 0.002
 _KEY_DISTINCTNESS = 0.8
 _SKETCH_SIZE = 1000
+# Ranks are off by about a twentieth of a percent.
+_QUANTILE_SKETCH_SIZE = 8192
 
 
 class Candidate(NamedTuple):
@@ -61,10 +63,20 @@ def _facts(column: str, kind: str) -> Iterator[tuple[str, str, str]]:
         commonest = f"approx_top_k_estimate(approx_top_k_combine({{}}, {_SKETCH_SIZE}), {_MAX_ALLOWED_VALUES})"
         yield "top_values", f"approx_top_k_accumulate({column}, {_SKETCH_SIZE})", commonest
         yield "top_shapes", f"approx_top_k_accumulate({shape}, {_SKETCH_SIZE})", commonest
-    elif kind == "date" or kind.startswith("decimal"):
-        # The widest of the parts' ranges leaves out no more of the whole than each does of its part.
-        bounds = f"percentile_approx({column}, array(0.005, 0.995), {_SKETCH_SIZE})"
-        yield "bounds", bounds, "CAST(array(min({0}[0]), max({0}[1])) AS ARRAY<STRING>)"
+    elif kind == "date":
+        yield _bounds(f"unix_date({column})", "date_from_unix_date(CAST(bound AS INT))")
+    elif kind.startswith("decimal"):
+        units = 10 ** int(kind.rstrip(")").split(",")[1])
+        yield _bounds(f"try_cast({column} * {units} AS BIGINT)", f"CAST(CAST(bound AS DEC(20)) / {units} AS {kind})")
+
+
+def _bounds(whole_number: str, value_of_bound: str) -> tuple[str, str, str]:
+    """The range of all but the outermost half percents, from sketches that merge, so partitioning has no say."""
+    merged = f"kll_merge_agg_bigint({{0}}, {_QUANTILE_SKETCH_SIZE})"
+    quantiles = f"kll_sketch_get_quantile_bigint({merged}, array(0.005D, 0.995D))"
+    bounds = f"transform({quantiles}, bound -> CAST({value_of_bound} AS STRING))"
+    sketch = f"kll_sketch_agg_bigint({whole_number}, {_QUANTILE_SKETCH_SIZE})"
+    return "bounds", sketch, f"IF(kll_sketch_get_n_bigint({merged}) > 0, {bounds}, NULL)"
 
 
 def _sketch(rows: DataFrame) -> Row | None:

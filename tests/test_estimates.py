@@ -15,7 +15,7 @@ from armazem.quality.profiles import (
     frequent_values,
     history_tables,
 )
-from armazem.quality.suggestions import suggest_quality_rules, validate_new_uploads
+from armazem.quality.suggestions import find_candidates, suggest_quality_rules, validate_new_uploads
 from armazem.sources.sql import SALES_IN_FILES
 from tests.support import frame, raw_files, run_sql, sample_dir, write_tables
 
@@ -151,3 +151,10 @@ def test_validation_counts_the_true_failures_of_awkward_uploads(spark, awkward,
     [rows], [nulls] = columns(awkward, f"SELECT count(*), count(*) - count(id) FROM ({SALES_IN_FILES})")
     assert (rule.checked, rule.failed) == (rows, nulls)
     assert validate_new_uploads(spark, no_rows).isEmpty()
+
+
+@pytest.mark.parametrize("partitions", [1, 64])
+def test_a_suggested_range_does_not_depend_on_partitioning(spark, partitions):
+    amounts = spark.range(0, 100_000, 1, partitions).selectExpr("CAST(id / 100 AS DECIMAL(18,2)) AS valor")
+    [rule] = [found.rule for found in find_candidates("sales", {"sales": amounts}) if found.rule_kind == "range"]
+    assert list(map(float, rule.split()[2::2])) == pytest.approx([5, 995], abs=1)
