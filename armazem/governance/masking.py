@@ -20,12 +20,17 @@ _SHA256_BLOCK_BYTES = 64
 
 
 def hmac_sha256(text: Column, secret: str) -> Column:
-    """HMAC-SHA-256 (RFC 2104) in hexadecimal. A bare hash could be undone by hashing likely values."""
+    """HMAC-SHA-256 (RFC 2104) in hexadecimal. A bare hash could be undone by hashing likely values.
+
+    The key reaches the tasks as a row of data. As a literal it would be printed in plans and event logs.
+    """
     key = secret.encode()
     if len(key) > _SHA256_BLOCK_BYTES:
         key = hashlib.sha256(key).digest()
     key = key.ljust(_SHA256_BLOCK_BYTES, b"\0")
-    inner_key, outer_key = (F.lit(bytes(byte ^ pad for byte in key)) for pad in (0x36, 0x5C))
+    padded = [bytes(byte ^ pad for byte in key) for pad in (0x36, 0x5C)]
+    keys = SparkSession.active().createDataFrame([(padded,)], "keys array<binary>").scalar()
+    inner_key, outer_key = keys[0], keys[1]
     inner = F.unhex(F.sha2(F.concat(inner_key, text.cast("binary")), 256))
     return F.sha2(F.concat(outer_key, inner), 256)
 

@@ -36,3 +36,12 @@ def test_exports_can_be_linked_only_under_one_configured_key(spark, awkward, con
     assert tokens().isdisjoint(tokens())
     configure({SECRET_SETTING: "made-up key"})
     assert tokens() == tokens()
+
+
+def test_the_key_is_in_no_plan(spark, awkward):
+    key = b"made-up key"
+    masked = mask_customers(spark.read.parquet(f"{awkward}/clientes.parquet"), key.decode())
+    masked.collect()
+    plans = masked._jdf.queryExecution().toString().lower()
+    assert not any(bytes(byte ^ pad for byte in key).hex() in plans for pad in (0, 0x36, 0x5C))
+    assert key.decode() not in plans
