@@ -86,6 +86,7 @@ class Database:
         A name that already stands for another folder is an error, not something to take over.
         """
         location = folders.qualified(self.spark, path)
+        folders.settle(self.spark, location)
         if not folders.exists(self.spark, location):
             folders.make(self.spark, location)
         if self.has(table):

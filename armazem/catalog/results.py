@@ -82,7 +82,7 @@ class ResultStore:
 
     def fetch(self, execution_id: str) -> DataFrame:
         """The result of a successful execution, under the schema that it was saved with."""
-        execution = self.executions().where(F.col("execution_id") == execution_id).first()
+        execution = datasets.read(self.spark, self._entry(execution_id), EXECUTION).first()
         if not execution or execution.state != "SUCCEEDED":
             raise LookupError(f"no execution {execution_id} has left a result in {self.root}")
         schema, file_format = StructType.fromJson(json.loads(execution.result_schema)), execution.file_format
@@ -96,10 +96,13 @@ class ResultStore:
         """The folder of an execution's result."""
         return f"{self.root}/results/{execution_id}"
 
+    def _entry(self, execution_id: str) -> str:
+        return folders.partition_folder(self.log_path, "execution_id", execution_id)
+
     def _log(self, execution_id: str, *details: str | None) -> None:
         # A folder of its own lets reports run at the same time; appends to one folder would share its staging.
         rows = datasets.literal_rows(self.spark, [(execution_id, *details)], EXECUTION)
-        datasets.append(rows.drop("execution_id"), f"{self.log_path}/execution_id={execution_id}")
+        datasets.append(rows.drop("execution_id"), self._entry(execution_id))
 
 
 def register_data_folder(database: Database, data_dir: str) -> None:

@@ -1,6 +1,7 @@
 """Following links over any number of steps, in a number of passes that grows with its logarithm.
 
-Each pass is written to the shared folder, so plans stay short and a lost executor costs one pass at most.
+Each pass is written to the shared folder, so plans stay short and a lost executor costs one pass at most. Only the
+last is kept.
 """
 
 from functools import reduce
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from armazem.operators.joins import lookup_join
 from armazem.storage.datasets import materialize
+from armazem.storage.folders import scratch
 
 _JUMPS_PER_PASS = 3
 
@@ -20,6 +22,11 @@ def find_roots(links: DataFrame) -> DataFrame:
     Each node points at an ancestor and jumps along the pointers of others, which multiplies the distance
     covered by four in every pass. The links must have no cycles.
     """
+    with scratch(links.sparkSession, keep_last=True):
+        return _jump_to_roots(links)
+
+
+def _jump_to_roots(links: DataFrame) -> DataFrame:
     start = links.selectExpr("node", "parent AS root", "1L AS depth", "false AS settled")
     pointers = materialize(start, "roots")
     while True:
@@ -49,7 +56,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbour and the resulting trees shrink to their roots. Two passes at least halve the nodes that still
     have edges, and finished components drop out.
     """
-    edges = _proper_edges(edges)
+    with scratch(edges.sparkSession, keep_last=True):
+        return _shrink_to_roots(_proper_edges(edges))
+
+
+def _shrink_to_roots(edges: DataFrame) -> DataFrame:
     attachments = [edges.selectExpr("high AS node", "low AS parent").limit(0)]
     while not edges.isEmpty():
         roots = find_roots(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent")))

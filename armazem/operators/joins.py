@@ -5,16 +5,23 @@ both sides are shuffled, with their hot keys salted.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from armazem.functions.times import whole_seconds
 from armazem.operators.salting import HotKeys, fits_broadcast
+from armazem.schemas import quote_name
 
 # Widths of the time cells of an interval join: a minute, then eight times more, up to millennia.
 _CELL_SECONDS = [60 * 8**level for level in range(12)]
+# Gaps in a batch's ids are looked for among this many equal cells, and this many ranges go to a scan.
+_RANGE_CELLS, _MAX_RANGES = 4096, 24
 
 
 def _check_key_types(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> None:
@@ -77,14 +84,28 @@ def not_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     return _filter_by_keys(rows, other, keys, "left_anti")
 
 
+def _stretches(batch: DataFrame, column: str, span: int) -> list[tuple[int, int]]:
+    """A few ranges of whole numbers that cover the batch's values and leave out the widest gaps between them."""
+    cell = F.expr(f"{quote_name(column)} div {span // _RANGE_CELLS + 1}")
+    cells = batch.dropna(subset=column).groupBy(cell).agg(F.min(column), F.max(column)).collect()
+    lows, highs = zip(*sorted(cell[1:] for cell in cells))
+    widest = sorted(range(1, len(lows)), key=lambda at: highs[at - 1] - lows[at])[: _MAX_RANGES - 1]
+    return [(lows[first], highs[end - 1]) for first, end in pairwise([0, *sorted(widest), len(lows)])]
+
+
 def within_range_of(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """The part of a long history that can match a batch in ``column``.
 
-    The batch's least and greatest value become literals, which Parquet uses to skip the rest unread.
+    The batch's range of values becomes literals, which Parquet uses to skip the rest unread. Whole numbers are
+    taken as several ranges, so that one old id among new ones does not bring in all that lie between.
     """
-    bounds = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    low, high = (F.lit(bound).cast(batch.schema[column].dataType) for bound in bounds)
-    return history.where(F.col(column).between(low, high) | F.col(column).isNull())
+    kind = batch.schema[column].dataType
+    ranges = [batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()]
+    [(low, high)] = ranges
+    if isinstance(kind, IntegralType) and low and int(high) - int(low) > _MAX_RANGES:
+        ranges = _stretches(batch, column, int(high) - int(low))
+    covered = [F.col(column).between(*(F.lit(bound).cast(kind) for bound in bounds)) for bounds in ranges]
+    return history.where(reduce(or_, covered, F.col(column).isNull()))
 
 
 def join_as_of_day(

@@ -33,6 +33,7 @@ POSTAL_ANSWER: Fields = {"cep": "string", "address": "string", "city": "string",
 SNAPSHOT: Fields = POSTAL_ANSWER | {"fetched_at": "timestamp_ntz"}
 UPLOAD: Fields = {"uploaded_at": "timestamp_ntz"}
 STAMPS: Fields = {"source": "string", "processed_at": "string"}
+UNDECLARED: Fields = {"extra": "map<string,string>", "extra_nested": "array<string>"}
 FILE_ORIGIN: Fields = {"file_id": "bigint", "file_name": "string"} | UPLOAD
 FILE_KEY = ["file_id", "file_name"]
 RAW_FILE: Fields = FILE_ORIGIN | {"file_text": "string"}

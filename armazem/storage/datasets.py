@@ -14,11 +14,10 @@ from armazem.storage import folders
 
 # Less work than this is done sooner than another task is started for it.
 _BYTES_WORTH_A_TASK = 256 * 2**10
-_ROWS_WORTH_A_TASK = 20_000
+_FILES_WORTH_A_TASK = 500
 
-# Spark's default split of a file, and about as many of the lake's rows as fill one.
+# Spark's default split of a file.
 _SPLIT_BYTES = 128 * 2**20
-_ROWS_PER_FILE = 5_000_000
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], fields: Fields) -> DataFrame:
@@ -34,6 +33,7 @@ def empty(spark: SparkSession, fields: Fields) -> DataFrame:
 
 def read(spark: SparkSession, path: str, fields: Fields) -> DataFrame:
     """A dataset under its declared fields; one that was never written has no rows."""
+    path = folders.current(spark, path)
     if not folders.exists(spark, path):
         return empty(spark, fields)
     return spark.read.schema(ddl(fields)).parquet(path).select(*fields)
@@ -51,10 +51,12 @@ def spread_for_parsing(scan: DataFrame, path: str) -> DataFrame:
     return scan.repartition(cores) if leaves_cores_idle and size > files * _BYTES_WORTH_A_TASK else scan
 
 
-def in_large_files(rows: DataFrame, count: int) -> DataFrame:
-    """About ``count`` cached rows, merged without a shuffle into partitions that are each worth a file."""
-    busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, count // _ROWS_WORTH_A_TASK)
-    return rows.coalesce(max(1, busy_cores, count // _ROWS_PER_FILE))
+def in_large_files(rows: DataFrame, inputs: Iterable[str]) -> DataFrame:
+    """Rows read from the ``inputs``, merged without a shuffle into partitions that are each worth a file."""
+    sizes = [folders.files_and_bytes(rows.sparkSession, path) for path in inputs]
+    tasks = sum(files // _FILES_WORTH_A_TASK + size // _BYTES_WORTH_A_TASK for files, size in sizes)
+    busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, tasks)
+    return rows.coalesce(max(1, busy_cores, tasks * _BYTES_WORTH_A_TASK // _SPLIT_BYTES))
 
 
 def _clustered(rows: DataFrame, partition_by: str) -> DataFrame:
@@ -88,6 +90,7 @@ def store(rows: DataFrame, path: str, partition_by: str | None = None, rebalance
 
 def append(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Add the rows to a dataset without touching its files."""
+    folders.settle(rows.sparkSession, path)
     _writer(rows, partition_by).mode("append").parquet(path)
 
 
@@ -111,7 +114,9 @@ def append_new(rows: DataFrame, path: str, keys: Sequence[str], partition_by: st
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into the shared folder. The copy has no lineage and outlives any executor."""
-    return store(rows, folders.work_folder(rows.sparkSession, purpose))
+    path = folders.intermediate_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def measured(summary: DataFrame, purpose: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Folder operations through Hadoop's file system API, so that paths may be local, HDFS or object storage.
 
-Nothing here or elsewhere in the library deletes a file.
+The library deletes nothing but intermediate tables, and those only in the call that made them: see :func:`scratch`.
 """
 
 import tempfile
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from datetime import UTC, datetime
 from functools import lru_cache
 from urllib.parse import quote, unquote
@@ -17,6 +18,10 @@ COMPLETE = "_COMPLETE"
 # Readers skip folders whose name starts with an underscore.
 REPLACED = "_replaced"
 
+_SHELF_TIME = "%Y%m%dT%H%M%S%f"
+_INCOMING, _PREVIOUS = "incoming", "previous-"
+_intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
+
 
 @lru_cache(maxsize=1)
 def _hadoop(spark: SparkSession):
@@ -65,6 +70,42 @@ def move(spark: SparkSession, path: str, target: str) -> None:
         raise OSError(f"could not move {path} to {target}")
 
 
+def shelves(spark: SparkSession, folder: str) -> list[str]:
+    """The places where what was replaced in a folder is kept, newest first."""
+    return [f"{folder}/{REPLACED}/{name}" for name in sorted(children(spark, f"{folder}/{REPLACED}"), reverse=True)]
+
+
+def shelved_at(shelf: str) -> datetime:
+    """When the replacement on a shelf began, in UTC."""
+    return datetime.strptime(shelf.rsplit("/", 1)[1].split("-")[0].ljust(21, "0"), _SHELF_TIME)
+
+
+def is_half_swapped(spark: SparkSession, shelf: str) -> bool:
+    """Whether a replacement stopped after taking the old content away, and the shelf still holds the new."""
+    return len(held := children(spark, shelf)) > 1 and _INCOMING in held
+
+
+def predecessors(spark: SparkSession, path: str) -> list[str]:
+    """The kept earlier contents of a path, newest first."""
+    parent, name = qualified(spark, path).rsplit("/", 1)
+    return [kept for shelf in shelves(spark, parent) if exists(spark, kept := f"{shelf}/{_PREVIOUS}{name}")]
+
+
+def current(spark: SparkSession, path: str) -> str:
+    """Where a path's content is: at the path, unless a replacement is between its two moves or stopped there."""
+    if not exists(spark, path):
+        for kept in predecessors(spark, path)[:1]:
+            if is_half_swapped(spark, shelf := kept.rsplit("/", 1)[0]):
+                return f"{shelf}/{_INCOMING}"
+    return path
+
+
+def settle(spark: SparkSession, path: str) -> None:
+    """Finish a replacement that stopped between its two moves. Writers do so before anything else."""
+    if (content := current(spark, path)) != path:
+        move(spark, content, path)
+
+
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """An unused path to write to, whose content is at ``path`` once the block has ended without an error.
@@ -73,14 +114,15 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     job runs, and for good if it fails. Here the earlier content stays in place until the new one is
     whole, and is then kept under ``_replaced/<time>/`` beside it, from where it can be restored.
     """
+    settle(spark, path)
     if not exists(spark, path):
         yield path
         return
     parent, name = qualified(spark, path).rsplit("/", 1)
-    shelf = f"{parent}/{REPLACED}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
-    yield f"{shelf}/incoming"
-    move(spark, path, f"{shelf}/previous-{name}")
-    move(spark, f"{shelf}/incoming", path)
+    shelf = f"{parent}/{REPLACED}/{datetime.now(UTC):{_SHELF_TIME}}-{uuid4().hex[:8]}"
+    yield f"{shelf}/{_INCOMING}"
+    move(spark, path, f"{shelf}/{_PREVIOUS}{name}")
+    move(spark, f"{shelf}/{_INCOMING}", path)
     spark.catalog.refreshByPath(path)
 
 
@@ -97,6 +139,26 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(resolved)]
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders directly in a folder."""
+    file_system, resolved = _resolve(spark, path)
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(resolved) if entry.isDirectory())
+
+
+def modified_millis(spark: SparkSession, uri: str) -> int:
+    """When the file at a percent-encoded URI was last written, in milliseconds since 1970."""
+    file_system, resolved = _resolve(spark, unquote(uri))
+    return file_system.getFileStatus(resolved).getModificationTime()
+
+
+def modified_at(spark: SparkSession, folder: str) -> datetime:
+    """When the newest thing directly in a folder was written, in UTC. Object stores keep no time for folders."""
+    file_system, resolved = _resolve(spark, folder)
+    entries = list(file_system.listStatus(resolved)) or [file_system.getFileStatus(resolved)]
+    millis = max(entry.getModificationTime() for entry in entries)
+    return datetime.fromtimestamp(millis / 1000, UTC).replace(tzinfo=None)
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values of the ``column=value`` folders in a folder, sorted as text."""
     prefix = f"{column}="
@@ -139,3 +201,31 @@ def shared_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path under the shared root that nothing has used before."""
     return f"{shared_root(spark)}/armazem/{purpose}-{uuid4().hex}"
+
+
+def intermediate_folder(spark: SparkSession, purpose: str) -> str:
+    """A :func:`work_folder` that the enclosing :func:`scratch` block, if there is one, removes when it ends."""
+    path = work_folder(spark, purpose)
+    if (made := _intermediates.get()) is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def scratch(spark: SparkSession, keep_last: bool = False) -> Iterator[None]:
+    """Remove the intermediate folders that the block made, so nothing computed from them may outlive it.
+
+    With ``keep_last`` the last of them, which holds the block's result, passes to the enclosing block instead.
+    """
+    enclosing, made = _intermediates.get(), []
+    token = _intermediates.set(made)
+    try:
+        yield
+    finally:
+        _intermediates.reset(token)
+        result = [made.pop()] if keep_last and made else []
+        if enclosing is not None:
+            enclosing += result
+        for path in made:
+            file_system, resolved = _resolve(spark, path)
+            file_system.delete(resolved, True)

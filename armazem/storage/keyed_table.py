@@ -12,7 +12,7 @@ from armazem.storage import datasets, folders
 
 REMOVED = "removed"
 
-_BASE, _CHANGES = "_BASE", "_CHANGES"
+_BASE, _ALL_CHANGES, _CHANGES = "_BASE", "_ALL_CHANGES", "_CHANGES"
 
 
 class KeyedTable:
@@ -20,7 +20,8 @@ class KeyedTable:
 
     Corrections are scattered over all keys, so rewriting the touched partitions would rewrite nearly
     everything. Instead each load writes the rows it replaces to ``load=<n>/``, and readers lay them
-    over the last full copy. After ``max_changes`` such loads the next one writes a full copy again.
+    over the last full copy. After ``max_changes`` such loads the next one gathers all the changes,
+    and writes a full copy again only if they have grown to a quarter of its size.
 
     A load counts once its marker file exists. An interrupted load is invisible and can be repeated,
     and repeating a finished one does nothing. There must be one writer at a time. Null is a key like
@@ -63,16 +64,21 @@ class KeyedTable:
         removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
         typed = [F.col(name).cast(kind) for name, kind in self.fields.items()]
         rows = rows.select(*typed, removed.alias(REMOVED))
-        fold = len(loads) > self.max_changes
-        if fold:
-            kept = not_matching(self.read(), rows, self.keys).withColumn(REMOVED, F.lit(False))
-            rows = kept.unionByName(rows.where(~F.col(REMOVED)))
+        marker = _CHANGES if loads else _BASE
+        if len(loads) > self.max_changes:
+            base_bytes, *change_bytes = (folders.files_and_bytes(self.spark, self._folder(n))[1] for n in loads)
+            if 4 * sum(change_bytes) < base_bytes:
+                marker, changes = _ALL_CHANGES, self._newest(self._scan(loads[1:])).drop("load")
+                rows = not_matching(changes, rows, self.keys).unionByName(rows)
+            else:
+                marker, kept = _BASE, not_matching(self.read(), rows, self.keys).withColumn(REMOVED, F.lit(False))
+                rows = kept.unionByName(rows.where(~F.col(REMOVED)))
         if loads:
             # Cached changes come in as many pieces as there are shuffle partitions, however few they are.
             rows = rows.hint("rebalance")
         # Sorted files let a lookup skip the pages outside its range of keys.
         datasets.replace(rows.sortWithinPartitions(*self.keys), self._folder(load))
-        folders.mark(self.spark, self._folder(load), _BASE if fold or not loads else _CHANGES)
+        folders.mark(self.spark, self._folder(load), marker)
 
     def merge(self, load: int, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Commit ``combine(rows, stored)``, where ``stored`` are the current rows of the same keys."""
@@ -93,9 +99,9 @@ class KeyedTable:
         return increments.unionByName(stored).groupBy(*self.keys).agg(*sums)
 
     def superseded_folders(self) -> list[str]:
-        """The folders from before the last full copy, which no new reader needs."""
-        first_live = min(self._live_loads(), default=-1)
-        return [self._folder(load) for load in self._written_loads() if load < first_live]
+        """The folders whose rows a later load has taken over, which no new reader needs."""
+        live = self._live_loads()
+        return [self._folder(n) for n in self._written_loads() if n < max(live, default=-1) and n not in live]
 
     def _folder(self, load: int) -> str:
         return f"{self.path}/load={load}"
@@ -104,13 +110,15 @@ class KeyedTable:
         return sorted(map(int, folders.partition_values(self.spark, self.path, "load")))
 
     def _live_loads(self) -> list[int]:
-        """The last full copy and the finished loads after it."""
-        later: list[int] = []
+        """The last full copy and the finished loads after it whose changes no later one has gathered."""
+        later, gathered = [], False
         for load in reversed(self._written_loads()):
             if folders.is_marked(self.spark, self._folder(load), _BASE):
                 return [load, *reversed(later)]
-            if folders.is_marked(self.spark, self._folder(load), _CHANGES):
-                later.append(load)
+            if not gathered:
+                gathered = folders.is_marked(self.spark, self._folder(load), _ALL_CHANGES)
+                if gathered or folders.is_marked(self.spark, self._folder(load), _CHANGES):
+                    later.append(load)
         return []
 
     def _scan(self, loads: Sequence[int]) -> DataFrame:

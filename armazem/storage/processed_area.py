@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from armazem.schemas import RUN_METADATA, STAMPS, Fields, Source
+from armazem.schemas import FILE_ORIGIN, RUN_METADATA, STAMPS, UNDECLARED, Fields, Source
 from armazem.storage import datasets, folders
 
 PARTITION = "processed_at"
@@ -13,9 +13,19 @@ SOURCE_LOG: Fields = {
     "state": "string",
     "good_records": "bigint",
     "bad_records": "bigint",
+    # The dataset's last partition after the run; empty if it had none.
+    "newest_partition": "string",
     PARTITION: "string",
 }
 
+# Filled only for input that was set aside, whether or not it has since been recovered.
+REJECTION: Fields = {"reason": "string", "raw_text": "string", "header": "array<string>"}
+
+
+def stored_fields(source: Source) -> Fields:
+    """All that the files of a source's dataset and quarantine hold. One write makes both, so they share columns."""
+    return source.fields | UNDECLARED | FILE_ORIGIN | {"line_no": "int"} | REJECTION | STAMPS
+
 
 class ProcessedArea:
     """The folders under a processed root.
@@ -51,6 +61,15 @@ class ProcessedArea:
         """The stamped records of a source; none if it has never delivered."""
         return datasets.read(self.spark, self.dataset_path(source), source.fields | STAMPS)
 
+    def stored(self, path: str, source: Source) -> DataFrame:
+        """A source's dataset or quarantine with all its columns."""
+        return datasets.read(self.spark, path, stored_fields(source))
+
+    def newest_partition(self, source: Source) -> str | None:
+        """The time of the last run whose records a dataset holds."""
+        path = folders.current(self.spark, self.dataset_path(source))
+        return max(folders.partition_values(self.spark, path, PARTITION), default=None)
+
     def metadata(self) -> DataFrame:
         """The counts that each run with records logged."""
         return datasets.read(self.spark, self.metadata_path, RUN_METADATA)
@@ -66,3 +85,11 @@ def write_run(rows: DataFrame, path: str, run_time: str, keep_history: bool) ->
         datasets.replace(rows.drop(PARTITION), folders.partition_folder(path, PARTITION, run_time))
     else:
         datasets.replace(rows, path, PARTITION, rebalance=False)
+
+
+def publish_run(spark: SparkSession, written: str, path: str, run_time: str, keep_history: bool) -> None:
+    """Make a written folder the run's partition, beside the earlier ones or in place of them."""
+    with folders.replacing(spark, folders.partition_folder(path, PARTITION, run_time) if keep_history else path) as new:
+        target = new if keep_history else folders.partition_folder(new, PARTITION, run_time)
+        folders.make(spark, target.rsplit("/", 1)[0])
+        folders.move(spark, written, target)

@@ -1,3 +1,4 @@
+from datetime import datetime, timedelta
 from random import Random
 from types import SimpleNamespace
 
@@ -5,9 +6,14 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from armazem.catalog.database import Database
+from armazem.catalog.results import ResultStore
+from armazem.operators.joins import within_range_of
+from armazem.session import side_by_side
 from armazem.storage import datasets, folders
 from armazem.storage.keyed_table import REMOVED, KeyedTable
-from tests.support import bag, frame
+from armazem.storage.retention import expired_folders
+from tests.support import bag, final_plan, frame
 
 FIELDS = {"key": "int", "value": "bigint"}
 
@@ -88,3 +94,46 @@ def test_a_move_never_overwrites(spark, tmp_path):
         folders.make(spark, f"{tmp_path}/{name}")
     with pytest.raises(OSError):
         folders.move(spark, f"{tmp_path}/one", f"{tmp_path}/other")
+
+
+def test_small_changes_are_gathered_without_rewriting_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), FIELDS, ["key"], max_changes=2)
+    table.commit(0, spark.range(50_000).selectExpr("id AS key", "xxhash64(id) AS value"))
+    for load in range(1, 5):
+        table.commit(load, frame(spark, FIELDS | {REMOVED: "boolean"}, [(load, -load, load == 2), (0, load, False)]))
+    assert bag(table.read().where("key < 5")) == dict.fromkeys([(0, 4), (1, -1), (3, -3), (4, -4)], 1)
+    assert spark.read.parquet(f"{tmp_path}/load=3").count() == 4
+    assert table.superseded_folders() == [f"{tmp_path}/load={load}" for load in (1, 2)]
+
+
+def test_one_old_id_in_a_batch_does_not_bring_in_all_later_ones(spark, tmp_path):
+    history = datasets.store(spark.range(100_000), f"{tmp_path}/history")
+    reached = within_range_of(history, spark.range(99_000, 101_000).union(spark.range(7, 8)), "id")
+    assert reached.count() == 1001
+    assert "PushedFilters: [Or(" in final_plan(reached)
+
+
+def test_a_scratch_block_removes_its_own_intermediates_and_nothing_else(spark, tmp_path):
+    def exist(*frames):
+        return [folders.exists(spark, rows.inputFiles()[0]) for rows in frames]
+
+    earlier = datasets.materialize(spark.range(1), "rows")
+    with folders.scratch(spark):
+        with folders.scratch(spark, keep_last=True):
+            [step] = side_by_side(spark, lambda: datasets.materialize(earlier, "rows"))
+            result = datasets.materialize(step, "rows")
+        assert exist(step, result) == [False, True]
+        output = datasets.store(result, f"{tmp_path}/rows")
+    assert exist(earlier, result, output) == [True, False, True]
+
+
+def test_only_old_leftovers_are_listed_as_expired(spark, tmp_path):
+    table = KeyedTable(spark, f"{tmp_path}/job/totals", FIELDS, ["key"], max_changes=1)
+    for load in range(3):
+        table.commit(load, frame(spark, FIELDS, [(1, load)]))
+    for _ in range(2):
+        datasets.replace(spark.range(1), f"{tmp_path}/lake/rows")
+    ResultStore(spark, str(tmp_path)).run(Database(spark, "default"), "SELECT 1 AS one")
+    assert expired_folders(spark, str(tmp_path), 30) == []
+    expired = expired_folders(spark, str(tmp_path), 30, datetime.now() + timedelta(32))
+    assert sorted(found.kind for found in expired) == ["replaced version", "saved result", *["superseded load"] * 2]
