@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from armazem.catalog.database import Database
-from armazem.schemas import RUN_METADATA, SOURCES, STAMPS, quote_name, quote_text
+from armazem.schemas import RUN_METADATA, SOURCES, STAMPS, UNDECLARED, quote_name, quote_text
 from armazem.session import side_by_side
 from armazem.sources.tables import DEFAULT_RUN_TIME, read_table, stamp
 from armazem.storage import datasets, folders
@@ -17,15 +17,24 @@ METADATA_TABLE = "metadata"
 def register_processed(area: ProcessedArea, database_name: str | None) -> Database:
     """Register ``consolidated_vendas``, ``consolidated_clientes``, ``consolidated_cep`` and ``metadata``.
 
-    A source that has not delivered yet gets an empty table, so that reports over it still run.
+    A source that has not delivered yet gets an empty table, so that reports over it still run. Where runs have filled
+    the area from raw files, the tables also have the undeclared fields, as ``extra`` and ``extra_nested``.
     """
     database = Database.create(area.spark, database_name, area.root)
+    further = UNDECLARED | STAMPS if folders.exists(area.spark, area.source_log_path) else STAMPS
     for source in SOURCES:
-        database.register(source.catalog_table, area.dataset_path(source), source.fields | STAMPS, PARTITION)
+        database.register(source.catalog_table, area.dataset_path(source), source.fields | further, PARTITION)
     database.register(METADATA_TABLE, area.metadata_path, RUN_METADATA)
     return database
 
 
+def refresh_processed(database: Database) -> None:
+    """Without this, tables that were registered earlier would still list the partitions that were replaced."""
+    for table in [*(source.catalog_table for source in SOURCES), METADATA_TABLE]:
+        if database.has(table):
+            database.refresh(table)
+
+
 def describe_table(database: Database, table: str) -> DataFrame:
     """One row per column: what the catalog says of it, and its rows and nulls, counted in one scan."""
     partition_columns = database.partition_columns(table)

@@ -45,11 +45,11 @@ class Bookmark:
             datasets.replace(self._unclaimed().hint("rebalance"), folder)
             folders.mark(self.spark, folder, _CLAIMED)
         claim = datasets.read(self.spark, folder, CLAIM)
-        earliest = dict(claim.groupBy("source").agg(F.min("uploaded_at").cast("string")).collect())
+        claimed = {row.source for row in claim.select("source").distinct().collect()}
         return {
-            source: self.raw.entries(source, claim.where(F.col("source") == source.name), earliest[source.name])
+            source: self.raw.entries(source, only=claim.where(F.col("source") == source.name))
             for source in SOURCES
-            if source.name in earliest
+            if source.name in claimed
         }
 
     def _unclaimed(self) -> DataFrame:

@@ -5,27 +5,39 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from armazem.catalog.database import Database, unused_database_name
-from armazem.catalog.processed import METADATA_TABLE
+from armazem.catalog.processed import refresh_processed, register_processed
 from armazem.functions.values import money_sum
 from armazem.jobs.bookmark import Bookmark
 from armazem.plans.unified import stack_sources
 from armazem.schemas import RUN_METADATA, SOURCES, Source
 from armazem.session import side_by_side
 from armazem.sources.raw_area import RawArea
-from armazem.sources.records import bad_records, good_records, parse_records
-from armazem.sources.tables import DEFAULT_RUN_TIME, stamp
+from armazem.sources.readers import count_verdicts
+from armazem.sources.records import parse_records
+from armazem.sources.tables import DEFAULT_RUN_TIME
+from armazem.sources.undeclared import with_undeclared
 from armazem.storage import datasets, folders
-from armazem.storage.processed_area import PARTITION, SOURCE_LOG, ProcessedArea, write_run
+from armazem.storage.processed_area import PARTITION, SOURCE_LOG, ProcessedArea, publish_run, stored_fields, write_run
 
 log = logging.getLogger(__name__)
 
 DEFAULT_JOB_NAME = "data-consolidation-job"
 
+UNDECLARED_FIELDS = """
+    SELECT source, id, cep, fetched_at, field_name,
+           IF(array_contains(extra_nested, field_name), NULL, text) AS value_text,
+           IF(array_contains(extra_nested, field_name), text, NULL) AS value_json
+    FROM (SELECT source, id, cep, NULL AS fetched_at, extra, extra_nested FROM consolidated_vendas
+          UNION ALL SELECT source, id, cep, NULL, extra, extra_nested FROM consolidated_clientes
+          UNION ALL SELECT source, NULL, cep, fetched_at, extra, extra_nested FROM consolidated_cep)
+    LATERAL VIEW explode(extra) AS field_name, text"""
+
 
 @dataclass(frozen=True)
 class JobConfig:
@@ -114,22 +126,32 @@ class Consolidation:
     def write_source(
         self, source: Source, entries: DataFrame | None, run_time: str, keep_history: bool
     ) -> SourceOutcome:
-        """Read and parse the entries once; good records go to the dataset and bad ones to quarantine."""
+        """Read, parse, count and write the entries in one pass, then publish the good and the bad records.
+
+        The bad go first, so that a dataset is never without the quarantine of its run.
+        """
+        places = self.raw.locations(source)
         if entries is None:
-            return SourceOutcome("EMPTY" if self.raw.locations(source) else "MISSING")
-        is_bad = F.col("reason").isNotNull()
-        parsed = parse_records(source, entries).drop("names", "texts")
-        with datasets.cached(parsed.withColumn("raw_text", F.when(is_bad, F.col("raw_text")))) as records:
-            good, bad = records.agg(F.count_if(~is_bad), F.count_if(is_bad)).first()
-            outputs = {}
-            if good:
-                kept = good_records(datasets.in_large_files(records, good + bad))
-                outputs[self.processed.dataset_path(source)] = stamp(kept, source, run_time)
-            if bad:
-                set_aside = bad_records(records).hint("rebalance").withColumn(PARTITION, F.lit(run_time))
-                outputs[self.processed.quarantine_path(source)] = set_aside
-            writes = [partial(write_run, rows, path, run_time, keep_history) for path, rows in outputs.items()]
-            side_by_side(self.spark, *writes)
+            return SourceOutcome("EMPTY" if places else "MISSING")
+        counts, is_bad = Observation(), F.col("reason").isNotNull()
+        records = with_undeclared(source, parse_records(source, entries)).withColumns(
+            {
+                "raw_text": F.when(is_bad, F.col("raw_text")),
+                "header": F.when(is_bad, F.col("names")),
+                "source": F.lit(source.name),
+                "verdict": F.when(is_bad, "bad").otherwise("good"),
+            }
+        )
+        records = records.select(*[name for name in stored_fields(source) if name != PARTITION], "verdict")
+        records = datasets.in_large_files(records, [place.path for place in places.values()])
+        written = f"{self.processed.root}/_incoming/{source.dataset}-{uuid4().hex}"
+        count_verdicts(records, counts).write.partitionBy("verdict").parquet(written)
+        good, bad = counts.get["good"], counts.get["bad"]
+        publish = partial(publish_run, self.spark, run_time=run_time, keep_history=keep_history)
+        if bad:
+            publish(f"{written}/verdict=bad", self.processed.quarantine_path(source))
+        if good:
+            publish(f"{written}/verdict=good", self.processed.dataset_path(source))
         return SourceOutcome("LOADED" if good else "ALL_BAD" if bad else "EMPTY", good, bad)
 
     def _consolidate_claim(self, bookmark: Bookmark, run_time: str) -> RunSummary:
@@ -143,16 +165,18 @@ class Consolidation:
         summary = RunSummary(run_time, {source.name: outcome for source, outcome in zip(SOURCES, outcomes)})
         self._log_sources(summary)
         self._append_metadata(summary)
-        self._refresh_registered_tables()
+        refresh_processed(Database(self.spark, self.config.database))
         return summary
 
     def _log_sources(self, summary: RunSummary) -> None:
         findings = []
-        for name, outcome in summary.sources.items():
-            found = (name, outcome.state, outcome.good_records, outcome.bad_records)
+        for source in SOURCES:
+            outcome = summary.sources[source.name]
+            found = (source.name, outcome.state, outcome.good_records, outcome.bad_records)
             level = logging.INFO if outcome.good_records else logging.WARNING
             log.log(level, "source %s: %s, %d good and %d bad records", *found)
-            findings.append((self.config.job_name, *found, summary.run_time))
+            newest = self.processed.newest_partition(source) or ""
+            findings.append((self.config.job_name, *found, newest, summary.run_time))
         rows = datasets.literal_rows(self.spark, findings, SOURCE_LOG)
         write_run(rows, self.processed.source_log_path, summary.run_time, keep_history=True)
 
@@ -170,32 +194,26 @@ class Consolidation:
                 row = datasets.literal_rows(self.spark, [entry], RUN_METADATA)
                 datasets.append(row, self.processed.metadata_path)
 
-    def _refresh_registered_tables(self) -> None:
-        """Without this, tables from earlier runs would still list the partitions that were replaced."""
-        database = Database(self.spark, self.config.database)
-        for table in [*(source.catalog_table for source in SOURCES), METADATA_TABLE]:
-            if database.has(table):
-                database.refresh(table)
-
 
 def stored_records(area: ProcessedArea) -> DataFrame:
     """The three consolidated datasets, one below the other."""
     return stack_sources(area.dataset(source) for source in SOURCES)
 
 
-def stored_totals(area: ProcessedArea) -> DataFrame:
-    """Records, different postal codes and amount of each source and run in the datasets."""
-    return (
-        stored_records(area)
-        .groupBy("source", PARTITION)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("cep").alias("distinct_ceps"),
-            money_sum("valor").alias("valor_total"),
-        )
+def run_totals(records: DataFrame) -> DataFrame:
+    """Records, different postal codes and amount of each source and run among stacked records."""
+    return records.groupBy("source", PARTITION).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("cep").alias("distinct_ceps"),
+        money_sum("valor").alias("valor_total"),
     )
 
 
+def stored_totals(area: ProcessedArea) -> DataFrame:
+    """The :func:`run_totals` of the datasets."""
+    return run_totals(stored_records(area))
+
+
 def audit_counts(area: ProcessedArea) -> DataFrame:
     """For each logged run and source, the count in the metadata beside the records really stored."""
     counts = [F.col(source.count_column).alias(source.name) for source in SOURCES]
@@ -219,3 +237,15 @@ def consolidate_sources(
     job = Consolidation(spark, config)
     job.run(run_time)
     return stored_records(job.processed)
+
+
+def query_undeclared_fields(
+    spark: SparkSession, raw_root: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Consolidate a raw area, and list by SQL every field of every record that no schema declares.
+
+    A single one is read as in ``SELECT extra['canal'] FROM consolidated_vendas``.
+    """
+    area = ProcessedArea(spark, out_dir or folders.work_folder(spark, "processed"))
+    consolidate_sources(spark, raw_root, area.root, database)
+    return register_processed(area, database).sql(UNDECLARED_FIELDS)

@@ -7,26 +7,22 @@ from armazem.catalog.database import Database
 from armazem.functions.text import repair_cep
 from armazem.functions.times import instant, month_of
 from armazem.functions.values import money_sum
-from armazem.operators.joins import lookup_join
+from armazem.operators.joins import lookup_join, not_matching
 from armazem.operators.ranking import latest_per_key
 from armazem.operators.timeline import Timeline, neighbour, row_count
 from armazem.plans.customers import current_customers
 from armazem.plans.locations import PLACE_OF_SALE, current_places
 from armazem.schemas import MONEY_TOTAL, SALE_PRECEDENCE, Fields
+from armazem.sources.file_choice import FILE_ID, FileChoice
 from armazem.sources.tables import read_table, read_tables
 from armazem.storage import datasets, folders
-from armazem.storage.keyed_table import KeyedTable
+from armazem.storage.keyed_table import REMOVED, KeyedTable
 
 ADDRESS = ["cep", "cidade", "estado"]
 
-MONTH: Fields = {
-    "mes": "date",
-    "total_vendas": "bigint",
-    "receita_total": MONEY_TOTAL,
-    "counted_until": "timestamp_ntz",
-    "added_rows": "bigint",
-    "added_by": "bigint",
-}
+_TOTALS: Fields = {"mes": "date", "total_vendas": "bigint", "receita_total": MONEY_TOTAL}
+MONTH: Fields = _TOTALS | {"added_rows": "bigint", "added_by": "bigint"}
+FILE_MONTH: Fields = _TOTALS | {"file_id": "bigint", "added_by": "bigint"}
 
 
 def mart_rows(sales: DataFrame, customers: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -61,24 +57,32 @@ def address_periods(customers: DataFrame) -> DataFrame:
 class MonthlyRevenue:
     """Sales and revenue per month, kept current by adding the totals of new uploads to the stored ones.
 
-    Each month notes the latest upload counted into it. Being committed with the totals, that note can never
-    disagree with them, so no upload is counted twice.
+    A ledger holds what each file of sales gave to each month. Files that it knows stay closed, a new file counts
+    whatever the times in it, and the part of a file that is gone is withdrawn. The ledger is written first and the
+    months are restated from it, so an interrupted refresh is completed by the next.
     """
 
     def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.ledger_path = spark, f"{root}/revenue_by_file"
         self.table = KeyedTable(spark, f"{root}/monthly_revenue", MONTH, ["mes"])
 
-    def start(self, sales: DataFrame) -> None:
-        """Store the opening totals, unless the table has some already."""
-        self.table.commit(0, self._totals(sales, load=0).withColumn("added_rows", F.lit(0)))
-
-    def catch_up(self, sales: DataFrame) -> None:
-        """Count the sales uploaded since the last load into their months, however old. No others are read."""
-        [counted_until] = self.table.read().agg(F.max("counted_until").cast("string")).first()
-        new = sales.where(F.col("uploaded_at") > instant(counted_until)) if counted_until else sales
-        if not new.isEmpty():
-            load = self.table.last_load() + 1
-            self.table.merge(load, self._totals(new, load), self._restated)
+    def catch_up(self, sales: DataFrame, opened_on: str) -> None:
+        """Count the new files of a scan of sales as a load. The first call opens with the uploads before a day."""
+        self._restate_months()
+        last, ledger = self.table.last_load(), self._ledger()
+        load = F.lit(last + 1) if last >= 0 else F.when(F.col("uploaded_at") < instant(opened_on), 0).otherwise(1)
+        gone, counted = ledger.where("total_vendas > 0"), datasets.empty(self.spark, FILE_MONTH)
+        if sales.inputFiles():
+            gone = gone.join(sales.selectExpr(f"{FILE_ID} AS file_id").distinct(), "file_id", "left_anti")
+            choice = FileChoice(sales, without=ledger.where("total_vendas > 0"))
+            keys = month_of("data_venda").alias("mes"), F.expr(FILE_ID).alias("file_id"), load.alias("added_by")
+            totals = F.count("*").alias("total_vendas"), money_sum("valor").alias("receita_total")
+            counted = choice.refine(sales.where(choice.condition).groupBy(*keys).agg(*totals))
+        withdrawn = gone.selectExpr("mes", "file_id", "0L AS total_vendas", f"{last + 1}L AS added_by")
+        changes = datasets.materialize(counted.unionByName(withdrawn, allowMissingColumns=True), "revenue-changes")
+        if not changes.isEmpty():
+            datasets.replace(not_matching(ledger, changes, ["file_id"]).unionByName(changes), self.ledger_path)
+            self._restate_months()
 
     def read(self) -> DataFrame:
         """The months, each with the rows that the latest load added: new, restated or unchanged."""
@@ -88,24 +92,26 @@ class MonthlyRevenue:
             "mes", "total_vendas", "receita_total", added.alias("added_rows"), outcome.alias("outcome")
         )
 
-    @staticmethod
-    def _totals(sales: DataFrame, load: int) -> DataFrame:
-        return sales.groupBy(month_of("data_venda").alias("mes")).agg(
-            F.count("*").alias("total_vendas"),
-            money_sum("valor").alias("receita_total"),
-            F.max("uploaded_at").alias("counted_until"),
-            F.count("*").alias("added_rows"),
-            F.lit(load).alias("added_by"),
-        )
-
-    @staticmethod
-    def _restated(added: DataFrame, stored: DataFrame) -> DataFrame:
-        both = added.unionByName(stored.select("mes", "total_vendas", "receita_total"), allowMissingColumns=True)
-        return both.groupBy("mes").agg(
-            F.sum("total_vendas").alias("total_vendas"),
-            money_sum("receita_total").alias("receita_total"),
-            *[F.max(name).alias(name) for name in ("counted_until", "added_rows", "added_by")],
-        )
+    def _ledger(self) -> DataFrame:
+        return datasets.read(self.spark, self.ledger_path, FILE_MONTH)
+
+    def _restate_months(self) -> None:
+        """Commit the months of each load that only the ledger has. The opening load is never the latest."""
+        ledger = self._ledger()
+        [newest] = ledger.agg(F.max(F.greatest("added_by", F.lit(1)))).first()
+        for load in range(self.table.last_load() + 1, newest + 1 if newest else 0):
+            months = (
+                ledger.where(F.col("added_by") <= load)
+                .groupBy("mes")
+                .agg(
+                    F.sum("total_vendas").alias("total_vendas"),
+                    money_sum("receita_total").alias("receita_total"),
+                    F.sum(F.when(F.col("added_by") == load, F.col("total_vendas"))).alias("added_rows"),
+                    F.max("added_by").alias("added_by"),
+                )
+            )
+            touched = months.where(F.col("added_by") == load)
+            self.table.commit(load, touched.withColumn(REMOVED, F.col("total_vendas") == 0))
 
 
 def build_sales_mart(
@@ -134,7 +140,5 @@ def refresh_monthly_revenue(
     A table that does not exist is first given the uploads before ``opened_on`` as its opening totals.
     """
     revenue = MonthlyRevenue(spark, out_dir or folders.work_folder(spark, "revenue"))
-    sales = read_table(spark, data_dir, "vendas")
-    revenue.start(sales.where(F.col("uploaded_at") < instant(opened_on)))
-    revenue.catch_up(sales)
+    revenue.catch_up(read_table(spark, data_dir, "vendas"), opened_on)
     return revenue.read()

@@ -85,5 +85,6 @@ def compact_landing_files(spark: SparkSession, raw_root: str, out_dir: str | Non
     ``out_dir`` can then serve as the packed root of the raw area. The originals are left where they are.
     """
     path = table_path(out_dir or folders.work_folder(spark, "packed"), POSTAL.packed_table)
-    pack_files(RawArea(spark, raw_root).files(POSTAL), path)
+    packed = datasets.read(spark, path, RAW_FILE) if folders.exists(spark, path) else None
+    pack_files(RawArea(spark, raw_root).files(POSTAL, without=packed), path)
     return packing_report(spark, path)

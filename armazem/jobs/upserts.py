@@ -41,15 +41,15 @@ class CurrentRecords:
             parse_records(self.source, entries)
             .withColumn("reason", F.when(anonymous, "no_id").otherwise(F.col("reason")))
             .withColumn("raw_text", F.when(F.col("reason").isNotNull(), text))
-            .drop("names", "texts")
+            .drop("names", "texts", "nested")
         )
         rejected_folder = f"{self.rejected_path}/load={self.table.last_load() + 1}"
-        with datasets.cached(parsed) as records:
-            side_by_side(
-                self.spark,
-                lambda: datasets.replace(bad_records(records).hint("rebalance"), rejected_folder),
-                lambda: self.merge(good_records(records)),
-            )
+        records = datasets.materialize(parsed, "uploads")
+        side_by_side(
+            self.spark,
+            lambda: datasets.replace(bad_records(records).hint("rebalance"), rejected_folder),
+            lambda: self.merge(good_records(records)),
+        )
 
     def read(self) -> DataFrame:
         """The current rows, each with what the latest merge did to it: inserted, updated or unchanged."""

@@ -11,7 +11,7 @@ from armazem.sources.raw_area import RawArea
 
 def daily_growth(area: RawArea) -> DataFrame:
     """Per source and upload day: files, bytes, the largest file, and all bytes uploaded up to then."""
-    files = [area.listing(source).withColumn("source", F.lit(source.name)) for source in SOURCES]
+    files = [area.listing(source, empty_too=True).withColumn("source", F.lit(source.name)) for source in SOURCES]
     return (
         reduce(DataFrame.unionByName, files)
         .groupBy("source", F.col("uploaded_at").cast("date").alias("upload_day"))

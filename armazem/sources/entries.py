@@ -4,20 +4,19 @@ An entry is the file's identity, ``line_no`` and ``raw_text``. It is a line, or
 file that has to be judged as one. CSV lines also carry their file's ``header``, as an array of names.
 
 Files of ordinary size are cut where they are read. That step is SQL, which the catalog's raw views share.
-Large files are read in blocks by many tasks, and their lines are numbered afterwards.
+For the others see :mod:`armazem.sources.large_files`.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armazem.functions import csv_text
-from armazem.schemas import CUSTOMERS, FILE_KEY, FILE_ORIGIN, POSTAL, SALES, Source
+from armazem.schemas import CUSTOMERS, FILE_ORIGIN, POSTAL, SALES, Source
 from armazem.sources.views import once, select_from
-from armazem.storage.datasets import materialize
 
 ORIGIN = ", ".join(FILE_ORIGIN)
-
-_OPENS_ARRAY = r"^\s*+\["
+OPENS_ARRAY = r"^\s*+\["
+DIGEST_SEEDS = (0, 1)
 
 
 def _csv_lines_sql(files: str) -> str:
@@ -33,7 +32,7 @@ def _array_or_lines_sql(files: str) -> str:
     pieces = f"IF(is_array, array(file_text), {csv_text.split_lines('file_text')})"
     return f"""
         SELECT {ORIGIN}, IF(is_array, 0, line_index + 1) AS line_no, raw_text
-        FROM (SELECT *, file_text RLIKE r'{_OPENS_ARRAY}' AS is_array FROM {files})
+        FROM (SELECT *, file_text RLIKE r'{OPENS_ARRAY}' AS is_array FROM {files})
         LATERAL VIEW posexplode({pieces}) AS line_index, raw_text"""
 
 
@@ -54,66 +53,16 @@ def entries_of_files(source: Source, files: DataFrame) -> DataFrame:
     return select_from(_CUTTERS[source], files=files)
 
 
-def among(rows: DataFrame, listing: DataFrame | None) -> DataFrame:
-    """The files or blocks that belong to a listing, if one is given.
-
-    Choosing comes before cutting, because a join of lines would bring all those of a file to one task.
-    """
-    return rows if listing is None else rows.join(listing, FILE_KEY, "left_semi")
-
-
-class UnrolledFiles:
-    """Text files that were read block by block, with every line given its number within its file.
-
-    ``scanned`` has the file's identity, ``block_start``, ``line`` and a ``position`` that counts up within
-    each block. It is stored once, because a second scan may cut its blocks elsewhere when the cluster has
-    changed size. A line's number is its place in its block plus the lines of the blocks before, so only
-    one row per block is ever ordered.
-    """
-
-    def __init__(self, scanned: DataFrame):
-        self.lines = materialize(scanned, "lines")
-        self.blocks = materialize(self._describe_blocks(), "blocks")
-
-    def entries(self, source: Source, only: DataFrame | None = None) -> DataFrame:
-        """The lines of all or ``only`` some files as entries. For JSON arrays see :meth:`array_files`."""
-        lines = self._numbered(among(self.blocks, only))
-        entry = [*FILE_ORIGIN, "line_no", F.regexp_replace("line", r"\r\z", "").alias("raw_text")]
-        if source is SALES:
-            return lines.select(*entry, "header")
-        return lines.where("NOT is_array").select(*entry)
-
-    def digests(self) -> DataFrame:
-        """A ``digest`` of each file: the sum of the hashes of its numbered lines, which tasks can share."""
-        lines = self._numbered(self.blocks)
-        hashed = lines.withColumn("hash", F.sha2(F.concat_ws(":", "line_no", "line"), 256))
-        words = [F.conv(F.substring("hash", start, 16), 16, 10).cast("decimal(20,0)") for start in (1, 17, 33, 49)]
-        return hashed.groupBy(*FILE_ORIGIN).agg(F.concat_ws("-", *map(F.sum, words)).alias("digest"))
-
-    def array_files(self) -> list[int]:
-        """The ids of the files that open with a bracket. Only a whole array can be told to be valid."""
-        arrays = self.blocks.where("is_array AND block_start = 0").select("file_id")
-        return [file.file_id for file in arrays.collect()]
-
-    def _numbered(self, blocks: DataFrame) -> DataFrame:
-        placed = self.lines.join(blocks, [*FILE_ORIGIN, "block_start"])
-        return placed.withColumn("line_no", (F.col("position") + F.col("shift")).cast("int"))
-
-    def _describe_blocks(self) -> DataFrame:
-        sizes = self.lines.groupBy(*FILE_ORIGIN, "block_start").agg(
-            F.count("*").alias("lines"), F.max("position").alias("last_position")
-        )
-        if_not_blank = F.when(F.col("line").rlike(r"\S"), F.col("position"))
-        openings = (
-            self.lines.where("block_start = 0")
-            .groupBy(*FILE_ORIGIN)
-            .agg(F.min_by("line", "position").alias("first_line"), F.min_by("line", if_not_blank).alias("opening"))
-        )
-        last_line_no = F.sum("lines").over(Window.partitionBy(*FILE_ORIGIN).orderBy("block_start"))
-        return sizes.join(openings, list(FILE_ORIGIN)).select(
-            *FILE_ORIGIN,
-            "block_start",
-            (last_line_no - F.col("last_position")).alias("shift"),
-            F.expr(csv_text.header_fields(r"concat(first_line, '\n')")).alias("header"),
-            F.col("opening").rlike(_OPENS_ARRAY).eqNullSafe(True).alias("is_array"),
-        )
+def line_hash(line: Column, line_no: Column, seed: int) -> Column:
+    """A line's part in one half of its file's digest."""
+    return F.when(line == "", 0).otherwise(F.xxhash64(F.lit(seed), line_no, line))
+
+
+def text_digest(text: Column) -> Column:
+    """128 bits that, with its length, stand for a text. They are the XOR of its numbered lines, which tasks can share."""
+
+    def half(seed: int) -> Column:
+        hashes = F.transform(F.split(text, "\n"), lambda line, index: line_hash(line, index + 1, seed))
+        return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda digest, part: digest.bitwiseXOR(part))
+
+    return F.array(*map(half, DIGEST_SEEDS))

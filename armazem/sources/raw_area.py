@@ -12,14 +12,16 @@ under ``api_data/landed/``, one per line, and each such line counts as a file of
 """
 
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armazem.functions.times import instant
+from armazem.operators.joins import within_range_of
 from armazem.schemas import CUSTOMERS, FILE_KEY, FILE_ORIGIN, POSTAL, RAW_FILE, Fields, Source, ddl
-from armazem.sources.entries import UnrolledFiles, among, entries_of_files
+from armazem.sources.entries import entries_of_files, text_digest
+from armazem.sources.file_choice import FILE_ID, FileChoice
+from armazem.sources.large_files import COMPRESSED, LargeFiles
 from armazem.sources.tables import table_path
 from armazem.storage import datasets, folders
 
@@ -29,21 +31,16 @@ LANDED_FOLDER = f"{POSTAL.raw_folder}/landed"
 WHOLE_FILE_SETTING = "spark.armazem.wholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 32 * 2**20
 
-# Endings that Spark decompresses as it reads. The size of such a file says little about its text.
-_COMPRESSED = r"\.(gz|bz2|zst|lz4|snappy|deflate)\z"
-
-# A loose file is known by its path and time, so one that is uploaded again under its name is new.
-_LOOSE_ID = "xxhash64(_metadata.file_path, _metadata.file_modification_time)"
+_IS_LANDED = f"contains(_metadata.file_path, '/{LANDED_FOLDER}/')"
 _LOOSE_ORIGIN = [
-    f"{_LOOSE_ID} AS file_id",
+    f"{FILE_ID} AS file_id",
     "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
     """TIMESTAMP_NTZ '1970-01-01'
        + INTERVAL '0.000001' SECOND * unix_micros(_metadata.file_modification_time) AS uploaded_at""",
 ]
 _LOOSE_FILE = [
     *_LOOSE_ORIGIN,
-    rf"""explode(IF(contains(_metadata.file_path, '/{LANDED_FOLDER}/'),
-                    array_remove(split(value, '\n'), ''), array(value))) AS file_text""",
+    rf"explode(IF({_IS_LANDED}, array_remove(split(value, '\n'), ''), array(value))) AS file_text",
 ]
 
 
@@ -60,8 +57,8 @@ class Location:
     def options(self) -> dict[str, str]:
         return {"recursiveFileLookup": "true"} | self.format_options
 
-    def read(self, spark: SparkSession, **overrides: str) -> DataFrame:
-        return spark.read.load(self.path, self.format, ddl(self.fields), **(self.options | overrides))
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.load(self.path, self.format, ddl(self.fields), **self.options)
 
 
 def files_sql(loose: str | None = None, packed: str | None = None) -> str:
@@ -74,6 +71,66 @@ def files_sql(loose: str | None = None, packed: str | None = None) -> str:
     return " UNION ALL ".join(parts)
 
 
+def _stacked(spark: SparkSession, parts: list[DataFrame], fields: Fields) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts) if parts else datasets.empty(spark, fields)
+
+
+class LooseFiles:
+    """The files under a folder, or those in ``only`` and not in ``without``. No others are opened."""
+
+    def __init__(self, spark: SparkSession, path: str, only: DataFrame | None = None, without: DataFrame | None = None):
+        self.spark, self.path = spark, path
+        self._choice = None if only is None and without is None else FileChoice(self._listed, only, without)
+
+    def listing(self) -> DataFrame:
+        """Identity, upload time and ``bytes`` of all the folder's files that are not empty."""
+        return self._listed.selectExpr(*_LOOSE_ORIGIN, "length AS bytes")
+
+    def empty_files(self) -> DataFrame:
+        """All the folder's empty files. Spark lists them, but leaves them out of every scan."""
+        uris = self._listed.inputFiles()
+        if len(uris) == self._listed.count():
+            return datasets.empty(self.spark, RAW_FILE)
+        everything = self.spark.createDataFrame(uris, "string").select(F.regexp_replace("value", ":///", ":/"))
+        scanned = self._listed.select(F.regexp_replace("_metadata.file_path", ":///", ":/"))
+        times = [(uri, folders.modified_millis(self.spark, uri)) for [uri] in everything.subtract(scanned).collect()]
+        metadata = """named_struct('file_path', uri, 'file_name', substring_index(uri, '/', -1),
+                                   'file_modification_time', timestamp_millis(millis)) AS _metadata"""
+        described = datasets.literal_rows(self.spark, times, {"uri": "string", "millis": "bigint"}).selectExpr(metadata)
+        return described.selectExpr(*_LOOSE_ORIGIN, "'' AS file_text")
+
+    def whole(self, source: Source, large_too: bool = True) -> DataFrame:
+        """One row per file with its text. Landed files are split among tasks, each line being a file."""
+        wanted = ~F.expr(_IS_LANDED) & (F.lit(large_too) | ~self._is_large())
+        texts = self._scan(wanted, "text", wholetext="true")
+        if source is POSTAL:
+            texts = texts.union(self._scan(F.expr(_IS_LANDED), "text", lineSep="\n").where("value <> ''"))
+        return self._refine(texts.selectExpr(*FILE_ORIGIN, "value AS file_text"))
+
+    def large(self) -> LargeFiles | None:
+        """The files that are large or compressed, line by line, if there are any."""
+        scan = partial(self._scan, self._is_large())
+        return None if scan("text").isEmpty() else LargeFiles(scan, self._refine)
+
+    @cached_property
+    def _listed(self) -> DataFrame:
+        return self.spark.read.load(self.path, "binaryFile", recursiveFileLookup="true")
+
+    def _is_large(self) -> Column:
+        limit = int(self.spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
+        return (F.col("_metadata.file_size") > limit) | F.col("_metadata.file_name").rlike(COMPRESSED)
+
+    def _scan(self, wanted: Column, file_format: str, **options: str) -> DataFrame:
+        """Spark applies a condition on ``_metadata`` to the listing, so a file that fails it stays closed."""
+        values = self.spark.read.load(self.path, file_format, "value string", recursiveFileLookup="true", **options)
+        return values.where(wanted & self._choice.condition if self._choice else wanted).selectExpr(
+            *_LOOSE_ORIGIN, "_metadata.file_size", "_metadata.file_block_start AS block_start", "value"
+        )
+
+    def _refine(self, rows: DataFrame) -> DataFrame:
+        return self._choice.refine(rows) if self._choice else rows
+
+
 class RawArea:
     """The loose files under ``root`` and the packed tables in ``packed_root``, by default the same."""
 
@@ -88,72 +145,65 @@ class RawArea:
         }
         return {form: place for form, place in forms.items() if folders.exists(self.spark, place.path)}
 
-    def listing(self, source: Source) -> DataFrame:
+    def listing(self, source: Source, empty_too: bool = False) -> DataFrame:
         """Identity, upload time and ``bytes`` of what is stored in either form. No loose file is opened."""
-        places, listings = self.locations(source), [datasets.empty(self.spark, FILE_ORIGIN | {"bytes": "bigint"})]
+        places, listings = self.locations(source), []
+        sized = [*FILE_ORIGIN, "CAST(octet_length(file_text) AS BIGINT) AS bytes"]
         if "loose" in places:
-            listed = self.spark.read.load(places["loose"].path, "binaryFile", recursiveFileLookup="true")
-            listings.append(listed.selectExpr(*_LOOSE_ORIGIN, "length AS bytes"))
+            loose = LooseFiles(self.spark, places["loose"].path)
+            listings += [loose.listing(), loose.empty_files().selectExpr(*sized)] if empty_too else [loose.listing()]
         if "packed" in places:
-            packed = places["packed"].read(self.spark)
-            listings.append(packed.selectExpr(*FILE_ORIGIN, "octet_length(file_text) AS bytes"))
-        return reduce(DataFrame.unionByName, listings)
+            listings.append(places["packed"].read(self.spark).selectExpr(*sized))
+        return _stacked(self.spark, listings, FILE_ORIGIN | {"bytes": "bigint"})
 
-    def files(self, source: Source) -> DataFrame:
-        """One row per file with its whole text, for work on files as such. Parsing starts from entries."""
-        return self._whole_files(self.locations(source), F.lit(True))
+    def files(self, source: Source, without: DataFrame | None = None) -> DataFrame:
+        """One row per file with its whole text, empty ones too, for work on files as such. Parsing starts from entries.
 
-    def entries(self, source: Source, only: DataFrame | None = None, since: str | None = None) -> DataFrame:
-        """The source's files, or ``only`` those in a listing, cut into entries.
-
-        Files uploaded before ``since`` (UTC) are left out without being opened.
+        Loose files in the listing ``without`` are not opened.
         """
-        places = self.locations(source)
-        is_recent = F.col("uploaded_at") >= instant(since) if since else F.lit(True)
-        unrolled = self._unroll(source, places, is_recent)
-        arrays = unrolled.array_files() if unrolled and source is CUSTOMERS else []
-        is_read_whole = ~self._is_large() | F.expr(_LOOSE_ID).isin(arrays) if unrolled else F.lit(True)
-        entries = entries_of_files(source, among(self._whole_files(places, is_read_whole).where(is_recent), only))
-        return entries.unionByName(unrolled.entries(source, only)) if unrolled else entries
+        parts, loose = self._forms(source, without=without)
+        if loose:
+            empty = loose.empty_files()
+            parts += [loose.whole(source), empty.join(parts[0], FILE_KEY, "left_anti") if parts else empty]
+        return _stacked(self.spark, parts, RAW_FILE)
+
+    def entries(self, source: Source, only: DataFrame | None = None) -> DataFrame:
+        """The source's files, or ``only`` those in a listing, cut into entries."""
+        whole, large = self._by_size(source, only)
+        if not large:
+            return entries_of_files(source, whole)
+        if source is CUSTOMERS:
+            arrays = LooseFiles(self.spark, self.locations(source)["loose"].path, only=large.array_files())
+            whole = whole.unionByName(arrays.whole(source))
+        return entries_of_files(source, whole).unionByName(large.entries(source))
 
     def digests(self, source: Source) -> DataFrame:
-        """Each non-empty file with its ``text_bytes`` and a ``digest``, which together stand for its text."""
-        places = self.locations(source)
-        unrolled = self._unroll(source, places, F.lit(True))
-        whole = self._whole_files(places, ~self._is_large() if unrolled else F.lit(True))
-        digests = whole.where("file_text <> ''").selectExpr(
-            *FILE_ORIGIN, "sha2(file_text, 256) AS digest", "CAST(octet_length(file_text) AS BIGINT) AS text_bytes"
+        """Each non-empty file with its ``text_bytes`` and a ``digest``, which stand for its text in whatever form."""
+        whole, large = self._by_size(source)
+        digests = whole.where("file_text <> ''").select(
+            *FILE_ORIGIN,
+            text_digest(F.col("file_text")).alias("digest"),
+            F.octet_length("file_text").cast("bigint").alias("text_bytes"),
         )
-        if not unrolled:
-            return digests
-        sizes = self.listing(source).withColumnRenamed("bytes", "text_bytes")
-        return digests.unionByName(unrolled.digests().join(sizes, list(FILE_ORIGIN)))
-
-    def _is_large(self) -> Column:
-        """Spark applies a condition on ``_metadata`` to the listing, so a file that fails it stays closed."""
-        limit = int(self.spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
-        return (F.col("_metadata.file_size") > limit) | F.col("_metadata.file_name").rlike(_COMPRESSED)
-
-    def _whole_files(self, places: dict[str, Location], loose_wanted: Column) -> DataFrame:
-        parts = []
+        return digests.unionByName(large.digests()) if large else digests
+
+    def _by_size(self, source: Source, only: DataFrame | None = None) -> tuple[DataFrame, LargeFiles | None]:
+        """The files that are read whole, and the others. A postal document is never cut."""
+        parts, loose = self._forms(source, only)
+        large = loose.large() if loose and source is not POSTAL else None
+        if loose:
+            parts.append(loose.whole(source, large_too=not large))
+        return _stacked(self.spark, parts, RAW_FILE), large
+
+    def _forms(
+        self, source: Source, only: DataFrame | None = None, without: DataFrame | None = None
+    ) -> tuple[list[DataFrame], LooseFiles | None]:
+        """The packed files if there are any, and the loose ones that are not among them."""
+        places, parts = self.locations(source), []
         if "packed" in places:
-            parts.append(datasets.spread_for_parsing(places["packed"].read(self.spark), places["packed"].path))
-        if "loose" in places:
-            loose = places["loose"].read(self.spark).where(loose_wanted).selectExpr(*_LOOSE_FILE)
-            parts.append(self._not_yet_packed(loose, places))
-        return reduce(DataFrame.unionByName, parts) if parts else datasets.empty(self.spark, RAW_FILE)
-
-    def _unroll(self, source: Source, places: dict[str, Location], wanted: Column) -> UnrolledFiles | None:
-        """The large loose files line by line, if there are any. A postal document is never cut."""
-        if source is POSTAL or "loose" not in places:
-            return None
-        large = places["loose"].read(self.spark, wholetext="false", lineSep="\n").where(self._is_large())
-        lines = (
-            large.selectExpr(*_LOOSE_ORIGIN, "_metadata.file_block_start AS block_start", "value AS line")
-            .where(wanted)
-            .withColumn("position", F.monotonically_increasing_id())
-        )
-        return None if lines.isEmpty() else UnrolledFiles(self._not_yet_packed(lines, places))
-
-    def _not_yet_packed(self, loose: DataFrame, places: dict[str, Location]) -> DataFrame:
-        return loose.join(places["packed"].read(self.spark), FILE_KEY, "left_anti") if "packed" in places else loose
+            packed = places["packed"].read(self.spark)
+            without = packed if without is None else packed.select("file_id").union(without.select("file_id"))
+            if only is not None:
+                packed = within_range_of(packed, only, "uploaded_at").join(only, FILE_KEY, "left_semi")
+            parts.append(datasets.spread_for_parsing(packed, places["packed"].path))
+        return parts, LooseFiles(self.spark, places["loose"].path, only, without) if "loose" in places else None

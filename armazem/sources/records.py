@@ -1,10 +1,13 @@
 """From the entries of raw files to typed records, without a shuffle and without leaving the JVM.
 
 Entries are first split into *untyped records*, which add the parallel arrays ``names`` and ``texts``, with
-``texts`` null where the entry cannot be split into fields. That step is SQL, which the catalog's raw views
-share. The declared fields are then picked by name and converted.
+``texts`` null where the entry cannot be split into fields, and the names of the ``nested`` JSON values. That step
+is SQL, which the catalog's raw views share. The declared fields are then picked by name and converted.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,42 +26,51 @@ BAD_RECORD: Fields = {
 }
 
 # Reversed, because a field is found at its first position and in JSON the last of equal names counts.
-_JSON_FIELDS = "reverse(map_keys(object)) AS names, reverse(map_values(object)) AS texts"
+_NAMES, _TEXTS = "reverse(map_keys(object))", "reverse(map_values(object))"
+_NESTED = f"""filter(map_keys(object), (name, i) ->
+    left(map_values(object)[i], 1) IN ('[', '{{') AND array_position({_NAMES}, name) = size(object) - i)"""
+_JSON_FIELDS = ", ".join(
+    f"{json_text.untag_strings(texts)} AS {name}"
+    for name, texts in {"names": _NAMES, "texts": _TEXTS, "nested": _NESTED}.items()
+)
 
 
-def _csv_records_sql(entries: str) -> str:
+def _csv_records_sql(entries: str, origin: str = ORIGIN) -> str:
     """Each non-empty line after a file's header is one record."""
     return f"""
-        SELECT {ORIGIN}, line_no, raw_text, header AS names,
-               IF(size(fields) = size(header) AND header IS NOT NULL, fields, NULL) AS texts
+        SELECT {origin}, line_no, raw_text, header AS names,
+               IF(size(fields) = size(header) AND header IS NOT NULL, fields, NULL) AS texts,
+               CAST(array() AS ARRAY<STRING>) AS nested
         FROM {entries}
         LATERAL VIEW {once(csv_text.split_fields("raw_text"))} AS fields
         WHERE line_no > 1 AND raw_text <> ''"""
 
 
-def _json_records_sql(entries: str) -> str:
+def _json_records_sql(entries: str, origin: str = ORIGIN) -> str:
     """A whole file is an array of records and a line is one record.
 
     The text of a valid array is dropped at once, or each of its records would carry a copy of it.
     """
     as_array = "IF(line_no = 0, raw_text, concat('[', raw_text, ']'))"
     return f"""
-        SELECT {ORIGIN}, line_no, raw_text, {_JSON_FIELDS}
-        FROM (SELECT {ORIGIN}, line_no,
+        SELECT {origin}, line_no, raw_text, {_JSON_FIELDS}
+        FROM (SELECT {origin}, line_no,
                      IF(line_no = 0 AND parsed IS NOT NULL, NULL, raw_text) AS raw_text,
                      IF(line_no = 0 OR size(parsed) = 1, parsed, NULL) AS objects
               FROM {entries}
-              LATERAL VIEW {once(json_text.parse_objects(as_array))} AS parsed
+              LATERAL VIEW {once(json_text.tag_strings(as_array))} AS tagged
+              LATERAL VIEW {once(json_text.parse_objects("tagged"))} AS parsed
               WHERE raw_text <> '')
         LATERAL VIEW explode(coalesce(objects, array(NULL))) AS object"""
 
 
-def _json_document_sql(entries: str) -> str:
+def _json_document_sql(entries: str, origin: str = ORIGIN) -> str:
     """Each non-empty file is one record."""
     return f"""
-        SELECT {ORIGIN}, line_no, raw_text, {_JSON_FIELDS}
+        SELECT {origin}, line_no, raw_text, {_JSON_FIELDS}
         FROM {entries}
-        LATERAL VIEW {once(json_text.parse_object("raw_text"))} AS object
+        LATERAL VIEW {once(json_text.tag_strings("raw_text"))} AS tagged
+        LATERAL VIEW {once(json_text.parse_object("tagged"))} AS object
         WHERE raw_text <> ''"""
 
 
@@ -70,9 +82,9 @@ def untyped_records_sql(source: Source, entries: str) -> str:
     return _SPLITTERS[source](entries)
 
 
-def untyped_records(source: Source, entries: DataFrame) -> DataFrame:
-    """The untyped records of a frame of entries."""
-    return select_from(_SPLITTERS[source], entries=entries)
+def untyped_records(source: Source, entries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The untyped records of a frame of entries, with any further columns that are to be kept."""
+    return select_from(partial(_SPLITTERS[source], origin=", ".join([ORIGIN, *keep])), entries=entries)
 
 
 def field_text_sql(source: Source, name: str) -> str:
@@ -82,6 +94,11 @@ def field_text_sql(source: Source, name: str) -> str:
 
 
 def parse_records(source: Source, entries: DataFrame) -> DataFrame:
+    """The entries split into fields, and these converted by :func:`type_records`."""
+    return type_records(source, untyped_records(source, entries))
+
+
+def type_records(source: Source, untyped: DataFrame) -> DataFrame:
     """The untyped records plus the declared fields and ``reason``, which is null for a good record.
 
     A value that does not fit its type spoils a CSV line, where it suggests shifted columns. In JSON
@@ -89,11 +106,8 @@ def parse_records(source: Source, entries: DataFrame) -> DataFrame:
     """
     texts = [f"{field_text_sql(source, name)} AS {name}" for name in source.fields]
     typed = [parse_as(F.col(f"_text.{name}"), kind).alias(name) for name, kind in source.fields.items()]
-    records = (
-        untyped_records(source, entries)
-        .selectExpr("*", f"struct({', '.join(texts)}) AS _text")
-        .select("*", F.inline(F.array(F.struct(*typed))))
-    )
+    picked = untyped.selectExpr("*", f"struct({', '.join(texts)}) AS _text")
+    records = picked.select("*", F.inline(F.array(F.struct(*typed))))
     if source is SALES:
         converted = [name for name, kind in source.fields.items() if kind != "string"]
         misfit = " OR ".join(f"({name} IS NULL AND _text.{name} IS NOT NULL)" for name in converted)

@@ -58,6 +58,20 @@ csv_records AS (
     FROM csv_texts),
 good_sales AS (SELECT * FROM csv_records WHERE reason IS NULL)"""
 
+REPAIRED_SALES_CTES = rf"""{SALES_FILE_CTES},
+repaired_texts AS (
+    SELECT * EXCLUDE (valor, data_venda) REPLACE (
+        regexp_replace(valor_text, '^R\$ ', '') AS valor_text,
+        regexp_replace(date_text, '^(\d\d)/(\d\d)/(\d{{4}})$', '\3-\2-\1') AS date_text)
+    FROM csv_records WHERE reason IS NOT NULL),
+repaired_sales AS (
+    SELECT *, {_strict("valor_text", _AMOUNT, "DECIMAL(18,2)")} AS valor,
+           {_strict("date_text", _DATE, "DATE")} AS data_venda,
+           well_shaped AND (id IS NULL) = (id_text IS NULL) AND (cliente_id IS NULL) = (cliente_text IS NULL)
+               AND (valor IS NULL) = (nullif(valor_text, '') IS NULL)
+               AND (data_venda IS NULL) = (date_text IS NULL) AS readable
+    FROM repaired_texts)"""
+
 CUSTOMER_FILE_CTES = rf"""
 customer_arrays AS (
     SELECT *, coalesce(len(list_filter(elements, lambda e: coalesce(json_type(e), '') <> 'OBJECT')) = 0,

@@ -6,18 +6,21 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from armazem.catalog.column_names import discover_fields
 from armazem.catalog.database import unused_database_name
 from armazem.jobs.consolidation import Consolidation, JobConfig, SourceOutcome
+from armazem.jobs.upkeep import compact_landing_files
 from armazem.quality.raw_input import find_duplicate_uploads
-from armazem.schemas import CUSTOMERS, FILE_ORIGIN, SALES
+from armazem.schemas import CUSTOMERS, FILE_ORIGIN, POSTAL, SALES
+from armazem.sources.file_choice import NAMED_FILES_SETTING
 from armazem.sources.raw_area import WHOLE_FILE_SETTING, RawArea
 from armazem.sources.readers import read_cep_json, read_clientes_json, read_vendas_csv
 from armazem.sources.records import parse_records
 from tests.awkward_data import CSV_LINES
 from tests.shop import CUSTOMERS_JSON, RAW_FILES, SALES_CSV
-from tests.support import bag, write_files
+from tests.support import bag, final_plan, raw_files, write_files, write_tables
 
 IN_BLOCKS = {WHOLE_FILE_SETTING: "300", "spark.sql.files.maxPartitionBytes": "700"}
 
@@ -42,8 +45,8 @@ def test_records_line_numbers_and_fields_do_not_depend_on_blocks(spark, configur
     configure(IN_BLOCKS)
     in_blocks = area.entries(source)
     assert any("/lines-" in file for file in in_blocks.inputFiles())
-    assert bag(parse_records(source, in_blocks).drop("names", "texts")) == bag(
-        parse_records(source, whole).drop("names", "texts")
+    assert bag(parse_records(source, in_blocks).drop("names", "texts", "nested")) == bag(
+        parse_records(source, whole).drop("names", "texts", "nested")
     )
     assert bag(discover_fields(source, in_blocks)) == bag(discover_fields(source, whole))
     assert set(bag(in_blocks, *FILE_ORIGIN)) == set(bag(area.listing(source), *FILE_ORIGIN))
@@ -54,7 +57,7 @@ def test_files_are_chosen_before_they_are_cut_so_a_large_one_stays_shared(spark,
     write_files(tmp_path, FILES)
     area = RawArea(spark, str(tmp_path))
     entries = area.entries(SALES, only=area.listing(SALES).where("file_name IN ('long one+1.csv', 'short.csv')"))
-    lines = LONG_CSV.removeprefix("\ufeff").splitlines() + SALES_CSV.splitlines()
+    lines = LONG_CSV.splitlines() + SALES_CSV.splitlines()
     assert bag(entries.where("raw_text <> ''"), "raw_text") == Counter((line,) for line in lines if line)
     tasks = bag(entries.selectExpr("file_name", "spark_partition_id()"))
     assert sum(name == "long one+1.csv" for name, _ in tasks) > 1
@@ -101,3 +104,63 @@ def test_an_incremental_run_does_not_open_the_files_of_earlier_ones(spark, confi
     write_files(tmp_path / "raw", {"vendas/new.csv": "id\n" + "1\n" * 900, "api_data/new.json": "{}"})
     second = Consolidation(spark, config).run_incremental("2026-02-01T02:00:00")
     assert [outcome.good_records for outcome in second.sources.values()] == [900, 0, 1]
+
+
+@pytest.mark.parametrize("source", [SALES, CUSTOMERS], ids=lambda source: source.name)
+def test_a_text_is_the_same_small_large_compressed_and_packed(spark, configure, tmp_path, source):
+    bodies = ["id,cep\r\n\n \n2,é\n1,01001000"] if source is SALES else ['{"id":1}\n{"id":2}', '\n[{"id":1},\r\n{"id":2}]']
+    texts = [mark + body + end for body in bodies for mark in ("", "\ufeff") for end in ("", "\r", "\r\n", "\n\n", "\n,")]
+    write_files(tmp_path / "plain" / source.raw_folder, {f"file-{n}": text for n, text in enumerate(texts, 1)})
+    (tmp_path / "zipped" / source.raw_folder).mkdir(parents=True)
+    for number, text in enumerate(texts, 1):
+        (tmp_path / "zipped" / source.raw_folder / f"file-{number}.gz").write_bytes(gzip.compress(text.encode()))
+    write_tables(tmp_path / "packed", **{source.packed_table: raw_files(*texts)})
+
+    def read(form):
+        area, name = RawArea(spark, f"{tmp_path}/{form}"), F.substring_index("file_name", ".", 1)
+        records = parse_records(source, area.entries(source)).select(name, "line_no", "reason", "raw_text", "id", "cep")
+        return bag(records), bag(area.digests(source).select(name, "text_bytes", F.col("digest").cast("string")))
+
+    records, digests = packed = read("packed")
+    assert {key[:2] for key in digests} == {(f"file-{n}", len(text.encode())) for n, text in enumerate(texts, 1)}
+    assert len({key[1:] for key in digests}) == len(texts)
+    lone_return = ("file-2", 5, None, "1,01001000\r", 1, "01001000\r")
+    assert (lone_return if source is SALES else ("file-6", 1, "bad_json", '\ufeff{"id":1}', None, None)) in records
+    assert read("plain") == packed
+    assert read("zipped") == packed
+    configure({WHOLE_FILE_SETTING: "1", "spark.sql.files.maxPartitionBytes": "16"})
+    assert read("plain") == packed
+
+
+def test_one_late_file_reopens_no_other_and_no_text_is_shuffled(spark, configure, tmp_path, as_if_large):
+    times = {"late": 1e9, "same hour": 1e9 + 1, "between": 1.1e9, "new": 1.2e9}
+    (tmp_path / "api_data").mkdir()
+
+    def upload(name, content):
+        (tmp_path / f"api_data/{name}.gz").write_bytes(content)
+        os.utime(tmp_path / f"api_data/{name}.gz", (times[name],) * 2)
+
+    # Damaged on purpose: opening an unwanted file would fail.
+    for name in times:
+        upload(name, gzip.compress(name.encode()) if name in ("late", "new") else b"not gzip")
+    area = RawArea(spark, str(tmp_path))
+    wanted = area.listing(POSTAL).where("file_name IN ('late.gz', 'new.gz')")
+    entries = area.entries(POSTAL, only=wanted)
+    assert bag(entries, "raw_text") == {("late",): 1, ("new",): 1}
+    assert "Exchange" not in final_plan(entries)
+
+    upload("same hour", gzip.compress(b"unwanted"))
+    configure({NAMED_FILES_SETTING: "0"})
+    assert bag(area.entries(POSTAL, only=wanted), "raw_text") == {("late",): 1, ("new",): 1}
+
+
+def test_empty_files_are_packed_and_packed_files_stay_closed(spark, tmp_path):
+    write_files(tmp_path, {"api_data/empty one+1.json": ""})
+    zipped = tmp_path / "api_data/full.json.gz"
+    # The second content is damaged on purpose: opening the file again would fail.
+    for content in (gzip.compress(b"{}"), b"not gzip"):
+        zipped.write_bytes(content)
+        os.utime(zipped, (1e9, 1e9))
+        assert bag(compact_landing_files(spark, str(tmp_path), str(tmp_path)), "documents") == {(1,): 2}
+    files = RawArea(spark, str(tmp_path)).files(POSTAL)
+    assert bag(files, "file_name", "file_text") == {("empty one+1.json", ""): 1, ("full.json.gz", "{}"): 1}

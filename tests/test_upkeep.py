@@ -32,6 +32,11 @@ def test_a_later_refresh_restates_only_the_months_of_later_uploads(spark, tmp_pa
     first = refreshed_with(("2025-03-05", "2025-03-05"), ("2025-11-02", "2025-11-02"))
     assert first == {3: (10, 0, "unchanged"), 11: (10, 1, "new")}
     assert refreshed_with(("2025-03-06", "2025-12-01")) == {3: (20, 1, "restated"), 11: (10, 0, "unchanged")}
+    no_newer = refreshed_with(("2025-03-07", "2025-12-01"), ("2025-11-03", "2025-01-01"))
+    assert no_newer == {3: (30, 1, "restated"), 11: (20, 1, "restated")}
+
+    (tmp_path / "data/vendas.parquet/2.parquet").unlink()
+    assert {month: found[0] for month, found in refreshed_with(("2025-03-07", "2025-12-01")).items()} == {3: 30, 11: 10}
 
 
 def test_merging_the_same_files_again_alters_no_sale(spark, awkward, tmp_path):
