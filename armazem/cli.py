@@ -16,12 +16,15 @@ from armazem.jobs.backup import Backup
 from armazem.jobs.consolidation import Consolidation, JobConfig, RunSummary
 from armazem.jobs.end_to_end import run_chain
 from armazem.jobs.landing import Landing
+from armazem.jobs.recovery import roll_back
 from armazem.jobs.upkeep import RETENTION_DAYS, expire_partitions
 from armazem.registry import JOBS, JOBS_BY_AREA
 from armazem.schemas import API_RESPONSE, ddl
 from armazem.session import build_session
 from armazem.sources.tables import read_tables
+from armazem.storage.folders import scratch
 from armazem.storage.processed_area import ProcessedArea
+from armazem.storage.retention import expired_folders
 from armazem.streaming.api import ContinuousLanding, FailureAlerts, Outages
 from armazem.streaming.postal import FreshLookups, PostalLookup
 from armazem.streaming.sales import CustomerTotals, DailyProductRevenue, DistinctSales, EnrichedSales, HourlyUploads
@@ -124,6 +127,17 @@ def expire(spark: SparkSession, args: Namespace) -> None:
         print(f"expired {run_time}")
 
 
+def leftovers(spark: SparkSession, args: Namespace) -> None:
+    """List the replaced versions, saved results and superseded loads that are past retention."""
+    for found in expired_folders(spark, args.root, args.days):
+        print(found.path, found.kind, found.since.isoformat(timespec="seconds"), sep="\t")
+
+
+def rollback(spark: SparkSession, args: Namespace) -> None:
+    """Give the consolidated datasets the rows that they held after an earlier run."""
+    roll_back(ProcessedArea(spark, args.processed_root), args.run_time, Database(spark, args.database))
+
+
 def restore(spark: SparkSession, args: Namespace) -> None:
     """Check a backup against its manifest and write its tables into a new data folder."""
     Backup(spark, args.backup_root).restore_into(args.data_dir, args.generation)
@@ -211,6 +225,9 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--days", type=int, default=RETENTION_DAYS)
     options.add_argument("--today", type=date.fromisoformat, help="default: the day of the newest partition")
 
+    command(leftovers, "--root").add_argument("--days", type=int, default=RETENTION_DAYS)
+    command(rollback, "--processed-root", "--run-time", "--database")
+
     options = command(restore, "--backup-root", "--data-dir")
     options.add_argument("--generation", type=int, help="default: the latest")
 
@@ -224,7 +241,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, in the active Spark session if there is one."""
+    """Run one command, in the active Spark session if there is one, and remove its intermediate tables."""
     args = build_parser().parse_args(argv)
     if args.command == "list":
         for area, jobs in JOBS_BY_AREA.items():
@@ -232,4 +249,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("armazem").setLevel(logging.INFO)
-    args.action(SparkSession.getActiveSession() or build_session(f"armazem {args.command}"), args)
+    spark = SparkSession.getActiveSession() or build_session(f"armazem {args.command}")
+    with scratch(spark):
+        args.action(spark, args)

@@ -1,7 +1,7 @@
 """What the batch jobs must leave behind, in plain DuckDB SQL. The tests compare the two."""
 
 from armazem.plans.sql import PLACE_CTES
-from armazem.sources.sql import ALL_FILE_CTES, CALL_CTES, CUSTOMER_FILE_CTES, SALES_FILE_CTES
+from armazem.sources.sql import ALL_FILE_CTES, CALL_CTES, CUSTOMER_FILE_CTES, REPAIRED_SALES_CTES, SALES_FILE_CTES
 
 LANDED_FIELDS = f"""
 WITH {CALL_CTES}
@@ -117,3 +117,10 @@ FROM (SELECT 'vendas' AS table_name, uploaded_at AS arrived_at FROM vendas
       UNION ALL SELECT 'clientes', uploaded_at FROM clientes
       UNION ALL SELECT 'cep_snapshots', fetched_at FROM cep_snapshots)
 GROUP BY table_name, mes"""
+
+REPLAYED_LINES = f"""
+WITH {REPAIRED_SALES_CTES}
+SELECT file_id, line_no::INTEGER AS line_no, 'recovered' AS outcome, id, cliente_id, produto, valor, data_venda, cep
+FROM repaired_sales WHERE readable
+UNION ALL BY NAME
+SELECT file_id, line_no::INTEGER AS line_no, 'still_bad' AS outcome FROM repaired_sales WHERE NOT readable"""

@@ -8,10 +8,11 @@ from armazem.catalog.results import save_report_results
 from armazem.governance.lineage import trace_revenue_lineage
 from armazem.governance.masking import masked_customer_export
 from armazem.jobs.backup import back_up_tables
-from armazem.jobs.consolidation import consolidate_sources
+from armazem.jobs.consolidation import consolidate_sources, query_undeclared_fields
 from armazem.jobs.end_to_end import run_end_to_end
 from armazem.jobs.landing import api_dead_letters, land_api_responses
 from armazem.jobs.marts import build_sales_mart, customer_address_history, refresh_monthly_revenue
+from armazem.jobs.recovery import replay_quarantined_sales
 from armazem.jobs.upkeep import compact_landing_files, expire_old_partitions
 from armazem.jobs.upserts import upsert_customers, upsert_sales
 from armazem.ml.demand import forecast_product_demand
@@ -81,6 +82,8 @@ from armazem.streaming.sales import (
 JOBS_BY_AREA = {
     "jobs": [
         consolidate_sources,
+        query_undeclared_fields,
+        replay_quarantined_sales,
         run_end_to_end,
         land_api_responses,
         api_dead_letters,

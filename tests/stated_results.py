@@ -18,6 +18,7 @@ STATED_RESULTS = {
     "save_report_results": catalog_sql.SAVED_PURCHASES,
     "trace_revenue_lineage": governance_sql.REVENUE_BY_FILE,
     "consolidate_sources": jobs_sql.CONSOLIDATED_RECORDS,
+    "replay_quarantined_sales": jobs_sql.REPLAYED_LINES,
     "run_end_to_end": jobs_sql.LAKE_OVERVIEW,
     "api_dead_letters": jobs_sql.DEAD_LETTERS,
     "customer_address_history": jobs_sql.ADDRESS_PERIODS,

@@ -13,14 +13,23 @@ from py4j.protocol import Py4JJavaError
 from armazem.catalog.database import Database, unused_database_name
 from armazem.catalog.processed import register_processed
 from armazem.jobs.bookmark import Bookmark
-from armazem.jobs.consolidation import Consolidation, JobConfig, SourceOutcome, audit_counts, stored_totals
+from armazem.jobs.consolidation import (
+    UNDECLARED_FIELDS,
+    Consolidation,
+    JobConfig,
+    SourceOutcome,
+    audit_counts,
+    stored_totals,
+)
 from armazem.jobs.end_to_end import run_chain
+from armazem.jobs.recovery import replay_quarantined_sales, replay_sales, roll_back
 from armazem.jobs.upkeep import compact_landing_files
 from armazem.monitoring.metadata import last_run_metadata
 from armazem.plans.customers import customers_by_state, sales_with_customer, top_customers
 from armazem.plans.locations import list_cep_snapshots, sales_with_location
 from armazem.plans.sales import preview_sales, sales_by_cep, sales_by_month, sales_by_product
 from armazem.schemas import SALES
+from armazem.storage import datasets, folders
 from tests.shop import CUSTOMERS_JSON, RAW_FILES, RESPONSES, SALES_CSV
 from tests.support import bag, frame, write_files
 
@@ -188,3 +197,77 @@ def test_the_chain_can_be_repeated_incrementally(spark, config):
         run_chain(config, frame(spark, "api_responses", responses), run_time, incremental=True)
     documents = Database(spark, config.database).sql("SELECT processed_at, cep FROM consolidated_cep")
     assert bag(documents) == Counter([(FIRST, "01234000"), (FIRST, "22222111"), (SECOND, None)])
+
+
+@pytest.mark.parametrize("failing_target", ["/incoming/processed_at", "/previous-vendas", "consolidated/vendas"])
+def test_a_crash_at_any_move_leaves_the_old_or_the_new_sales_readable(spark, config, monkeypatch, failing_target):
+    job, move = Consolidation(spark, config), folders.move
+    job.run(FIRST)
+
+    def crash(session, path, target):
+        return 1 / 0 if "consolidated" in target and failing_target in target else move(session, path, target)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(folders, "move", crash)
+        patch.setattr(datasets, "cached", None)
+        with pytest.raises(ZeroDivisionError):
+            job.write_source(SALES, job.raw.entries(SALES), SECOND, keep_history=False)
+    survivor = SECOND if failing_target == "consolidated/vendas" else FIRST
+    assert bag(job.processed.dataset(SALES), "processed_at") == {(survivor,): 4}
+    assert register_processed(job.processed, config.database).table("consolidated_vendas").count() == 4
+
+
+def test_undeclared_fields_can_be_read_by_sql_after_the_chain(spark, config, tmp_path):
+    customer = '{"id": 7, "tags": ["[a"], "Note": "[1]", "[k": "\\u007b", "none": null, "blank": "", "n": [], "n": 1.50}'
+    write_files(tmp_path / "raw", {"vendas/new.csv": "id,canal,,x\n6,loja,y,\n", "clientes/new.json": customer})
+    run_chain(config, frame(spark, "api_responses", RESPONSES), FIRST)
+    database = Database(spark, config.database)
+    assert bag(database.sql("SELECT extra['canal'] FROM consolidated_vendas")) == {("loja",): 1, (None,): 4}
+    assert bag(database.sql(UNDECLARED_FIELDS).drop("cep", "fetched_at")) == Counter(
+        [
+            ("vendas", 6, "canal", "loja", None),
+            ("clientes", 7, "tags", None, '["[a"]'),
+            ("clientes", 7, "Note", "[1]", None),
+            ("clientes", 7, "[k", "{", None),
+            ("clientes", 7, "blank", "", None),
+            ("clientes", 7, "n", "1.50", None),
+            ("api_cep", None, "geo", None, '{"x":2.0}'),
+        ]
+    )
+
+
+def test_a_run_can_be_undone_and_brought_back(spark, config, tmp_path):
+    write_files(tmp_path / "early", {"vendas/one.csv": "id,canal\n1,loja\n"})
+    Consolidation(spark, replace(config, raw_root=f"{tmp_path}/early")).run(FIRST)
+    job = Consolidation(spark, config)
+    job.run(SECOND)
+    database = register_processed(job.processed, config.database)
+    for _ in range(2):
+        roll_back(job.processed, FIRST, database)
+    assert len(folders.predecessors(spark, job.processed.dataset_path(SALES))) == 2
+    assert bag(database.sql("SELECT processed_at, extra['canal'] FROM consolidated_vendas")) == {(FIRST, "loja"): 1}
+    assert (database.table("consolidated_clientes").count(), database.table("metadata").count()) == (0, 2)
+    replay_sales(job.processed)
+    assert stored(job) == {("vendas", FIRST): 1}
+    roll_back(job.processed, SECOND, database)
+    assert stored(job) == all_sources(SECOND)
+    with pytest.raises(LookupError):
+        roll_back(job.processed, THIRD, database)
+
+
+def test_a_repaired_line_joins_the_sales_once_even_if_the_replay_is_interrupted(spark, config, tmp_path, monkeypatch):
+    # The lines are spoilt on purpose; only the first can be repaired.
+    write_files(tmp_path / "raw", {"vendas/odd.csv": "data_venda,valor,id\n31/01/2024,R$ 2.5,6\n30/02/2024,1,7\n8\n"})
+    job = Consolidation(spark, config)
+    job.run(FIRST)
+    with monkeypatch.context() as patch:
+        patch.setattr(datasets, "replace", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            replay_sales(job.processed)
+    for _ in range(2):
+        outcomes = replay_quarantined_sales(spark, config.raw_root, config.processed_root)
+    assert bag(outcomes, "line_no", "outcome", "valor", "data_venda") == Counter(
+        [(6, "recovered", 3, date(2024, 2, 11)), (2, "recovered", 2.5, date(2024, 1, 31))]
+        + [(line_no, "still_bad", None, None) for line_no in (3, 4)]
+    )
+    assert stored(job) == all_sources(FIRST) | {("vendas", FIRST): 6}
