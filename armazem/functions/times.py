@@ -33,14 +33,6 @@ def whole_seconds(time: Column) -> Column:
     return (time - instant("0001-01-01")).cast("bigint")
 
 
-def event_time(time: Column) -> Column:
-    """The time as the ``timestamp`` that a watermark requires, but no earlier than 1970-01-02.
-
-    Spark's first watermark is the start of 1970, and it would drop rows with a placeholder time as late.
-    """
-    return F.timestamp_seconds(seconds_between(instant("1970-01-01"), F.greatest(time, instant("1970-01-02"))))
-
-
 def hour_of(time: Column) -> Column:
     """The first instant of a time's clock hour."""
     return instant("0001-01-01") + F.expr("INTERVAL 1 HOUR") * F.floor(whole_seconds(time) / 3600)

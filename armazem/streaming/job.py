@@ -1,21 +1,22 @@
-"""What all streaming jobs share: following the tables of a data folder, and checkpointing."""
+"""What all streaming jobs share: following the tables of a data folder, and checkpointing.
+
+Files come in any order, and a restored or delayed one may hold rows of any age. No job therefore relies on a
+watermark, which would drop such rows. Each gives the same result however its input is ordered and batched.
+"""
 
-import logging
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from armazem.schemas import TABLES, ddl
 from armazem.storage import folders
 
-log = logging.getLogger(__name__)
-
 # Each applies unless the session sets it.
 STREAM_SETTINGS = {
     # State that is never evicted outgrows any heap, so it lives on disk and only its changes are uploaded.
@@ -28,14 +29,11 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "2000",
     # Counting the rows in state, which only feeds a metric, costs a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # A join of two streams keeps one store per partition instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-    # No output here waits for a watermark, and the next batch with data releases old state just as well.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 # A backlog is worked off in batches of this much input, so that a failure never costs more than one.
-BATCH_BYTES = 2**40
+BATCH_BYTES_SETTING = "spark.armazem.batchBytes"
+DEFAULT_BATCH_BYTES = 64 * 2**30
 
 
 @contextmanager
@@ -58,18 +56,17 @@ def follow_table(spark: SparkSession, data_dir: str, name: str, **options: str)
     return reader.parquet(f"{folder}/{{{name}}}.parquet")
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key once, in the micro-batch that first brings it. Needs the ``update`` output mode.
 
-    Unlike ``dropDuplicates`` this is an aggregate: a flood of copies shrinks before the shuffle, and the
-    copies within the first batch can be summarised. In a stream ``current_timestamp`` is the batch's own
-    time, which the checkpoint keeps for a replay.
+    Unlike ``dropDuplicates`` this is an aggregate: a flood of copies shrinks before the shuffle. In a stream
+    ``current_timestamp`` is the batch's own time, which the checkpoint keeps for a replay.
     """
     batch_times = [F.min("_batch").alias("_first_batch"), F.max("_batch").alias("_last_batch")]
     return (
         stream.withColumn("_batch", F.current_timestamp())
         .groupBy(*keys)
-        .agg(*batch_times, *aggregates)
+        .agg(*batch_times)
         .where("_first_batch = _last_batch")
         .drop("_first_batch", "_last_batch")
     )
@@ -80,10 +77,6 @@ class StreamJob(ABC):
 
     inputs: ClassVar[tuple[str, ...]]
 
-    # Whether the job counts on later batches bringing later rows. Stored files may be in any order, so
-    # such a job takes all that are waiting as one batch.
-    needs_arrival_order: ClassVar[bool] = False
-
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root or folders.work_folder(spark, type(self).__name__)
@@ -97,16 +90,12 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def is_new(self) -> bool:
-        """Whether the job has yet to complete its first batch."""
-        return not any(name.isdigit() for name in folders.children(self.spark, f"{self.checkpoint_path}/commits"))
-
     def streams(self, data_dir: str, **source_options: str) -> list[DataFrame]:
         """What :meth:`sink` is given, one stream per input."""
         # Spark would ignore a new file whose time is a week behind the newest, as a restored one's is.
         options = {"maxFileAge": "36500d"}
-        if not self.needs_arrival_order and "maxFilesPerTrigger" not in source_options:
-            options["maxBytesPerTrigger"] = str(BATCH_BYTES)
+        if "maxFilesPerTrigger" not in source_options:
+            options["maxBytesPerTrigger"] = self.spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
         return [follow_table(self.spark, data_dir, name, **(options | source_options)) for name in self.inputs]
 
     def start(self, data_dir: str, every: str | None = None, **source_options: str) -> StreamingQuery:
@@ -120,9 +109,5 @@ class StreamJob(ABC):
 
     def catch_up(self, data_dir: str, **source_options: str) -> DataFrame:
         """Process whatever has arrived since the last stop, stop again, and return the result so far."""
-        query = self.start(data_dir, **source_options)
-        query.awaitTermination()
-        operators = [operator for batch in query.recentProgress for operator in batch.stateOperators]
-        if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
-            log.warning("%d rows arrived behind the watermark and were not used", dropped)
+        self.start(data_dir, **source_options).awaitTermination()
         return self.result()

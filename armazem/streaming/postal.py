@@ -4,20 +4,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from armazem.functions.times import event_time, whole_seconds
-from armazem.operators.salting import fits_broadcast
+from armazem.functions.times import seconds_between, whole_seconds
+from armazem.operators.joins import join_many, within_range_of
 from armazem.plans.locations import PLACE_OF_SALE, current_places
-from armazem.schemas import MONEY, SNAPSHOT, Fields
+from armazem.schemas import MONEY, SNAPSHOT, UPLOAD, Fields
 from armazem.session import side_by_side
-from armazem.sources.tables import read_tables, table_path
-from armazem.storage import datasets, folders
+from armazem.storage import datasets
 from armazem.storage.keyed_table import KeyedTable
 from armazem.streaming.job import StreamJob
 
 FETCH_INTERVAL_SECONDS = 3600
 
-_SLOT = ["cep", "hour"]
-
+WAITING_SALE: Fields = {"venda_id": "bigint", "valor": MONEY, "cep": "string", "hour": "bigint"} | UPLOAD
+WAITING_LOOKUP: Fields = SNAPSHOT | {"hour": "bigint"}
 MATCH: Fields = {
     "venda_id": "bigint",
     "valor": MONEY,
@@ -58,80 +57,51 @@ def _hour(time: Column) -> Column:
     return F.floor(whole_seconds(time) / FETCH_INTERVAL_SECONDS)
 
 
-def _sales_by_hour(sales: DataFrame) -> DataFrame:
-    needed = sales.drop("cliente_id", "produto", "data_venda").withColumnRenamed("id", "venda_id")
-    return needed.withColumn("hour", _hour(F.col("uploaded_at")))
-
-
-def _lookups_by_hour(snapshots: DataFrame) -> DataFrame:
-    """A lookup can answer the sales of its own hour and of the one before."""
-    hour = _hour(F.col("fetched_at"))
-    return snapshots.withColumn("hour", F.explode(F.array(hour, hour - 1)))
+def _pairs(sales: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Rows meet by code and hour, and a lookup can answer the sales of its own hour and of the one before."""
+    answered = lookups.withColumn("hour", F.explode(F.array("hour", F.col("hour") - 1)))
+    sold = sales.select("venda_id", "valor", "cep", "uploaded_at", F.struct("cep", "hour").alias("slot"))
+    fetched = answered.selectExpr("fetched_at", *PLACE_OF_SALE, "struct(cep, hour) AS slot")
+    waited = seconds_between(F.col("uploaded_at"), F.col("fetched_at"))
+    return join_many(sold, fetched, "slot", "inner").where(waited.between(0, FETCH_INTERVAL_SECONDS)).select(*MATCH)
 
 
 class FreshLookups(StreamJob):
-    """Each sale with the lookups of its code in the hour after its upload: a join of two streams.
-
-    Rows wait in state until the slower stream has passed them, so either may run ahead by any distance.
-    Within one stream, rows may be out of order by up to ``disorder``. After a restart, state is released
-    again once both streams have delivered something.
+    """Each sale with the lookups of its code in the hour after its upload, whichever of the two arrives first.
 
-    Rows meet by code and hour, which spreads a busy code over tasks. Within these, sales are dealt into
-    ``lanes`` and each lookup is offered to all of them. That number must not change for a checkpoint.
+    Spark's join of two streams must either keep every row in state or drop the late ones. Here rows wait in
+    Parquet instead, sorted by hour. A batch pairs its sales with all lookups and its lookups with the sales of
+    earlier batches, and reads only the hours that it touches.
     """
 
     inputs = ("vendas", "cep_snapshots")
-    needs_arrival_order = True
-
-    def __init__(self, spark: SparkSession, root: str | None = None, disorder: str = "1 day", lanes: int = 16):
-        super().__init__(spark, root)
-        self.disorder, self.lanes = disorder, lanes
-
-    def streams(self, data_dir: str, **source_options: str) -> list[DataFrame]:
-        lane = (F.col("_metadata.row_index") % self.lanes).cast("int")
-        sales, snapshots = (rows.withColumn("lane", lane) for rows in super().streams(data_dir, **source_options))
-        streams = [_sales_by_hour(sales), _lookups_by_hour(snapshots)]
-        has_history = all(folders.exists(self.spark, table_path(data_dir, name)) for name in self.inputs)
-        return self._trim_backlog(streams, data_dir) if has_history and self.is_new() else streams
 
     def sink(self, sales: DataFrame, lookups: DataFrame) -> DataStreamWriter:
-        sold = sales.withColumn("sold", event_time(F.col("uploaded_at"))).withWatermark("sold", self.disorder)
-        fetched = lookups.withColumn("fetched", event_time(F.col("fetched_at"))).withWatermark("fetched", self.disorder)
-        # The bound on the event times tells Spark when to release state; that on the times as written is exact.
-        interval = f"INTERVAL {FETCH_INTERVAL_SECONDS} SECONDS"
-        matches = (
-            sold.join(self._in_every_lane(fetched), [*_SLOT, "lane"])
-            .where(f"fetched >= sold AND fetched <= sold + {interval}")
-            .where(f"fetched_at >= uploaded_at AND fetched_at <= uploaded_at + {interval}")
+        both = sales.withColumnRenamed("id", "venda_id").unionByName(lookups, allowMissingColumns=True)
+        timed = both.withColumn("hour", _hour(F.coalesce("uploaded_at", "fetched_at"))).where("cep IS NOT NULL")
+        return timed.select(*WAITING_SALE | WAITING_LOOKUP).writeStream.foreachBatch(self.process)
+
+    def process(self, rows: DataFrame, batch: int) -> None:
+        sales, lookups = side_by_side(
+            self.spark,
+            lambda: self._with_earlier(rows.where("uploaded_at IS NOT NULL"), "sales", WAITING_SALE, batch),
+            lambda: self._with_earlier(rows.where("fetched_at IS NOT NULL"), "lookups", WAITING_LOOKUP, batch),
         )
-        rows = matches.selectExpr("*", *PLACE_OF_SALE).select(*MATCH)
-        return rows.writeStream.format("parquet").option("path", f"{self.root}/matches")
+        is_new = F.col("batch") == batch
+        asked = sales.where(is_new).selectExpr("explode(array(hour, hour + 1)) AS hour")
+        matches = _pairs(sales.where(is_new), within_range_of(lookups, asked, "hour"))
+        if batch:
+            answered = lookups.where(is_new).selectExpr("explode(array(hour - 1, hour)) AS hour")
+            waiting = within_range_of(sales.where(~is_new), answered, "hour")
+            matches = matches.union(_pairs(waiting, lookups.where(is_new)))
+        datasets.replace(matches, f"{self.root}/matches/batch={batch}")
 
     def result(self) -> DataFrame:
         return datasets.read(self.spark, f"{self.root}/matches", MATCH)
 
-    def _in_every_lane(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(self.lanes - 1))))
-
-    def _trim_backlog(self, streams: list[DataFrame], data_dir: str) -> list[DataFrame]:
-        """The streams without the old rows that can never match, which would all enter state at first.
-
-        In the hours that both tables have long passed no partner is still to come, so of those only the
-        codes and hours that occur on both sides need to reach the join.
-        """
-        sales, snapshots = read_tables(self.spark, data_dir, *self.inputs)
-        newest = sales.agg(F.max("uploaded_at").alias("time")).union(snapshots.agg(F.max("fetched_at")))
-        passed = F.when(F.count("time") == 2, F.min("time") - F.expr(f"INTERVAL {self.disorder}"))
-        shared = _sales_by_hour(sales).select(_SLOT).distinct().intersect(_lookups_by_hour(snapshots).select(_SLOT))
-        [first_open_hour], paired = side_by_side(
-            self.spark,
-            newest.agg(F.zeroifnull(_hour(passed)) - 1).first,
-            lambda: datasets.materialize(shared.withColumn("paired", F.lit(True)), "paired"),
-        )
-        # A query with state has no adaptive execution, so without a broadcast the lanes spread this join too.
-        paired, keys = (paired, _SLOT) if fits_broadcast(paired) else (self._in_every_lane(paired), [*_SLOT, "lane"])
-        may_match = F.col("paired") | (F.col("hour") >= first_open_hour)
-        return [rows.join(paired, keys, "left").where(may_match).select(rows.columns) for rows in streams]
+    def _with_earlier(self, rows: DataFrame, name: str, fields: Fields, batch: int) -> DataFrame:
+        datasets.replace(rows.select(*fields).sortWithinPartitions("hour"), f"{self.root}/{name}/batch={batch}")
+        return datasets.read(self.spark, f"{self.root}/{name}", fields | {"batch": "bigint"})
 
 
 def stream_upsert_cep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

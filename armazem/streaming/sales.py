@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from armazem.functions.times import event_time, hour_of
+from armazem.functions.times import hour_of
 from armazem.functions.values import money_sum
-from armazem.operators.joins import lookup_join
+from armazem.operators.joins import lookup_join, not_matching
 from armazem.operators.ranking import latest_per_key, superseding
 from armazem.plans.customers import current_customers
 from armazem.plans.locations import current_places
@@ -15,7 +15,7 @@ from armazem.session import side_by_side
 from armazem.sources.tables import read_tables
 from armazem.storage import datasets
 from armazem.storage.keyed_table import REMOVED, KeyedTable
-from armazem.streaming.job import StreamJob, first_arrivals
+from armazem.streaming.job import StreamJob
 
 DAILY_TOTAL: Fields = {
     "data_venda": "date",
@@ -39,6 +39,7 @@ ENRICHED_SALE: Fields = {
     "cidade_api": "string",
     "estado_api": "string",
 }
+FIRST_SALE: Fields = SALE | {"first_uploaded_at": "timestamp_ntz"}
 SALE_VERSION: Fields = UPLOAD | {"valor": MONEY, "cliente_id": "bigint"}
 CUSTOMER_TOTAL: Fields = {
     "cliente_id": "bigint",
@@ -55,40 +56,33 @@ def _delay_days() -> Column:
 class HourlyUploads(StreamJob):
     """A live view of what the shops send: sales, revenue and the longest delay, by the hour of upload.
 
-    Upload times are out of order by ``disorder`` at most, so a watermark can close each hour and only the
-    latest ones are in state. An open hour is stored anew with every batch that adds to it.
+    Each batch is added to the stored totals of its hours, so a sale counts however late its file comes.
     """
 
     inputs = ("vendas",)
-    needs_arrival_order = True
 
-    def __init__(self, spark: SparkSession, root: str | None = None, disorder: str = "1 day"):
+    def __init__(self, spark: SparkSession, root: str | None = None):
         super().__init__(spark, root)
-        self.disorder = disorder
         self.totals = KeyedTable(spark, f"{self.root}/totals", HOURLY_TOTAL, ["hour_start"])
 
     def sink(self, sales: DataFrame) -> DataStreamWriter:
-        hours = (
-            sales.withColumn("uploaded", event_time(F.col("uploaded_at")))
-            .withWatermark("uploaded", self.disorder)
-            .groupBy(F.window("uploaded", "1 hour"), hour_of(F.col("uploaded_at")).alias("hour_start"))
-            .agg(
-                F.count("*").alias("total_vendas"),
-                money_sum("valor").alias("valor_total"),
-                F.max(_delay_days()).alias("longest_delay_days"),
-            )
-        )
-        return hours.writeStream.outputMode("update").foreachBatch(self.process)
+        singles = sales.select(hour_of(F.col("uploaded_at")), F.lit(1), "valor", _delay_days()).toDF(*HOURLY_TOTAL)
+        return singles.writeStream.foreachBatch(self.process)
 
-    def process(self, hours: DataFrame, batch: int) -> None:
-        # A replayed batch is not stored again, yet Spark commits its state only once every row is read.
-        with datasets.cached(hours):
-            hours.count()
-            self.totals.commit(batch, hours)
+    def process(self, singles: DataFrame, batch: int) -> None:
+        self.totals.merge(batch, self._reduce(singles), lambda new, old: self._reduce(new.unionByName(old)))
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
+    @staticmethod
+    def _reduce(totals: DataFrame) -> DataFrame:
+        return totals.groupBy("hour_start").agg(
+            F.sum("total_vendas").alias("total_vendas"),
+            money_sum("valor_total").alias("valor_total"),
+            F.max("longest_delay_days").alias("longest_delay_days"),
+        )
+
 
 class DailyProductRevenue(StreamJob):
     """Totals per day and product, closed to sales uploaded more than ``grace_days`` after their day.
@@ -129,20 +123,37 @@ class DailyProductRevenue(StreamJob):
 
 
 class DistinctSales(StreamJob):
-    """Each different sales record once, with its first upload, however much later it is sent again."""
+    """Each different sales record once, with its first upload, however much later it is sent again.
+
+    A record is appended to ``records/`` by the batch that first brings it. If a later batch shows that it was
+    uploaded earlier, that time goes to ``amendments/``, and the record is not passed on again.
+    """
 
     inputs = ("vendas",)
-    needs_arrival_order = True
 
     def sink(self, sales: DataFrame) -> DataStreamWriter:
-        new = first_arrivals(sales, list(SALE), F.min("uploaded_at").alias("first_uploaded_at"))
-        return new.writeStream.outputMode("update").foreachBatch(self.process)
+        seen = (
+            sales.withColumn("batch_time", F.current_timestamp())
+            .groupBy(*SALE)
+            .agg(
+                F.min("uploaded_at").alias("first_uploaded_at"),
+                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+                (F.min_by("batch_time", "uploaded_at") == F.max("batch_time")).alias("is_earliest"),
+            )
+        )
+        return seen.where("is_new OR is_earliest").writeStream.outputMode("update").foreachBatch(self.process)
 
-    def process(self, new: DataFrame, batch: int) -> None:
-        datasets.replace(new, f"{self.root}/records/batch={batch}")
+    def process(self, changed: DataFrame, batch: int) -> None:
+        with datasets.cached(changed):
+            for folder, condition in {"records": "is_new", "amendments": "NOT is_new"}.items():
+                datasets.replace(changed.where(condition).select(*FIRST_SALE), f"{self.root}/{folder}/batch={batch}")
 
     def result(self) -> DataFrame:
-        return datasets.read(self.spark, f"{self.root}/records", SALE | {"first_uploaded_at": "timestamp_ntz"})
+        records, amendments = (
+            datasets.read(self.spark, f"{self.root}/{folder}", FIRST_SALE) for folder in ("records", "amendments")
+        )
+        amended = amendments.groupBy(*SALE).agg(F.min("first_uploaded_at").alias("first_uploaded_at"))
+        return not_matching(records, amendments, list(SALE)).unionByName(amended)
 
 
 class EnrichedSales(StreamJob):

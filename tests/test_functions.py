@@ -5,7 +5,7 @@ import unicodedata
 from pyspark.sql import functions as F
 
 from armazem.functions.text import fold_name, repair_cep
-from armazem.functions.times import compact_text, event_time, hour_of, iso_text, periods
+from armazem.functions.times import compact_text, hour_of, iso_text, periods
 from armazem.governance.masking import hmac_sha256, mask_phone
 from tests.support import frame
 
@@ -31,8 +31,6 @@ def test_times_in_a_daylight_saving_gap_stay_put(spark):
     times = ["2025-03-09T02:30:00.000000", "2025-03-09T02:30:00.120000"]
     assert applied(spark, iso_text, times, "timestamp_ntz") == times
     assert applied(spark, compact_text, times, "timestamp_ntz") == ["20250309_023000"] * 2
-    micros = applied(spark, lambda time: F.unix_micros(event_time(time)), times, "timestamp_ntz")
-    assert micros == [1741487400_000000, 1741487400_120000]
     assert applied(spark, lambda time: compact_text(hour_of(time)), times, "timestamp_ntz") == ["20250309_020000"] * 2
 
 

@@ -1,6 +1,7 @@
 """However the input is batched and wherever a job is stopped, it ends with the result of one batch query."""
 
 import os
+from datetime import datetime
 from random import Random
 
 import pytest
@@ -11,6 +12,7 @@ from armazem.sources.tables import read_tables
 from armazem.storage.keyed_table import KeyedTable
 from armazem.streaming import sql
 from armazem.streaming.api import ContinuousLanding, FailureAlerts, Outages
+from armazem.streaming.job import BATCH_BYTES_SETTING
 from armazem.streaming.postal import FreshLookups, PostalLookup
 from armazem.streaming.sales import CustomerTotals, DailyProductRevenue, DistinctSales, EnrichedSales, HourlyUploads
 from tests.awkward_data import awkward_tables
@@ -28,17 +30,6 @@ def in_order(table, column):
     return sorted(TABLE_ROWS[table], key=lambda row: row[list(TABLES[table]).index(column)])
 
 
-@pytest.fixture
-def counted_state(configure):
-    """Have a query report the size of its state, and release what it can before it stops."""
-    configure(
-        {
-            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true",
-            "spark.sql.streaming.noDataMicroBatches.enabled": "true",
-        }
-    )
-
-
 def forget_last_commit(root):
     """Leave the checkpoint as a crash would, just after a batch's output was written."""
     last = max(int(file.name) for file in (root / "checkpoint/commits").glob("[0-9]*") if file.name.isdigit())
@@ -56,6 +47,8 @@ def forget_last_commit(root):
         (PostalLookup, sql.POSTAL_LOOKUP),
         (CustomerTotals, sql.CORRECTED_CUSTOMER_TOTALS),
         (DailyProductRevenue, sql.ON_TIME_DAILY_TOTALS),
+        (DistinctSales, sql.DISTINCT_SALES),
+        (HourlyUploads, sql.HOURLY_UPLOADS),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
@@ -107,14 +100,24 @@ def test_a_record_is_passed_on_once_across_restarts(spark, tmp_path):
     assert_matches_sql(job.result(), sql.DISTINCT_SALES, feed)
 
 
-def test_hours_add_up_across_restarts_and_closed_ones_leave_the_state(spark, tmp_path, counted_state):
-    for part in in_parts(in_order("vendas", "uploaded_at"), 3):
-        feed = write_tables(tmp_path / "feed", vendas=part)
-        job = HourlyUploads(spark, f"{tmp_path}/job", disorder="1 second")
-        query = job.start(feed)
-        query.awaitTermination()
-    assert_matches_sql(job.result(), sql.HOURLY_UPLOADS, feed)
-    assert 0 < query.lastProgress.stateOperators[0].numRowsTotal <= 2
+def test_a_backlog_goes_in_bounded_batches_and_an_earlier_upload_may_come_later(spark, tmp_path, configure):
+    configure({BATCH_BYTES_SETTING: "1"})
+    for day in (9, 1, 5, 1):
+        feed = write_tables(tmp_path / "feed", vendas=[{"id": 1, "uploaded_at": f"2025-11-0{day}"}])
+    result = DistinctSales(spark, f"{tmp_path}/job").catch_up(feed)
+    assert bag(result, "id", "first_uploaded_at") == {(1, datetime(2025, 11, 1)): 1}
+    assert len(list(tmp_path.glob("job/records/batch=*"))) == 4
+    assert spark.read.parquet(f"{tmp_path}/job/records").count() == 1
+
+
+def test_a_sale_counts_into_its_hour_however_late_while_the_job_polls(spark, tmp_path):
+    feed, job = write_tables(tmp_path / "feed", vendas=[]), HourlyUploads(spark, f"{tmp_path}/job")
+    for month in (1, 6, 7, 1):
+        write_tables(tmp_path / "feed", vendas=[{"valor": 5, "uploaded_at": f"2025-0{month}-01T10:30"}])
+    query = job.start(feed, every="100 milliseconds", maxFilesPerTrigger="1")
+    query.processAllAvailable()
+    query.stop()
+    assert {row.hour_start.month: row[1:3] for row in job.result().collect()} == {1: (2, 10), 6: (1, 5), 7: (1, 5)}
 
 
 def test_a_replayed_batch_adds_nothing_to_its_hours(spark, tmp_path):
@@ -135,31 +138,33 @@ def test_enriched_sales_are_appended_once_across_restarts(spark, tmp_path):
 
 
 @pytest.mark.parametrize("ahead", FreshLookups.inputs)
-def test_either_stream_may_run_ahead_and_old_state_is_released(spark, tmp_path, counted_state, ahead):
+def test_either_stream_may_run_ahead_and_nothing_waits_in_state(spark, tmp_path, ahead):
     [behind] = set(FreshLookups.inputs) - {ahead}
     arrival = {"vendas": "uploaded_at", "cep_snapshots": "fetched_at"}
     early, late = (in_order(table, arrival[table]) for table in (ahead, behind))
     for early_part, late_part in zip([early[:-3], [], early[-3:]], in_parts(late, 3)):
         feed = write_tables(tmp_path / "feed", **{ahead: early_part, behind: late_part})
-        job = FreshLookups(spark, f"{tmp_path}/job", disorder="1 second", lanes=1)
+        job = FreshLookups(spark, f"{tmp_path}/job")
         query = job.start(feed)
         query.awaitTermination()
     assert_matches_sql(job.result(), sql.FRESH_LOOKUPS, feed)
-    assert 0 < query.lastProgress.stateOperators[0].numRowsTotal < len(TABLE_ROWS["vendas"]) / 4
+    assert not query.lastProgress.stateOperators
 
 
-def test_history_without_a_partner_stays_out_of_state_but_recent_rows_wait_for_one(spark, tmp_path, counted_state):
+def test_a_sale_or_lookup_of_any_age_finds_its_partners_once(spark, tmp_path):
     days = [f"2025-01-{day:02}T10:59:00" for day in range(1, 31)]
     sales = [{"id": number, "cep": "01234000", "uploaded_at": day} for number, day in enumerate(days)]
     lookups = [{"cep": "01234000", "fetched_at": "2025-01-03T11:59:00"}, {"cep": "22222111", "fetched_at": days[-1]}]
     write_tables(tmp_path / "feed", vendas=sales)
-    job = FreshLookups(spark, f"{tmp_path}/job", disorder="1 day", lanes=2)
-    query = job.start(write_tables(tmp_path / "feed", vendas=sales, cep_snapshots=lookups))
-    query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numRowsUpdated < len(sales) / 2
-
-    feed = write_tables(tmp_path / "feed", cep_snapshots=[{"cep": "01234000", "fetched_at": "2025-01-29T11:30:00"}])
-    assert bag(job.catch_up(feed), "venda_id") == {(2,): 2, (28,): 2}
+    job = FreshLookups(spark, f"{tmp_path}/job")
+    job.catch_up(write_tables(tmp_path / "feed", vendas=sales, cep_snapshots=lookups))
+
+    late_lookups = [{"cep": "01234000", "fetched_at": f"2025-01-{day}T11:30:00"} for day in ("05", "29")]
+    late_sale = {"id": 99, "cep": "01234000", "uploaded_at": "2025-01-03T11:00:00"}
+    feed = write_tables(tmp_path / "feed", vendas=[late_sale], cep_snapshots=late_lookups)
+    for _ in range(2):
+        assert bag(job.catch_up(feed), "venda_id") == {(2,): 2, (4,): 2, (28,): 2, (99,): 1}
+        forget_last_commit(tmp_path / "job")
 
 
 def test_a_late_failure_joins_two_incidents(spark, tmp_path):
