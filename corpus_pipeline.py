@@ -14,6 +14,7 @@ from armazem.llm.packing import plan_packing
 from armazem.llm.quality import keep_good, train_quality_model
 from armazem.llm.tables import read_documents
 from armazem.storage.datasets import materialize
+from armazem.storage.folders import scratch
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +52,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
+    """Apply the stages to the folder's documents.
+
+    Each result is written to the shared folder and read back. Only the last is still there when this returns.
+    """
     docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    with scratch(spark, keep_last=True):
+        for name, stage in STAGES:
+            with scratch(spark, keep_last=True):
+                docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
