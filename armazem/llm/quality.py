@@ -42,13 +42,14 @@ class Labeller:
         return np.select(conditions, [ABSTAIN, BAD, GOOD], ABSTAIN).astype(np.int8)
 
 
+# A phone number or an address is a large part of one sentence, so those who would mind it wait for more words.
 LABELLERS = (
     Labeller("symbols", 0.04, 0.08),
     Labeller("digits", 0.15, 0.4),
-    Labeller("non_letters", 0.12, 0.22, min_words=3),
+    Labeller("non_letters", 0.12, 0.22, min_words=20),
     Labeller("capitals", 0.2, 0.5, min_words=3),
-    Labeller("no_lower_case", 0.2, 0.35, min_words=5),
-    Labeller("odd_words", 0.2, 0.35, min_words=3),
+    Labeller("no_lower_case", 0.2, 0.35, min_words=20),
+    Labeller("odd_words", 0.2, 0.35, min_words=20),
     Labeller("long_words", 0.05, 0.3),
     Labeller("stutter", 0.1, 0.3, min_words=5),
     Labeller("commonest_word", 0.2, 0.3, min_words=8),
