@@ -39,7 +39,7 @@ def _spread(rows: DataFrame, *keys: str) -> GroupedData:
 
 
 def _build_graphs(nodes: DataFrame, shard_rows: int) -> DataFrame:
-    """The nodes with their ``shard``, the number of ``shards`` of their length, and their ``links``, layer after layer."""
+    """The nodes with their ``shard``, the number of ``shards`` of their length, and their ``links`` by layer."""
 
     def build(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("key")
@@ -89,9 +89,9 @@ def near_duplicate_vectors(
     is widened until audits show that it finds the share ``recall`` of the links. ``n_links`` counts the other rows that
     a row links to, ``component_id`` is the least id it reaches, and it is ``kept`` if that is its own.
 
-    A vector that is null, empty or zero, or holds a null or a value that is not finite, links to nothing. Nor do vectors
-    of different lengths link. Every row counts, whether its id is null or repeated; a null id is never kept. Other
-    columns are not read, and no rows give no rows.
+    A vector that is null, empty or zero, or holds a null or a value that is not finite, links to nothing. Nor do
+    vectors of different lengths link. Every row counts, whether its id is null or repeated; a null id is never kept.
+    Other columns are not read, and no rows give no rows.
 
     Every shard meets every other, so the work is that of ``rows ** 2 / shard_rows`` searches. Choose shards as large as
     a task can hold two of.

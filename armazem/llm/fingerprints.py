@@ -51,7 +51,7 @@ _COUNT_LOG_COUNT = np.array([round(_FIXED_POINT * n * np.log2(max(n, 1))) for n
 
 
 def entropy_levels(data: np.ndarray) -> np.ndarray:
-    """The entropy of every window. Sliding on changes only the counts of the byte that leaves and the one that enters."""
+    """The entropy of every window. Sliding on changes only the counts of the bytes that leave and enter."""
     before, after = np.zeros(len(data), np.uint8), np.zeros(len(data), np.uint8)
     for distance in range(1, WINDOW):
         equal = (data[distance:] == data[:-distance]).view(np.uint8)
@@ -74,7 +74,7 @@ def _popular(ranks: np.ndarray) -> np.ndarray:
 
 
 def select_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' features in order, as rows of ``WINDOW`` bytes, and the text of each. A short text is padded to one."""
+    """The texts' features in order, as rows of ``WINDOW`` bytes, and the text of each. Short texts are padded."""
     data, bounds = utf8(texts)
     lengths = np.diff(bounds)
     padding = np.where(lengths > 0, np.maximum(WINDOW - lengths, 0), 0)

@@ -9,7 +9,7 @@ import numpy as np
 
 from armazem.llm import ragged
 
-# A new node links to this many others, a node keeps twice as many links, and each layer has this share of the one below.
+# A new node links to this many others, a node keeps twice as many, and one node in so many is in the next layer.
 LINKS = 16
 
 _BUILD_BEAM, _DESCENT_BEAM = 48, 4

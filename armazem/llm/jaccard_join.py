@@ -188,7 +188,7 @@ def _merged(rows: DataFrame, merges: DataFrame) -> DataFrame:
 
 
 def _contested(cell_postings: DataFrame) -> DataFrame:
-    """The postings of the shingles that several cells and classes have, and whether each strays from the usual class."""
+    """The postings of the shingles that several cells and classes have, each a ``stray`` or of the usual class."""
     cell_postings = materialize(cell_postings, "cell-prefixes")
     usual = (
         cell_postings.groupBy("shingle", "class")

@@ -74,15 +74,15 @@ def best_paths(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.nd
     running = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0)))
     steps = ragged.offsets_of(running)
     places = offsets[longest_first][ragged.ranges(0, running)] + ragged.owners(steps)
-    moves = list(zip(steps.tolist(), steps[1:].tolist(), running[1:].tolist()))
+    moves = [memoryview(column) for column in (steps[:-2], steps[1:-1], running[1:])]
 
     totals = np.ascontiguousarray(scores.take(places, axis=0).T)
-    for before, now, count in moves:
+    for before, now, count in zip(*moves):
         previous = totals[:, before : before + count]
         totals[:, now : now + count] += np.maximum(previous - previous.max(0), -penalty)
     labels, columns = totals.argmax(0), np.arange(len(places))
     stays = totals >= totals.max(0) - penalty
-    for before, now, count in reversed(moves):
+    for before, now, count in zip(*map(reversed, moves)):
         later = labels[now : now + count]
         np.copyto(labels[before : before + count], later, where=stays[later, columns[before : before + count]])
     result = np.empty_like(labels)
@@ -117,11 +117,11 @@ class LanguageModel:
         confidence = 1 / np.exp(evidence - evidence.max(1, keepdims=True)).sum(1)
         all_letters = ragged.sums(spellings.letters[words.ids], words.offsets)
 
-        names, lettered = pa.array([*self.languages, UNDETERMINED]), all_letters[span_texts] > 0
+        names, labelled = pa.array([*self.languages, UNDETERMINED]), firsts[all_letters[span_texts] > 0]
         fields = {
             "lang_pred": names.take(np.where(all_letters > 0, winners, len(self.languages))),
             "score": confidence * letters.max(1) / np.maximum(all_letters, 1),
-            "spans": _spans(texts, span_texts[lettered], words.starts[firsts][lettered], names.take(span_labels[lettered])),
+            "spans": _spans(texts, owners[labelled], words.starts[labelled], names.take(labels[labelled])),
         }
         return pa.record_batch(fields).to_struct_array()
 

@@ -91,7 +91,8 @@ def _encode(documents: DataFrame, common_words: np.ndarray) -> tuple[DataFrame,
         )
 
     returns = "doc_id long, replica long, turn long, classes array<short>, log_counts double"
-    encoded = materialize(with_corpus_counts(documents.select("doc_id", "text"), _count_words, encode, returns), "words")
+    texts = documents.select("doc_id", "text")
+    encoded = materialize(with_corpus_counts(texts, _count_words, encode, returns), "words")
     class_counts = np.zeros(CLASSES)
     for word_class, count in encoded.select(F.explode("classes").alias("class")).groupBy("class").count().collect():
         class_counts[word_class] = count

@@ -14,9 +14,10 @@ from pyspark.sql.types import StructType
 from armazem.llm import ragged
 from armazem.llm.shipping import ship_library
 from armazem.llm.tables import read_documents, tokenizer_file
-from armazem.llm.texts import map_texts, unused_name
+from armazem.llm.texts import map_texts
 from armazem.llm.token_ids import TextEncoder
 from armazem.operators.salting import HotKeys
+from armazem.schemas import quote_name
 from armazem.storage.datasets import materialize
 
 CAPACITY = 2048
@@ -140,18 +141,20 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, pool_pieces: int |
     pools = max(1, -(-pieces.count() // (pool_pieces or (10_000 if "ids" in pieces.columns else 100_000))))
     keys = pieces.select(*_PIECE_KEY)
     lane = HotKeys.find(keys, _PIECE_KEY).one_lane(keys)
-    pool = unused_name(pieces, "_pool")
 
-    def pack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        rows = rows.drop_columns(pool).sort_by([(name, "ascending") for name in [*_PIECE_KEY, "length"]])
+    def pack(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
+        rows = pa.Table.from_struct_array(pool["row"]).sort_by([(name, "ascending") for name in _PIECE_KEY])
         bins, offsets = pack_lengths(rows["length"].to_numpy().tolist(), capacity)
         sequences = np.array(bins, np.int64) * pools + key[0].as_py()
         return rows.append_column("sequence_id", [sequences]).append_column("offset", [np.array(offsets, np.int64)])
 
-    placed = StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long")
-    pooled = pieces.withColumn(pool, F.pmod(F.xxhash64(*_PIECE_KEY, lane), F.lit(pools)))
     ship_library()
-    return pooled.groupBy(pool).applyInArrow(pack, placed)
+    pooled = pieces.select(
+        F.struct(*map(quote_name, pieces.columns)).alias("row"),
+        F.pmod(F.xxhash64(*_PIECE_KEY, lane), pools).alias("pool"),
+    )
+    placed = StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long")
+    return pooled.groupBy("pool").applyInArrow(pack, placed)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -59,7 +59,10 @@ class ShardPair:
         groups, and within a group every cosine is verified, in blocks.
         """
         for beam in BEAMS:
-            if self._recall_of_probes(beam) >= recall and self._recall_of_groups(groups := self._groups(beam)) >= recall:
+            if self._recall_of_probes(beam) < recall:
+                continue
+            groups = self._groups(beam)
+            if self._recall_of_groups(groups) >= recall:
                 return Links(*self._verify(groups, weights), beam)
         return Links(*self._verify(np.zeros(len(weights), np.int64), weights), None)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from armazem.llm.tables import read_documents
 from armazem.operators.joins import lookup_join
+from armazem.schemas import quote_name
 from armazem.storage import folders
 from armazem.storage.datasets import materialize
 
@@ -71,7 +72,7 @@ def _queue_up(applicants: DataFrame) -> tuple[DataFrame, dict[int, int]]:
 
 def _on_ring(rows: DataFrame, key: Column | str) -> DataFrame:
     """Each ``row`` with its key's ``position`` and number of ``copies``, and two numbers that break ties."""
-    row = F.struct(*[rows[f"`{name.replace('`', '``')}`"] for name in rows.drop("shard", "slot").columns])
+    row = F.struct(*map(quote_name, rows.drop("shard", "slot").columns))
     placed = rows.select(
         row.alias("row"),
         F.xxhash64(key).alias("position"),
@@ -120,7 +121,7 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write a folder ``shard=N`` for each shard. Its files, taken by name, hold the rows in the order of their slots."""
+    """Write a folder ``shard=N`` for each shard. Its files, taken by name, hold the rows in slot order."""
     with folders.replacing(assigned.sparkSession, path) as target:
         ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
         ordered.write.partitionBy("shard").parquet(target)

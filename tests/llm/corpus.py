@@ -13,7 +13,7 @@ SYLLABLES = {
     "ru": "ст ов на ий пр ть же ко ль ни".split(),
 }
 
-ODD_TEXTS = [None, "", " \t\r\n", "x", "12 34", "\x00\x1f", "ÉÈ ée İß", "😀 你好　世界", "<|endoftext|>", "a\n\nb\n"]
+ODD_TEXTS = [None, "", " \t\r\n", "x", "12 34", "\x00\x1f", "ÉÈ ée İß", "😀 你好\u3000世界", "<|endoftext|>", "a\n\nb\n"]
 
 
 def prose(seed: int, words: int = 120, language: str = "pt") -> str:

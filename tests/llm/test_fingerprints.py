@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from armazem.llm import fingerprints
-from armazem.llm.fingerprints import SPAN, VOTES, WINDOW, add_fingerprints, compare, digests, likeness
+from armazem.llm.fingerprints import SPAN, VOTES, WINDOW, add_fingerprints, compare, compare_texts, digests, likeness
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashes
 
 
@@ -63,3 +63,9 @@ def test_odd_rows_and_clashing_columns(spark):
         assert bool(row.fingerprint) == bool(row.text)
     assert (compare("", ""), compare(None, "")) == (1, None)
     assert add_fingerprints(documents(spark, [])).collect() == []
+
+
+def test_texts_of_one_row_compare_as_their_fingerprints_do(spark):
+    text, other = prose(1), edited(prose(1), 1, 5)
+    [[compared]] = documents(spark, [(1, text)]).select(compare_texts("text", F.lit(other), "lang")).collect()
+    assert compared == ([digest(text), digest(other), ""], [compare(digest(text), digest(other)), 0])

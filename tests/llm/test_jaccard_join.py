@@ -56,7 +56,8 @@ def test_the_filters_lose_no_pair(sets, threshold):
 
 def test_the_sample_matches_brute_force(spark, sample):
     texts = pq.read_table(f"{sample}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
-    assert sorted(map(tuple, jaccard_components(spark, sample).collect())) == expected_classes(texts, 3, Fraction(9, 10))
+    found = jaccard_components(spark, sample).collect()
+    assert sorted(map(tuple, found)) == expected_classes(texts, 3, Fraction(9, 10))
 
 
 def test_crowds_chains_and_ties_match_brute_force_across_blocks_and_cells(spark, configure, as_if_large):

@@ -45,7 +45,8 @@ def test_the_spans_of_a_mixed_text(model):
     stray_word = prose(103, 20) + " kkää " + prose(104, 20)
     plain, mixed = model.identify(pa.array([stray_word, "".join(parts)])).to_pylist()
     bounds = pairwise(ragged.offsets_of(list(map(len, parts))))
-    assert [tuple(span.values()) for span in mixed["spans"]] == [(*at, lang) for at, lang in zip(bounds, ["fi", "pt", "ru"])]
+    expected = [(*at, lang) for at, lang in zip(bounds, ["fi", "pt", "ru"])]
+    assert [tuple(span.values()) for span in mixed["spans"]] == expected
     assert mixed["lang_pred"] == "pt"
     assert mixed["score"] == pytest.approx(sum(map(str.isalpha, parts[1])) / sum(map(str.isalpha, "".join(parts))))
     assert plain["spans"] == [{"start": 0, "end": len(stray_word), "lang": "pt"}]

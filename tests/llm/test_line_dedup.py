@@ -1,3 +1,5 @@
+from collections import Counter
+
 import duckdb
 
 from armazem.llm.line_dedup import KEPT_LINES_SQL, drop_repeated_lines, line_dedup_report
@@ -34,7 +36,7 @@ def test_odd_rows_and_clashing_columns(spark, as_if_large):
     cleaned = drop_repeated_lines(rows)
     assert cleaned.columns == [*rows.columns, "n_dropped"]
     found = bag(cleaned, "doc_id", "text", "n_lines", "n_dropped", "_row", "_lines", "_lane")
-    assert sorted(found.elements(), key=str) == sorted([(*case, "mine", "mine", "mine") for case in cases], key=str)
+    assert found == Counter((doc_id, *result, "mine", "mine", "mine") for doc_id, _, *result in cases)
     assert "Python" not in final_plan(cleaned)
 
 

@@ -26,9 +26,11 @@ def random_weights():
 def test_the_gradient_matches_finite_differences():
     weights, chance = random_weights(), np.random.default_rng(2)
     classes, offsets = chance.integers(CLASSES, size=50), np.array([0, 20, 20, 50])
-    gradient = window_network._Pass(window_network._layers(weights), *window_network._stream(classes, offsets)).gradient()
+    stream, places = window_network._stream(classes, offsets)
+    gradient = window_network._Pass(window_network._layers(weights), stream, places).gradient()
     for direction in chance.normal(0, 1e-6, (5, len(weights))):
-        up, down = (-window_network.log_probabilities(weights + s * direction, classes, offsets).mean() for s in (1, -1))
+        moved = weights + direction, weights - direction
+        up, down = (-window_network.log_probabilities(nearby, classes, offsets).mean() for nearby in moved)
         assert (up - down) / 2 == pytest.approx(gradient @ direction, rel=1e-4)
 
 

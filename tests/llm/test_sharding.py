@@ -21,7 +21,8 @@ def test_the_manifest_is_balanced_and_keeps_equal_texts_together(spark, sample):
     manifest = shard_manifest(spark, sample)
     rows = manifest.collect()
     texts = {row["doc_id"]: row["text"].encode() for row in pq.read_table(f"{sample}/documents.parquet").to_pylist()}
-    assert sorted(row[:3] for row in rows) == [(key, len(texts[key]) + 1, zlib.crc32(texts[key])) for key in sorted(texts)]
+    expected = [(key, len(text) + 1, zlib.crc32(text)) for key, text in sorted(texts.items())]
+    assert sorted(row[:3] for row in rows) == expected
     assert Counter(row.shard for row in rows) == dict(enumerate(capacities(len(texts), 8, 0)))
     assert len({(texts[row.doc_id], row.shard) for row in rows}) == len(set(texts.values()))
     assert_gapless(rows)
