@@ -90,7 +90,7 @@ class Landing:
     def documents(self) -> DataFrame:
         """The documents as read from the landing folder, with their declared fields and the calls that brought them."""
         digest = F.sha2("document", 256).alias("digest")
-        calls = datasets.read(self.spark, self.receipts_path, RECEIPT).where("reason IS NULL").select("request_id", digest)
+        calls = datasets.read(self.spark, self.receipts_path, RECEIPT).where("reason IS NULL")
         landed = datasets.empty(self.spark, {"document": "string"})
         if folders.exists(self.spark, self.documents_path):
             landed = self.spark.read.text(self.documents_path, lineSep="\n", recursiveFileLookup=True).toDF("document")
@@ -103,7 +103,7 @@ class Landing:
             .withColumns(fields)
             .select(*fields, "document", digest)
             .distinct()
-            .join(calls, "digest")
+            .join(calls.select("request_id", digest), "digest")
             .select("request_id", file_key.alias("file_key"), *fields, "document")
         )
 

@@ -37,7 +37,8 @@ def without_accidents(history: DataFrame) -> DataFrame:
     """
     by_day, reach = Window.partitionBy("produto").orderBy("day"), 7 * HORIZON_WEEKS
     nearby = F.greatest(*[F.max("sold").over(by_day.rangeBetween(*days)) for days in ((-reach, -1), (1, reach))])
-    return history.withColumn("sold", F.when(F.col("sold") > _ACCIDENT_FACTOR * nearby, nearby).otherwise(F.col("sold")))
+    is_accident = F.col("sold") > _ACCIDENT_FACTOR * nearby
+    return history.withColumn("sold", F.when(is_accident, nearby).otherwise(F.col("sold")))
 
 
 def _weekly_level(decay: float, before_day: int = 0) -> Column:

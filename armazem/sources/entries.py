@@ -59,7 +59,7 @@ def line_hash(line: Column, line_no: Column, seed: int) -> Column:
 
 
 def text_digest(text: Column) -> Column:
-    """128 bits that, with its length, stand for a text. They are the XOR of its numbered lines, which tasks can share."""
+    """128 bits that, with its length, stand for a text: the XOR of its hashed lines, which tasks can share."""
 
     def half(seed: int) -> Column:
         hashes = F.transform(F.split(text, "\n"), lambda line, index: line_hash(line, index + 1, seed))

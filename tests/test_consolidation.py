@@ -218,7 +218,7 @@ def test_a_crash_at_any_move_leaves_the_old_or_the_new_sales_readable(spark, con
 
 
 def test_undeclared_fields_can_be_read_by_sql_after_the_chain(spark, config, tmp_path):
-    customer = '{"id": 7, "tags": ["[a"], "Note": "[1]", "[k": "\\u007b", "none": null, "blank": "", "n": [], "n": 1.50}'
+    customer = '{"id":7, "tags": ["[a"], "Note":"[1]", "[k":"\\u007b", "none":null, "blank":"", "n":[], "n":1.50}'
     write_files(tmp_path / "raw", {"vendas/new.csv": "id,canal,,x\n6,loja,y,\n", "clientes/new.json": customer})
     run_chain(config, frame(spark, "api_responses", RESPONSES), FIRST)
     database = Database(spark, config.database)

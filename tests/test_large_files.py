@@ -108,8 +108,9 @@ def test_an_incremental_run_does_not_open_the_files_of_earlier_ones(spark, confi
 
 @pytest.mark.parametrize("source", [SALES, CUSTOMERS], ids=lambda source: source.name)
 def test_a_text_is_the_same_small_large_compressed_and_packed(spark, configure, tmp_path, source):
-    bodies = ["id,cep\r\n\n \n2,é\n1,01001000"] if source is SALES else ['{"id":1}\n{"id":2}', '\n[{"id":1},\r\n{"id":2}]']
-    texts = [mark + body + end for body in bodies for mark in ("", "\ufeff") for end in ("", "\r", "\r\n", "\n\n", "\n,")]
+    bodies = {SALES: ["id,cep\r\n\n \n2,é\n1,01001000"], CUSTOMERS: ['{"id":1}\n{"id":2}', '\n[{"id":1},\r\n{"id":2}]']}
+    ends = ["", "\r", "\r\n", "\n\n", "\n,"]
+    texts = [mark + body + end for body in bodies[source] for mark in ("", "\ufeff") for end in ends]
     write_files(tmp_path / "plain" / source.raw_folder, {f"file-{n}": text for n, text in enumerate(texts, 1)})
     (tmp_path / "zipped" / source.raw_folder).mkdir(parents=True)
     for number, text in enumerate(texts, 1):
