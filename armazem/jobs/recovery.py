@@ -62,7 +62,7 @@ def _recovered(area: ProcessedArea) -> DataFrame:
 
 
 def replay_sales(area: ProcessedArea) -> None:
-    """Move from quarantine to the sales the lines that are good without ``R$ `` and with day-first dates turned round.
+    """Move from quarantine to the sales the lines that are good without ``R$ `` and with dates in ISO order.
 
     A line joins the partition of the run that set it aside, unless that was replaced or undone since. It keeps its
     origin, by which a repeated or interrupted replay knows it.
