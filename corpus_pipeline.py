@@ -1,7 +1,11 @@
 """From raw documents to a plan of training sequences: filter, clean, deduplicate and pack.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the last return the
-columns that they were given. Null and empty texts leave at the first stage, and no documents give no pieces.
+columns that they were given, whatever their names. Texts may be of any length, and no documents give no rows.
+
+A null or empty text is dropped by either filter. Given to a later stage, it is made empty, counts as a copy of the
+others like it, and packs as the end token alone. Repeated rows pass together until the fourth stage keeps one; ties
+there go to the least id. A null in any other column is no reason to drop a row.
 """
 
 from pyspark.sql import DataFrame, SparkSession
