@@ -48,8 +48,8 @@ class LargeFiles:
         return self._numbered().where("NOT is_array").select(*_FILE, "line_no", raw_text)
 
     def array_files(self) -> DataFrame:
-        """The files that open with a bracket. Only a whole array can be told to be valid."""
-        return self._blocks.where("is_array AND block_start = 0").select(*_FILE)
+        """The files that open with a bracket, whose lines mean nothing, with their ``text_bytes``."""
+        return self._blocks.where("is_array AND block_start = 0").select("file_id", "text_bytes")
 
     def digests(self) -> DataFrame:
         """Each file with the ``digest`` and the ``text_bytes`` of its text."""

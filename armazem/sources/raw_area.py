@@ -21,6 +21,7 @@ from armazem.operators.joins import within_range_of
 from armazem.schemas import CUSTOMERS, FILE_KEY, FILE_ORIGIN, POSTAL, RAW_FILE, Fields, Source, ddl
 from armazem.sources.entries import entries_of_files, text_digest
 from armazem.sources.file_choice import FILE_ID, FileChoice
+from armazem.sources.large_arrays import split_arrays
 from armazem.sources.large_files import COMPRESSED, LargeFiles
 from armazem.sources.tables import table_path
 from armazem.storage import datasets, folders
@@ -107,6 +108,10 @@ class LooseFiles:
             texts = texts.union(self._scan(F.expr(_IS_LANDED), "text", lineSep="\n").where("value <> ''"))
         return self._refine(texts.selectExpr(*FILE_ORIGIN, "value AS file_text"))
 
+    def cut_at(self, separator: str) -> DataFrame:
+        """The stretches of text between separators, as ``value``, read in blocks by many tasks."""
+        return self._scan(F.lit(True), "text", lineSep=separator)
+
     def large(self) -> LargeFiles | None:
         """The files that are large or compressed, line by line, if there are any."""
         scan = partial(self._scan, self._is_large())
@@ -170,12 +175,13 @@ class RawArea:
     def entries(self, source: Source, only: DataFrame | None = None) -> DataFrame:
         """The source's files, or ``only`` those in a listing, cut into entries."""
         whole, large = self._by_size(source, only)
-        if not large:
-            return entries_of_files(source, whole)
-        if source is CUSTOMERS:
-            arrays = LooseFiles(self.spark, self.locations(source)["loose"].path, only=large.array_files())
-            whole = whole.unionByName(arrays.whole(source))
-        return entries_of_files(source, whole).unionByName(large.entries(source))
+        parts = [large.entries(source)] if large else []
+        if large and source is CUSTOMERS and not (arrays := large.array_files()).isEmpty():
+            chosen = partial(LooseFiles, self.spark, self.locations(source)["loose"].path)
+            objects, others = split_arrays(chosen(only=arrays).cut_at("}"), arrays)
+            parts.append(objects)
+            whole = whole.unionByName(chosen(only=others).whole(source))
+        return reduce(DataFrame.unionByName, parts, entries_of_files(source, whole))
 
     def digests(self, source: Source) -> DataFrame:
         """Each non-empty file with its ``text_bytes`` and a ``digest``, which stand for its text in whatever form."""

@@ -1,6 +1,7 @@
 """A file that is shared among tasks gives what it gives when read whole. All input is made up for the tests."""
 
 import gzip
+import json
 import os
 from collections import Counter
 from random import Random
@@ -165,3 +166,18 @@ def test_empty_files_are_packed_and_packed_files_stay_closed(spark, tmp_path):
         assert bag(compact_landing_files(spark, str(tmp_path), str(tmp_path)), "documents") == {(1,): 2}
     files = RawArea(spark, str(tmp_path)).files(POSTAL)
     assert bag(files, "file_name", "file_text") == {("empty one+1.json", ""): 1, ("full.json.gz", "{}"): 1}
+
+
+def test_a_large_array_is_shared_among_tasks_and_still_judged_as_a_whole(spark, configure, tmp_path):
+    objects = [{"id": n, "nome": '}{"\\' * (n % 4), "geo": [{"a": {}}, {"b": "},{"}][: n % 3]} for n in range(40)]
+    valid = [json.dumps(objects), f" {json.dumps(objects, indent=1)}\n"]
+    # Spoilt on purpose.
+    others = [valid[0][:-1], valid[0] + "}", valid[0] + "{}", "[{},1]", "[{} {}]", "[{},]", '[{},{"a"}]', "[[{}]]"]
+    others.append("[]")
+    write_files(tmp_path / "clientes", {str(number): text for number, text in enumerate(valid + others)})
+    area, compared = RawArea(spark, str(tmp_path)), ["file_name", "line_no", "reason", "raw_text", "id", "nome"]
+    whole = bag(parse_records(CUSTOMERS, area.entries(CUSTOMERS)), *compared)
+    configure({WHOLE_FILE_SETTING: "1", "spark.sql.files.maxPartitionBytes": "900"})
+    entries = area.entries(CUSTOMERS)
+    assert bag(parse_records(CUSTOMERS, entries), *compared) == whole
+    assert bag(entries, "file_name") == {(str(number),): 40 if number < 2 else 1 for number in range(11)}
