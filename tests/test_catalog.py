@@ -11,12 +11,12 @@ from armazem.catalog.evolution import EvolvingSales
 from armazem.catalog.partitions import PartitionCrawler
 from armazem.catalog.processed import catalog_processed_tables, describe_tables, register_processed
 from armazem.catalog.raw import catalog_raw_tables
-from armazem.catalog.results import RESULT_FORMATS, ResultStore
+from armazem.catalog.results import PURCHASES_WITH_BUYER, RESULT_FORMATS, ResultStore, register_data_folder
 from armazem.schemas import SALES
 from armazem.storage import datasets
 from armazem.storage.processed_area import ProcessedArea
 from tests.shop import RAW_FILES
-from tests.support import bag, frame, raw_entries, raw_files, write_files, write_tables
+from tests.support import bag, final_plan, frame, raw_entries, raw_files, write_files, write_tables
 
 
 @pytest.fixture
@@ -149,3 +149,14 @@ def test_a_failed_report_is_logged_and_has_no_result(spark, database, tmp_path):
     for execution_id in (failed.execution_id, "unknown"):
         with pytest.raises(LookupError):
             store.fetch(execution_id)
+
+
+def test_adaptive_execution_splits_the_hot_buyer_of_a_report(spark, database, configure, tmp_path):
+    sales = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 3 = 0, 1, id) AS cliente_id", "hex(hash(id)) AS produto")
+    sales.write.parquet(f"{tmp_path}/vendas.parquet")
+    spark.range(60_000).write.parquet(f"{tmp_path}/clientes.parquet")
+    register_data_folder(database, str(tmp_path))
+    sizes = ["spark.sql.adaptive.skewJoin.skewedPartitionThreshold", "spark.sql.adaptive.advisoryPartitionSize"]
+    configure({f"{size}InBytes": "64k" for size in sizes})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "64"})
+    assert "skew=true" in final_plan(database.sql(PURCHASES_WITH_BUYER))
