@@ -20,22 +20,31 @@ COMPRESSED = r"\.(gz|bz2|zst|lz4|snappy|deflate)\z"
 _MARK = "\ufeff"
 _MARK_BYTES = len(_MARK.encode())
 _FILE = list(FILE_ORIGIN)
-# With these the CSV reader gives each line as one value of a character per byte, byte order mark included.
-_AS_BYTES = {"multiLine": "true", "encoding": "ISO-8859-1", "lineSep": "\n", "sep": "\u0100", "quote": "\u0101"}
+
+# For lines; for text between commas, which keeps line ends; and for lines of a character per byte, which keeps a
+# byte order mark. The last one's separator and quote are characters that no byte stands for.
+LARGE_FILE_READERS = (
+    dict(file_format="text", lineSep="\n"),
+    dict(file_format="text", lineSep=","),
+    dict(file_format="csv", schema="value string", multiLine="true", encoding="ISO-8859-1")
+    | dict(lineSep="\n", sep="\u0100", quote="\u0101"),
+)
 
 
 class LargeFiles:
     """The lines of some files, each with its number within its file.
 
-    ``scan(format, **options)`` reads the files as ``value``, with their identity, ``file_size`` and ``block_start``.
-    The lines are stored once, because a second scan may cut its blocks elsewhere when the cluster has changed size.
-    A line's number is its place in its block plus the lines of the blocks before, so only one row per block is
-    ever ordered, or passed to ``refine`` to leave files out.
+    Each of the three scans has ``value``, the file's identity, ``file_size`` and ``block_start``. The lines are stored
+    once, because a second scan may cut its blocks elsewhere when the cluster has changed size. A line's number is its
+    place in its block plus the lines of the blocks before, so only one row per block is ever ordered, or passed to
+    ``refine`` to leave files out.
     """
 
-    def __init__(self, scan: Callable[..., DataFrame], refine: Callable[[DataFrame], DataFrame]):
-        self._scan = scan
-        lines = scan("text", lineSep="\n").withColumnRenamed("value", "line")
+    def __init__(
+        self, lines: DataFrame, by_comma: DataFrame, as_bytes: DataFrame, refine: Callable[[DataFrame], DataFrame]
+    ):
+        self._by_comma, self._as_bytes = by_comma, as_bytes
+        lines = lines.withColumnRenamed("value", "line")
         self._lines = materialize(lines.withColumn("position", F.monotonically_increasing_id()), "lines")
         self._blocks = materialize(refine(self._describe_blocks()), "blocks")
 
@@ -81,8 +90,8 @@ class LargeFiles:
             F.min_by("line", place).alias("first_line"),
             F.min_by(F.col("line").rlike(OPENS_ARRAY), F.when(F.col("line").rlike(r"\S"), place)).alias("opens_array"),
         )
-        with_mark = self._compressed_total(self._scan("csv", **_AS_BYTES), F.length("value"), "with_mark")
-        with_ends = self._compressed_total(self._scan("text", lineSep=","), F.octet_length("value"), "with_ends")
+        with_mark = self._compressed_total(self._as_bytes, F.length("value"), "with_mark")
+        with_ends = self._compressed_total(self._by_comma, F.octet_length("value"), "with_ends")
         hidden = "text_bytes - line_bytes - (file_lines - 1)"
         first_line = f"concat(IF(has_mark, '{_MARK}', ''), first_line, IF(ends_line OR file_lines > 1, '\\n', ''))"
         return (

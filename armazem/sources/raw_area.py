@@ -11,8 +11,9 @@ A file found in both forms counts once. The landing job puts many postal documen
 under ``api_data/landed/``, one per line, and each such line counts as a file of its own.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import cached_property, partial, reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from armazem.schemas import CUSTOMERS, FILE_KEY, FILE_ORIGIN, POSTAL, RAW_FILE,
 from armazem.sources.entries import entries_of_files, text_digest
 from armazem.sources.file_choice import FILE_ID, FileChoice
 from armazem.sources.large_arrays import split_arrays
-from armazem.sources.large_files import COMPRESSED, LargeFiles
+from armazem.sources.large_files import COMPRESSED, LARGE_FILE_READERS, LargeFiles
 from armazem.sources.tables import table_path
 from armazem.storage import datasets, folders
 
@@ -80,20 +81,20 @@ class LooseFiles:
     """The files under a folder, or those in ``only`` and not in ``without``. No others are opened."""
 
     def __init__(self, spark: SparkSession, path: str, only: DataFrame | None = None, without: DataFrame | None = None):
-        self.spark, self.path = spark, path
-        self._choice = None if only is None and without is None else FileChoice(self._listed, only, without)
+        self.spark, self.path, self._only, self._without = spark, path, only, without
 
     def listing(self) -> DataFrame:
         """Identity, upload time and ``bytes`` of all the folder's files that are not empty."""
-        return self._listed.selectExpr(*_LOOSE_ORIGIN, "length AS bytes")
+        return self._load("binaryFile").selectExpr(*_LOOSE_ORIGIN, "length AS bytes")
 
     def empty_files(self) -> DataFrame:
         """All the folder's empty files. Spark lists them, but leaves them out of every scan."""
-        uris = self._listed.inputFiles()
-        if len(uris) == self._listed.count():
+        listed = self._load("binaryFile")
+        uris = listed.inputFiles()
+        if len(uris) == listed.count():
             return datasets.empty(self.spark, RAW_FILE)
         everything = self.spark.createDataFrame(uris, "string").select(F.regexp_replace("value", ":///", ":/"))
-        scanned = self._listed.select(F.regexp_replace("_metadata.file_path", ":///", ":/"))
+        scanned = listed.select(F.regexp_replace("_metadata.file_path", ":///", ":/"))
         times = [(uri, folders.modified_millis(self.spark, uri)) for [uri] in everything.subtract(scanned).collect()]
         metadata = """named_struct('file_path', uri, 'file_name', substring_index(uri, '/', -1),
                                    'file_modification_time', timestamp_millis(millis)) AS _metadata"""
@@ -102,38 +103,43 @@ class LooseFiles:
 
     def whole(self, source: Source, large_too: bool = True) -> DataFrame:
         """One row per file with its text. Landed files are split among tasks, each line being a file."""
-        wanted = ~F.expr(_IS_LANDED) & (F.lit(large_too) | ~self._is_large())
-        texts = self._scan(wanted, "text", wholetext="true")
+        is_landed = F.expr(_IS_LANDED)
+        scans = [self._load("text", wholetext="true").where(~is_landed & (F.lit(large_too) | ~self._is_large()))]
         if source is POSTAL:
-            texts = texts.union(self._scan(F.expr(_IS_LANDED), "text", lineSep="\n").where("value <> ''"))
-        return self._refine(texts.selectExpr(*FILE_ORIGIN, "value AS file_text"))
+            scans.append(self._load("text", lineSep="\n").where(is_landed))
+        texts, refine = self._choose(scans)
+        return refine(reduce(DataFrame.union, texts).selectExpr(*FILE_ORIGIN, "value AS file_text"))
 
     def cut_at(self, separator: str) -> DataFrame:
-        """The stretches of text between separators, as ``value``, read in blocks by many tasks."""
-        return self._scan(F.lit(True), "text", lineSep=separator)
+        """The stretches of text between separators, as ``value``, read in blocks. It may hold unwanted files too."""
+        [stretches], _ = self._choose([self._load("text", lineSep=separator)])
+        return stretches
 
     def large(self) -> LargeFiles | None:
-        """The files that are large or compressed, line by line, if there are any."""
-        scan = partial(self._scan, self._is_large())
-        return None if scan("text").isEmpty() else LargeFiles(scan, self._refine)
-
-    @cached_property
-    def _listed(self) -> DataFrame:
-        return self.spark.read.load(self.path, "binaryFile", recursiveFileLookup="true")
+        """The files that are large or compressed, line by line, if the folder has any."""
+        if self._load("binaryFile").where(self._is_large()).isEmpty():
+            return None
+        scans, refine = self._choose([self._load(**reader).where(self._is_large()) for reader in LARGE_FILE_READERS])
+        return LargeFiles(*scans, refine)
 
     def _is_large(self) -> Column:
+        """Spark applies a condition on ``_metadata`` to the listing, so a file that fails it stays closed."""
         limit = int(self.spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
         return (F.col("_metadata.file_size") > limit) | F.col("_metadata.file_name").rlike(COMPRESSED)
 
-    def _scan(self, wanted: Column, file_format: str, **options: str) -> DataFrame:
-        """Spark applies a condition on ``_metadata`` to the listing, so a file that fails it stays closed."""
-        values = self.spark.read.load(self.path, file_format, "value string", recursiveFileLookup="true", **options)
-        return values.where(wanted & self._choice.condition if self._choice else wanted).selectExpr(
-            *_LOOSE_ORIGIN, "_metadata.file_size", "_metadata.file_block_start AS block_start", "value"
-        )
+    def _load(self, file_format: str, **options: str) -> DataFrame:
+        return self.spark.read.load(self.path, file_format, recursiveFileLookup="true", **options)
+
+    def _choose(self, scans: list[DataFrame]) -> tuple[list[DataFrame], Callable[[DataFrame], DataFrame]]:
+        """The scans of the wanted files, with their origin, and :meth:`FileChoice.refine`.
 
-    def _refine(self, rows: DataFrame) -> DataFrame:
-        return self._choice.refine(rows) if self._choice else rows
+        The choice lists the folder after the scans did, so a file that arrives meanwhile cannot slip in with its hour.
+        """
+        columns = [*_LOOSE_ORIGIN, "_metadata.file_size", "_metadata.file_block_start AS block_start", "value"]
+        if self._only is None and self._without is None:
+            return [scan.selectExpr(*columns) for scan in scans], lambda rows: rows
+        choice = FileChoice(self._load("binaryFile"), self._only, self._without)
+        return [scan.where(choice.condition).selectExpr(*columns) for scan in scans], choice.refine
 
 
 class RawArea:
