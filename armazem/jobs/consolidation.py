@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -144,14 +143,15 @@ class Consolidation:
         )
         records = records.select(*[name for name in stored_fields(source) if name != PARTITION], "verdict")
         records = datasets.in_large_files(records, [place.path for place in places.values()])
-        written = f"{self.processed.root}/_incoming/{source.dataset}-{uuid4().hex}"
-        count_verdicts(records, counts).write.partitionBy("verdict").parquet(written)
-        good, bad = counts.get["good"], counts.get["bad"]
         publish = partial(publish_run, self.spark, run_time=run_time, keep_history=keep_history)
-        if bad:
-            publish(f"{written}/verdict=bad", self.processed.quarantine_path(source))
-        if good:
-            publish(f"{written}/verdict=good", self.processed.dataset_path(source))
+        with folders.scratch(self.spark):
+            written = folders.intermediate_folder(self.spark, source.dataset, f"{self.processed.root}/_incoming")
+            count_verdicts(records, counts).write.partitionBy("verdict").parquet(written)
+            good, bad = counts.get["good"], counts.get["bad"]
+            if bad:
+                publish(f"{written}/verdict=bad", self.processed.quarantine_path(source))
+            if good:
+                publish(f"{written}/verdict=good", self.processed.dataset_path(source))
         return SourceOutcome("LOADED" if good else "ALL_BAD" if bad else "EMPTY", good, bad)
 
     def _consolidate_claim(self, bookmark: Bookmark, run_time: str) -> RunSummary:

@@ -203,9 +203,9 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/armazem/{purpose}-{uuid4().hex}"
 
 
-def intermediate_folder(spark: SparkSession, purpose: str) -> str:
-    """A :func:`work_folder` that the enclosing :func:`scratch` block, if there is one, removes when it ends."""
-    path = work_folder(spark, purpose)
+def intermediate_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
+    """A new path, by default a :func:`work_folder`, that the enclosing :func:`scratch` block removes when it ends."""
+    path = f"{parent}/{purpose}-{uuid4().hex}" if parent else work_folder(spark, purpose)
     if (made := _intermediates.get()) is not None:
         made.append(path)
     return path
