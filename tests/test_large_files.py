@@ -109,7 +109,11 @@ def test_an_incremental_run_does_not_open_the_files_of_earlier_ones(spark, confi
 
 @pytest.mark.parametrize("source", [SALES, CUSTOMERS], ids=lambda source: source.name)
 def test_a_text_is_the_same_small_large_compressed_and_packed(spark, configure, tmp_path, source):
-    bodies = {SALES: ["id,cep\r\n\n \n2,é\n1,01001000"], CUSTOMERS: ['{"id":1}\n{"id":2}', '\n[{"id":1},\r\n{"id":2}]']}
+    long = "é" * 2000
+    bodies = {
+        SALES: [f"id,cep\r\n\n \n2,{long}\n1,01001000"],
+        CUSTOMERS: ['{"id":1}\n{"cep":"%s"}\n{"id":2}' % long, '\n[{"cep":"%s"},\r\n{"id":2}]' % long],
+    }
     ends = ["", "\r", "\r\n", "\n\n", "\n,"]
     texts = [mark + body + end for body in bodies[source] for mark in ("", "\ufeff") for end in ends]
     write_files(tmp_path / "plain" / source.raw_folder, {f"file-{n}": text for n, text in enumerate(texts, 1)})
@@ -130,7 +134,7 @@ def test_a_text_is_the_same_small_large_compressed_and_packed(spark, configure,
     assert (lone_return if source is SALES else ("file-6", 1, "bad_json", '\ufeff{"id":1}', None, None)) in records
     assert read("plain") == packed
     assert read("zipped") == packed
-    configure({WHOLE_FILE_SETTING: "1", "spark.sql.files.maxPartitionBytes": "16"})
+    configure({WHOLE_FILE_SETTING: "1", "spark.sql.files.maxPartitionBytes": "3000"})
     assert read("plain") == packed
 
 
