@@ -1,9 +1,17 @@
-"""Short stand-ins for long values, so that joins and aggregations need not move the values themselves."""
+"""Working columns: names for them, and short stand-ins that spare joins from moving long values."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def wide_hash(value: Column) -> Column:
     """128 bits of a string. With 64, a few billion values would be enough for two of them to collide."""
     return F.unhex(F.substring(F.sha2(value, 256), 1, 32))

@@ -28,14 +28,14 @@ _BLOCKS_PER_BUCKET = 4
 
 
 def _in_blocks(documents: DataFrame) -> tuple[DataFrame, int]:
-    """The documents with their ``block``, and the number of blocks. Copies of a text are spread like any texts."""
+    """The documents with their ``block``, and the number of blocks. Neither a common text nor id crowds one."""
     wanted = int(documents.sparkSession.conf.get(BLOCK_BYTES_SETTING, str(DEFAULT_BLOCK_BYTES)))
     size = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0]
     blocks = (size or 0) // wanted + 1
     ids = documents.select(F.col("doc_id").cast("long"))
     lane = HotKeys.find(ids, ["doc_id"]).one_lane(ids)
     rows = documents.withColumns({"doc_id": F.col("doc_id").cast("long"), "text": clean_text()})
-    return rows.withColumn("block", F.pmod(F.xxhash64("doc_id", lane), F.lit(blocks))), blocks
+    return rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text", lane), F.lit(blocks))), blocks
 
 
 def _routes(keys: np.ndarray, buckets: int) -> np.ndarray:

@@ -19,11 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armazem.llm.identity import row_key
+from armazem.llm.columns import row_key, unused_name
 from armazem.llm.prefix_index import PrefixIndex
 from armazem.llm.shingles import rare_first_sets
 from armazem.llm.tables import read_documents
-from armazem.llm.texts import unused_name
 from armazem.operators.graphs import connected_components
 from armazem.operators.joins import lookup_join
 from armazem.storage.datasets import materialize

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from armazem.llm import ragged
 from armazem.llm.characters import MARK, SCRIPTS, UPPER, code_points, kind_table, script_table
+from armazem.llm.columns import unused_name
 from armazem.llm.shipping import ship_library
 from armazem.llm.tables import read_documents
-from armazem.llm.texts import Words, chunks, clean_text, map_texts, unused_name, utf8, with_fields
+from armazem.llm.texts import Words, chunks, clean_text, map_texts, utf8, with_fields
 
 UNDETERMINED = "und"
 SWITCH_PENALTY = 15.0
@@ -225,7 +226,10 @@ def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's predicted language, from a model that never saw the quarter of them that is ``held_out``."""
+    """Every document's predicted language, from a model that never saw the quarter of them that is ``held_out``.
+
+    A document without an id is in no fold: it is predicted, but neither learned from nor held out.
+    """
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
     documents = read_documents(spark, data_dir).withColumn("held_out", fold.eqNullSafe(2))
     identified = identify_languages(documents, train_language_model(documents.where(fold != 2)))

@@ -5,9 +5,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armazem.llm.identity import row_key, wide_hash
+from armazem.llm.columns import row_key, unused_name, wide_hash
 from armazem.llm.tables import read_documents
-from armazem.llm.texts import unused_name
 from armazem.operators.joins import lookup_join
 from armazem.storage.datasets import materialize
 

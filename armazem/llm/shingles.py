@@ -10,8 +10,8 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from armazem.llm import ragged
+from armazem.llm.columns import row_key
 from armazem.llm.corpus_counts import with_corpus_counts
-from armazem.llm.identity import row_key
 from armazem.llm.texts import Words
 
 # A set's number is its block's, followed by this many bits for its row there.

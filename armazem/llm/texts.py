@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armazem.llm import ragged
+from armazem.llm.columns import unused_name
 from armazem.llm.shipping import ship_library
 
 # Working arrays are many times the size of their texts, so a task takes about this much text at once.
@@ -22,14 +23,6 @@ def clean_text(column: Column | str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """The rows with each field of a struct as a column, in place of any column of that name."""
     name = unused_name(rows, "_result")
