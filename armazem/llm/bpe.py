@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from armazem.llm import ragged
 from armazem.llm.shipping import ship_library
 from armazem.llm.tables import read_documents, tokenizer_file
-from armazem.llm.texts import map_texts, utf8
+from armazem.llm.texts import map_texts, utf8, with_fields
 
 # The split pattern that goes with the 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -169,7 +169,8 @@ def encode_texts(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
 
     Each match of the split pattern is encoded on its own. Of pairs of equal rank the leftmost merges first. The
     names of special tokens are ordinary text. A null or empty text has no ids. Texts and words may be of any
-    length; other columns and repeated rows pass through, and no rows give no rows.
+    length; other columns and repeated rows pass through, and no rows give no rows. What counts as a letter follows
+    the Unicode version of the ``regex`` package.
     """
     shared = documents.sparkSession.sparkContext.broadcast(codec)
     return documents.withColumn("ids", map_texts(lambda texts: shared.value.encode(texts), "array<int>"))
@@ -190,11 +191,21 @@ def decode_ids(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
     return rows.withColumn("decoded", decode("ids"))
 
 
+def encode_and_decode(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
+    """:func:`encode_texts` followed by :func:`decode_ids`, with one Python worker per task instead of two."""
+    shared = documents.sparkSession.sparkContext.broadcast(codec)
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts)
+        return pa.record_batch({"ids": ids, "decoded": shared.value.decode(ids)}).to_struct_array()
+
+    return with_fields(documents, map_texts(both_ways, "struct<ids: array<int>, decoded: binary>"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with the SHA-256 of its ids and of the bytes that they decode to."""
     codec = BytePairCodec.from_file(tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
-    encoded = encode_texts(read_documents(spark, data_dir), codec).select("doc_id", "ids")
-    return decode_ids(encoded, codec).select(
+    return encode_and_decode(read_documents(spark, data_dir), codec).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
