@@ -1,5 +1,6 @@
 """Handing texts from Spark to numpy, a few megabytes at a time, and cutting them into words."""
 
+import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -17,6 +18,9 @@ from armazem.llm.shipping import ship_library
 # Working arrays are many times the size of their texts, so a task takes about this much text at once.
 CHUNK_BYTES = 2 * 2**20
 
+_IS_LETTER = np.array([chr(byte) in string.ascii_letters for byte in range(256)])
+_IS_PUNCTUATION = np.array([chr(byte) in string.punctuation for byte in range(256)])
+
 
 def clean_text(column: Column | str = "text") -> Column:
     """A text as the operators read it: null is empty, and bytes that are not UTF-8 are U+FFFD."""
@@ -83,12 +87,14 @@ class Words:
     starts: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "Words":
-        """Split texts that are not null."""
+    def of(cls, texts: pa.Array, punctuation_apart: bool = False) -> "Words":
+        """Split texts that are not null, and if asked also where ASCII punctuation follows an ASCII letter."""
         data, bounds = utf8(texts)
         inside = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
         continues = np.concatenate([[False], inside])
         continues[bounds] = False
+        if punctuation_apart:
+            continues[1:-1] &= ~(_IS_LETTER[data[:-1]] & _IS_PUNCTUATION[data[1:]])
         begins = inside & ~continues[:-1]
         letters = data[inside]
         cuts = np.append(np.flatnonzero(begins[inside]), len(letters))

@@ -57,8 +57,8 @@ def _load(definition: str) -> _WordMemo:
 class TextEncoder:
     """A tokenizer that can be sent to tasks. It adds no special tokens, and reads their names as ordinary text.
 
-    ``by_word`` says that the tokenizer drops white space and lets no token span it. A text's ids are then those
-    of its words, which are remembered; that is about ten times faster.
+    ``by_word`` says that the tokenizer drops white space, and lets no token span it or run from a letter into
+    punctuation. A text's ids are then those of its words, which are remembered; that is several times faster.
     """
 
     definition: str
@@ -75,6 +75,6 @@ class TextEncoder:
         if not self.by_word:
             ids = (memo.tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
             return ragged.from_lists(pa.array(ids, _IDS))
-        words = Words.of(texts)
+        words = Words.of(texts, punctuation_apart=True)
         ids, offsets = ragged.from_lists(memo.ids_of(words.vocabulary).take(words.ids))
         return ids, offsets[words.offsets]

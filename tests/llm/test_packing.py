@@ -69,7 +69,7 @@ def test_the_matching_of_large_items_is_optimal(lengths):
 
 
 @settings(max_examples=60, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text() | st.text("aΣ 's\n\x1c\x85́é1!"), min_size=1))
+@given(st.lists(st.text() | st.text("aΣ 's\n\x1c\x85́é1!.<\u0338"), min_size=1))
 def test_encoding_by_word_changes_no_id(encoder, expected_ids, texts):
     for each in (encoder, TextEncoder(encoder.definition)):
         assert ragged.to_lists(*each.encode(pa.array(texts))).to_pylist() == list(map(expected_ids, texts))
