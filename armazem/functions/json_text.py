@@ -41,25 +41,38 @@ def _exact(parsed: str) -> str:
     return f"transform_values({parsed}, (_, v) -> IF(contains(v, '{_NUMBER_TAG}'), {_untag_numbers('v')}, v))"
 
 
+def _has_fragile_number(text: str) -> str:
+    """Few texts do, and asking is much cheaper than tagging. A match inside a string only costs time."""
+    return rf"{text} RLIKE r'[:,\[]\s*+{_FRAGILE_NUMBER}'"
+
+
+def _one_object(text: str, seal: str) -> str:
+    return f"""transform(
+        array(from_json(concat('[', {text}, ',{{"seal":"', {seal}, '"}}]'), 'array<{_OBJECT}>', {_STRICT})),
+        pair -> IF(size(pair) = 2 AND pair[1]['seal'] = {seal}, pair[0], NULL))[0]"""
+
+
+def _one_array(text: str, seal: str) -> str:
+    return f"""transform(
+        array(from_json(concat('[', {text}, ',[{{"seal":"', {seal}, '"}}]]'), 'array<array<{_OBJECT}>>', {_STRICT})),
+        pair -> IF(size(pair) = 2 AND get(pair[1], 0)['seal'] = {seal}
+                       AND forall(pair[0], element -> element IS NOT NULL),
+                   pair[0], NULL))[0]"""
+
+
 def parse_object(text: str) -> str:
     """The top-level fields of a text that is exactly one JSON object, as a map; null for other text.
 
     Strings are decoded, nulls are null, and every other value is its JSON text, with numbers as written.
     """
-    sealed = f"""concat('[', {_tag_numbers(text)}, ',{{"seal":"', {_seal(text)}, '"}}]')"""
-    return f"""transform(
-        array(from_json({sealed}, 'array<{_OBJECT}>', {_STRICT})),
-        pair -> IF(size(pair) = 2 AND pair[1]['seal'] = {_seal(text)}, {_exact("pair[0]")}, NULL))[0]"""
+    tagged = _exact(_one_object(_tag_numbers(text), _seal(text)))
+    return f"IF({_has_fragile_number(text)}, {tagged}, {_one_object(text, _seal(text))})"
 
 
 def parse_objects(text: str) -> str:
     """The elements of a text that is exactly one JSON array of objects; null for other text."""
-    sealed = f"""concat('[', {_tag_numbers(text)}, ',[{{"seal":"', {_seal(text)}, '"}}]]')"""
-    return f"""transform(
-        array(from_json({sealed}, 'array<array<{_OBJECT}>>', {_STRICT})),
-        pair -> IF(size(pair) = 2 AND get(pair[1], 0)['seal'] = {_seal(text)}
-                       AND forall(pair[0], element -> element IS NOT NULL),
-                   transform(pair[0], element -> {_exact("element")}), NULL))[0]"""
+    tagged = f"transform({_one_array(_tag_numbers(text), _seal(text))}, element -> {_exact('element')})"
+    return f"IF({_has_fragile_number(text)}, {tagged}, {_one_array(text, _seal(text))})"
 
 
 def tag_strings(text: str) -> str:
@@ -67,7 +80,8 @@ def tag_strings(text: str) -> str:
 
     A quote that closes a string is never followed by a bracket in valid JSON.
     """
-    return rf"""regexp_replace({text}, r'"(?=[\[{{]|\\u00[57][bB])', '"{_STRING_TAG}')"""
+    may_have_one = " OR ".join(f"contains({text}, {quote_text(opening)})" for opening in ('"[', '"{', r'"\u00'))
+    return rf"""IF({may_have_one}, regexp_replace({text}, r'"(?=[\[{{]|\\u00[57][bB])', '"{_STRING_TAG}'), {text})"""
 
 
 def untag_strings(texts: str) -> str:

@@ -30,7 +30,7 @@ _NAMES, _TEXTS = "reverse(map_keys(object))", "reverse(map_values(object))"
 _NESTED = f"""filter(map_keys(object), (name, i) ->
     left(map_values(object)[i], 1) IN ('[', '{{') AND array_position({_NAMES}, name) = size(object) - i)"""
 _JSON_FIELDS = ", ".join(
-    f"{json_text.untag_strings(texts)} AS {name}"
+    f"IF(has_tags, {json_text.untag_strings(texts)}, {texts}) AS {name}"
     for name, texts in {"names": _NAMES, "texts": _TEXTS, "nested": _NESTED}.items()
 )
 
@@ -51,15 +51,15 @@ def _json_records_sql(entries: str, origin: str = ORIGIN) -> str:
 
     The text of a valid array is dropped at once, or each of its records would carry a copy of it.
     """
-    as_array = "IF(line_no = 0, raw_text, concat('[', raw_text, ']'))"
+    as_array = "IF(line_no = 0, tagged, concat('[', tagged, ']'))"
     return f"""
         SELECT {origin}, line_no, raw_text, {_JSON_FIELDS}
-        FROM (SELECT {origin}, line_no,
+        FROM (SELECT {origin}, line_no, tagged <> raw_text AS has_tags,
                      IF(line_no = 0 AND parsed IS NOT NULL, NULL, raw_text) AS raw_text,
                      IF(line_no = 0 OR size(parsed) = 1, parsed, NULL) AS objects
               FROM {entries}
-              LATERAL VIEW {once(json_text.tag_strings(as_array))} AS tagged
-              LATERAL VIEW {once(json_text.parse_objects("tagged"))} AS parsed
+              LATERAL VIEW {once(json_text.tag_strings("raw_text"))} AS tagged
+              LATERAL VIEW {once(json_text.parse_objects(as_array))} AS parsed
               WHERE raw_text <> '')
         LATERAL VIEW explode(coalesce(objects, array(NULL))) AS object"""
 
@@ -68,8 +68,8 @@ def _json_document_sql(entries: str, origin: str = ORIGIN) -> str:
     """Each non-empty file is one record."""
     return f"""
         SELECT {origin}, line_no, raw_text, {_JSON_FIELDS}
-        FROM {entries}
-        LATERAL VIEW {once(json_text.tag_strings("raw_text"))} AS tagged
+        FROM (SELECT *, tagged <> raw_text AS has_tags
+              FROM {entries} LATERAL VIEW {once(json_text.tag_strings("raw_text"))} AS tagged)
         LATERAL VIEW {once(json_text.parse_object("tagged"))} AS object
         WHERE raw_text <> ''"""
 
