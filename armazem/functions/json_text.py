@@ -41,23 +41,15 @@ def _exact(parsed: str) -> str:
     return f"transform_values({parsed}, (_, v) -> IF(contains(v, '{_NUMBER_TAG}'), {_untag_numbers('v')}, v))"
 
 
-def _has_fragile_number(text: str) -> str:
-    """Few texts do, and asking is much cheaper than tagging. A match inside a string only costs time."""
-    return rf"{text} RLIKE r'[:,\[]\s*+{_FRAGILE_NUMBER}'"
+def _parse_sealed(text: str, kind: str, second: str, result: str) -> str:
+    """The ``result``, in terms of the ``pair`` of the parsed text and a second value, and of ``is_tagged``.
 
-
-def _one_object(text: str, seal: str) -> str:
-    return f"""transform(
-        array(from_json(concat('[', {text}, ',{{"seal":"', {seal}, '"}}]'), 'array<{_OBJECT}>', {_STRICT})),
-        pair -> IF(size(pair) = 2 AND pair[1]['seal'] = {seal}, pair[0], NULL))[0]"""
-
-
-def _one_array(text: str, seal: str) -> str:
-    return f"""transform(
-        array(from_json(concat('[', {text}, ',[{{"seal":"', {seal}, '"}}]]'), 'array<array<{_OBJECT}>>', {_STRICT})),
-        pair -> IF(size(pair) = 2 AND get(pair[1], 0)['seal'] = {seal}
-                       AND forall(pair[0], element -> element IS NOT NULL),
-                   pair[0], NULL))[0]"""
+    Few texts have a fragile number, and asking is much cheaper than tagging. A match inside a string only costs time.
+    """
+    both = f"concat('[', IF(is_tagged, {_tag_numbers(text)}, {text}), ',', {second}, ']')"
+    return rf"""transform(
+        array({text} RLIKE r'[:,\[]\s*+{_FRAGILE_NUMBER}'),
+        is_tagged -> transform(array(from_json({both}, 'array<{kind}>', {_STRICT})), pair -> {result})[0])[0]"""
 
 
 def parse_object(text: str) -> str:
@@ -65,14 +57,17 @@ def parse_object(text: str) -> str:
 
     Strings are decoded, nulls are null, and every other value is its JSON text, with numbers as written.
     """
-    tagged = _exact(_one_object(_tag_numbers(text), _seal(text)))
-    return f"IF({_has_fragile_number(text)}, {tagged}, {_one_object(text, _seal(text))})"
+    is_whole = f"size(pair) = 2 AND pair[1]['seal'] = {_seal(text)}"
+    result = f"IF({is_whole}, IF(is_tagged, {_exact('pair[0]')}, pair[0]), NULL)"
+    return _parse_sealed(text, _OBJECT, f"""concat('{{"seal":"', {_seal(text)}, '"}}')""", result)
 
 
 def parse_objects(text: str) -> str:
     """The elements of a text that is exactly one JSON array of objects; null for other text."""
-    tagged = f"transform({_one_array(_tag_numbers(text), _seal(text))}, element -> {_exact('element')})"
-    return f"IF({_has_fragile_number(text)}, {tagged}, {_one_array(text, _seal(text))})"
+    is_whole = f"size(pair) = 2 AND get(pair[1], 0)['seal'] = {_seal(text)}"
+    exact = f"IF(is_tagged, transform(pair[0], element -> {_exact('element')}), pair[0])"
+    result = f"IF({is_whole} AND forall(pair[0], element -> element IS NOT NULL), {exact}, NULL)"
+    return _parse_sealed(text, f"array<{_OBJECT}>", f"""concat('[{{"seal":"', {_seal(text)}, '"}}]')""", result)
 
 
 def tag_strings(text: str) -> str:
