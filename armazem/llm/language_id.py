@@ -1,7 +1,8 @@
 """Identifying the language of texts, and of the spans of texts that mix several.
 
 A word's script narrows its candidates to the languages written in that script. Its character n-grams score the
-candidates, and the Viterbi algorithm finds the best labelling of a text's words when every switch has a price.
+candidates, and the Viterbi algorithm finds the best labelling of a text's words when every switch has a price. Some
+language always wins, so a text in none of them is told by how few of its longest n-grams are usual in the winners.
 """
 
 from collections.abc import Iterator
@@ -33,9 +34,14 @@ _SCRIPT_SHARE = 0.02
 # This much of every language's n-gram distribution is that of all languages together.
 _SMOOTHING = 0.05
 _EXCLUDED = -1e4
+# An n-gram is usual in a language if it is more probable there than if all of its order were alike.
+_USUAL = -np.log(_GRAMS * _ORDERS)
+# Every text is credited with this many usual n-grams, so that a few strange words condemn none.
+_CREDITED_GRAMS = 20
 # A chunk's bytes of text times the number of languages.
 _CHUNK_CELLS = 12 * 2**20
-_RESULT = "struct<lang_pred: string, score: double, spans: array<struct<start: bigint, end: bigint, lang: string>>>"
+_SPAN = "struct<start: bigint, end: bigint, lang: string>"
+_RESULT = f"struct<lang_pred: string, score: double, familiarity: double, spans: array<{_SPAN}>>"
 
 
 class _Spellings:
@@ -93,14 +99,19 @@ def best_paths(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.nd
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages, the one with most text first; the log-probability of each n-gram in each; and their scripts."""
+    """The languages, the one with most text first; the log-probability of each n-gram in each; and their scripts.
+
+    A language's ``coverage`` is a cautious Good-Turing estimate of the share of a new text's longest n-grams that its
+    training texts had too.
+    """
 
     languages: tuple[str, ...]
     log_probabilities: np.ndarray
     written_in: np.ndarray
+    coverage: np.ndarray
 
     def identify(self, texts: pa.Array, penalty: float = SWITCH_PENALTY) -> pa.StructArray:
-        """The lang_pred, score and spans of each text."""
+        """The lang_pred, score, familiarity and spans of each text."""
         words = Words.of(texts)
         spellings = _Spellings(words.vocabulary)
         known = self.written_in.any(1)[spellings.scripts] & (spellings.letters > 0)
@@ -122,10 +133,19 @@ class LanguageModel:
         fields = {
             "lang_pred": names.take(np.where(all_letters > 0, winners, len(self.languages))),
             "score": confidence * letters.max(1) / np.maximum(all_letters, 1),
+            "familiarity": self._familiarity(words, spellings, labels) * (all_letters > 0),
             "spans": _spans(texts, owners[labelled], words.starts[labelled], names.take(labels[labelled])),
         }
         return pa.record_batch(fields).to_struct_array()
 
+    def _familiarity(self, words: Words, spellings: _Spellings, labels: np.ndarray) -> np.ndarray:
+        longest = spellings.grams[-1]
+        whole = longest < _GRAMS
+        usual = ragged.sums((self.log_probabilities.take(longest, axis=0) > _USUAL) & whole[:, None], spellings.offsets)
+        found = ragged.sums(usual[words.ids, labels], words.offsets)
+        expected = ragged.sums(ragged.sums(whole, spellings.offsets)[words.ids] * self.coverage[labels], words.offsets)
+        return np.minimum(1, (found + _CREDITED_GRAMS) / (expected + _CREDITED_GRAMS))
+
     def _word_scores(self, spellings: _Spellings) -> np.ndarray:
         by_position = sum(self.log_probabilities.take(grams, axis=0) for grams in spellings.grams)
         scores = ragged.sums(by_position, spellings.offsets) / _ORDERS
@@ -188,7 +208,10 @@ def train_language_model(documents: DataFrame) -> LanguageModel:
     grams, scripts = (part / np.maximum(part.sum(0), 1) for part in np.split(counts[:, largest_first], [_GRAMS]))
     smoothed = (1 - _SMOOTHING) * grams + _SMOOTHING * grams.mean(1, keepdims=True) + 1e-12
     log_probabilities = np.vstack([np.log(smoothed), np.zeros(len(names))]).astype(np.float32, order="C")
-    return LanguageModel(tuple(names[place] for place in largest_first), log_probabilities, scripts >= _SCRIPT_SHARE)
+    seen_once = (counts[:_GRAMS] == 1).sum(0) / np.maximum(counts[:_GRAMS].sum(0), 1)
+    coverage = np.maximum(1 - _ORDERS * seen_once[largest_first], 0)
+    languages = tuple(names[place] for place in largest_first)
+    return LanguageModel(languages, log_probabilities, scripts >= _SCRIPT_SHARE, coverage)
 
 
 def _identified(documents: DataFrame, model: LanguageModel, penalty: float) -> Column:
@@ -198,29 +221,34 @@ def _identified(documents: DataFrame, model: LanguageModel, penalty: float) -> C
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> DataFrame:
-    """The rows with ``lang_pred``, ``score`` and ``spans``, from their whole ``text`` alone. Nothing is shuffled.
+    """The rows with ``lang_pred``, ``score``, ``familiarity`` and ``spans``, from their whole ``text``, unshuffled.
 
     Spans are (start, end, lang) in code points, and cover the text. The prediction is the language with most letters in
     them, on a tie the one with more training text. The score, from 0 to 1, is its share of the letters times its
     probability on those spans. Words without letters, or in a script of no known language, join their neighbours.
+    The score compares the known languages with each other only. The familiarity, from 0 to 1, is how many of the
+    text's longest n-grams are usual in their span's language, as a share of what a text in it would have.
 
-    A text that is null or has no letter is ``und``, with score 0 and no spans. One wholly in unknown scripts gets the
-    model's first language and score 0. Texts may be of any length. Other columns and repeated rows pass through, and
-    no rows give no rows.
+    A text that is null or has no letter is ``und``, with score and familiarity 0 and no spans. One wholly in unknown
+    scripts gets the model's first language and score 0. Texts may be of any length. Other columns and repeated rows
+    pass through, and no rows give no rows.
     """
     return with_fields(documents, _identified(documents, model, penalty))
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.3) -> DataFrame:
-    """The rows whose language is identified with at least ``min_score``. A null ``lang`` gets the prediction.
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.3, min_familiarity: float = 0.4
+) -> DataFrame:
+    """The rows whose text reaches both ``min_score`` and ``min_familiarity``. A null ``lang`` gets the prediction.
 
+    Gibberish and other languages go even if they use a known script, unless they are only a few words long.
     A model that was trained on no letters can reject nothing, and the rows are returned as they are.
     """
     if not model.written_in.any():
         return documents
     found = unused_name(documents, "_found")
     accepted = documents.withColumn(found, _identified(documents, model, SWITCH_PENALTY)).where(
-        F.col(found)["score"] >= min_score
+        (F.col(found)["score"] >= min_score) & (F.col(found)["familiarity"] >= min_familiarity)
     )
     return accepted.withColumn("lang", F.coalesce("lang", F.col(found)["lang_pred"])).drop(found)
 

@@ -1,6 +1,8 @@
 import zlib
 from collections import Counter
 from itertools import pairwise, product
+from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +54,22 @@ def test_the_spans_of_a_mixed_text(model):
     assert plain["spans"] == [{"start": 0, "end": len(stray_word), "lang": "pt"}]
 
 
+def test_an_unknown_language_in_a_known_script_is_rejected(spark):
+    model = train_language_model(documents(spark, [(seed, prose(seed), "pt") for seed in range(40)]))
+    # Made-up gibberish.
+    letters = " ".join("".join(Random(seed).choices(ascii_lowercase, k=6)) for seed in range(80))
+    texts = [prose(100), prose(101, 2), f"{prose(102, 8)} xkcdqwv", prose(103, language="fi"), letters]
+    rows = documents(spark, enumerate(texts))
+    assert bag(identify_languages(rows, model), "lang_pred", "score") == {("pt", 1.0): 5}
+    assert sorted(row.doc_id for row in keep_identified(rows, model).collect()) == [0, 1, 2]
+
+
+def test_a_language_learned_from_a_few_words_keeps_its_new_texts(spark):
+    model = train_language_model(documents(spark, [(1, prose(1, 2000), "pt"), (2, prose(2, 8, "ru"), "ru")]))
+    rows = documents(spark, [(seed, prose(seed, 300, "ru")) for seed in range(10, 20)])
+    assert keep_identified(rows, model).count() == 10
+
+
 def test_held_out_documents_of_the_sample(spark, sample):
     truth = {row["doc_id"]: row["lang"] for row in pq.read_table(f"{sample}/documents.parquet").to_pylist()}
     rows = language_predictions(spark, sample).collect()
@@ -63,10 +81,11 @@ def test_held_out_documents_of_the_sample(spark, sample):
 def test_odd_rows_and_clashing_columns(spark, model):
     cases = [(1, None, "und", 0), (2, "", "und", 0), (3, "12 ?! 😀", "und", 0), (4, "αβγ δε", "pt", 0)]
     cases += [(None, "жк", "ru", 1), (None, "жк", "ru", 1), (5, prose(1, 30_000, "fi"), "fi", 1)]
-    rows = with_clashes(documents(spark, [case[:2] for case in cases]), "score", "spans", "_found")
+    rows = with_clashes(documents(spark, [case[:2] for case in cases]), "score", "familiarity", "spans", "_found")
     found = identify_languages(rows, model).collect()
     assert Counter((row.doc_id, row.text, row.lang_pred, round(row.score, 3)) for row in found) == Counter(cases)
     assert all(row["_result"] == "mine" and bool(row.spans) == (row.lang_pred != "und") for row in found)
+    assert all(0 <= row.familiarity <= (row.lang_pred != "und") for row in found)
     assert bag(keep_identified(rows, model), "lang", "_found") == {("ru", "mine"): 2, ("fi", "mine"): 1}
     assert model.identify(pa.array(["", " "])).field("lang_pred").to_pylist() == ["und", "und"]
 

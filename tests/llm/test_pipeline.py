@@ -10,10 +10,10 @@ FOOTER = "Assine a nossa carta de notícias e receba as ofertas da semana."
 def test_each_stage_removes_what_is_its_own(spark):
     clean = {seed: prose(seed) for seed in range(60)}
     rows = [(seed, text + f"\n{FOOTER}" * (seed < 6), "pt") for seed, text in clean.items()]
-    # Made-up junk, a text in an unknown script, copies, and a document without a language.
+    # Made-up junk, texts in an unknown script and an unknown language, copies, and a document without a language.
     rows += [(seed, " | ".join(prose(seed).split()), "pt") for seed in range(100, 110)] + [(110, None, None)]
     rows += [(200, prose(200, language="ru"), None), (300, clean[10], "pt"), (301, edited(clean[11], 1, 1), "pt")]
-    rows += [(12, clean[12], "pt"), (60, prose(60), None)]
+    rows += [(12, clean[12], "pt"), (60, prose(60), None), (201, prose(201, language="fi"), None)]
     docs = documents(spark, rows).withColumns({"source": F.lit(None).cast("string"), "n_chars": F.lit(0).cast("long")})
     docs = docs.withColumns({name: F.lit("mine") for name in ("kept", "score", "n_lines", "_row")})
     columns, left = docs.dtypes, []
@@ -24,7 +24,7 @@ def test_each_stage_removes_what_is_its_own(spark):
 
     wanted = sorted([*range(61), 12])
     assert [[row.doc_id for row in kept] for kept in left] == [
-        [*wanted, 200, 300, 301],
+        [*wanted, 200, 201, 300, 301],
         [*wanted, 300, 301],
         [*wanted, 300, 301],
         list(range(61)),
