@@ -19,6 +19,8 @@ _FILES_WORTH_A_TASK = 500
 # Spark's default split of a file.
 _SPLIT_BYTES = 128 * 2**20
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], fields: Fields) -> DataFrame:
     """A few log or summary rows as a single partition, built without starting Python workers."""
@@ -112,10 +114,28 @@ def append_new(rows: DataFrame, path: str, keys: Sequence[str], partition_by: st
     append(not_yet_in(rows, path, keys), path, partition_by)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark release the shuffle files of the block's actions as each ends, unless the session says otherwise."""
+    if spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute the rows once into the shared folder. The copy has no lineage and outlives any executor."""
+    """Compute the rows once into the shared folder. The copy has no lineage and outlives any executor.
+
+    The shuffles that led to it are released at once. Spark would keep them until a garbage collection, so that a job
+    of many steps would need the disk space of all of them together.
+    """
     path = folders.intermediate_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    with _freeing_shuffles(rows.sparkSession):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,4 +1,6 @@
+import time
 from datetime import datetime, timedelta
+from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
@@ -137,3 +139,25 @@ def test_only_old_leftovers_are_listed_as_expired(spark, tmp_path):
     assert expired_folders(spark, str(tmp_path), 30) == []
     expired = expired_folders(spark, str(tmp_path), 30, datetime.now() + timedelta(32))
     assert sorted(found.kind for found in expired) == ["replaced version", "saved result", *["superseded load"] * 2]
+
+
+def shuffle_files(spark) -> set[Path]:
+    disks = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {file for disk in disks for file in Path(disk).glob("*/shuffle_*")}
+
+
+def test_materializing_releases_its_shuffle_files(spark):
+    before = shuffle_files(spark)
+    copy = datasets.materialize(spark.range(100).repartition(3), "numbers")
+    deadline = time.monotonic() + 10
+    while shuffle_files(spark) - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files(spark) <= before
+    assert sorted(row.id for row in copy.collect()) == list(range(100))
+    assert spark.conf.get(datasets.SHUFFLE_CLEANUP_SETTING, None) is None
+
+
+def test_materializing_leaves_a_chosen_cleanup_setting_alone(spark, configure):
+    configure({datasets.SHUFFLE_CLEANUP_SETTING: "false"})
+    assert datasets.materialize(spark.range(100).repartition(3), "numbers").count() == 100
+    assert spark.conf.get(datasets.SHUFFLE_CLEANUP_SETTING) == "false"
