@@ -1,15 +1,19 @@
 """Dealing rows into shards by consistent hashing with bounded loads. No Python runs in tasks.
 
+The rows are sorted along the ring once. All the rows on the arc between two virtual nodes meet the same shards in the
+same order, so the overflow is worked out from the arcs' counts alone, however many shards fill up.
+
 After Mirrokni, Thorup and Zadimoghaddam, "Consistent Hashing with Bounded Loads" (2018).
 """
 
 import json
 import math
+from bisect import bisect_left
 from collections.abc import Sequence
-from functools import reduce
 from hashlib import blake2b
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armazem.llm.tables import read_documents
@@ -22,6 +26,22 @@ from armazem.storage.datasets import materialize
 _ROW_BITS = 33
 
 
+class Run(NamedTuple):
+    """Rows with consecutive serial numbers from ``first``, which all have the same next ``node`` of the ring."""
+
+    first: int
+    rows: int
+    node: int
+
+
+class Admission(NamedTuple):
+    """The rows from serial number ``first`` up to the next admission take a shard's slots from ``slot`` on."""
+
+    first: int
+    shard: int
+    slot: int
+
+
 def ring(shards: Sequence[int], virtual_nodes: int) -> list[tuple[int, int]]:
     """The (position, shard) of every virtual node, clockwise. A shard's positions depend on no other shard."""
     return sorted(
@@ -37,41 +57,48 @@ def capacities(rows: int, shards: int, slack: float) -> list[int]:
     return [each + (shard < spare) for shard in range(shards)]
 
 
+def admit(runs: Sequence[Run], owners: Sequence[int], limits: Sequence[int]) -> list[Admission]:
+    """Where the runs go, given the shard that owns each node and limits with room for all of them.
+
+    In each pass the runs apply, in order, to the first node clockwise whose shard had room when the pass began. What
+    does not fit waits for the next pass. A run is cut only where it fills a shard.
+    """
+    loads, admissions, waiting = [0] * len(limits), [], sorted(runs)
+    with_room = range(len(owners))
+    while waiting:
+        with_room = [node for node in with_room if loads[owners[node]] < limits[owners[node]]]
+        applicants, waiting = waiting, []
+        for first, rows, node in applicants:
+            shard = owners[with_room[bisect_left(with_room, node) % len(with_room)]]
+            if taken := min(rows, limits[shard] - loads[shard]):
+                admissions.append(Admission(first, shard, loads[shard]))
+                loads[shard] += taken
+            if taken < rows:
+                waiting.append(Run(first + taken, rows - taken, node))
+    return sorted(admissions)
+
+
 def _numbers(values: Sequence[int]) -> Column:
     return F.from_json(F.lit(json.dumps(values)), "array<bigint>")
 
 
-def _next_clockwise(position: Column, nodes: Sequence[tuple[int, int]]) -> Column:
-    """The shard of the first node at or after a position, by binary search."""
-    places, shards = (_numbers(column) for column in zip(*nodes))
-    strides = F.lit([1 << bit for bit in reversed(range(len(nodes).bit_length()))])
+def _count_below(value: Column, ascending: Sequence[int]) -> Column:
+    """How many of the numbers are less than a value, by binary search."""
+    numbers = _numbers(ascending)
+    strides = _numbers([1 << bit for bit in reversed(range(len(ascending).bit_length()))]).cast("array<int>")
 
     def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(places, passed + stride - 1) < position, passed + stride).otherwise(passed)
+        return F.when(F.get(numbers, passed + stride - 1) < value, passed + stride).otherwise(passed)
 
-    return F.get(shards, F.aggregate(strides, F.lit(0), advance) % len(nodes)).cast("int")
+    return F.aggregate(strides, F.lit(0), advance)
 
 
-def _queue_up(applicants: DataFrame) -> tuple[DataFrame, dict[int, int]]:
-    """The rows with their ``turn`` at their shard, from 0, and the length of each shard's queue.
+def _along_ring(rows: DataFrame, key: Column | str) -> DataFrame:
+    """Each ``row`` with its key's ``position``, whether the key is ``repeated``, and a ``serial`` number.
 
-    A window would give a whole shard to one task. Instead the rows are sorted in ranges and numbered within
-    each, and only the sizes of these stretches are accumulated. There are fewer stretches than partitions and
-    shards together, so they can be broadcast.
+    Serial numbers rise clockwise through the repeated keys and then through the others, without gaps within a
+    partition. The sort is by range and its last key is unique, so even identical rows are shared among tasks.
     """
-    ordered = applicants.orderBy("shard", F.desc("copies"), F.xxhash64("position"), "tie", "serial")
-    numbered = materialize(ordered.withColumn("serial", F.monotonically_increasing_id()), "shard-queues")
-    numbered = numbered.withColumn("stretch", F.shiftright("serial", _ROW_BITS))
-    stretches = numbered.groupBy("shard", "stretch").agg(F.count("*").alias("rows"), F.min("serial").alias("first"))
-    ahead = F.sum("rows").over(Window.partitionBy("shard").orderBy("stretch")) - F.col("rows")
-    shifts = stretches.select("shard", "stretch", (ahead - F.col("first")).alias("shift"))
-    queued = numbered.join(F.broadcast(shifts), ["shard", "stretch"])
-    turns = queued.select(*applicants.columns, (F.col("serial") + F.col("shift")).alias("turn"))
-    return turns, dict(numbered.groupBy("shard").count().collect())
-
-
-def _on_ring(rows: DataFrame, key: Column | str) -> DataFrame:
-    """Each ``row`` with its key's ``position`` and number of ``copies``, and two numbers that break ties."""
     row = F.struct(*map(quote_name, rows.drop("shard", "slot").columns))
     placed = rows.select(
         row.alias("row"),
@@ -79,9 +106,21 @@ def _on_ring(rows: DataFrame, key: Column | str) -> DataFrame:
         F.xxhash64(F.to_json(row)).alias("tie"),
         F.monotonically_increasing_id().alias("serial"),
     )
-    placed = materialize(placed, "ring-positions")
-    groups = placed.groupBy("position").agg(F.count("*").alias("copies")).where("copies > 1")
-    return lookup_join(placed, materialize(groups, "ring-groups"), ["position"]).fillna({"copies": 1})
+    with folders.scratch(rows.sparkSession, keep_last=True):
+        placed = materialize(placed, "ring-positions")
+        repeated = placed.groupBy("position").agg((F.count("*") > 1).alias("repeated")).where("repeated")
+        marked = lookup_join(placed, materialize(repeated, "repeated-keys"), ["position"]).fillna({"repeated": False})
+        ordered = marked.orderBy(F.desc("repeated"), "position", "tie", "serial")
+        return materialize(ordered.withColumn("serial", F.monotonically_increasing_id()).drop("tie"), "ring-order")
+
+
+def _runs(ordered: DataFrame, places: Sequence[int]) -> list[Run]:
+    """The runs of the ordered rows: at most one for each partition and two for each arc, whatever their number."""
+    node = _count_below(F.col("position"), places).alias("node")
+    runs = ordered.groupBy(F.shiftright("serial", _ROW_BITS), "repeated", node).agg(
+        F.min("serial").alias("first"), F.count("*").alias("rows")
+    )
+    return [Run(*run) for run in runs.select(*Run._fields).collect()]
 
 
 def assign_shards(
@@ -90,34 +129,29 @@ def assign_shards(
     """The rows with a ``shard`` from 0 and a ``slot`` in it, gapless from 0.
 
     A row applies to the first shard clockwise from the hash of its key. A shard admits applicants until it is
-    full, and the rest go on clockwise to the next shard with room. Each pass but the last fills a shard, and reads
-    only the overflow of the pass before. Without ``slack`` the shards' counts are at most one apart; with it,
-    a shard may hold that fraction more than the mean, and fewer rows move when a shard is added.
+    full, and the rest go on clockwise to the next shard with room. Without ``slack`` the shards' counts are at most
+    one apart; with it, a shard may hold that fraction more than the mean, and fewer rows move when a shard is added.
 
-    The rows of the most repeated keys are admitted first, so equal keys stay together unless their shard is
-    filled by repeated keys alone. Balance comes first: a key with a third of all rows is spread over shards.
+    The rows of repeated keys are admitted first, so equal keys stay together unless their shard is filled by
+    repeated keys alone. Balance comes first: a key with a third of all rows is spread over shards.
 
     Null is a key like any other. Repeated rows get slots of their own; ties go by a hash of the row, so the result
-    does not depend on partitioning. No rows give no rows. All columns travel with the rows, whatever their size.
+    does not depend on partitioning. No rows give no rows. All columns travel with the rows, whatever their size,
+    except that any named ``shard`` or ``slot`` are replaced.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("shards and virtual_nodes must be positive, and slack must not be negative")
-    waiting = _on_ring(rows, key)
-    loads, limits, settled = [0] * shards, None, []
-    with_room = list(range(shards))
-    while True:
-        target = _next_clockwise(F.col("position"), ring(with_room, virtual_nodes))
-        queued, applicants = _queue_up(waiting.withColumn("shard", target))
-        limits = limits or capacities(sum(applicants.values()), shards, slack)
-        queued = queued.withColumn("slot", F.get(_numbers(loads), "shard") + F.col("turn"))
-        admitted = F.col("slot") < F.get(_numbers(limits), "shard")
-        settled.append(queued.where(admitted).select("row.*", "shard", "slot"))
-        wanted = [load + applicants.get(shard, 0) for shard, load in enumerate(loads)]
-        loads = list(map(min, wanted, limits))
-        if loads == wanted:
-            return reduce(DataFrame.union, settled)
-        waiting = queued.where(~admitted).drop("turn", "slot")
-        with_room = [shard for shard in with_room if loads[shard] < limits[shard]]
+    places, owners = zip(*ring(range(shards), virtual_nodes))
+    ordered = _along_ring(rows, key)
+    runs = _runs(ordered, places)
+    admissions = admit(runs, owners, capacities(sum(run.rows for run in runs), shards, slack))
+
+    latest = _count_below(F.col("serial") + 1, [admission.first for admission in admissions]) - 1
+    shard = F.get(_numbers([admission.shard for admission in admissions]), "admission")
+    shift = F.get(_numbers([admission.slot - admission.first for admission in admissions]), "admission")
+    return ordered.withColumn("admission", latest).select(
+        "row.*", shard.cast("int").alias("shard"), (F.col("serial") + shift).alias("slot")
+    )
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:

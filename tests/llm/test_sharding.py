@@ -3,9 +3,10 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from armazem.llm.sharding import assign_shards, capacities, ring, shard_manifest, write_shards
+from armazem.llm.sharding import Run, admit, assign_shards, capacities, ring, shard_manifest, write_shards
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
 from tests.support import final_plan
 
@@ -57,6 +58,38 @@ def test_a_hot_key_odd_rows_and_clashing_columns(spark, as_if_large, tmp_path):
     assert [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()] == list(range(17))
 
 
+def walk_row_by_row(positions, shards, slack, virtual_nodes):
+    """The (position, shard, slot) of every row, found by stepping each one around the ring."""
+    nodes, limits = ring(range(shards), virtual_nodes), capacities(len(positions), shards, slack)
+    copies, loads, seated = Counter(positions), Counter(), []
+    waiting = sorted(positions, key=lambda position: (copies[position] == 1, position))
+    while waiting:
+        with_room = [(place, shard) for place, shard in nodes if loads[shard] < limits[shard]]
+        applicants, waiting = waiting, []
+        for position in applicants:
+            shard = next((shard for place, shard in with_room if place >= position), with_room[0][1])
+            if loads[shard] == limits[shard]:
+                waiting.append(position)
+            else:
+                seated.append((position, shard, loads[shard]))
+                loads[shard] += 1
+    return sorted(seated)
+
+
+@pytest.mark.parametrize("shards, slack, virtual_nodes", [(1, 0, 1), (8, 0, 16), (100, 0.1, 4), (700, 0, 2)])
+def test_counting_by_arcs_equals_walking_every_row(spark, configure, shards, slack, virtual_nodes):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    keys = spark.range(600).selectExpr("id", "CASE WHEN id < 200 THEN 0 WHEN id < 300 THEN id div 4 ELSE id END AS key")
+    found = assign_shards(keys.withColumn("position", F.xxhash64("key")), "key", shards, slack, virtual_nodes).collect()
+    expected = walk_row_by_row([row.position for row in found], shards, slack, virtual_nodes)
+    assert sorted((row.position, row.shard, row.slot) for row in found) == expected
+
+
+def test_overflow_waits_for_a_shards_own_rows_and_wraps_around():
+    runs = [Run(first=0, rows=1, node=0), Run(first=1, rows=6, node=1), Run(first=7, rows=2, node=2)]
+    assert admit(runs, owners=[0, 1, 2], limits=[3, 3, 3]) == [(0, 0, 0), (1, 1, 0), (4, 2, 2), (5, 0, 1), (7, 2, 0)]
+
+
 def test_slack_raises_every_capacity():
     assert capacities(10, 4, 0) == [3, 3, 2, 2]
     assert capacities(100, 4, 0.25) == [32, 31, 31, 31]
