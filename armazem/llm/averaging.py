@@ -9,16 +9,20 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from armazem.llm.groups import dealt_in_turn
 from armazem.llm.shipping import ship_library
 
 # The replicas are first averaged in this many groups, so that no task meets all their weights.
 _FAN_IN = 64
 
 
-def average_of_replicas(rows: DataFrame, train: Callable[[pa.Table], tuple[np.ndarray, int]]) -> np.ndarray | None:
+def average_of_replicas(
+    rows: DataFrame, replicas: int, train: Callable[[pa.Table], tuple[np.ndarray, int]]
+) -> np.ndarray | None:
     """The mean of the weights that ``train`` gives for the rows of each ``replica``; none if there are no rows.
 
-    ``train`` also returns the positive number of examples that it saw, by which its weights count.
+    The replicas are numbered from 0. ``train`` also returns the positive number of examples that it saw, by which its
+    weights count.
     """
 
     def run(share: pa.Table) -> pa.Table:
@@ -26,7 +30,8 @@ def average_of_replicas(rows: DataFrame, train: Callable[[pa.Table], tuple[np.nd
         return pa.table({"replica": share["replica"][:1], "weights": [weights], "examples": [float(examples)]})
 
     ship_library()
-    trained = rows.groupBy("replica").applyInArrow(run, "replica long, weights array<float>, examples double")
+    shares = dealt_in_turn(rows.withColumn("replica", F.col("replica").cast("int")), "replica", replicas)
+    trained = shares.applyInArrow(run, "replica int, weights array<float>, examples double")
     mean = Summarizer.mean(F.col("weights"), F.col("examples")).alias("weights"), F.sum("examples").alias("examples")
     partial = trained.withColumn("weights", array_to_vector("weights")).groupBy(F.col("replica") % _FAN_IN).agg(*mean)
     overall = partial.groupBy(F.lit("all")).agg(*mean).collect()

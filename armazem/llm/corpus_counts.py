@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armazem.llm import ragged
+from armazem.llm.groups import dealt_in_turn
 from armazem.llm.shipping import ship_library
 from armazem.llm.texts import clean_text
 from armazem.operators.salting import HotKeys
@@ -35,12 +36,12 @@ def _in_blocks(documents: DataFrame) -> tuple[DataFrame, int]:
     ids = documents.select(F.col("doc_id").cast("long"))
     lane = HotKeys.find(ids, ["doc_id"]).one_lane(ids)
     rows = documents.withColumns({"doc_id": F.col("doc_id").cast("long"), "text": clean_text()})
-    return rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text", lane), F.lit(blocks))), blocks
+    return rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text", lane), F.lit(blocks)).cast("int")), blocks
 
 
 def _routes(keys: np.ndarray, buckets: int) -> np.ndarray:
     """The bucket of each key, which never falls as keys rise."""
-    return ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).view(np.int64)
+    return ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
 
 
 def with_corpus_counts(
@@ -85,6 +86,8 @@ def with_corpus_counts(
         ordered = block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         return finish(block["block"][0].as_py(), ordered, totals)
 
-    asked = rows.groupBy("block").applyInArrow(ask, "bucket long, asker long, keys array<int>, counts array<int>")
-    answered = asked.groupBy("bucket").applyInArrow(answer, "asker long, bucket long, totals array<float>")
-    return rows.groupBy("block").cogroup(answered.groupBy("asker")).applyInArrow(conclude, returns)
+    by_block = dealt_in_turn(rows, "block", blocks)
+    asked = by_block.applyInArrow(ask, "bucket int, asker int, keys array<int>, counts array<int>")
+    by_bucket = dealt_in_turn(asked, "bucket", buckets)
+    answered = by_bucket.applyInArrow(answer, "asker int, bucket int, totals array<float>")
+    return by_block.cogroup(dealt_in_turn(answered, "asker", blocks)).applyInArrow(conclude, returns)

@@ -99,21 +99,22 @@ def _encode(documents: DataFrame, common_words: np.ndarray) -> tuple[DataFrame,
     return encoded, class_counts
 
 
-def _synchronised(share: DataFrame, weights: np.ndarray, rate: float, seed: int) -> np.ndarray:
+def _synchronised(share: DataFrame, replicas: int, weights: np.ndarray, rate: float, seed: int) -> np.ndarray:
     def train(rows: pa.Table) -> tuple[np.ndarray, int]:
         ordered = rows.sort_by([("doc_id", "ascending"), ("log_counts", "ascending")])
         classes, offsets = ragged.from_lists(ordered["classes"].combine_chunks())
         return window_network.trained(weights, classes, offsets, rate, seed), len(classes)
 
-    averaged = average_of_replicas(share.where(F.size("classes") > 0), train)
+    averaged = average_of_replicas(share.where(F.size("classes") > 0), replicas, train)
     return weights if averaged is None else averaged
 
 
 def _train(encoded: DataFrame, class_counts: np.ndarray, epochs: int, seed: int) -> np.ndarray:
     weights = window_network.initial_weights(class_counts, seed)
+    replicas = (encoded.agg(F.max("replica")).first()[0] or 0) + 1
     for sync in range(epochs * _SYNCS):
         rate = _FIRST_RATE * (1 - sync / (epochs * _SYNCS))
-        weights = _synchronised(encoded.where(F.col("turn") == sync % _SYNCS), weights, rate, seed + sync)
+        weights = _synchronised(encoded.where(F.col("turn") == sync % _SYNCS), replicas, weights, rate, seed + sync)
     return weights
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from armazem.llm import ragged
+from armazem.llm.groups import dealt_in_turn
 from armazem.llm.shipping import ship_library
 from armazem.llm.tables import read_documents, tokenizer_file
 from armazem.llm.texts import map_texts
@@ -151,10 +152,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, pool_pieces: int |
     ship_library()
     pooled = pieces.select(
         F.struct(*map(quote_name, pieces.columns)).alias("row"),
-        F.pmod(F.xxhash64(*_PIECE_KEY, lane), pools).alias("pool"),
+        F.pmod(F.xxhash64(*_PIECE_KEY, lane), pools).cast("int").alias("pool"),
     )
     placed = StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long")
-    return pooled.groupBy("pool").applyInArrow(pack, placed)
+    return dealt_in_turn(pooled, "pool", pools).applyInArrow(pack, placed)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -125,7 +125,7 @@ def train_quality_model(
     one_in = max(1, -(-int(counts.sum()) // sample_rows))
     replicas = sum(tally.size or 0 for tally in tallies) // one_in // _REPLICA_BYTES + 1
     sample = documents.where(F.xxhash64("text") % one_in == 0).select(clean_text().alias("text")).distinct()
-    weights = average_of_replicas(sample.withColumn("replica", F.pmod(F.hash("text"), replicas).cast("long")), fit)
+    weights = average_of_replicas(sample.withColumn("replica", F.pmod(F.hash("text"), replicas)), replicas, fit)
     return QualityModel(labellers, label_model, np.zeros(FEATURES, np.float32) if weights is None else weights)
 
 
