@@ -5,6 +5,8 @@ the size of a plain file, and from two more scans of a compressed one.
 """
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,11 +17,13 @@ from armazem.sources.entries import DIGEST_SEEDS, OPENS_ARRAY, line_hash
 from armazem.storage.datasets import materialize
 
 # Endings that Spark decompresses as it reads. The size of such a file says little about its text.
-COMPRESSED = r"\.(gz|bz2|zst|lz4|snappy|deflate)\z"
+_COMPRESSED = (".gz", ".bz2", ".zst", ".lz4", ".snappy", ".deflate")
 
 _MARK = "\ufeff"
 _MARK_BYTES = len(_MARK.encode())
 _FILE = list(FILE_ORIGIN)
+# One task decompresses a file. Its lines are stored in pieces this small, so that many tasks can parse them.
+_ROW_GROUP_BYTES = 2 * 2**20
 
 # For lines; for text between commas, which keeps line ends; and for lines of a character per byte, which keeps a
 # byte order mark. The last one's separator and quote are characters that no byte stands for.
@@ -31,21 +35,26 @@ LARGE_FILE_READERS = (
 )
 
 
+def is_compressed(path: Column) -> Column:
+    """Whether Spark decompresses a file. It is asked again for every row of a scan, and so uses no pattern."""
+    return reduce(or_, map(path.endswith, _COMPRESSED))
+
+
 class LargeFiles:
     """The lines of some files, each with its number within its file.
 
-    Each of the three scans has ``value``, the file's identity, ``file_size`` and ``block_start``. The lines are stored
-    once, because a second scan may cut its blocks elsewhere when the cluster has changed size. A line's number is its
-    place in its block plus the lines of the blocks before, so only one row per block is ever ordered, or passed to
-    ``refine`` to leave files out.
+    Each of the three scans has ``value``, the file's identity, ``file_path``, ``file_size`` and ``block_start``. The
+    lines are stored once, because a second scan may cut its blocks elsewhere when the cluster has changed size. A
+    line's number is its place in its block plus the lines of the blocks before, so only one row per block is ever
+    ordered, or passed to ``refine`` to leave files out.
     """
 
     def __init__(
         self, lines: DataFrame, by_comma: DataFrame, as_bytes: DataFrame, refine: Callable[[DataFrame], DataFrame]
     ):
         self._by_comma, self._as_bytes = by_comma, as_bytes
-        lines = lines.withColumnRenamed("value", "line")
-        self._lines = materialize(lines.withColumn("position", F.monotonically_increasing_id()), "lines")
+        lines = lines.withColumnRenamed("value", "line").withColumn("position", F.monotonically_increasing_id())
+        self._lines = materialize(lines, "lines", _ROW_GROUP_BYTES)
         self._blocks = materialize(refine(self._describe_blocks()), "blocks")
 
     def entries(self, source: Source) -> DataFrame:
@@ -83,7 +92,7 @@ class LargeFiles:
 
     def _describe_files(self) -> DataFrame:
         place = F.struct("block_start", "position")
-        files = self._lines.groupBy(*_FILE, "file_size").agg(
+        files = self._lines.groupBy(*_FILE, "file_path", "file_size").agg(
             F.count("*").alias("file_lines"),
             F.sum(F.octet_length("line")).alias("line_bytes"),
             F.sum(F.octet_length(F.replace("line", F.lit(",")))).alias("field_bytes"),
@@ -95,8 +104,8 @@ class LargeFiles:
         hidden = "text_bytes - line_bytes - (file_lines - 1)"
         first_line = f"concat(IF(has_mark, '{_MARK}', ''), first_line, IF(ends_line OR file_lines > 1, '\\n', ''))"
         return (
-            files.join(with_mark, _FILE, "left")
-            .join(with_ends, _FILE, "left")
+            files.join(with_mark, "file_path", "left")
+            .join(with_ends, "file_path", "left")
             .withColumn("text_bytes", F.expr("coalesce(zeroifnull(with_mark) + with_ends - field_bytes, file_size)"))
             .selectExpr("*", f"{hidden} >= {_MARK_BYTES} AS has_mark", f"({hidden}) % {_MARK_BYTES} = 1 AS ends_line")
             .selectExpr(
@@ -109,5 +118,5 @@ class LargeFiles:
 
     @staticmethod
     def _compressed_total(values: DataFrame, length: Column, name: str) -> DataFrame:
-        compressed = values.where(F.col("file_name").rlike(COMPRESSED))
-        return compressed.groupBy(*_FILE).agg(F.sum(length).alias(name))
+        """The total per path: working out the file's identity for each value would cost more than reading it."""
+        return values.where(is_compressed(F.col("file_path"))).groupBy("file_path").agg(F.sum(length).alias(name))

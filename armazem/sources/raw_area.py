@@ -23,7 +23,7 @@ from armazem.schemas import CUSTOMERS, FILE_KEY, FILE_ORIGIN, POSTAL, RAW_FILE,
 from armazem.sources.entries import entries_of_files, text_digest
 from armazem.sources.file_choice import FILE_ID, FileChoice
 from armazem.sources.large_arrays import split_arrays
-from armazem.sources.large_files import COMPRESSED, LARGE_FILE_READERS, LargeFiles
+from armazem.sources.large_files import LARGE_FILE_READERS, LargeFiles, is_compressed
 from armazem.sources.tables import table_path
 from armazem.storage import datasets, folders
 
@@ -125,7 +125,7 @@ class LooseFiles:
     def _is_large(self) -> Column:
         """Spark applies a condition on ``_metadata`` to the listing, so a file that fails it stays closed."""
         limit = int(self.spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
-        return (F.col("_metadata.file_size") > limit) | F.col("_metadata.file_name").rlike(COMPRESSED)
+        return (F.col("_metadata.file_size") > limit) | is_compressed(F.col("_metadata.file_name"))
 
     def _load(self, file_format: str, **options: str) -> DataFrame:
         return self.spark.read.load(self.path, file_format, recursiveFileLookup="true", **options)
@@ -135,7 +135,8 @@ class LooseFiles:
 
         The choice lists the folder after the scans did, so a file that arrives meanwhile cannot slip in with its hour.
         """
-        columns = [*_LOOSE_ORIGIN, "_metadata.file_size", "_metadata.file_block_start AS block_start", "value"]
+        place = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start AS block_start"]
+        columns = [*_LOOSE_ORIGIN, *place, "value"]
         if self._only is None and self._without is None:
             return [scan.selectExpr(*columns) for scan in scans], lambda rows: rows
         choice = FileChoice(self._load("binaryFile"), self._only, self._without)

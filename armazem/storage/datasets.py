@@ -127,15 +127,18 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, row_group_bytes: int | None = None) -> DataFrame:
     """Compute the rows once into the shared folder. The copy has no lineage and outlives any executor.
 
     The shuffles that led to it are released at once. Spark would keep them until a garbage collection, so that a job
     of many steps would need the disk space of all of them together.
+
+    With small ``row_group_bytes``, what one task wrote can be read by many.
     """
     path = folders.intermediate_folder(rows.sparkSession, purpose)
+    writer = rows.write.option("parquet.block.size", row_group_bytes) if row_group_bytes else rows.write
     with _freeing_shuffles(rows.sparkSession):
-        rows.write.parquet(path)
+        writer.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -185,3 +185,15 @@ def test_a_large_array_is_shared_among_tasks_and_still_judged_as_a_whole(spark,
     entries = area.entries(CUSTOMERS)
     assert bag(parse_records(CUSTOMERS, entries), *compared) == whole
     assert bag(entries, "file_name") == {(str(number),): 40 if number < 2 else 1 for number in range(11)}
+
+
+def test_the_lines_of_one_compressed_file_reach_several_tasks(spark, configure, tmp_path):
+    chance = Random(1)
+    text = "id,produto\n" + "".join(f"{line_no},{chance.randbytes(100).hex()}\n" for line_no in range(2, 40_002))
+    (tmp_path / "vendas").mkdir()
+    (tmp_path / "vendas" / "month.csv.gz").write_bytes(gzip.compress(text.encode(), 1))
+    configure({"spark.sql.files.maxPartitionBytes": "2m"})
+    entries = RawArea(spark, str(tmp_path)).entries(SALES)
+    numbered = entries.where("startswith(raw_text, line_no || ',')")
+    per_task = [row["count"] for row in numbered.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 40_000 and max(per_task) < 20_000
