@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from armazem.functions.text import is_cep
-from armazem.operators.joins import lookup_join
+from armazem.operators.joins import lookup_join, star_join
 from armazem.plans.customers import current_customers
 from armazem.plans.locations import current_places
 from armazem.schemas import SALE, UPLOAD
@@ -37,9 +37,9 @@ def describe_sales(sales: DataFrame, customers: DataFrame, snapshots: DataFrame)
     products = datasets.measured(_usual_amounts(sales), "products")
     buyers = current_customers(customers, "estado", "data_cadastro").withColumn("is_customer", F.lit(True))
     places = current_places(snapshots).select("cep", "state", F.lit(True).alias("is_fetched"))
-    in_context = sales
-    for lookup, key in [(products, "produto"), (buyers, "cliente_id"), (places, "cep")]:
-        in_context = lookup_join(in_context, lookup, [key], sample_from=sales)
+    placed = star_join(sales, {"cep": places, "cliente_id": buyers})
+    # The products come last, so that their figures do not go through the shuffle with every sale.
+    in_context = lookup_join(placed, products, ["produto"], sample_from=sales)
 
     upload_day = F.col("uploaded_at").cast("date")
     delay = F.datediff(upload_day, "data_venda")

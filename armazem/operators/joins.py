@@ -4,7 +4,7 @@ None of them forces a broadcast. Spark broadcasts a side that is below the sessi
 both sides are shuffled, with their hot keys salted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import pairwise
 from operator import or_
@@ -31,24 +31,51 @@ def _check_key_types(rows: DataFrame, other: DataFrame, keys: Sequence[str]) ->
         raise TypeError(f"the two sides of a join differ in the type of {', '.join(unlike)}")
 
 
+def _join_matching_nulls(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    names = {key: f"_other_{key}" for key in keys}
+    alike = [F.col(key).eqNullSafe(F.col(name)) for key, name in names.items()]
+    return rows.join(other.withColumnsRenamed(names), alike, how).drop(*names.values())
+
+
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", sample_from: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    sample_from: DataFrame | None = None,
+    match_nulls: bool = False,
 ) -> DataFrame:
     """A left or inner join of rows whose keys may be skewed to a lookup with one row per key.
 
     Unless the lookup is small enough to broadcast, a sample finds the hot keys, and only their lookup rows
     are copied. Where ``rows`` is costly to compute, ``sample_from`` names a cheaper frame with like keys.
-    All columns of ``rows`` are read, so it should have no needless ones.
+    All columns of ``rows`` are read, so it should have no needless ones. With ``match_nulls``, null equals null.
     """
+
+    def join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return _join_matching_nulls(left, right, keys, how) if match_nulls else left.join(right, list(keys), how)
+
     _check_key_types(rows, lookup, on)
     if fits_broadcast(lookup):
-        return rows.join(lookup, list(on), how)
+        return join(rows, lookup, on)
     hot = HotKeys.find(rows if sample_from is None else sample_from, on)
     if not hot.lanes:
-        return rows.join(lookup, list(on), how)
+        return join(rows, lookup, on)
     lane = f"_lane_{uuid4().hex}"
     dealt, copied = rows.withColumn(lane, hot.one_lane(rows)), lookup.withColumn(lane, hot.every_lane())
-    return dealt.join(copied, [*on, lane], how).drop(lane)
+    return join(dealt, copied, [*on, lane]).drop(lane)
+
+
+def star_join(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
+    """A left :func:`lookup_join` to each of several lookups, by the key it is listed under, in one shuffle of the rows.
+
+    Joined in turn, every lookup too large to broadcast would shuffle the whole rows again. Here only the distinct
+    combinations of their keys go from lookup to lookup. ``rows`` is read more than once, so it should be a scan.
+    """
+    combinations = rows.select(*lookups).distinct()
+    for key, lookup in lookups.items():
+        combinations = lookup_join(combinations, lookup, [key], sample_from=rows)
+    return lookup_join(rows, combinations, list(lookups), match_nulls=True)
 
 
 def join_many(rows: DataFrame, partners: DataFrame, key: str, how: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The models against simple baselines on held-out sales, which they must never have seen."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
@@ -13,8 +14,8 @@ from armazem.ml.demand import forecast_product_demand
 from armazem.ml.recommendations import recommend_products
 from armazem.ml.repurchase import predict_repurchase
 from armazem.ml.segments import MEASURES, SegmentModel, segment_customers
-from armazem.ml.unusual_sales import TRAITS, score_unusual_sales
-from armazem.sources.tables import read_table, table_path
+from armazem.ml.unusual_sales import TRAITS, describe_sales, score_unusual_sales
+from armazem.sources.tables import read_table, read_tables, table_path
 from tests.support import assert_matches_sql, bag, run_sql, write_tables
 
 ANY_DATA = pytest.mark.parametrize("data", ["sample", "awkward", "no_rows"])
@@ -159,3 +160,22 @@ def test_every_sale_gets_a_finite_score(spark, request, data):
     scores = [row.score for row in score_unusual_sales(spark, data_dir).collect()]
     assert len(scores) == read_table(spark, data_dir, "vendas").count()
     assert all(0 <= score < float("inf") for score in scores)
+
+
+def test_sales_are_shuffled_once_when_customers_and_places_are_too_many_to_broadcast(
+    spark, configure, tmp_path, capsys
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    codes = {number: f"{number:08}" for number in range(20_000)}
+    sale = {"produto": "Pá", "valor": 10, "data_venda": "2025-05-01", "uploaded_at": "2025-05-01"}
+    data_dir = write_tables(
+        tmp_path,
+        vendas=[sale | {"id": number, "cliente_id": number, "cep": code} for number, code in codes.items()],
+        clientes=[{"id": number, "estado": "QA", "uploaded_at": "2024-01-01"} for number in codes],
+        cep_snapshots=[(code, None, None, "QA", "2024-01-01") for code in codes.values()],
+    )
+    describe_sales(*read_tables(spark, data_dir, "vendas", "clientes", "cep_snapshots")).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    whole_sales = [columns for columns in shuffled if "data_venda" in columns]
+    assert len(whole_sales) == 1
+    assert "usual" not in whole_sales[0]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from armazem.operators.graphs import connected_components, find_roots
-from armazem.operators.joins import join_enclosing, join_many, lookup_join, within_range_of
+from armazem.operators.joins import join_enclosing, join_many, lookup_join, star_join, within_range_of
 from armazem.operators.ranking import sort_spreading_ties, top_per_key
 from armazem.operators.salting import HotKeys
 from armazem.operators.sessions import with_session_start
@@ -91,6 +91,25 @@ def test_a_small_lookup_is_broadcast_and_not_salted(spark):
     assert "BroadcastHashJoin" in plan and "_lane" not in plan
 
 
+@pytest.mark.parametrize("settings", [{}, UNAIDED])
+def test_a_star_join_gives_what_joining_in_turn_gives(spark, configure, settings):
+    configure(settings)
+    pairs = [(number, code) for number in (None, 0, 1, 9) for code in (None, "", "a", "z")]
+    rows = frame(spark, {"number": "bigint", "code": "string"}, pairs * 2 + [(None, "a"), (1, None)] * 1000)
+    numbers = frame(spark, {"number": "bigint", "name": "string"}, [(None, "none"), (0, "zero"), (1, "one")])
+    codes = frame(spark, {"code": "string", "rank": "int"}, [(None, -1), ("", 0), ("a", 1)])
+    joined = star_join(rows, {"number": numbers, "code": codes})
+    in_turn = rows.join(numbers, "number", "left").join(codes, "code", "left")
+    assert bag(joined) == bag(in_turn, "number", "code", "name", "rank")
+
+
+def test_a_star_join_splits_a_dominant_combination(spark, configure):
+    configure(UNAIDED)
+    rows = skewed(spark).withColumn("other", F.nullif("key", F.lit(0)))
+    lookups = {key: spark.range(900).selectExpr(f"id AS {key}", f"-id AS found_{key}") for key in ("key", "other")}
+    assert largest_share(star_join(rows, lookups)) < 1 / 4
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="key"):
         lookup_join(skewed(spark), spark.range(9).selectExpr("CAST(id AS INT) AS key"), ["key"])
